@@ -1,0 +1,7 @@
+-- Browse and find calls with each walk from their start whose last node fits the filter.
+SELECT r.request_id, r.request_kind, w.classes, n.node_id, n.node_class, n.browse_name, n.display_name
+FROM client_requests r
+JOIN node_walks w ON w.system_name = r.system_name AND w.origin = coalesce(r.node_ids[1], 'i=85')
+JOIN all_nodes n ON n.system_name = w.system_name AND n.node_id = w.node_id
+WHERE r.request_kind IN ('browse', 'find') AND coalesce(r.system_type, 'Opc') = 'Opc' AND len(w.names) > 0
+    AND (r.name_filter IS NULL OR try(regexp_full_match(n.browse_name, r.name_filter)))
