@@ -24,6 +24,8 @@ HIERARCHY_REFERENCES = ("Organizes", "HasComponent", "HasProperty")
 NODE = ["system_name", "node_id"]
 IS_BROWSABLE = "node_class IN ('Object', 'Variable')"
 IS_STANDARD = one_of("node_id", STANDARD_FOLDERS.values())
+# The edge column that `reach` asks for.
+SHARED = "size(parent_ids) > 1 AS shared"
 
 
 def own_nodes(nodes: DataFrame) -> DataFrame:
@@ -90,28 +92,29 @@ def resolve_paths(space: AddressSpace, patterns: DataFrame) -> DataFrame:
     so a structure gives way to its members. Returns `topic_name`, the node, its `address` and its `browse_path`.
     """
     split = extend(patterns, levels=levels_of("topic_path")).where("size(levels) > 1")
+    repeating = "int(coalesce(nullif(array_position(slice(levels, 2, size(levels)), '#'), 0), size(levels)))"
     starts = project(
         split,
         "topic_name",
         "system_name",
         node_id=f"coalesce({translate('levels[0]', STANDARD_FOLDERS)}, levels[0])",
         browse_path="slice(levels, 1, 1)",
-        ahead="slice(levels, 2, size(levels))",
-        variables_at="CAST(array() AS array<int>)",
+        labels=f"transform(slice(levels, 2, {repeating}), level -> IF(level = '#', '+', level))",
+        at_variable="false",
+        last_passed="0",
     )
     # Each edge is listed under its name and under the wildcard, so that a step is an equi-join either way.
     edges = extend(space.children("node_class", "browse_name"), label="explode(array_distinct(array(browse_name, '+')))")
     walked = walks(
-        checkpoint(space.existing(starts)),
+        space.existing(starts),
         edges,
-        {"label": "IF(ahead[0] = '#', '+', ahead[0])"},
+        {"label": "element_at(labels, least(size(trail), size(labels)))"},
         browse_path="array_append(browse_path, browse_name)",
-        ahead="IF(size(ahead) = 1 OR ahead[0] = '#', ahead, slice(ahead, 2, size(ahead)))",
-        variables_at="IF(node_class = 'Variable', array_append(variables_at, size(trail) + 1), variables_at)",
+        at_variable="node_class = 'Variable'",
+        last_passed="greatest(last_passed, IF(at_variable, size(trail), 0))",
     )
-    variables = walked.where("node_class = 'Variable'")
-    nested = variables.where("size(variables_at) > 1")
-    passed = project(nested, "topic_name", trail="slice(trail, 1, try_element_at(variables_at, -2))")
+    variables = walked.where("at_variable")
+    passed = project(variables.where("last_passed > 0"), "topic_name", trail="slice(trail, 1, last_passed)")
     deepest = variables.join(passed.distinct(), ["topic_name", "trail"], "left_anti")
     return summarize(
         deepest, ["topic_name", *NODE, "array_join(browse_path, '/') AS address"], browse_path="min(browse_path)"
@@ -251,7 +254,7 @@ def roll_up(space: AddressSpace, facts: DataFrame, sums: list[str], maxima: list
 
     objects = marked.where(f"node_class = 'Object' AND (node_id = {OBJECTS} OR NOT {IS_STANDARD})")
     origins = project(objects, "system_name", origin="node_id")
-    below = reach(origins, project(marked.where("NOT folded"), *NODE, parent_id="explode(parent_ids)"))
+    below = reach(origins, project(marked.where("NOT folded"), *NODE, SHARED, parent_id="explode(parent_ids)"))
     members = union_all([extend(origins, node_id="origin"), below.where("origin != node_id")])
     return summarize(members.join(held, NODE, "left"), ["system_name", "origin AS node_id"], **totals)
 
@@ -262,4 +265,4 @@ def _parents(space: AddressSpace) -> DataFrame:
 
 def _inner_edges(space: AddressSpace) -> DataFrame:
     """The edges to nodes that have children themselves. Leaves are the bulk, and a search need not carry them."""
-    return checkpoint(space.children().join(_parents(space), NODE, "left_semi"))
+    return checkpoint(space.children(SHARED).join(_parents(space), NODE, "left_semi"))

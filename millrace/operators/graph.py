@@ -1,4 +1,4 @@
-"""Traversals of any depth over edges (`system_name`, `parent_id`, `node_id`, ...), cycles allowed.
+"""Traversals of any depth over distinct edges (`system_name`, `parent_id`, `node_id`, ...), cycles allowed.
 
 Each step is a join of the frontier with the edges. Several steps share one plan, and one checkpoint then cuts the
 lineage, so a lost executor costs at most that stride.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from millrace.frames import extend, project, summarize, union_all
 from millrace.workspace import checkpoint_and_measure
@@ -28,10 +29,10 @@ def walks(starts: DataFrame, edges: DataFrame, on: Mapping[str, str] | None = No
     constant = [name for name in carried if name not in tracked]
     details = [name for name in edges.columns if name not in ("system_name", "parent_id", *on)]
 
-    def step(frontier: DataFrame) -> DataFrame:
+    def step(frontier: DataFrame, last: bool) -> DataFrame:
         ends = project(frontier, *carried, "trail", parent_id="node_id", **on)
         onward = ends.join(edges, ["system_name", "parent_id", *on]).where("NOT array_contains(trail, node_id)")
-        return project(onward, *constant, *details, trail="array_append(trail, node_id)", **tracked)
+        return project(onward, *constant, *details, trail="array_append(trail, node_id)", **tracked, _open=str(last))
 
     found = []
     frontier = extend(starts, trail="array(node_id)")
@@ -46,37 +47,41 @@ def walks(starts: DataFrame, edges: DataFrame, on: Mapping[str, str] | None = No
 def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFrame:
     """Every node one or more steps from each (`system_name`, `origin`), once, with its fewest steps as `depth`.
 
-    An origin reaches itself only on a cycle. Further edge columns must describe the node and are passed on; the
-    search goes on only from nodes that meet the condition `through`. Unlike `walks`, the work does not grow with
-    the number of ways to a node.
+    An origin reaches itself only on a cycle. Edges say in `shared` whether their node may have other parents. Ways
+    meet only at such nodes, so the search waits there until the stride ends and goes on with the shortest. Unlike
+    with `walks`, the work therefore does not grow with the number of ways. Further edge columns must describe the
+    node and are passed on; the search goes on only from nodes that meet the condition `through`.
     """
     pair = ["system_name", "origin", "node_id"]
-    details = [name for name in edges.columns if name not in (*pair, "parent_id")]
+    described = [*pair, *(name for name in edges.columns if name not in (*pair, "parent_id", "shared"))]
+    no_shorter = F.expr(" AND ".join([*(f"new.{name} = old.{name}" for name in pair), "new.depth >= old.depth"]))
 
-    def step(frontier: DataFrame) -> DataFrame:
-        ends = project(frontier.where("_passable"), "system_name", "origin", parent_id="node_id", depth="depth + 1")
+    def step(frontier: DataFrame, last: bool) -> DataFrame:
+        ends = project(frontier.where("_moves"), "system_name", "origin", parent_id="node_id", depth="depth + 1")
         onward = ends.join(edges, ["system_name", "parent_id"])
-        return project(onward, *pair, *details, "depth", _passable=through).distinct()
+        waits = f"(shared OR {last})"
+        return project(onward, *described, "depth", _moves=f"({through}) AND NOT {waits}", _open=f"({through}) AND {waits}")
 
     found = []
-    frontier = extend(origins, node_id="origin", depth="0", _passable="true")
+    frontier = extend(origins, node_id="origin", depth="0")
     while True:
-        nearest = summarize(
-            _stride(frontier, step), [*pair, *details, "_passable"], depth="min(depth)", _open="every(_open)"
-        )
+        levels = _stride(extend(frontier, _moves="true"), step)
+        nearest = summarize(levels, described, depth="min(depth)", _open="min_by(_open, depth)")
         if found:
-            nearest = nearest.join(union_all(found).selectExpr(*pair), pair, "left_anti")
-        stride, seen = checkpoint_and_measure(nearest, open="count_if(_open AND _passable)")
+            nearest = nearest.alias("new").join(union_all(found).alias("old"), no_shorter, "left_anti")
+        stride, seen = checkpoint_and_measure(nearest, open="count_if(_open)")
         found.append(stride)
         if not seen["open"]:
-            return union_all(found).drop("_open", "_passable")
+            return summarize(union_all(found), described, depth="min(depth)")
         frontier = stride.where("_open")
 
 
-def _stride(frontier: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows of the next few levels; `_open` marks those of the last one."""
+def _stride(frontier: DataFrame, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """The rows of the next few levels. Those marked `_open` are where the next stride starts."""
+    # The union multiplies partitions, so each stride starts from as many as its frontier needs.
+    frontier = frontier.hint("rebalance")
     levels = []
     for number in range(1, STEPS_PER_CHECKPOINT + 1):
-        frontier = step(frontier)
-        levels.append(project(frontier, "*", _open=str(number == STEPS_PER_CHECKPOINT)))
+        frontier = step(frontier, number == STEPS_PER_CHECKPOINT)
+        levels.append(frontier)
     return union_all(levels)

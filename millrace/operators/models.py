@@ -6,6 +6,7 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -129,8 +130,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> C
     """Group profiles by k-means into the given number of non-empty clusters, or one per profile if there are fewer."""
     profiles, seen = checkpoint_and_measure(profiles, rows="count(*)")
     if seen["rows"] > 1 and clusters > 1:
-        k_means = KMeans(featuresCol="profile", predictionCol="label", k=clusters, seed=seed, tol=0.02)
-        labelled = k_means.fit(profiles).transform(profiles)
+        vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        labelled = KMeans(predictionCol="label", k=clusters, seed=seed, tol=0.02).fit(vectors).transform(vectors)
     else:
         labelled = extend(profiles, label="0")
 

@@ -11,7 +11,7 @@ from millrace.frames import extend, project
 from millrace.functions.literals import one_of
 from millrace.functions.points import NODEID
 from millrace.functions.times import from_iso, to_iso
-from millrace.operators.address_space import OBJECTS, AddressSpace
+from millrace.operators.address_space import OBJECTS, SHARED, AddressSpace
 from millrace.operators.graph import reach
 from millrace.operators.temporal_joins import join_current, join_within
 
@@ -78,7 +78,7 @@ def answer_browses(calls: DataFrame, space: AddressSpace) -> DataFrame:
 def answer_finds(calls: DataFrame, space: AddressSpace) -> DataFrame:
     """For `searches`: the fitting nodes at any `depth` below each start. Only Objects are opened on the way."""
     origins = space.existing(calls.where("name_regex IS NOT NULL").selectExpr(*_START).distinct(), "origin")
-    reached = reach(origins, space.children(*_NODE_DETAILS), through="node_class = 'Object'")
+    reached = reach(origins, space.children(*_NODE_DETAILS, SHARED), through="node_class = 'Object'")
     return _filter_names(calls, reached.where("node_id != origin"))
 
 

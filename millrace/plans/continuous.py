@@ -70,7 +70,7 @@ def stream_system_rates(
     job = Job(spark, data_dir, output_dir)
     counting = SystemRates(job.output)
     replay(counting, job.read("data_points"), "recv_time", batches, stop_after)
-    return counting.rates.read().drop(counting.rates.partition)
+    return counting.rates.read()
 
 
 def stream_activity_sessions(
@@ -80,7 +80,7 @@ def stream_activity_sessions(
     job = Job(spark, data_dir, output_dir)
     activity = ActivitySessions(job.output)
     replay(activity, job.read("data_points"), "seq", batches, stop_after)
-    return activity.sessions.read().drop(activity.sessions.partition)
+    return activity.sessions.read()
 
 
 def stream_node_subscriptions(
@@ -115,4 +115,4 @@ def stream_silence_alerts(
     job = Job(spark, data_dir, output_dir)
     watcher = SilenceAlerts(job.output, silent_seconds)
     replay(watcher, job.read("data_points"), "recv_time", batches, stop_after)
-    return watcher.alerts.read().drop(watcher.alerts.partition)
+    return watcher.alerts.read()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
 from millrace.frames import local_table, project
+from millrace.operators.keyed import last_per_key
 from millrace.workspace import Folder, checkpoint_and_measure
 
 
@@ -157,6 +158,31 @@ class Table:
         return rows, self.read().where(f"{leading} >= {found['lowest']}"), None
 
 
+@dataclass(frozen=True)
+class ChangeLog:
+    """A keyed table that grows all the time while few of its rows change, as a stream's results do.
+
+    A batch appends its new and changed rows and rewrites nothing; reading picks the newest version of each key.
+    """
+
+    folder: Folder
+    key: Sequence[str]
+
+    @property
+    def exists(self) -> bool:
+        """Whether any batch has been written."""
+        return Table(self.folder).version > 0
+
+    def record(self, rows: DataFrame, batch: int, deleted: str = "false") -> None:
+        """Add a batch's rows, given once per key. Those that meet the condition `deleted` remove their key."""
+        Table(self.folder).append(project(rows, "*", _deleted=deleted, seq=f"{batch}L"), batch)
+
+    def read(self, among: Callable[[DataFrame], DataFrame] = lambda versions: versions) -> DataFrame:
+        """The current rows. `among` can narrow the versions first, as long as it keeps a key's newest with any other."""
+        newest = last_per_key(among(Table(self.folder).read()), self.key)
+        return newest.where("NOT _deleted").drop("_deleted", "seq")
+
+
 def _in(part: str, partitions: Collection[str] | None) -> bool:
     """Whether a folder like `load=…/month=2025-03-01` belongs to one of the partitions; None means all."""
     value = unquote(part.rpartition("=")[2])

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from millrace.frames import extend, project, summarize, union_all
 from millrace.functions.points import ADDRESS, HAS_VALUE, IS_LOGGABLE, NODEID
-from millrace.functions.times import SECOND_US, floor_div, utc_day
+from millrace.functions.times import SECOND_US, floor_div
 from millrace.operators.keyed import first_per_key, last_per_key
 from millrace.operators.ordered import Groups, following, running_max
-from millrace.sinks.table import Table
+from millrace.sinks.table import ChangeLog, Table
 from millrace.streaming.base import ContinuousJob
 from millrace.workspace import Folder, checkpoint, checkpoint_and_measure
 
@@ -67,7 +67,7 @@ class ActivitySessions(ContinuousJob):
     def __init__(self, folder: Folder, quiet_seconds: int = 10):
         super().__init__(folder)
         self.quiet_us = quiet_seconds * SECOND_US
-        self.sessions = Table(folder / "sessions", [*SERIES, "first_time"], "first_day")
+        self.sessions = ChangeLog(folder / "sessions", [*SERIES, "first_time"])
         self._ledger = Table(folder / "ledger", ["seq"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -78,16 +78,16 @@ class ActivitySessions(ContinuousJob):
             return
         fresh = checkpoint(self._ledger.missing(rows.distinct()))
         spans = project(fresh, *SERIES, first_time="source_time", last_time="source_time", points="1L", stored="false")
-        if self.sessions.version:
-            spans = union_all([spans, project(self._within_reach(fresh), "* EXCEPT (first_day)", stored="true")])
-        changes = extend(self._merge(spans), first_day=utc_day("first_time"))
-        self.sessions.upsert(changes, delete="points = 0", batch=batch)
+        if self.sessions.exists:
+            spans = union_all([spans, extend(self._within_reach(fresh), stored="true")])
+        self.sessions.record(self._merge(spans), batch, deleted="points = 0")
         self._ledger.append(project(fresh, "seq"), batch)
 
     def _within_reach(self, points: DataFrame) -> DataFrame:
         """The stored sessions that end no earlier than a pause before their series' earliest new point."""
-        earliest = summarize(points, SERIES, reach_us=f"unix_micros(min(source_time)) - {self.quiet_us}")
-        return self.sessions.read().join(earliest, SERIES).where("unix_micros(last_time) >= reach_us").drop("reach_us")
+        earliest = summarize(points, SERIES, reach=f"timestamp_micros(unix_micros(min(source_time)) - {self.quiet_us})")
+        reachable = self.sessions.read(lambda stored: stored.join(earliest, SERIES).where("last_time >= reach"))
+        return checkpoint(reachable.drop("reach"))
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """The sessions that gain points, and a row with 0 points for each stored session that another absorbs."""
@@ -112,7 +112,7 @@ class SilenceAlerts(ContinuousJob):
     def __init__(self, folder: Folder, silent_seconds: int = 600):
         super().__init__(folder)
         self.silent_us = silent_seconds * SECOND_US
-        self.alerts = Table(folder / "alerts", [*SERIES, "silent_since"], "since_day")
+        self.alerts = ChangeLog(folder / "alerts", [*SERIES, "silent_since"])
         self._last_seen = Table(folder / "last_seen", SERIES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -132,8 +132,7 @@ class SilenceAlerts(ContinuousJob):
         paired = Groups(periods, SERIES).scan(periods, "period", resumed_at=following("first_seen"))
         pause = f"coalesce(unix_micros(resumed_at), {seen['clock']}) - unix_micros(last_seen)"
         silences = paired.where(f"{pause} > {self.silent_us}")
-        alerts = project(silences, *SERIES, "last_seen AS silent_since", "resumed_at", since_day=utc_day("last_seen"))
-        self.alerts.upsert(alerts, batch=batch)
+        self.alerts.record(project(silences, *SERIES, "last_seen AS silent_since", "resumed_at"), batch)
         self._last_seen.replace(summarize(periods, SERIES, recv_time="max(last_seen)"), batch=batch)
 
 
@@ -149,7 +148,7 @@ class SystemRates(ContinuousJob):
     def __init__(self, folder: Folder, lateness: str = "1 minute"):
         super().__init__(folder)
         self.lateness = lateness
-        self.rates = Table(folder / "rates", ["system_type", "system_name", "second_start"], "arrival_day")
+        self.rates = ChangeLog(folder / "rates", ["system_type", "system_name", "second_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         source = ["system_type", "system_name"]
@@ -160,5 +159,5 @@ class SystemRates(ContinuousJob):
         return project(counted, *source, "window.start AS second_start", *counts)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        # No batch number here: Spark commits its state only if the batch is read, and these totals are safe to repeat.
-        self.rates.upsert(extend(rows, arrival_day=utc_day("second_start")))
+        # Spark commits its state only if the batch is read, so that must happen even if the table has it already.
+        self.rates.record(checkpoint(rows), batch)
