@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.frames import MAX_LOCAL_ROWS, project, union_all
 from millrace.operators.topic_names import parse_topic_names
+from millrace.sources import config_file
 from millrace.sources.tables import read_table
 
 MESSAGE_FORMATS = ("Raw", "Json", "JsonSimple", "SparkplugB")
@@ -112,9 +113,11 @@ class Configuration:
     loggers: tuple[Logger, ...] = ()
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Configuration:
-        """Read the tables `drivers`, `loggers` and `logging_rules` of a folder."""
-        return cls.from_tables(*(read_table(spark, folder, name) for name in ("drivers", "loggers", "logging_rules")))
+    def load(cls, spark: SparkSession, path: str) -> Configuration:
+        """Read a YAML or JSON file, or else the tables `drivers`, `loggers` and `logging_rules` of a folder."""
+        if path.endswith(config_file.SUFFIXES):
+            return cls.from_tables(*config_file.read_config_file(spark, path))
+        return cls.from_tables(*(read_table(spark, path, name) for name in ("drivers", "loggers", "logging_rules")))
 
     @classmethod
     def from_tables(cls, drivers: DataFrame, loggers: DataFrame, rules: DataFrame) -> Configuration:

@@ -7,21 +7,23 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from millrace.frames import extend, project, summarize, union_all
-from millrace.functions.literals import one_of, translate
+from millrace.functions.literals import literal, one_of, translate
 from millrace.functions.paths import levels_of
 from millrace.functions.records import json_object, named
 from millrace.operators.graph import reach, walks
+from millrace.operators.lookups import Lookup
 from millrace.workspace import checkpoint, checkpoint_and_measure
 
 # The folders that the OPC UA standard gives every server. Root organizes the other three.
 STANDARD_FOLDERS = {"Root": "i=84", "Objects": "i=85", "Types": "i=86", "Views": "i=87"}
-ROOT = "'i=84'"
-OBJECTS = "'i=85'"
+ROOT_ID = STANDARD_FOLDERS["Root"]
+OBJECTS_ID = STANDARD_FOLDERS["Objects"]
 
 # The reference types that browsing follows.
 HIERARCHY_REFERENCES = ("Organizes", "HasComponent", "HasProperty")
 
 NODE = ["system_name", "node_id"]
+PARENT = ["system_name", "parent_id"]
 IS_BROWSABLE = "node_class IN ('Object', 'Variable')"
 IS_STANDARD = one_of("node_id", STANDARD_FOLDERS.values())
 # The edge column that `reach` asks for.
@@ -34,12 +36,16 @@ def own_nodes(nodes: DataFrame) -> DataFrame:
 
 
 class AddressSpace:
-    """The nodes of all systems, completed by the standard folders and prepared once for repeated joins."""
+    """The nodes of all systems, completed by the standard folders and prepared once for repeated joins.
 
-    def __init__(self, nodes: DataFrame):
+    `top` is the node id from which listings, exports and schemas descend in each system that has it.
+    """
+
+    def __init__(self, nodes: DataFrame, top: str = OBJECTS_ID):
+        self.top = literal(top)
         followed = f"p.parent_id IS NOT NULL AND {one_of('p.reference_type', HIERARCHY_REFERENCES)}"
         listed = extend(own_nodes(nodes), parents=f"filter(coalesce(parents, array()), p -> {followed})")
-        from_root = named(parent_id=ROOT, reference_type="'Organizes'")
+        from_root = named(parent_id=literal(ROOT_ID), reference_type="'Organizes'")
         folders = ", ".join(
             named(
                 node_id=f"'{node_id}'",
@@ -55,8 +61,8 @@ class AddressSpace:
 
     @cached_property
     def tops(self) -> DataFrame:
-        """The Objects folder of each system, where browsing usually starts."""
-        return self.nodes.where(f"node_id = {OBJECTS}").selectExpr(*NODE)
+        """The top node of each system."""
+        return self.nodes.where(f"node_id = {self.top}").selectExpr(*NODE)
 
     def children(self, *details: str) -> DataFrame:
         """One edge per `parent_id` and child `node_id`, with the given expressions over the child."""
@@ -72,11 +78,12 @@ class AddressSpace:
         return rows.join(project(self.nodes, "system_name", **{node_id: "node_id"}), ["system_name", node_id], "left_semi")
 
 
-def variable_paths(space: AddressSpace) -> DataFrame:
-    """Every Variable below Objects, once per different `node_path` to it, with that path's fewest steps."""
+def variable_paths(space: AddressSpace, max_depth: int | None = None) -> DataFrame:
+    """Every Variable below the top, once per different `node_path` to it, with that path's fewest steps."""
     walked = walks(
         extend(space.tops, node_path="string(NULL)"),
         space.children("node_class", "browse_name", "display_name", "data_type"),
+        max_steps=max_depth,
         node_path="concat_ws('/', node_path, browse_name)",
     )
     variables = walked.where("node_class = 'Variable'")
@@ -84,12 +91,13 @@ def variable_paths(space: AddressSpace) -> DataFrame:
     return project(paths, *NODE, "node_path", "depth", "display_name", "data_type")
 
 
-def resolve_paths(space: AddressSpace, patterns: DataFrame) -> DataFrame:
+def resolve_paths(space: AddressSpace, patterns: DataFrame, strict_depth: bool = False) -> DataFrame:
     """The Variables that distinct patterns (`topic_name`, `system_name`, `topic_path`) select, with their addresses.
 
     The first level names the start node. Each further level picks children by browse name, or all of them for `+`
     and `#`; a `#` and the last level apply again and again. Of the Variables along a walk only the deepest count,
-    so a structure gives way to its members. Returns `topic_name`, the node, its `address` and its `browse_path`.
+    so a structure gives way to its members. With `strict_depth`, a walk must instead use every level, and only `#`
+    repeats. Returns `topic_name`, the node, its `address` and its `browse_path`.
     """
     split = extend(patterns, levels=levels_of("topic_path")).where("size(levels) > 1")
     repeating = "int(coalesce(nullif(array_position(slice(levels, 2, size(levels)), '#'), 0), size(levels)))"
@@ -100,6 +108,7 @@ def resolve_paths(space: AddressSpace, patterns: DataFrame) -> DataFrame:
         node_id=f"coalesce({translate('levels[0]', STANDARD_FOLDERS)}, levels[0])",
         browse_path="slice(levels, 1, 1)",
         labels=f"transform(slice(levels, 2, {repeating}), level -> IF(level = '#', '+', level))",
+        endless="array_contains(slice(levels, 2, size(levels)), '#')",
         at_variable="false",
         last_passed="0",
     )
@@ -108,12 +117,14 @@ def resolve_paths(space: AddressSpace, patterns: DataFrame) -> DataFrame:
     walked = walks(
         space.existing(starts),
         edges,
-        {"label": "element_at(labels, least(size(trail), size(labels)))"},
+        on={"label": "element_at(labels, least(size(trail), size(labels)))"},
         browse_path="array_append(browse_path, browse_name)",
         at_variable="node_class = 'Variable'",
         last_passed="greatest(last_passed, IF(at_variable, size(trail), 0))",
     )
     variables = walked.where("at_variable")
+    if strict_depth:
+        variables = variables.where("size(trail) = size(labels) + 1 OR endless AND size(trail) > size(labels)")
     passed = project(variables.where("last_passed > 0"), "topic_name", trail="slice(trail, 1, last_passed)")
     deepest = variables.join(passed.distinct(), ["topic_name", "trail"], "left_anti")
     return summarize(
@@ -135,19 +146,19 @@ def monitored_items(space: AddressSpace, topics: DataFrame) -> DataFrame:
         browse_path="CAST(array() AS array<string>)",
     )
     patterns = topics.where("topic_type = 'Path'").selectExpr(*columns)
-    return union_all([by_node, resolve_paths(space, patterns).join(patterns, ["topic_name", "system_name"])])
+    return union_all([by_node, Lookup(patterns).join_to(resolve_paths(space, patterns), columns[:2], "node_id")])
 
 
 def first_parent_paths(space: AddressSpace) -> DataFrame:
     """Each node's `full_path` along first parents, its number of `ancestors`, and whether it is `rooted`."""
     nodes = space.nodes.where(IS_BROWSABLE).selectExpr(*NODE, "browse_name")
     parents = project(nodes, "system_name", parent_id="node_id", parent_name="browse_name")
-    usable = space.references("browse_name").join(parents, ["system_name", "parent_id"])
+    usable = Lookup(parents).join_to(space.references("browse_name"), PARENT, "node_id")
     chosen = summarize(usable, [*NODE, "browse_name"], parent="min_by(struct(parent_id, parent_name), place)")
     links = checkpoint(project(chosen, *NODE, "browse_name", "parent.*"))
 
     # First parents form a forest, so walking down from its tops visits each node once.
-    tops = project(nodes.join(links, NODE, "left_anti"), *NODE, full_path="browse_name", rooted=f"node_id = {ROOT}")
+    tops = project(nodes.join(links, NODE, "left_anti"), *NODE, full_path="browse_name", rooted=f"node_id = '{ROOT_ID}'")
     tops = checkpoint(tops)
     below = walks(tops, links.drop("parent_name"), full_path="concat(full_path, '/', browse_name)")
     columns = [*NODE, "full_path", "size(trail) - 1 AS ancestors", "rooted"]
@@ -170,14 +181,14 @@ def first_parent_paths(space: AddressSpace) -> DataFrame:
 
 
 def documents(space: AddressSpace) -> DataFrame:
-    """Each child of Objects with all below it as one nested JSON `document`, and counts of what that holds.
+    """Each child of the top node with all below it as one nested JSON `document`, and counts of what that holds.
 
     Sorted by trail, the walks are in document order. Each one opens its object, and closes as many objects as the
     next walk lies higher.
     """
     details = ["node_class", "browse_name", "display_name"]
     edges = summarize(space.references(*details), [*NODE, "parent_id", *details], kind="min_by(reference_type, place)")
-    walked = walks(extend(space.tops, path="string(NULL)"), checkpoint(edges), path="concat_ws('/', path, browse_name)")
+    walked = walks(extend(space.tops, path="string(NULL)"), edges, path="concat_ws('/', path, browse_name)")
     childless = json_object(
         NodeId="node_id",
         NodeClass="node_class",
@@ -204,26 +215,25 @@ def documents(space: AddressSpace) -> DataFrame:
 
 
 def reachable_references(space: AddressSpace) -> DataFrame:
-    """The distinct typed references below Objects with their child's names, and an edge from each system to Objects."""
+    """The distinct typed references below the top with their child's names, and an edge from each system to its top."""
     details = ["node_class", "browse_name", "display_name"]
     reached = reach(project(space.tops, "system_name", origin="node_id"), _inner_edges(space))
     opened = project(union_all([space.tops, reached]), "system_name", parent_id="node_id")
     typed = project(space.nodes.where(IS_BROWSABLE), *NODE, *details, "inline(array_distinct(parents))")
-    entries = project(space.nodes.where(f"node_id = {OBJECTS}"), *NODE, *details, parent_id="''", reference_type="''")
-    return union_all([typed.join(opened, ["system_name", "parent_id"], "left_semi"), entries])
+    entries = project(space.nodes.where(f"node_id = {space.top}"), *NODE, *details, parent_id="''", reference_type="''")
+    return union_all([Lookup(opened).join_to(typed, PARENT, "node_id", "left_semi"), entries])
 
 
 def audit(space: AddressSpace) -> DataFrame:
-    """Per node: its `depth` below Objects if reachable, whether it is `on_cycle`, and its present and missing parents."""
-    inner = _inner_edges(space)
-    pairs = reach(project(inner, "system_name", origin="node_id"), inner)
-    depths = union_all([extend(space.tops, depth="0"), pairs.where(f"origin = {OBJECTS}")])
+    """Per node: its `depth` below the top if reachable, whether it is `on_cycle`, and its present and missing parents."""
+    pairs = reach(project(_parents(space), "system_name", origin="node_id"), _inner_edges(space))
+    depths = union_all([extend(space.tops, depth="0"), pairs.where(f"origin = {space.top}")])
     known = union_all([project(space.nodes, *NODE), project(depths, *NODE, "depth")])
     parents = summarize(known, ["system_name", "node_id AS parent_id"], parent_depth="min(depth)", found="count(*)")
     links = project(own_nodes(space.nodes).where(IS_BROWSABLE), *NODE, parent_id="explode_outer(parent_ids)")
     cyclic = project(pairs.where("origin = node_id"), *NODE, returns="true")
     return summarize(
-        union_all([links.join(parents, ["system_name", "parent_id"], "left"), cyclic]),
+        union_all([Lookup(parents).join_to(links, PARENT, "node_id", "left"), cyclic]),
         NODE,
         depth="min(parent_depth) + 1",
         on_cycle="count(returns) > 0",
@@ -252,7 +262,7 @@ def roll_up(space: AddressSpace, facts: DataFrame, sums: list[str], maxima: list
     variables = extend(marked.where("node_class = 'Variable'").join(facts, NODE, "left"), variables="1L")
     held = summarize(variables, ["system_name", "IF(folded, parent_ids[0], node_id) AS node_id"], **totals)
 
-    objects = marked.where(f"node_class = 'Object' AND (node_id = {OBJECTS} OR NOT {IS_STANDARD})")
+    objects = marked.where(f"node_class = 'Object' AND (node_id = '{OBJECTS_ID}' OR NOT {IS_STANDARD})")
     origins = project(objects, "system_name", origin="node_id")
     below = reach(origins, project(marked.where("NOT folded"), *NODE, SHARED, parent_id="explode(parent_ids)"))
     members = union_all([extend(origins, node_id="origin"), below.where("origin != node_id")])
@@ -265,4 +275,4 @@ def _parents(space: AddressSpace) -> DataFrame:
 
 def _inner_edges(space: AddressSpace) -> DataFrame:
     """The edges to nodes that have children themselves. Leaves are the bulk, and a search need not carry them."""
-    return checkpoint(space.children(SHARED).join(_parents(space), NODE, "left_semi"))
+    return space.children(SHARED).join(_parents(space), NODE, "left_semi")

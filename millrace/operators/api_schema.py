@@ -13,6 +13,7 @@ from millrace.functions.literals import one_of
 from millrace.functions.paths import all_but_last
 from millrace.operators.address_space import AddressSpace
 from millrace.operators.graph import walks
+from millrace.operators.lookups import Lookup
 from millrace.workspace import checkpoint, checkpoint_and_measure
 
 _WALK = ["system_name", "trail"]
@@ -36,7 +37,7 @@ def identifier(name: str) -> str:
 
 
 def derive_schema(space: AddressSpace, drivers: Sequence[Driver]) -> ApiSchema:
-    """Name a type for each Object below Objects after its path, and list the fields of the types that have any.
+    """Name a type for each Object below the top after its path, and list the fields of the types that have any.
 
     Different paths can give one type name. Then the first in depth-first order keeps it, and the others are left
     out with everything below them.
@@ -46,7 +47,7 @@ def derive_schema(space: AddressSpace, drivers: Sequence[Driver]) -> ApiSchema:
     walked = walks(
         extend(space.tops, types="array(system_name)", is_folder="true"),
         space.children("node_class", f"{identifier(label)} AS field_name", "true AS from_folder"),
-        {"from_folder": "is_folder"},
+        on={"from_folder": "is_folder"},
         types="array_append(types, element_at(types, -1) || '_' || field_name)",
         is_folder="node_class = 'Object'",
     )
@@ -95,5 +96,6 @@ def _dismissed(folders: DataFrame) -> DataFrame:
 def _not_under(entries: DataFrame, losers: DataFrame, reach: str) -> DataFrame:
     """The entries whose trail does not begin, within its first `reach` nodes, with the trail of a loser."""
     prefixes = project(entries, *_WALK, prefix=f"explode(transform(sequence(1, {reach}), n -> slice(trail, 1, n)))")
-    lost = prefixes.join(project(losers, "system_name", prefix="trail"), ["system_name", "prefix"], "left_semi")
+    beginnings = Lookup(project(losers, "system_name", prefix="trail"))
+    lost = beginnings.join_to(prefixes, ["system_name", "prefix"], "trail", "left_semi")
     return entries.join(lost.selectExpr(*_WALK), _WALK, "left_anti")

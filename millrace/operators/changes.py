@@ -31,7 +31,7 @@ def data_changes(readings: DataFrame, drivers: Sequence[Driver]) -> DataFrame:
     """
     watched = of_systems(readings, drivers)
     state = previous("struct(status_number, value_text, source_time)")
-    compared = Groups(watched, ITEM).scan(once(watched), "seq", earlier=state)
+    compared = Groups(watched, ITEM).scan(watched, "seq", once=True, earlier=state)
 
     def triggers_on(trigger: str) -> str:
         return one_of("system_name", [driver.system_name for driver in drivers if driver.change_trigger == trigger])
@@ -69,7 +69,7 @@ def buffer_readings(readings: DataFrame, drivers: Sequence[Driver]) -> DataFrame
     watched = of_systems(readings, drivers)
     slotted = _in_intervals(watched, {driver.system_name: driver.publishing_ms for driver in drivers})
     buffers = Groups(slotted, ITEM).refined("interval_start", "_alone")
-    ranked = buffers.scan(once(slotted), "seq", _rank=running_sum("1"), _total=group_sum("1"))
+    ranked = buffers.scan(slotted, "seq", once=True, _rank=running_sum("1"), _total=group_sum("1"))
     size = switch("system_name", {driver.system_name: driver.buffer_size for driver in drivers}, "0")
     keeps_newest = one_of("system_name", [driver.system_name for driver in drivers if driver.discard_oldest])
     kept = ranked.where(f"IF({keeps_newest}, _total - _rank + 1, _rank) <= {size}")

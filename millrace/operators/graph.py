@@ -12,12 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import extend, project, summarize, union_all
+from millrace.operators.lookups import Lookup
+from millrace.operators.ordered import Groups
 from millrace.workspace import checkpoint_and_measure
 
 STEPS_PER_CHECKPOINT = 5
 
 
-def walks(starts: DataFrame, edges: DataFrame, on: Mapping[str, str] | None = None, /, **tracked: str) -> DataFrame:
+def walks(
+    starts: DataFrame,
+    edges: DataFrame,
+    *,
+    on: Mapping[str, str] | None = None,
+    max_steps: int | None = None,
+    **tracked: str,
+) -> DataFrame:
     """Every walk of one or more steps from the `starts` (`system_name`, `node_id`, ...) that visits no node twice.
 
     A walk has the columns of its start, those of its last edge, and `trail`, its node ids from the start on.
@@ -28,10 +37,11 @@ def walks(starts: DataFrame, edges: DataFrame, on: Mapping[str, str] | None = No
     carried = [name for name in starts.columns if name != "node_id"]
     constant = [name for name in carried if name not in tracked]
     details = [name for name in edges.columns if name not in ("system_name", "parent_id", *on)]
+    follow = _follower(edges, ["system_name", "parent_id", *on])
 
     def step(frontier: DataFrame, last: bool) -> DataFrame:
         ends = project(frontier, *carried, "trail", parent_id="node_id", **on)
-        onward = ends.join(edges, ["system_name", "parent_id", *on]).where("NOT array_contains(trail, node_id)")
+        onward = follow(ends).where("NOT array_contains(trail, node_id)")
         return project(onward, *constant, *details, trail="array_append(trail, node_id)", **tracked, _open=str(last))
 
     found = []
@@ -39,8 +49,9 @@ def walks(starts: DataFrame, edges: DataFrame, on: Mapping[str, str] | None = No
     while True:
         stride, seen = checkpoint_and_measure(_stride(frontier, step), open="count_if(_open)")
         found.append(stride)
-        if not seen["open"]:
-            return union_all(found).drop("_open")
+        if not seen["open"] or (max_steps is not None and len(found) * STEPS_PER_CHECKPOINT >= max_steps):
+            walked = union_all(found).drop("_open")
+            return walked if max_steps is None else walked.where(f"size(trail) <= {max_steps + 1}")
         frontier = stride.where("_open")
 
 
@@ -55,12 +66,13 @@ def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFr
     pair = ["system_name", "origin", "node_id"]
     described = [*pair, *(name for name in edges.columns if name not in (*pair, "parent_id", "shared"))]
     no_shorter = F.expr(" AND ".join([*(f"new.{name} = old.{name}" for name in pair), "new.depth >= old.depth"]))
+    follow = _follower(edges, ["system_name", "parent_id"])
 
     def step(frontier: DataFrame, last: bool) -> DataFrame:
         ends = project(frontier.where("_moves"), "system_name", "origin", parent_id="node_id", depth="depth + 1")
-        onward = ends.join(edges, ["system_name", "parent_id"])
         waits = f"(shared OR {last})"
-        return project(onward, *described, "depth", _moves=f"({through}) AND NOT {waits}", _open=f"({through}) AND {waits}")
+        flags = {"_moves": f"({through}) AND NOT {waits}", "_open": f"({through}) AND {waits}"}
+        return project(follow(ends), *described, "depth", **flags)
 
     found = []
     frontier = extend(origins, node_id="origin", depth="0")
@@ -76,6 +88,15 @@ def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFr
         frontier = stride.where("_open")
 
 
+def _follower(edges: DataFrame, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """How to join a frontier with the edges: broadcast if they are small, and else with huge folders split."""
+    prepared = Lookup(edges)
+    if prepared.is_small:
+        return lambda ends: prepared.join_to(ends, keys, "parent_id")
+    folders = Groups(prepared.table, keys)
+    return lambda ends: folders.attach(prepared.table, ends, "node_id")
+
+
 def _stride(frontier: DataFrame, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """The rows of the next few levels. Those marked `_open` are where the next stride starts."""
     # The union multiplies partitions, so each stride starts from as many as its frontier needs.

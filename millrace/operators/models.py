@@ -14,9 +14,10 @@ from millrace.frames import extend, local_table, project, summarize
 from millrace.functions.points import NODEID
 from millrace.functions.times import DAY_US, instant
 from millrace.functions.values import finite_or_null, is_finite, number_of
+from millrace.operators.lookups import Lookup
 from millrace.operators.ordered import Groups, group_sum, previous, running_sum
 from millrace.operators.time_series import IS_NUMERIC, IS_TRUSTED, SERIES, medians
-from millrace.workspace import checkpoint, checkpoint_and_measure
+from millrace.workspace import checkpoint_and_measure
 
 # Turns the median absolute deviation of a normal distribution into its standard deviation.
 MAD_TO_SIGMA = 1.4826
@@ -48,17 +49,17 @@ def fit_baselines(history: DataFrame, before: datetime, min_samples: int = 20) -
     series = Groups(training, SERIES)
     middle = "lower / 2 + upper / 2"
     known = medians(series, training, "numericvalue").where(f"samples >= {min_samples}")
-    centers = checkpoint(project(known, *SERIES, center=middle))
-    deviations = medians(series, series.attach(training, centers, "sourcetime"), "abs(numericvalue - center)")
-    return centers.join(project(deviations, *SERIES, "samples", spread=middle).where("spread > 0"), SERIES)
+    centers = Lookup(project(known, *SERIES, center=middle))
+    deviations = medians(series, centers.join_to(training, SERIES, "sourcetime"), "abs(numericvalue - center)")
+    return centers.table.join(project(deviations, *SERIES, "samples", spread=middle).where("spread > 0"), SERIES)
 
 
 def score_points(points: DataFrame, baselines: DataFrame, threshold: float = 3.5) -> DataFrame:
     """The robust z-`score` of every finite value of a modelled series, and whether it is `anomalous`."""
     key = ["system_name", "nodeid"]
     values = project(points, "seq", "system_name", nodeid=NODEID, value_number=number_of("value_text"))
-    models = project(baselines, "sys AS system_name", "nodeid", "center", "spread")
-    modelled = Groups(values, key).attach(values.where(is_finite("value_number")).distinct(), models, "seq")
+    models = Lookup(project(baselines, "sys AS system_name", "nodeid", "center", "spread"))
+    modelled = models.join_to(values.where(is_finite("value_number")), key, "seq").distinct()
     score = f"(value_number - center) / ({MAD_TO_SIGMA}D * spread)"
     scored = project(modelled, "seq", *key, "value_number", "center", "spread", score=score)
     return extend(scored, anomalous=f"abs(score) > {threshold}D")
@@ -102,7 +103,7 @@ def fit_forecasts(examples: DataFrame) -> DataFrame:
 def predict(examples: DataFrame, models: DataFrame) -> DataFrame:
     """Add the `predicted` value. Where a model gives no finite number, the previous value stands in."""
     effects = " + ".join(f"weights[{i}] * (features[{i}] - means[{i}])" for i in range(len(_FEATURES)))
-    modelled = Groups(examples, SERIES).attach(examples, models, "sourcetime")
+    modelled = Lookup(models).join_to(examples, SERIES, "sourcetime")
     estimated = extend(modelled, estimate=f"previous + drift + {effects}")
     return project(estimated, *examples.columns, predicted=f"coalesce({finite_or_null('estimate')}, previous)")
 
@@ -131,7 +132,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> C
     profiles, seen = checkpoint_and_measure(profiles, rows="count(*)")
     if seen["rows"] > 1 and clusters > 1:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        labelled = KMeans(predictionCol="label", k=clusters, seed=seed, tol=0.02).fit(vectors).transform(vectors)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(predictionCol="label", k=clusters, seed=seed, tol=0.02, solver="row")
+        labelled = k_means.fit(vectors).transform(vectors)
     else:
         labelled = extend(profiles, label="0")
 

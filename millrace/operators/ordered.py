@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import copy
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import extend, local_table, project, summarize
+from millrace.frames import extend, project, summarize
 
 ROWS_PER_SLICE_SETTING = "spark.millrace.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
@@ -25,6 +25,7 @@ DEFAULT_ROWS_PER_SLICE = 100_000
 # Bounds both the list of large groups and the list of cuts. A group that misses the list holds less than this
 # fraction of the rows, and so does a slice.
 MAX_SLICES = 8192
+_SLICES_PER_CORE = 8
 _SAMPLES_PER_SLICE = 20
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -43,6 +44,11 @@ class Scan:
     combined: str
     backward: bool = False
 
+    @property
+    def counts_copies(self) -> bool:
+        """Whether a row given twice changes a slice's summary."""
+        return self.summary.startswith("sum")
+
 
 def previous(value: str) -> Scan:
     """The value in the row before; null in a group's first row."""
@@ -90,10 +96,11 @@ class Groups:
         sizes = summarize(rows, self.keys, _size="count(*)")
         if self.keys:
             sizes = sizes.where(f"_size > {rows_per_slice}").orderBy(F.desc("_size")).limit(MAX_SLICES)
-        large = sizes.collect()
-        self._large_rows = sum(group["_size"] for group in large)
-        self._large = F.broadcast(local_table(spark, large, sizes.schema)) if large and self.keys else None
-        wanted = max(math.ceil(self._large_rows / rows_per_slice), spark.sparkContext.defaultParallelism)
+        large = sizes.toArrow()
+        self._large_rows = sum(large["_size"].to_pylist())
+        self._large = F.broadcast(spark.createDataFrame(large, sizes.schema)) if self._large_rows and keys else None
+        # Slices are hashed to tasks, so it takes several per core to load the cores evenly.
+        wanted = max(math.ceil(self._large_rows / rows_per_slice), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
         self._slices = min(wanted, MAX_SLICES)
 
     def refined(self, *keys: str) -> Groups:
@@ -104,40 +111,50 @@ class Groups:
         finer.keys = [*self.keys, *keys]
         return finer
 
-    def scan(self, rows: DataFrame, order: str | Sequence[str], /, **scans: Scan) -> DataFrame:
+    def crowded(self, column: str) -> bool:
+        """Whether so many rows of the large groups share one value of a measured column that slices cannot part them."""
+        return self._large_rows > 0 and len(self._cuts_of(self._measured, column)) < self._slices
+
+    def scan(self, rows: DataFrame, order: str | Sequence[str], /, once: bool = False, **scans: Scan) -> DataFrame:
         """Add a column per scan, evaluated within each group in the order of the given columns.
 
-        Slices are ranges of the first order column, which must be a non-null number or time. Rows that tie on it
-        stay together, so aggregate masses of equal values first.
+        Slices are ranges of the first order column, which must be a non-null number or time. With `once`, rows that
+        tie in the order are copies and only one is kept; that takes no shuffle of its own unless they are `crowded`.
         """
         order = [order] if isinstance(order, str) else list(order)
-        if not self._large_rows:
-            unsliced = {name: _finish(scan, "NULL", self.keys, order) for name, scan in scans.items()}
-            return project(rows, "*", **unsliced)
-
-        slice_key = [*self.keys, "_slice"]
-        sliced = self._slice(rows, order[0])
-        summaries = summarize(
-            sliced.where("_slice >= 0"),
-            slice_key,
-            **{name: scan.summary.format(value=scan.value, order=", ".join(order)) for name, scan in scans.items()},
-        )
-        carried = {
-            f"_carry_{name}": scan.across_slices.format(value=name, window=_window(scan, self.keys, ["_slice"]))
-            for name, scan in scans.items()
-        }
-        joined = sliced.join(project(summaries, *slice_key, **carried), slice_key, "left")
-        results = {name: _finish(scan, f"_carry_{name}", slice_key, order) for name, scan in scans.items()}
-        return project(joined, *rows.columns, **results)
-
-    def attach(self, rows: DataFrame, facts: DataFrame, spread_by: str) -> DataFrame:
-        """Inner-join `facts`, a row per group, to the groups' rows. Large groups are salted by a column's hash."""
+        if once and self.crowded(order[0]):
+            return self.scan(rows.dropDuplicates([*self.keys, *order]), order, **scans)
+        placed, partition, carries = rows, self.keys, dict.fromkeys(scans, "NULL")
+        if self._large_rows:
+            sliced, partition = self._slice(rows, order[0]), [*self.keys, "_slice"]
+            large = sliced.where("_slice >= 0")
+            if once and any(scan.counts_copies for scan in scans.values()):
+                large = large.dropDuplicates([*partition, *order])
+            carries = {name: f"_carry_{name}" for name in scans}
+            placed = sliced.join(self._carry(large, order, {carries[name]: scans[name] for name in scans}), partition, "left")
+        if once:
+            place = f"struct({', '.join(order)})"
+            placed = extend(placed, _copy=f"lag({place}) OVER ({_window(partition, order)}) <=> {place}").where("NOT _copy")
+        results = {name: _finish(scan, carries[name], partition, order) for name, scan in scans.items()}
+        return project(placed, *rows.columns, **results)
+
+    def attach(self, rows: DataFrame, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join the groups' rows with `facts` of the same keys. Large groups are salted by the hash of `spread_by`."""
         if self._large is None:
-            return rows.join(facts, self.keys)
+            return rows.join(facts, self.keys, how)
         salts = f"coalesce(int(ceil(_size / {self._large_rows} * {self._slices})), 1)"
         left = project(self._with_size(rows), *rows.columns, _salt=f"pmod(hash({spread_by}), {salts})")
         right = project(self._with_size(facts), *facts.columns, _salt=f"explode(sequence(0, {salts} - 1))")
-        return left.join(right, [*self.keys, "_salt"]).drop("_salt")
+        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _carry(self, sliced: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+        """For each slice, what every scan takes over from the group's other slices."""
+        summaries = {name: scan.summary.format(value=scan.value, order=", ".join(order)) for name, scan in scans.items()}
+        carried = {
+            name: scan.across_slices.format(value=name, window=_window(self.keys, ["_slice"], scan.backward))
+            for name, scan in scans.items()
+        }
+        return project(summarize(sliced, [*self.keys, "_slice"], **summaries), *self.keys, "_slice", **carried)
 
     def _with_size(self, rows: DataFrame) -> DataFrame:
         """Add `_size`, which is null unless the row's group is large."""
@@ -145,13 +162,18 @@ class Groups:
 
     def _slice(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `_slice`: the number of the row's range of `column` in large groups, and -1 in the others."""
-        if column in self._measured.columns and column not in self._cuts:
-            self._cuts[column] = self._find_cuts(self._measured, column)
-        cuts = self._cuts.get(column) or self._find_cuts(rows, column)
-        ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_at", outputCol="_range")
+        splits = [-math.inf, *self._cuts_of(rows, column), math.inf]
+        ranges = Bucketizer(splits=splits, inputCol="_at", outputCol="_range")
         placed = ranges.transform(extend(self._with_size(rows), _at=f"double({column})"))
         return project(placed, *rows.columns, _slice="IF(_size IS NULL, -1, int(_range))")
 
+    def _cuts_of(self, rows: DataFrame, column: str) -> list[float]:
+        if column not in self._measured.columns:
+            return self._find_cuts(rows, column)
+        if column not in self._cuts:
+            self._cuts[column] = self._find_cuts(self._measured, column)
+        return self._cuts[column]
+
     def _find_cuts(self, rows: DataFrame, column: str) -> list[float]:
         """Values that cut the large groups into even slices. The sample affects the balance, never the result."""
         fraction = min(1.0, _SAMPLES_PER_SLICE * self._slices / self._large_rows)
@@ -173,11 +195,11 @@ def _aggregate(value: str, function: str, slices: str, rows: str, combined: str,
     return Scan(value, call, f"{call} OVER ({{window}} {slices})", f"{call} OVER ({{window}} {rows})", combined, backward)
 
 
-def _window(scan: Scan, keys: Sequence[str], order: Sequence[str]) -> str:
+def _window(keys: Sequence[str], order: Sequence[str], backward: bool = False) -> str:
     partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
-    return partition + "ORDER BY " + ", ".join(f"{name} DESC" if scan.backward else name for name in order)
+    return partition + "ORDER BY " + ", ".join(f"{name} DESC" if backward else name for name in order)
 
 
 def _finish(scan: Scan, carry: str, keys: Sequence[str], order: Sequence[str]) -> str:
-    within = scan.within_slice.format(value=scan.value, window=_window(scan, keys, order))
+    within = scan.within_slice.format(value=scan.value, window=_window(keys, order, scan.backward))
     return scan.combined.format(within=within, carry=carry)

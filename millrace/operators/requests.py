@@ -11,8 +11,9 @@ from millrace.frames import extend, project
 from millrace.functions.literals import one_of
 from millrace.functions.points import NODEID
 from millrace.functions.times import from_iso, to_iso
-from millrace.operators.address_space import OBJECTS, SHARED, AddressSpace
+from millrace.operators.address_space import OBJECTS_ID, SHARED, AddressSpace
 from millrace.operators.graph import reach
+from millrace.operators.lookups import Lookup
 from millrace.operators.temporal_joins import join_current, join_within
 
 _NODE_DETAILS = ("node_class", "browse_name", "display_name")
@@ -63,7 +64,7 @@ def searches(requests: DataFrame, kind: str) -> DataFrame:
         "request_id",
         "system_name",
         "name_filter",
-        origin=f"coalesce(get(node_ids, 0), {OBJECTS})",
+        origin=f"coalesce(get(node_ids, 0), '{OBJECTS_ID}')",
         name_regex=f"""CASE WHEN name_filter IS NULL THEN ''
             WHEN {compiled("name_filter")} IS NOT NULL THEN coalesce({anchored}) END""",
     )
@@ -134,5 +135,7 @@ def answer_history(windows: DataFrame, history: DataFrame, match: str = "address
 def _filter_names(calls: DataFrame, nodes: DataFrame) -> DataFrame:
     """Join calls to the fitting `nodes` of their origin. Equal calls are filtered once."""
     question = [*_START, "name_regex"]
-    fitting = calls.selectExpr(*question).distinct().join(nodes, _START).where("browse_name RLIKE name_regex")
-    return fitting.join(calls.selectExpr("request_id", *question), question).drop("origin", "name_regex")
+    asked = Lookup(calls.selectExpr("request_id", *question))
+    distinct = Lookup(asked.table.selectExpr(*question).distinct())
+    fitting = distinct.join_to(nodes, _START, "node_id").where("browse_name RLIKE name_regex")
+    return asked.join_to(fitting, question, "node_id").drop("origin", "name_regex")

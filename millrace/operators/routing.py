@@ -13,9 +13,8 @@ from millrace.frames import extend, local_table, project, summarize
 from millrace.functions.literals import literal, one_of, switch
 from millrace.functions.paths import matches_any, wildcard_regex
 from millrace.functions.points import ADDRESS, HAS_VALUE, IS_LOGGABLE
-from millrace.operators.keyed import once
+from millrace.operators.lookups import Lookup
 from millrace.operators.topic_names import IS_DEVICE_TOPIC, parse_topic_names
-from millrace.workspace import checkpoint
 
 
 def received_by(points: DataFrame, loggers: Iterable[Logger]) -> DataFrame:
@@ -78,16 +77,18 @@ def match_topics(topics: DataFrame, subscriptions: DataFrame) -> DataFrame:
             WHEN size({levels}) - i < {levels_after_hash} THEN i - size({levels}) END)),
         'head', length(regexp_extract(topic_path, r'\A([^+#]*[^+#/])[+#]')),
         'tail', length(regexp_extract(topic_path, r'[+#]([^+#/][^+#]*)\z')))"""
-    shaped = checkpoint(extend(subscriptions, _shape=shape, _regex=wildcard_regex("topic_path")))
-    cut = topics.join(shaped.selectExpr("system_name", "_shape").distinct(), "system_name")
-    candidates = _pinned(cut, "topic").join(_pinned(shaped, "topic_path"), ["system_name", "_shape", "_pinned"])
+    paths = Lookup(_pinned(extend(subscriptions, _shape=shape, _regex=wildcard_regex("topic_path")), "topic_path"))
+    shapes = Lookup(paths.table.selectExpr("system_name", "_shape").distinct())
+    cut = _pinned(shapes.join_to(topics, ["system_name"], "topic"), "topic")
+    candidates = paths.join_to(cut, ["system_name", "_shape", "_pinned"], "topic")
     return candidates.where("topic RLIKE _regex").drop("_shape", "_pinned", "_regex")
 
 
 def route(messages: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Each broker message once for every subscription that matches it. Wildcards are tried once per topic."""
     key = ["system_name", "topic"]
-    return once(messages).join(match_topics(messages.selectExpr(*key).distinct(), subscriptions), key)
+    matches = Lookup(match_topics(messages.selectExpr(*key).distinct(), subscriptions))
+    return matches.join_to(messages.distinct(), key, "seq")
 
 
 def coverage(topics: DataFrame, loggers: Iterable[Logger]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from millrace.frames import extend, project, summarize, union_all
+from millrace.operators.lookups import Lookup
 from millrace.operators.ordered import Groups, running_max
 
 # Each grid's cells are 2**4 times as wide as those of the next finer one.
@@ -24,11 +25,11 @@ def join_within(rows: DataFrame, windows: DataFrame, keys: Sequence[str], positi
     length = "double(window_end) - double(window_start) + 1"
     gridded = extend(
         windows.where("window_start <= window_end"),
-        _shift=f"int(log2({length}) / {_BITS_PER_GRID}) * {_BITS_PER_GRID}",
+        _shift=f"int(least(log2({length}), 63) / {_BITS_PER_GRID}) * {_BITS_PER_GRID}",
     )
     cells = extend(gridded, _cell="explode(sequence(shiftright(window_start, _shift), shiftright(window_end, _shift)))")
-    grids = summarize(gridded, [*keys, "_shift"], _from="min(window_start)", _to="max(window_end)")
-    wanted = extend(rows, _at=position).join(grids, keys).where("_at BETWEEN _from AND _to")
+    grids = Lookup(summarize(gridded, [*keys, "_shift"], _from="min(window_start)", _to="max(window_end)"))
+    wanted = grids.join_to(extend(rows, _at=position), keys, "_at").where("_at BETWEEN _from AND _to")
     paired = extend(wanted, _cell="shiftright(_at, _shift)").join(cells, [*keys, "_shift", "_cell"])
     return paired.where("_at BETWEEN window_start AND window_end").drop("_at", "_shift", "_cell", "_from", "_to")
 
@@ -44,8 +45,9 @@ def join_current(questions: DataFrame, points: DataFrame, keys: Sequence[str], a
     asked = project(questions.where(answerable), *keys, _time=asked_at, _asks="true", _question="struct(*)")
     fields = ", ".join(name for name in points.columns if name not in (*keys, "seq"))
     received = project(points, *keys, _time="recv_time", _asks="false", _point=f"struct(seq, {fields})")
-    relevant = received.join(asked.selectExpr(*keys), keys, "left_semi")
-    updates = summarize(relevant, [*keys, "_time", "_asks"], _point="max(_point)")
+    updates = Lookup(asked.selectExpr(*keys).distinct()).narrow(received, keys)
     groups = Groups(union_all([received, asked]), keys)
+    if groups.crowded("_time"):
+        updates = summarize(updates, [*keys, "_time", "_asks"], _point="max(_point)")
     merged = groups.scan(union_all([updates, asked]), ["_time", "_asks"], current=running_max("_point"))
     return union_all([merged.where("_asks").selectExpr("_question.*", "current"), questions.where(f"NOT ({answerable})")])

@@ -10,6 +10,7 @@ from millrace.frames import extend, project, summarize
 from millrace.functions.literals import literal
 from millrace.functions.times import DAY_US, HOUR_US, MINUTE_US, floor_div, floor_time, utc_day
 from millrace.functions.values import is_finite, is_good
+from millrace.operators.lookups import Lookup
 from millrace.operators.ordered import Groups, following, group_sum, previous, running_sum
 from millrace.workspace import checkpoint
 
@@ -80,7 +81,7 @@ def gaps(history: DataFrame, factor: float = 5, min_intervals: int = 10) -> Data
     timed = series.scan(history.selectExpr(*SERIES, "sourcetime"), "sourcetime", gap_end=following("sourcetime"))
     intervals = checkpoint(extend(timed.where("gap_end IS NOT NULL"), gap_us=f"unix_micros(gap_end) - {_NOW_US}"))
     known = medians(series, intervals, "gap_us").where(f"samples >= {min_intervals}")
-    compared = series.attach(intervals, project(known, *SERIES, usual_us="lower"), "sourcetime")
+    compared = Lookup(project(known, *SERIES, usual_us="lower")).join_to(intervals, SERIES, "sourcetime")
     long = compared.where(f"gap_us > usual_us * {factor}BD")
     return project(long, *SERIES, "sourcetime AS gap_start", "gap_end", "gap_us", "usual_us")
 
@@ -103,9 +104,9 @@ def state_durations(history: DataFrame) -> DataFrame:
 def counter_increments(history: DataFrame, ending: str = "count") -> DataFrame:
     """Daily amounts of the series whose address ends in `ending`. A counter that falls was reset to zero."""
     is_counter = "address RLIKE " + literal(rf"(?i){re.escape(ending)}\z")
-    counters = history.where(is_counter).selectExpr(*SERIES).distinct()
+    counters = Lookup(history.where(is_counter).selectExpr(*SERIES).distinct())
     numbers = history.where(IS_NUMERIC).selectExpr(*SERIES, "sourcetime", "numericvalue")
-    readings = numbers.join(counters, SERIES, "left_semi")
+    readings = counters.join_to(numbers, SERIES, "sourcetime", "left_semi")
     steps = Groups(numbers, SERIES).scan(readings, "sourcetime", earlier=previous("numericvalue"))
     return summarize(
         steps.where("earlier IS NOT NULL"),

@@ -13,7 +13,8 @@ from millrace.functions.literals import switch
 from millrace.functions.points import HAS_TIME, HAS_VALUE, IS_LOGGABLE, NODEID
 from millrace.functions.times import SECOND_US, floor_time, to_iso
 from millrace.functions.values import is_good, number_of
-from millrace.operators.ordered import Groups, running_max, running_min, running_sum
+from millrace.operators.lookups import Lookup
+from millrace.operators.ordered import Groups, previous, running_max, running_min, running_sum
 from millrace.operators.routing import fan_out, received_by
 from millrace.workspace import checkpoint
 
@@ -103,20 +104,25 @@ def source_quality(points: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
         is_nan=f"contains(value_text, 'NaN') AND isnan({number_of('value_text')})",
         good=is_good("status_code"),
     )
-    distinct = summarize(facts, facts.columns, copies="count(*)")
-    ordered = Groups(facts, stream).scan(distinct, "seq", newest=running_max("source_time"))
+    streams = Groups(facts, stream)
+    weighed = summarize(facts, facts.columns, copies="count(*)") if streams.crowded("seq") else extend(facts, copies="1L")
+    ordered = streams.scan(weighed, "seq", newest=running_max("source_time"), earlier_seq=previous("seq"))
+
+    def points_where(condition: str) -> str:
+        return f"count_if(NOT seq <=> earlier_seq AND {condition})"
+
     return summarize(
         ordered,
         SOURCE,
-        points="count(*)",
-        repeats="sum(copies - 1)",
-        no_value="count_if(no_value)",
-        nan_values="count_if(is_nan)",
-        not_good="count_if(NOT good)",
-        bad_time=f"count_if(NOT {HAS_TIME})",
-        late=f"count_if({HAS_TIME} AND delay_us > {tolerance_seconds * SECOND_US})",
-        ahead=f"count_if({HAS_TIME} AND -delay_us > {tolerance_seconds * SECOND_US})",
-        out_of_order=f"count_if({HAS_TIME} AND source_time < newest)",
+        points=points_where("true"),
+        repeats=f"sum(copies) - {points_where('true')}",
+        no_value=points_where("no_value"),
+        nan_values=points_where("is_nan"),
+        not_good=points_where("NOT good"),
+        bad_time=points_where(f"NOT {HAS_TIME}"),
+        late=points_where(f"{HAS_TIME} AND delay_us > {tolerance_seconds * SECOND_US}"),
+        ahead=points_where(f"{HAS_TIME} AND -delay_us > {tolerance_seconds * SECOND_US}"),
+        out_of_order=points_where(f"{HAS_TIME} AND source_time < newest"),
     )
 
 
@@ -144,10 +150,9 @@ def arrival_delays(points: DataFrame, accuracy: int = 2000) -> DataFrame:
 
 def chattiest_series(points: DataFrame, share: float = 0.01) -> DataFrame:
     """The series with at least `share` of their system's rows. Counts combine map-side, so they can be exact."""
-    per_series = summarize(points, ["system_name", f"{NODEID} AS nodeid"], series_rows="count(*)")
-    per_series = per_series.where("system_name IS NOT NULL")
-    per_system = summarize(per_series, ["system_name"], system_rows="sum(series_rows)")
-    return per_series.join(per_system, "system_name").where(f"series_rows >= system_rows * {share}BD")
+    per_series = checkpoint(summarize(points, ["system_name", f"{NODEID} AS nodeid"], series_rows="count(*)"))
+    totals = Lookup(summarize(per_series, ["system_name"], system_rows="sum(series_rows)"))
+    return totals.join_to(per_series, ["system_name"], "nodeid").where(f"series_rows >= system_rows * {share}BD")
 
 
 def newest_log_records(logs: DataFrame, count: int = 100) -> DataFrame:

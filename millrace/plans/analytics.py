@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.frames import extend, project
 from millrace.functions.times import utc_month
 from millrace.operators import models, time_series
+from millrace.operators.keyed import last_per_key
 from millrace.operators.time_series import SERIES
 from millrace.operators.user_sql import SqlConsole
 from millrace.plans.job import Job
@@ -28,13 +29,16 @@ SERIES_OVERVIEW = """
 
 
 def execute_user_sql(spark: SparkSession, data_dir: str, statement: str = SERIES_OVERVIEW) -> DataFrame:
-    """Answer a user's query over the table `history` with a header row and text rows, or with one error row."""
-    return SqlConsole(spark, history=_history(spark, data_dir)).execute(statement)
+    """Answer a user's query with a header row and text rows, or with one error row.
+
+    The query sees the table `history`, and `latest` with each series' newest row of it.
+    """
+    return _console(spark, data_dir).execute(statement)
 
 
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, series and time range of each system's history, asked through the users' SQL entry point."""
-    return SqlConsole(spark, history=_history(spark, data_dir)).query(SYSTEM_SUMMARY)
+    return _console(spark, data_dir).query(SYSTEM_SUMMARY)
 
 
 def history_hourly_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,5 +116,10 @@ def cluster_daily_profiles(
     return clustering.members
 
 
+def _console(spark: SparkSession, data_dir: str) -> SqlConsole:
+    history = _history(spark, data_dir)
+    return SqlConsole(spark, history=history, latest=last_per_key(extend(history, seq="sourcetime"), SERIES).drop("seq"))
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_history")

@@ -11,20 +11,22 @@ from millrace.execution import concurrently
 from millrace.frames import project, summarize
 from millrace.functions.times import instant
 from millrace.operators import address_space, api_schema
-from millrace.operators.address_space import NODE, AddressSpace
+from millrace.operators.address_space import NODE, OBJECTS_ID, AddressSpace
 from millrace.operators.keyed import last_per_key
+from millrace.operators.requests import shown_value
 from millrace.operators.routing import served_by
 from millrace.operators.topic_names import parse_topic_names
 from millrace.plans.job import Job
 from millrace.sinks import graph, namespace
 from millrace.sinks.table import Table
+from millrace.sources import opc
 from millrace.sources.tables import read_table
 from millrace.workspace import checkpoint
 
 
-def browse_tree_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Variable of every system, once for each path that leads to it."""
-    return address_space.variable_paths(_space(spark, data_dir))
+def browse_tree_flat(spark: SparkSession, data_dir: str, top: str = OBJECTS_ID, max_depth: int | None = None) -> DataFrame:
+    """Every Variable below the node `top` of every system, once for each path that leads to it."""
+    return address_space.variable_paths(_space(spark, data_dir, top), max_depth)
 
 
 def full_browse_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,29 +39,35 @@ def address_space_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return address_space.audit(_space(spark, data_dir))
 
 
-def resolve_path_patterns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resolve_path_patterns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict_depth: bool = False
+) -> DataFrame:
     """Resolve the wildcard OPC paths of all rules to Variables, and report the paths that select nothing."""
     job = Job(spark, data_dir, output_dir)
     names = project(job.read("logging_rules"), topic_name="topic").distinct()
     patterns = checkpoint(parse_topic_names(names).where("system_type = 'Opc' AND topic_type = 'Path'"))
-    selected = address_space.resolve_paths(_space(spark, data_dir), patterns)
+    selected = address_space.resolve_paths(_space(spark, data_dir), patterns, strict_depth)
     resolved = job.report("resolved_nodes", project(selected, "topic_name", "node_id", "address", "system_name")).read()
     job.report("empty_patterns", project(patterns, "topic_name").subtract(project(resolved, "topic_name").distinct()))
     return resolved
 
 
-def export_address_space(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export each child of Objects as a nested JSON document, one per line, in a folder per system."""
+def export_address_space(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: str = OBJECTS_ID
+) -> DataFrame:
+    """Export each child of the node `top` as a nested JSON document, one per line, in a folder per system."""
     job = Job(spark, data_dir, output_dir)
-    documents = checkpoint(address_space.documents(_space(spark, data_dir)))
+    documents = checkpoint(address_space.documents(_space(spark, data_dir, top)))
     files = Table(job.output / "documents", partition="system_name", file_format="text")
     files.replace(project(documents, "system_name", value="document"))
     return documents
 
 
-def graph_address_space(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replicate all that can be browsed into node and edge tables; returns each edge with its child's names."""
-    references = address_space.reachable_references(_space(spark, data_dir))
+def graph_address_space(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, top: str = OBJECTS_ID
+) -> DataFrame:
+    """Replicate all below the node `top` into node and edge tables; returns each edge with its child's names."""
+    references = address_space.reachable_references(_space(spark, data_dir, top))
     stored = graph.write_address_space(references, Job(spark, data_dir, output_dir).output)
     joined = stored.edges.read().join(stored.nodes.read(), NODE)
     return project(joined, *stored.edges.key, "node_class", "browse_name", "display_name")
@@ -79,6 +87,15 @@ def api_schema_types(spark: SparkSession, data_dir: str, output_dir: str | None
     return fields
 
 
+def api_schema_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a client sees at the leaves of the typed schema: each Variable's field with its newest value, if any."""
+    job = Job(spark, data_dir)
+    leaves = api_schema.derive_schema(_space(spark, data_dir), job.config.drivers).fields.where("field_type = 'Node'")
+    newest = opc.normalize_readings(last_per_key(job.read("opc_readings"), NODE))
+    field = ("system_name", "type_name", "node_id", "field_name")
+    return project(leaves.join(newest, NODE, "left"), *field, "seq", **shown_value())
+
+
 def nodes_with_value_and_history(
     spark: SparkSession,
     data_dir: str,
@@ -130,8 +147,8 @@ def namespace_folders(spark: SparkSession, data_dir: str, output_dir: str | None
     return job.report("folders", namespace.folders(_served_points(job))).read()
 
 
-def _space(spark: SparkSession, data_dir: str) -> AddressSpace:
-    return AddressSpace(read_table(spark, data_dir, "opc_nodes"))
+def _space(spark: SparkSession, data_dir: str, top: str = OBJECTS_ID) -> AddressSpace:
+    return AddressSpace(read_table(spark, data_dir, "opc_nodes"), top)
 
 
 def _served_points(job: Job) -> DataFrame:

@@ -14,6 +14,7 @@ from millrace.functions.values import number_of
 from millrace.operators.address_space import NODE, AddressSpace, monitored_items
 from millrace.operators.changes import POLLED_ADDRESS, changed_polls, data_changes, of_systems
 from millrace.operators.keyed import once
+from millrace.operators.lookups import Lookup
 from millrace.operators.routing import matching_rules, per_rule
 from millrace.plans.job import Job, columns
 from millrace.sinks import history, namespace
@@ -43,7 +44,8 @@ def opc_to_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     drivers = job.config.enabled_drivers("Opc")
     items = _monitor(job, rules_for(job.config.enabled_loggers("Jdbc"), drivers))
     smallest = summarize(items, NODE, item="min_by(struct(topic_type, browse_path), address)")
-    return _store(job, opc.points_of(of_systems(job.read("opc_readings"), drivers), project(smallest, *NODE, "item.*")))
+    readings = of_systems(job.read("opc_readings"), drivers)
+    return _store(job, opc.points_of(readings, Lookup(project(smallest, *NODE, "item.*"))))
 
 
 def plc_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,8 +82,8 @@ def opc_to_kafka(spark: SparkSession, data_dir: str, output_dir: str | None = No
     job = Job(spark, data_dir, output_dir)
     chosen = {"formats": ["Json"], "bulk": False}
     drivers = job.config.enabled_drivers("Opc")
-    items = _monitor(job, rules_for(job.config.enabled_loggers("Kafka", **chosen), drivers))
-    changes = data_changes(job.read("opc_readings").join(items, NODE, "left_semi"), drivers)
+    items = Lookup(_monitor(job, rules_for(job.config.enabled_loggers("Kafka", **chosen), drivers)))
+    changes = data_changes(items.narrow(job.read("opc_readings"), NODE), drivers)
     points = checkpoint(extend(opc.points_of(changes, items), part=f"struct(topic_name, {ADDRESS} AS address)"))
     record = ("topic AS kafka_topic", "key AS record_key", "value_text", "status", "source_ms")
     return job.log(points, ["Kafka"], columns("part.*", "seq", *record), **chosen)

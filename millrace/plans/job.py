@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -17,22 +18,30 @@ from millrace.workspace import Folder, scratch_folder
 
 
 class Job:
-    """One run over the tables in `data_dir`. Configuration comes from there too, unless `config_dir` is given."""
+    """One run over the tables in `data_dir`. Configuration comes from there too, unless `config` names another place."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, config_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None):
         self.spark = spark
-        self.data_dir = data_dir
-        self.config_dir = config_dir or data_dir
-        self.output = Folder(spark, output_dir) if output_dir else scratch_folder(spark)
+        self._data_dir = str(data_dir)
+        self._config_path = str(config or data_dir)
+        self._output = Folder(spark, str(output_dir)) if output_dir else None
+        self._lock = threading.Lock()
+
+    @property
+    def output(self) -> Folder:
+        """The folder that the job writes to."""
+        with self._lock:
+            self._output = self._output or scratch_folder(self.spark)
+        return self._output
 
     def read(self, name: str) -> DataFrame:
         """An input table, with its declared schema."""
-        return read_table(self.spark, self.data_dir, name)
+        return read_table(self.spark, self._data_dir, name)
 
     @cached_property
     def config(self) -> Configuration:
         """The drivers, loggers and rules."""
-        return Configuration.load(self.spark, self.config_dir)
+        return Configuration.load(self.spark, self._config_path)
 
     def report(self, name: str, rows: DataFrame) -> Table:
         """Write rows as an output table that each run replaces."""

@@ -33,15 +33,16 @@ def run_configured_loggers(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    config_dir: str | None = None,
+    config: str | None = None,
     fail_on_error: bool = False,
 ) -> DataFrame:
     """Run every enabled logger into its own output, and account for each point that it received.
 
-    A logger that fails or cannot work stops no other; the table `logger_status` says what became of each. With
-    `fail_on_error`, the job raises once all loggers have finished and that table is written.
+    `config` is a folder of configuration tables or a YAML or JSON file, if it is not `data_dir`. A logger that fails
+    or cannot work stops no other; the table `logger_status` says what became of each. With `fail_on_error`, the job
+    raises once all loggers have finished and that table is written.
     """
-    job = Job(spark, data_dir, output_dir, config_dir)
+    job = Job(spark, data_dir, output_dir, config)
     loggers = job.config.enabled_loggers()
     points = dispatch.stage(job.read("data_points"), loggers)
     outcomes = dispatch.run_loggers(points, loggers, job.output)

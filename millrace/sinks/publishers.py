@@ -125,7 +125,7 @@ def write_with_lines(points: DataFrame, logger: Logger, folder: Folder) -> Table
 
 def _numbered(points: DataFrame) -> DataFrame:
     """Each point once, with its `number` from 0 in order of arrival."""
-    counted = Groups(points).scan(once(points), arrival_key(points), number=running_sum("1"))
+    counted = Groups(points).scan(points, arrival_key(points), once=True, number=running_sum("1"))
     return extend(counted, number="number - 1")
 
 

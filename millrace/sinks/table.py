@@ -92,16 +92,15 @@ class Table:
         *,
         when: str = "true",
         update: Mapping[str, str] | None = None,
-        delete: str = "false",
         batch: int | None = None,
     ) -> None:
         """Merge rows, given once per key, like SQL's MERGE.
 
         `when` decides whether a stored row gives way, and `update` computes single columns of a matched row; both
-        see the two rows as `old` and `new`. Merged rows that meet the condition `delete` are left out.
+        see the two rows as `old` and `new`.
         """
         if not self.version:
-            self.append(rows.where(f"NOT ({delete})"), batch)
+            self.append(rows, batch)
             return
         if batch is not None and batch <= self.last_batch:
             return
@@ -113,7 +112,7 @@ class Table:
             for name, sql in matched.items()
         }
         merged = project(old.join(new, list(self.key), "full"), **columns)
-        self.replace(merged.where(f"NOT ({delete})"), touched, batch)
+        self.replace(merged, touched, batch)
 
     def export_lines(self, folder: Folder, line: str) -> None:
         """Bring a text copy up to date: write the expression `line` for all rows written since the last export."""

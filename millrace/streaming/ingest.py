@@ -11,6 +11,7 @@ from millrace.execution import concurrently
 from millrace.frames import extend, project, summarize, union_all
 from millrace.operators.changes import POLLED_ADDRESS, changed_polls, of_systems
 from millrace.operators.keyed import last_per_key, once
+from millrace.operators.lookups import Lookup
 from millrace.operators.requests import shown_value
 from millrace.operators.routing import taken_by
 from millrace.sinks.dispatch import raise_failures, run_loggers
@@ -100,7 +101,7 @@ class NodeDelivery(ContinuousJob):
 
     def __init__(self, folder: Folder, holders: DataFrame):
         super().__init__(folder)
-        self.holders = checkpoint(project(holders, "client_id", "topic_name"))
+        self.holders = Lookup(project(holders, "client_id", "topic_name"))
         self.deliveries = Table(folder / "deliveries", ["seq"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -112,5 +113,5 @@ class NodeDelivery(ContinuousJob):
         # Repeats are dropped before the points fan out to their clients.
         fresh = self.deliveries.missing(once(rows))
         shown = project(fresh, "topic_name", "seq", "system_name", node_id="topic_node", **shown_value())
-        delivered = self.holders.join(shown, "topic_name").drop("topic_name")
-        self.deliveries.append(delivered, batch)
+        delivered = self.holders.join_to(shown, ["topic_name"], "seq")
+        self.deliveries.append(project(delivered, "client_id", "* EXCEPT (client_id, topic_name)"), batch)

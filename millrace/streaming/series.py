@@ -8,6 +8,7 @@ from millrace.frames import extend, project, summarize, union_all
 from millrace.functions.points import ADDRESS, HAS_VALUE, IS_LOGGABLE, NODEID
 from millrace.functions.times import SECOND_US, floor_div
 from millrace.operators.keyed import first_per_key, last_per_key
+from millrace.operators.lookups import Lookup
 from millrace.operators.ordered import Groups, following, running_max
 from millrace.sinks.table import ChangeLog, Table
 from millrace.streaming.base import ContinuousJob
@@ -85,8 +86,9 @@ class ActivitySessions(ContinuousJob):
 
     def _within_reach(self, points: DataFrame) -> DataFrame:
         """The stored sessions that end no earlier than a pause before their series' earliest new point."""
-        earliest = summarize(points, SERIES, reach=f"timestamp_micros(unix_micros(min(source_time)) - {self.quiet_us})")
-        reachable = self.sessions.read(lambda stored: stored.join(earliest, SERIES).where("last_time >= reach"))
+        reach = f"timestamp_micros(unix_micros(min(source_time)) - {self.quiet_us})"
+        earliest = Lookup(summarize(points, SERIES, reach=reach))
+        reachable = self.sessions.read(lambda rows: earliest.join_to(rows, SERIES, "first_time").where("last_time >= reach"))
         return checkpoint(reachable.drop("reach"))
 
     def _merge(self, spans: DataFrame) -> DataFrame:

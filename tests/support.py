@@ -57,9 +57,10 @@ class Dataset:
 
 
 def stressed(spark: SparkSession) -> SparkSession:
-    """A session that slices even tiny groups, in a time zone with an odd offset and summer time."""
+    """A session that slices even tiny groups and broadcasts nothing that grows, in an odd time zone."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE_SETTING, "7")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     return session
 
