@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,6 +24,15 @@ def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [action.result() for action in started]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, write: Callable[[], object]) -> Iterator[None]:
+    """Run a write beside the block, which must not depend on it, and wait for it when the block ends."""
+    with ThreadPoolExecutor(1) as pool:
+        started = pool.submit(inheritable_thread_target(spark)(write))
+        yield
+        started.result()
+
+
 def with_retries(write: Callable[[], None], attempts: int = 3, pause_seconds: float = 1.0) -> None:
     """Call a write that is safe to repeat until it succeeds. The error of the last attempt is raised."""
     for attempt in range(1, attempts):

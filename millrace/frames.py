@@ -33,6 +33,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a file scan that has too few splits to use the cores, before costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few Python tuples, such as settings. Its size is checked, so it is safe to broadcast."""
     records = list(records)

@@ -75,7 +75,9 @@ class AddressSpace:
 
     def existing(self, rows: DataFrame, node_id: str = "node_id") -> DataFrame:
         """The rows whose `system_name` has the node named in the given column."""
-        return rows.join(project(self.nodes, "system_name", **{node_id: "node_id"}), ["system_name", node_id], "left_semi")
+        return rows.join(
+            project(self.nodes, "system_name", **{node_id: "node_id"}), ["system_name", node_id], "left_semi"
+        )
 
 
 def variable_paths(space: AddressSpace, max_depth: int | None = None) -> DataFrame:
@@ -113,7 +115,9 @@ def resolve_paths(space: AddressSpace, patterns: DataFrame, strict_depth: bool =
         last_passed="0",
     )
     # Each edge is listed under its name and under the wildcard, so that a step is an equi-join either way.
-    edges = extend(space.children("node_class", "browse_name"), label="explode(array_distinct(array(browse_name, '+')))")
+    edges = extend(
+        space.children("node_class", "browse_name"), label="explode(array_distinct(array(browse_name, '+')))"
+    )
     walked = walks(
         space.existing(starts),
         edges,
@@ -158,7 +162,9 @@ def first_parent_paths(space: AddressSpace) -> DataFrame:
     links = checkpoint(project(chosen, *NODE, "browse_name", "parent.*"))
 
     # First parents form a forest, so walking down from its tops visits each node once.
-    tops = project(nodes.join(links, NODE, "left_anti"), *NODE, full_path="browse_name", rooted=f"node_id = '{ROOT_ID}'")
+    tops = project(
+        nodes.join(links, NODE, "left_anti"), *NODE, full_path="browse_name", rooted=f"node_id = '{ROOT_ID}'"
+    )
     tops = checkpoint(tops)
     below = walks(tops, links.drop("parent_name"), full_path="concat(full_path, '/', browse_name)")
     columns = [*NODE, "full_path", "size(trail) - 1 AS ancestors", "rooted"]
@@ -219,13 +225,13 @@ def reachable_references(space: AddressSpace) -> DataFrame:
     details = ["node_class", "browse_name", "display_name"]
     reached = reach(project(space.tops, "system_name", origin="node_id"), _inner_edges(space))
     opened = project(union_all([space.tops, reached]), "system_name", parent_id="node_id")
-    typed = project(space.nodes.where(IS_BROWSABLE), *NODE, *details, "inline(array_distinct(parents))")
+    typed = space.references(*details).drop("place")
     entries = project(space.nodes.where(f"node_id = {space.top}"), *NODE, *details, parent_id="''", reference_type="''")
-    return union_all([Lookup(opened).join_to(typed, PARENT, "node_id", "left_semi"), entries])
+    return union_all([Lookup(opened).join_to(typed, PARENT, "node_id", "left_semi").distinct(), entries])
 
 
 def audit(space: AddressSpace) -> DataFrame:
-    """Per node: its `depth` below the top if reachable, whether it is `on_cycle`, and its present and missing parents."""
+    """Per node: its `depth` below the top if reachable, whether it is `on_cycle`, and counts of its parents."""
     pairs = reach(project(_parents(space), "system_name", origin="node_id"), _inner_edges(space))
     depths = union_all([extend(space.tops, depth="0"), pairs.where(f"origin = {space.top}")])
     known = union_all([project(space.nodes, *NODE), project(depths, *NODE, "depth")])
@@ -266,7 +272,9 @@ def roll_up(space: AddressSpace, facts: DataFrame, sums: list[str], maxima: list
     origins = project(objects, "system_name", origin="node_id")
     below = reach(origins, project(marked.where("NOT folded"), *NODE, SHARED, parent_id="explode(parent_ids)"))
     members = union_all([extend(origins, node_id="origin"), below.where("origin != node_id")])
-    return summarize(members.join(held, NODE, "left"), ["system_name", "origin AS node_id"], **totals)
+    return summarize(
+        Lookup(held).join_to(members, NODE, "origin", "left"), ["system_name", "origin AS node_id"], **totals
+    )
 
 
 def _parents(space: AddressSpace) -> DataFrame:

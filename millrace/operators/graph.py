@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from millrace.frames import extend, project, summarize, union_all
 from millrace.operators.lookups import Lookup
-from millrace.operators.ordered import Groups
 from millrace.workspace import checkpoint_and_measure
 
 STEPS_PER_CHECKPOINT = 5
 
+_FROM = ("system_name", "parent_id")
+
 
 def walks(
     starts: DataFrame,
@@ -36,12 +37,12 @@ def walks(
     on = dict(on or {})
     carried = [name for name in starts.columns if name != "node_id"]
     constant = [name for name in carried if name not in tracked]
-    details = [name for name in edges.columns if name not in ("system_name", "parent_id", *on)]
-    follow = _follower(edges, ["system_name", "parent_id", *on])
+    details = [name for name in edges.columns if name not in (*_FROM, *on)]
+    prepared = Lookup(edges)
 
     def step(frontier: DataFrame, last: bool) -> DataFrame:
         ends = project(frontier, *carried, "trail", parent_id="node_id", **on)
-        onward = follow(ends).where("NOT array_contains(trail, node_id)")
+        onward = prepared.join_to(ends, [*_FROM, *on], None).where("NOT array_contains(trail, node_id)")
         return project(onward, *constant, *details, trail="array_append(trail, node_id)", **tracked, _open=str(last))
 
     found = []
@@ -66,13 +67,13 @@ def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFr
     pair = ["system_name", "origin", "node_id"]
     described = [*pair, *(name for name in edges.columns if name not in (*pair, "parent_id", "shared"))]
     no_shorter = F.expr(" AND ".join([*(f"new.{name} = old.{name}" for name in pair), "new.depth >= old.depth"]))
-    follow = _follower(edges, ["system_name", "parent_id"])
+    prepared = Lookup(edges)
 
     def step(frontier: DataFrame, last: bool) -> DataFrame:
         ends = project(frontier.where("_moves"), "system_name", "origin", parent_id="node_id", depth="depth + 1")
         waits = f"(shared OR {last})"
         flags = {"_moves": f"({through}) AND NOT {waits}", "_open": f"({through}) AND {waits}"}
-        return project(follow(ends), *described, "depth", **flags)
+        return project(prepared.join_to(ends, _FROM, None), *described, "depth", **flags)
 
     found = []
     frontier = extend(origins, node_id="origin", depth="0")
@@ -88,15 +89,6 @@ def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFr
         frontier = stride.where("_open")
 
 
-def _follower(edges: DataFrame, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
-    """How to join a frontier with the edges: broadcast if they are small, and else with huge folders split."""
-    prepared = Lookup(edges)
-    if prepared.is_small:
-        return lambda ends: prepared.join_to(ends, keys, "parent_id")
-    folders = Groups(prepared.table, keys)
-    return lambda ends: folders.attach(prepared.table, ends, "node_id")
-
-
 def _stride(frontier: DataFrame, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """The rows of the next few levels. Those marked `_open` are where the next stride starts."""
     # The union multiplies partitions, so each stride starts from as many as its frontier needs.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,23 @@ class Lookup:
         row_size = f"octet_length(string(struct({', '.join(table.columns)}))) + {_BYTES_PER_FIELD * len(table.columns)}"
         self.table, measured = checkpoint_and_measure(table, size=f"coalesce(sum({row_size}), 0)")
         self.is_small = measured["size"] <= _broadcast_limit(table.sparkSession)
+        self._groups = cache(partial(Groups, self.table))
 
-    def join_to(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-        """Join `rows` with the table: by broadcast if it is small, and else with busy keys salted by `spread_by`."""
+    def join_to(self, rows: DataFrame, keys: Sequence[str], spread_by: str | None, how: str = "inner") -> DataFrame:
+        """Join `rows` with the table: by broadcast if it is small, and else with the busy keys of both sides salted.
+
+        `spread_by` names a column that varies among the rows of one key, or is None if no key has many rows.
+        """
+        keys, table, salts = list(keys), self.table, []
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(keys), how)
-        return Groups(rows, keys).attach(rows, self.table, spread_by, how)
+            return rows.join(F.broadcast(table), keys, how)
+        if spread_by:
+            rows, table = Groups(rows, keys).salted(rows, table, spread_by, "_row_salt")
+            salts.append("_row_salt")
+        if how == "inner":
+            table, rows = self._groups(tuple(keys)).salted(table, rows, ", ".join(self.table.columns), "_table_salt")
+            salts.append("_table_salt")
+        return rows.join(table, keys + salts, how).drop(*salts)
 
     def narrow(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Save later work by leaving out rows whose key the table lacks, but only if that takes no shuffle."""

@@ -118,7 +118,9 @@ def forecast_errors(predictions: DataFrame) -> DataFrame:
 
 def daily_profiles(history: DataFrame, min_span: float = 1e-6) -> DataFrame:
     """The standardized means per slot of the UTC day, for each series that has values in every slot and is not flat."""
-    slotted = extend(history.where(IS_NUMERIC), slot=f"pmod(unix_micros(sourcetime), {DAY_US}) DIV {DAY_US // SLOTS_PER_DAY}")
+    slotted = extend(
+        history.where(IS_NUMERIC), slot=f"pmod(unix_micros(sourcetime), {DAY_US}) DIV {DAY_US // SLOTS_PER_DAY}"
+    )
     per_slot = ", ".join(f"avg(IF(slot = {slot}, numericvalue, NULL))" for slot in range(SLOTS_PER_DAY))
     spanned = extend(summarize(slotted, SERIES, means=f"array({per_slot})"), span="array_max(means) - array_min(means)")
     shaped = spanned.where(f"forall(means, m -> m IS NOT NULL) AND span > {min_span}D AND {is_finite('span')}")
@@ -142,7 +144,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> C
     while True:
         found = _cluster_means(labelled)
         records = [(row.label, number, row.mean, row.members) for number, row in enumerate(found)]
-        means = local_table(profiles.sparkSession, records, "label int, cluster_id int, mean array<double>, members long")
+        means = local_table(
+            profiles.sparkSession, records, "label int, cluster_id int, mean array<double>, members long"
+        )
         squares = "aggregate(zip_with(profile, mean, (p, m) -> (p - m) * (p - m)), 0D, (total, x) -> total + x)"
         members = extend(labelled.join(F.broadcast(means), "label"), distance=f"sqrt({squares})")
         divisible = [row.label for row in found if row.varied]

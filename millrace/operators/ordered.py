@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import extend, project, summarize
+from millrace.workspace import checkpoint
 
 ROWS_PER_SLICE_SETTING = "spark.millrace.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 100_000
@@ -100,7 +101,9 @@ class Groups:
         self._large_rows = sum(large["_size"].to_pylist())
         self._large = F.broadcast(spark.createDataFrame(large, sizes.schema)) if self._large_rows and keys else None
         # Slices are hashed to tasks, so it takes several per core to load the cores evenly.
-        wanted = max(math.ceil(self._large_rows / rows_per_slice), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+        wanted = max(
+            math.ceil(self._large_rows / rows_per_slice), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
+        )
         self._slices = min(wanted, MAX_SLICES)
 
     def refined(self, *keys: str) -> Groups:
@@ -112,7 +115,7 @@ class Groups:
         return finer
 
     def crowded(self, column: str) -> bool:
-        """Whether so many rows of the large groups share one value of a measured column that slices cannot part them."""
+        """Whether more rows of the large groups share one value of a measured column than a slice should hold."""
         return self._large_rows > 0 and len(self._cuts_of(self._measured, column)) < self._slices
 
     def scan(self, rows: DataFrame, order: str | Sequence[str], /, once: bool = False, **scans: Scan) -> DataFrame:
@@ -126,30 +129,42 @@ class Groups:
             return self.scan(rows.dropDuplicates([*self.keys, *order]), order, **scans)
         placed, partition, carries = rows, self.keys, dict.fromkeys(scans, "NULL")
         if self._large_rows:
+            if order[0] not in self._measured.columns:
+                rows = checkpoint(rows)
             sliced, partition = self._slice(rows, order[0]), [*self.keys, "_slice"]
             large = sliced.where("_slice >= 0")
             if once and any(scan.counts_copies for scan in scans.values()):
                 large = large.dropDuplicates([*partition, *order])
             carries = {name: f"_carry_{name}" for name in scans}
-            placed = sliced.join(self._carry(large, order, {carries[name]: scans[name] for name in scans}), partition, "left")
+            placed = sliced.join(
+                self._carry(large, order, {carries[name]: scans[name] for name in scans}), partition, "left"
+            )
         if once:
             place = f"struct({', '.join(order)})"
-            placed = extend(placed, _copy=f"lag({place}) OVER ({_window(partition, order)}) <=> {place}").where("NOT _copy")
+            placed = extend(
+                placed, _copy=f"lag({place}) OVER ({_window(partition, order)}) <=> {place}"
+            ).where("NOT _copy")
         results = {name: _finish(scan, carries[name], partition, order) for name, scan in scans.items()}
         return project(placed, *rows.columns, **results)
 
-    def attach(self, rows: DataFrame, facts: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
-        """Join the groups' rows with `facts` of the same keys. Large groups are salted by the hash of `spread_by`."""
+    def salted(self, members: DataFrame, partners: DataFrame, spread_by: str, name: str) -> tuple[DataFrame, DataFrame]:
+        """Add a further join key `name` to the groups' rows and to the rows that they are to be joined with.
+
+        The members of a large group are dealt out by the hash of `spread_by`, and its partners are repeated for each.
+        """
         if self._large is None:
-            return rows.join(facts, self.keys, how)
+            return extend(members, **{name: "0"}), extend(partners, **{name: "0"})
         salts = f"coalesce(int(ceil(_size / {self._large_rows} * {self._slices})), 1)"
-        left = project(self._with_size(rows), *rows.columns, _salt=f"pmod(hash({spread_by}), {salts})")
-        right = project(self._with_size(facts), *facts.columns, _salt=f"explode(sequence(0, {salts} - 1))")
-        return left.join(right, [*self.keys, "_salt"], how).drop("_salt")
+        return (
+            project(self._with_size(members), *members.columns, f"pmod(xxhash64({spread_by}), {salts}) AS {name}"),
+            project(self._with_size(partners), *partners.columns, f"explode(sequence(0L, {salts} - 1)) AS {name}"),
+        )
 
     def _carry(self, sliced: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
         """For each slice, what every scan takes over from the group's other slices."""
-        summaries = {name: scan.summary.format(value=scan.value, order=", ".join(order)) for name, scan in scans.items()}
+        summaries = {
+            name: scan.summary.format(value=scan.value, order=", ".join(order)) for name, scan in scans.items()
+        }
         carried = {
             name: scan.across_slices.format(value=name, window=_window(self.keys, ["_slice"], scan.backward))
             for name, scan in scans.items()
@@ -192,7 +207,9 @@ def _neighbour(value: str, offset: str, edge: str) -> Scan:
 
 def _aggregate(value: str, function: str, slices: str, rows: str, combined: str, backward: bool = False) -> Scan:
     call = function + "({value})"
-    return Scan(value, call, f"{call} OVER ({{window}} {slices})", f"{call} OVER ({{window}} {rows})", combined, backward)
+    return Scan(
+        value, call, f"{call} OVER ({{window}} {slices})", f"{call} OVER ({{window}} {rows})", combined, backward
+    )
 
 
 def _window(keys: Sequence[str], order: Sequence[str], backward: bool = False) -> str:

@@ -127,7 +127,8 @@ def answer_history(windows: DataFrame, history: DataFrame, match: str = "address
         server_us="unix_micros(servertime)",
         value_number="numericvalue",
         value_text="IF(numericvalue IS NULL, stringvalue, NULL)",
-        data_type="CASE WHEN numericvalue IS NOT NULL THEN 'Double' WHEN stringvalue IS NOT NULL THEN 'String' ELSE '' END",
+        data_type="""CASE WHEN numericvalue IS NOT NULL THEN 'Double'
+            WHEN stringvalue IS NOT NULL THEN 'String' ELSE '' END""",
         status="status",
     )
 

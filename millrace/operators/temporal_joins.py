@@ -19,7 +19,7 @@ def join_within(rows: DataFrame, windows: DataFrame, keys: Sequence[str], positi
 
     Windows run from `window_start` to `window_end`, both included; reversed and null ones are empty. Every window
     picks the coarsest grid whose cells are no wider than itself, and the join is on key and cell. A window is thus
-    compared only with rows at most its own length away, and a busy key is spread over its cells.
+    compared only with rows at most its own length away.
     """
     keys = list(keys)
     length = "double(window_end) - double(window_start) + 1"
@@ -27,10 +27,11 @@ def join_within(rows: DataFrame, windows: DataFrame, keys: Sequence[str], positi
         windows.where("window_start <= window_end"),
         _shift=f"int(least(log2({length}), 63) / {_BITS_PER_GRID}) * {_BITS_PER_GRID}",
     )
-    cells = extend(gridded, _cell="explode(sequence(shiftright(window_start, _shift), shiftright(window_end, _shift)))")
-    grids = Lookup(summarize(gridded, [*keys, "_shift"], _from="min(window_start)", _to="max(window_end)"))
+    covered = "explode(sequence(shiftright(window_start, _shift), shiftright(window_end, _shift)))"
+    cells = Lookup(extend(gridded, _cell=covered))
+    grids = Lookup(summarize(cells.table, [*keys, "_shift"], _from="min(window_start)", _to="max(window_end)"))
     wanted = grids.join_to(extend(rows, _at=position), keys, "_at").where("_at BETWEEN _from AND _to")
-    paired = extend(wanted, _cell="shiftright(_at, _shift)").join(cells, [*keys, "_shift", "_cell"])
+    paired = cells.join_to(extend(wanted, _cell="shiftright(_at, _shift)"), [*keys, "_shift", "_cell"], "_at")
     return paired.where("_at BETWEEN window_start AND window_end").drop("_at", "_shift", "_cell", "_from", "_to")
 
 
@@ -50,4 +51,6 @@ def join_current(questions: DataFrame, points: DataFrame, keys: Sequence[str], a
     if groups.crowded("_time"):
         updates = summarize(updates, [*keys, "_time", "_asks"], _point="max(_point)")
     merged = groups.scan(union_all([updates, asked]), ["_time", "_asks"], current=running_max("_point"))
-    return union_all([merged.where("_asks").selectExpr("_question.*", "current"), questions.where(f"NOT ({answerable})")])
+    return union_all(
+        [merged.where("_asks").selectExpr("_question.*", "current"), questions.where(f"NOT ({answerable})")]
+    )

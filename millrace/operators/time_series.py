@@ -98,7 +98,9 @@ def state_durations(history: DataFrame) -> DataFrame:
     edges = extend(compared, begins="NOT state <=> earlier").where("begins OR later IS NULL")
     spells = series.scan(edges, "sourcetime", until_us=following(_NOW_US)).where("begins")
     length = f"coalesce(until_us - {_NOW_US}, 0)"
-    return summarize(spells, [*SERIES, "state"], spells="count(*)", total_us=f"sum({length})", longest_us=f"max({length})")
+    return summarize(
+        spells, [*SERIES, "state"], spells="count(*)", total_us=f"sum({length})", longest_us=f"max({length})"
+    )
 
 
 def counter_increments(history: DataFrame, ending: str = "count") -> DataFrame:
@@ -118,7 +120,7 @@ def counter_increments(history: DataFrame, ending: str = "count") -> DataFrame:
 
 
 def operating_ranges(history: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """The exact range of each series' good values, and their 5, 50 and 95 percent quantiles to within 1 / `accuracy`."""
+    """The exact range of each series' good values, and three of their quantiles to within 1 / `accuracy`."""
     sketched = summarize(
         history.where(IS_TRUSTED),
         SERIES,

@@ -73,7 +73,9 @@ def backlog(points: DataFrame, loggers: Sequence[Logger], blocks_per_second: int
     queued = received_by(points, loggers).where(HAS_VALUE)
     distinct = project(queued, "seq", "topic_name", second="unix_seconds(recv_time)").distinct()
     busy = checkpoint(summarize(fan_out(distinct, loggers), ["logger_id", "second"], arrivals="count(*)"))
-    drain = switch("logger_id", {logger.logger_id: f"{logger.block_size * blocks_per_second}BD" for logger in loggers}, "0")
+    drain = switch(
+        "logger_id", {logger.logger_id: f"{logger.block_size * blocks_per_second}BD" for logger in loggers}, "0"
+    )
     capacity = switch("logger_id", {logger.logger_id: logger.queue_size for logger in loggers}, "0")
 
     queues = Groups(busy, ["logger_id"])
@@ -105,7 +107,9 @@ def source_quality(points: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
         good=is_good("status_code"),
     )
     streams = Groups(facts, stream)
-    weighed = summarize(facts, facts.columns, copies="count(*)") if streams.crowded("seq") else extend(facts, copies="1L")
+    weighed = extend(facts, copies="1L")
+    if streams.crowded("seq"):
+        weighed = summarize(facts, facts.columns, copies="count(*)")
     ordered = streams.scan(weighed, "seq", newest=running_max("source_time"), earlier_seq=previous("seq"))
 
     def points_where(condition: str) -> str:

@@ -118,7 +118,9 @@ def cluster_daily_profiles(
 
 def _console(spark: SparkSession, data_dir: str) -> SqlConsole:
     history = _history(spark, data_dir)
-    return SqlConsole(spark, history=history, latest=last_per_key(extend(history, seq="sourcetime"), SERIES).drop("seq"))
+    return SqlConsole(
+        spark, history=history, latest=last_per_key(extend(history, seq="sourcetime"), SERIES).drop("seq")
+    )
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

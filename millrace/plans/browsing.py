@@ -24,7 +24,9 @@ from millrace.sources.tables import read_table
 from millrace.workspace import checkpoint
 
 
-def browse_tree_flat(spark: SparkSession, data_dir: str, top: str = OBJECTS_ID, max_depth: int | None = None) -> DataFrame:
+def browse_tree_flat(
+    spark: SparkSession, data_dir: str, top: str = OBJECTS_ID, max_depth: int | None = None
+) -> DataFrame:
     """Every Variable below the node `top` of every system, once for each path that leads to it."""
     return address_space.variable_paths(_space(spark, data_dir, top), max_depth)
 
@@ -107,7 +109,9 @@ def nodes_with_value_and_history(
     A node's window ends up in one row, so choose it for display; `history_requests` returns any amount as flat rows.
     """
     job = Job(spark, data_dir)
-    variables = project(address_space.own_nodes(job.read("opc_nodes")).where("node_class = 'Variable'"), *NODE, "browse_name")
+    variables = project(
+        address_space.own_nodes(job.read("opc_nodes")).where("node_class = 'Variable'"), *NODE, "browse_name"
+    )
     newest = last_per_key(project(job.read("opc_readings"), *NODE, "seq", "value_text", "status_number"), NODE)
     nested = summarize(
         job.read("stored_history").where(f"sourcetime BETWEEN {instant(start)} AND {instant(end)}"),

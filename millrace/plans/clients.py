@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,7 +119,9 @@ def broker_ingress(spark: SparkSession, data_dir: str, output_dir: str | None =
     concurrently(
         spark,
         lambda: device_commands.insert_missing(calls.where("route IN ('text', 'json')")),
-        lambda: passed.insert_missing(project(calls.where("route = 'pass'"), "request_id", "destination", "value_text")),
+        lambda: passed.insert_missing(
+            project(calls.where("route = 'pass'"), "request_id", "destination", "value_text")
+        ),
         lambda: job.report("rejects", project(judged.where("route = 'reject'"), "request_id", "reason")),
     )
     return calls
@@ -136,12 +139,12 @@ def _searches(job: Job, kind: str) -> tuple[DataFrame, AddressSpace]:
 def _ask_stores(job: Job, kind: str, answer: Callable[[DataFrame, DataFrame, Logger], DataFrame]) -> DataFrame:
     calls, points = job.read("client_requests"), job.read("data_points")
     loggers = job.config.enabled_loggers(kind)
-    windows = checkpoint(requests.history_windows(calls, loggers))
     # A logger without rules stores nothing, and stands in to give an empty result its columns.
-    return union_all(
-        answer(windows.where(one_of("logger_id", [logger.logger_id])), taken_by(points, [logger]), logger)
+    questions = [
+        partial(answer, requests.history_windows(calls, [logger]), taken_by(points, [logger]), logger)
         for logger in loggers or [Logger("", kind)]
-    )
+    ]
+    return union_all(concurrently(job.spark, *questions))
 
 
 def _issue(job: Job, writes: DataFrame) -> DataFrame:

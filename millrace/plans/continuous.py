@@ -27,7 +27,9 @@ def logger_restart_recovery(
     job = Job(spark, data_dir, output_dir)
     loggers = job.config.enabled_loggers("Jdbc") or [Logger("", "Jdbc")]
     replay(Logging(job.output, loggers), job.read("data_points"), "seq", batches, stop_after)
-    tables = {logger.logger_id: history.history_table(logger_folder(job.output, logger) / "history") for logger in loggers}
+    tables = {
+        logger.logger_id: history.history_table(logger_folder(job.output, logger) / "history") for logger in loggers
+    }
     return union_all(
         project(history.shown(table.read()), f"{literal(name)} AS logger_id", "*") for name, table in tables.items()
     )

@@ -60,7 +60,9 @@ def import_point_records(
     concurrently(
         spark,
         lambda: table.insert_missing(records.where(f"problem IS NULL AND {HAS_VALUE}").drop("problem")),
-        lambda: job.report("invalid_records", project(records.where("problem IS NOT NULL"), "seq", "pos", reason="problem")),
+        lambda: job.report(
+            "invalid_records", project(records.where("problem IS NOT NULL"), "seq", "pos", reason="problem")
+        ),
     )
     topic = ("topic_name", "system_type", "system_name", "topic_type", "topic_path", "topic_node", "data_format")
     return project(table.read(), "seq", "pos", *topic, "browse_path", **json_number_apart(), **_STATUS_AND_TIMES)

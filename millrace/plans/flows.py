@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.config import SERVER_KIND, Driver, Logger, Rule, rules_for
-from millrace.frames import extend, local_table, project, summarize
+from millrace.config import SERVER_KIND, Logger, Rule, rules_for
+from millrace.execution import meanwhile
+from millrace.frames import extend, local_table, project, spread, summarize
 from millrace.functions.points import ADDRESS, HAS_VALUE, IS_LOGGABLE
 from millrace.functions.values import number_of
 from millrace.operators.address_space import NODE, AddressSpace, monitored_items
@@ -31,8 +33,8 @@ def mqtt_to_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     Unreadable messages go to a quarantine. The first point of a key wins, however late it comes.
     """
     job = Job(spark, data_dir, output_dir)
-    drivers, loggers = job.config.enabled_drivers("Mqtt"), job.config.enabled_loggers("Jdbc")
-    return _store(job, mqtt.points_of(_decode(job, job.read("mqtt_messages"), drivers, loggers)))
+    with _decoded_points(job, job.read("mqtt_messages"), "Jdbc") as points:
+        return _store(job, points)
 
 
 def opc_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,19 +100,22 @@ def mqtt_to_opc_namespace(spark: SparkSession, data_dir: str, output_dir: str |
     table, messages = namespace.variable_table(job.output), job.read("mqtt_messages")
     if table.version and (applied := table.read().selectExpr("max(seq)").first()[0]) is not None:
         messages = messages.where(f"seq > {applied}")
-    decoded = _decode(job, messages, job.config.enabled_drivers("Mqtt"), job.config.enabled_loggers(SERVER_KIND))
-    points = once(mqtt.points_of(decoded).where(HAS_VALUE))
-    namespace.merge_variables(table, namespace.variables(points, count_updates=True))
+    with _decoded_points(job, messages, SERVER_KIND) as points:
+        namespace.merge_variables(table, namespace.variables(once(points.where(HAS_VALUE)), count_updates=True))
     served = extend(table.read(), value_number=number_of("value_text"))
     text = "IF(value_number IS NULL, value_text, NULL) AS value_text"
     return project(served, "full_name", "updates", "seq", "value_number", text, "good", "source_us", "server_us")
 
 
-def _decode(job: Job, messages: DataFrame, drivers: Sequence[Driver], loggers: Sequence[Logger]) -> DataFrame:
-    """Decode, once, the messages that the loggers subscribe to, and put the unreadable ones into quarantine."""
-    decoded = checkpoint(mqtt.decode_messages(matching_rules(messages, rules_for(loggers, drivers)), drivers))
-    Table(job.output / "quarantine", ["seq"]).insert_missing(once(mqtt.unreadable_messages(decoded)))
-    return decoded
+@contextmanager
+def _decoded_points(job: Job, messages: DataFrame, kind: str) -> Iterator[DataFrame]:
+    """The points of the messages that loggers of a kind subscribe to. Unreadable ones are quarantined meanwhile."""
+    drivers = job.config.enabled_drivers("Mqtt")
+    wanted = spread(matching_rules(messages, rules_for(job.config.enabled_loggers(kind), drivers)))
+    decoded = checkpoint(mqtt.decode_messages(wanted, drivers))
+    quarantine = Table(job.output / "quarantine", ["seq"])
+    with meanwhile(job.spark, lambda: quarantine.insert_missing(once(mqtt.unreadable_messages(decoded)))):
+        yield mqtt.points_of(decoded)
 
 
 def _sparkplug_points(job: Job, loggers: Sequence[Logger]) -> DataFrame:

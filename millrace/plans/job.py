@@ -18,7 +18,7 @@ from millrace.workspace import Folder, scratch_folder
 
 
 class Job:
-    """One run over the tables in `data_dir`. Configuration comes from there too, unless `config` names another place."""
+    """One run over the tables in `data_dir`. Configuration comes from there too, unless `config` is given."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None):
         self.spark = spark

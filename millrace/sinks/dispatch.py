@@ -59,7 +59,9 @@ def stage(points: DataFrame, loggers: Sequence[Logger]) -> DataFrame:
     return table.read()
 
 
-def run_loggers(points: DataFrame, loggers: Sequence[Logger], output: Folder, sink: Sink | None = None) -> list[Outcome]:
+def run_loggers(
+    points: DataFrame, loggers: Sequence[Logger], output: Folder, sink: Sink | None = None
+) -> list[Outcome]:
     """Write each logger's points through the sink of its kind, or through `sink`. A failure stops no other logger."""
 
     def run(logger: Logger) -> Outcome:

@@ -73,7 +73,9 @@ def write_values(points: DataFrame, logger: Logger, folder: Folder) -> Table:
     """Merge the newest values into the logger's node table, and list the points of systems that have no such nodes."""
     table = Table(folder / "values", VALUE_KEY)
     table.upsert(value_nodes(points), when="new.seq >= old.seq")
-    skipped = project(points.where(f"NOT {_IS_SUPPORTED}"), *arrival_key(points), "system_type", "system_name", "topic_name")
+    skipped = project(
+        points.where(f"NOT {_IS_SUPPORTED}"), *arrival_key(points), "system_type", "system_name", "topic_name"
+    )
     Table(folder / "unsupported_points", arrival_key(points)).insert_missing(once(skipped))
     return table
 
@@ -81,8 +83,14 @@ def write_values(points: DataFrame, logger: Logger, folder: Folder) -> Table:
 def write_topic_tree(points: DataFrame, folder: Folder) -> Graph:
     """Add the folders, value nodes and edges that the graph of MQTT topics lacks."""
     edges = checkpoint(topic_tree(points))
-    ends = project(edges, "system_name", "stack(2, child_kind, child_path, child_name, 'folder', 'Mqtt', 'Mqtt') AS (kind, path, name)")
-    graph = Graph(Table(folder / "topic_nodes", ["system_name", "kind", "path"]), Table(folder / "topic_edges", edges.columns))
+    ends = project(
+        edges,
+        "system_name",
+        "stack(2, child_kind, child_path, child_name, 'folder', 'Mqtt', 'Mqtt') AS (kind, path, name)",
+    )
+    graph = Graph(
+        Table(folder / "topic_nodes", ["system_name", "kind", "path"]), Table(folder / "topic_edges", edges.columns)
+    )
     graph.nodes.insert_missing(summarize(ends, graph.nodes.key, name="min(name)"))
     graph.edges.insert_missing(edges)
     return graph

@@ -33,7 +33,7 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 
 def as_history(points: DataFrame) -> DataFrame:
-    """Points in history shape, still with their arrival key. A value is stored as a number or else, NaN too, as text."""
+    """Points in history shape, with their arrival key. A value is stored as a number or else, NaN too, as text."""
     numbered = extend(points, numericvalue=f"nanvl({number_of('value_text')}, NULL)")
     return project(
         numbered,
@@ -91,7 +91,7 @@ def append_strictly(table: Table, points: DataFrame) -> DataFrame:
 
 
 def compare(points: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows that the points should have left in the history, each with its `verdict`: missing, matching or differing."""
+    """The history rows that the points call for, each with its `verdict`: missing, matching or differing."""
     content = "struct(numericvalue, stringvalue, status)"
     expected = first_rows(points)
     joined = expected.join(project(history, *KEY, stored=content), KEY, "left")

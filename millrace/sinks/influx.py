@@ -43,7 +43,7 @@ def measurements(points: DataFrame, logger: Logger) -> DataFrame:
 def line_protocol() -> str:
     """SQL for a row as one line of line protocol, with millisecond precision.
 
-    The protocol allows neither empty tags nor non-finite numbers, so the former are left out and the latter sent as text.
+    The protocol has no empty tags, which are left out, and no non-finite numbers, which are sent as text.
     """
     tags = [f"'{name}=' || nullif({_escaped(name, ', =')}, '')" for name in ("address", "status", "tag")]
     series = f"concat_ws(',', {_escaped('measurement', ', ')}, {', '.join(tags)})"
@@ -61,10 +61,12 @@ def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
 
 
 def answer_history(windows: DataFrame, stored: DataFrame) -> DataFrame:
-    """For history calls: the `measurements` in each window, the system being the measurement and the node the address."""
+    """For history calls: the `measurements` in each window, by system as measurement and node as address."""
     asked = project(windows, "request_id", "window_start", "window_end", measurement="system_name", address="node")
     found = join_within(stored, asked, ["measurement", "address"], "time_ms")
-    return project(found, "request_id", "tag", "status", "time_ms", "field_value AS value_number", value_text="field_text")
+    return project(
+        found, "request_id", "tag", "status", "time_ms", "field_value AS value_number", value_text="field_text"
+    )
 
 
 def _escaped(text: str, special: str) -> str:

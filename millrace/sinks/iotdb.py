@@ -44,7 +44,8 @@ def records(points: DataFrame, logger: Logger) -> DataFrame:
     levels = f"""IF(system_type = 'Plc', array('node', {_cleaned("topic_node")}),
         transform({ADDRESS_ITEMS}, item -> {_cleaned("item")}))"""
     stored_text = f"""CASE WHEN value_type = 'Date' THEN string(unix_millis({from_iso("value_text")}))
-        WHEN value_type IN ('Float', 'Double') AND contains(value_text, 'NaN') AND isnan({number_of("value_text")}) THEN NULL
+        WHEN value_type IN ('Float', 'Double') AND contains(value_text, 'NaN')
+            AND isnan({number_of("value_text")}) THEN NULL
         ELSE value_text END"""
     typed = project(
         points.where(f"{IS_DEVICE_TOPIC} AND {one_of('value_type', DATA_TYPES)}"),
@@ -78,7 +79,7 @@ def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
 
 
 def answer_history(windows: DataFrame, stored: DataFrame, logger: Logger) -> DataFrame:
-    """For history calls: the `records` in each window whose device reads `<database>.<system>.<one or more levels>.<node>`."""
+    """For history calls: the `records` in each window whose device is `<database>.<system>.<levels>.<node>`."""
     # The first level after the database and the last one make the join key; the levels between are checked after it.
     place = f"size(split({_database(logger)}, '[.]')) + 1"
     prefixed = extend(windows, prefix=f"concat({_database(logger)}, '.', system_name, '.')")

@@ -19,7 +19,12 @@ from millrace.workspace import Folder
 DEFAULT_KAFKA_TOPIC = "Gateway"
 
 # What one point becomes in each message format.
-_ENCODED = {"Raw": "value_text", "Json": point_record(), "JsonSimple": simple_record(), "SparkplugB": sparkplug_metric()}
+_ENCODED = {
+    "Raw": "value_text",
+    "Json": point_record(),
+    "JsonSimple": simple_record(),
+    "SparkplugB": sparkplug_metric(),
+}
 
 
 def format_problem(logger: Logger) -> str | None:

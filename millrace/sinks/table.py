@@ -177,7 +177,7 @@ class ChangeLog:
         Table(self.folder).append(project(rows, "*", _deleted=deleted, seq=f"{batch}L"), batch)
 
     def read(self, among: Callable[[DataFrame], DataFrame] = lambda versions: versions) -> DataFrame:
-        """The current rows. `among` can narrow the versions first, as long as it keeps a key's newest with any other."""
+        """The current rows. `among` can filter the versions first; with any of a key it must keep the newest."""
         newest = last_per_key(among(Table(self.folder).read()), self.key)
         return newest.where("NOT _deleted").drop("_deleted", "seq")
 

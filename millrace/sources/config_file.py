@@ -69,12 +69,17 @@ def read_config_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
         }
         for kind, entry in _entries(document, "Drivers")
     ]
-    consumers = [*_entries(document, "Loggers"), *(("OpcUaServer", entry) for kind, entry in servers if kind == "OpcUa")]
+    consumers = [
+        *_entries(document, "Loggers"),
+        *(("OpcUaServer", entry) for kind, entry in servers if kind == "OpcUa"),
+    ]
     loggers = [
         {**_settings(entry, _LOGGER_SETTINGS), "logger_kind": kind, "destination": entry.get(_DESTINATIONS.get(kind))}
         for kind, entry in consumers
     ]
-    listed = [(entry["Id"], rule) for _, entry in consumers for rule in entry.get("Logging") or entry.get("Topics") or []]
+    listed = [
+        (entry["Id"], rule) for _, entry in consumers for rule in entry.get("Logging") or entry.get("Topics") or []
+    ]
     rules = [
         {"rule_id": number, "logger_id": owner, "topic": rule.get("Topic"), "target_topic": rule.get("Target")}
         for number, (owner, rule) in enumerate(listed)
@@ -117,4 +122,6 @@ def _table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
         return convert(value) if convert and value is not None else value
 
     schema = StructType.fromDDL(SCHEMAS[name])
-    return local_table(spark, [[typed(record.get(field.name), field) for field in schema] for record in records], schema)
+    return local_table(
+        spark, [[typed(record.get(field.name), field) for field in schema] for record in records], schema
+    )

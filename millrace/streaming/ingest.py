@@ -62,7 +62,9 @@ class MessageIngest(ContinuousJob):
             "points": "sum(size(array_compact(readings)))",
             "null_values": "sum(size(filter(readings, r -> r IS NOT NULL AND r.value_text IS NULL)))",
         }
-        counts = summarize(decoded, self.counts.key, **tallies, newest_source_us="unix_micros(max(array_max(readings.source_time)))")
+        counts = summarize(
+            decoded, self.counts.key, **tallies, newest_source_us="unix_micros(max(array_max(readings.source_time)))"
+        )
         merged = {name: f"old.{name} + new.{name}" for name in tallies}
         merged["newest_source_us"] = "greatest(old.newest_source_us, new.newest_source_us)"
         concurrently(

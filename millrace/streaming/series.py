@@ -88,7 +88,9 @@ class ActivitySessions(ContinuousJob):
         """The stored sessions that end no earlier than a pause before their series' earliest new point."""
         reach = f"timestamp_micros(unix_micros(min(source_time)) - {self.quiet_us})"
         earliest = Lookup(summarize(points, SERIES, reach=reach))
-        reachable = self.sessions.read(lambda rows: earliest.join_to(rows, SERIES, "first_time").where("last_time >= reach"))
+        reachable = self.sessions.read(
+            lambda rows: earliest.join_to(rows, SERIES, "first_time").where("last_time >= reach")
+        )
         return checkpoint(reachable.drop("reach"))
 
     def _merge(self, spans: DataFrame) -> DataFrame:

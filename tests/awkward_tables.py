@@ -9,10 +9,30 @@ from tests.support import SECOND, START, write_tables
 
 YEAR_1601 = -11_644_473_600 * SECOND
 
-NUMBER_TEXTS = ["0", "7", "-0", "12.5", "-.5", "5.", "1e3", "72F", " 41 ", "\t+3d\n", "40000", "NaN", "-NaN", "-Infinity"]
+NUMBER_TEXTS = [
+    "0",
+    "7",
+    "-0",
+    "12.5",
+    "-.5",
+    "5.",
+    "1e3",
+    "72F",
+    " 41 ",
+    "\t+3d\n",
+    "40000",
+    "NaN",
+    "-NaN",
+    "-Infinity",
+]
 OTHER_TEXTS = ["", "nan", "inf", "true", "FALSE", "12,5", "0x1F", "1_0", "٣", "7 ", "run", "ok 🔧", 'a"b\\c\nd']
 JSON_TEXTS = ['{"b":1,\n"a":[2]}', "[1, 2]", '{"a":1} x', "{'a':1}", "null", '"5"', "01"]
-TIME_TEXTS = ["2025-03-31T23:10:00Z", "2025-04-01T01:30:00.1234567+02:00", "2025-02-30T00:00:00Z", "2025-03-31 23:00:00"]
+TIME_TEXTS = [
+    "2025-03-31T23:10:00Z",
+    "2025-04-01T01:30:00.1234567+02:00",
+    "2025-02-30T00:00:00Z",
+    "2025-03-31 23:00:00",
+]
 INTEGER_TEXTS = ["-1", "+007", "32768", "-32768", "2147483648", "-9223372036854775808", "18446744073709551615"]
 TEXTS = [None, *NUMBER_TEXTS * 2, *OTHER_TEXTS, *JSON_TEXTS, *TIME_TEXTS, *INTEGER_TEXTS]
 VALUE_TYPES = [None, *"Boolean Byte Short Integer Long Float Double String Date UUID Object Array Bytes Odd".split()]
@@ -21,9 +41,34 @@ OPC_TYPES += ["String", "DateTime", "Guid", "Array", "LocalizedText"]
 
 NAMES = ["a", "b", "a_b", "a-b", "a/b", "1st", "__x", "", "+", "Kühler 🔧", "Temp"]
 NODE_IDS = [f"ns=2;s={number}" for number in range(36)]
-PATHS = [[], ["a"], ["a", "b"], ["a", "b", "c"], ["a/b", "c"], ["a", None, "b"], ["a", "", "b"], ["a.b", "x y"], ["a_b", "x-y"]]
+PATHS = [
+    [],
+    ["a"],
+    ["a", "b"],
+    ["a", "b", "c"],
+    ["a/b", "c"],
+    ["a", None, "b"],
+    ["a", "", "b"],
+    ["a.b", "x y"],
+    ["a_b", "x-y"],
+]
 TOPICS = ["a", "a/", "a/b", "a//b", "a/b/c", "A/b", "a.b/c", "axb/c", "a\\/b/c", "(a)/b", "a/b\n", "a/it's/${x}", "🔧/b"]
-MQTT_PATHS = ["#", "a/#", "a/+", "+/b", "+/+/c", "a.b/c", "(a)/#", "#/c", "a+/c", "#/b/#", "a\\/b/+", "+b/#", "a/it's/${x}", ""]
+MQTT_PATHS = [
+    "#",
+    "a/#",
+    "a/+",
+    "+/b",
+    "+/+/c",
+    "a.b/c",
+    "(a)/#",
+    "#/c",
+    "a+/c",
+    "#/b/#",
+    "a\\/b/+",
+    "+b/#",
+    "a/it's/${x}",
+    "",
+]
 OPC_PATHS = ["Objects/#", "Objects/+", "Objects/a/#", "Objects/+/b", "Root/Objects/+/+", "Objects/a\\/b/+", "Objects/"]
 OPC_PATHS += ["Objects/#/a", "ns=2;s=3/#", "ns=2;s=8/+", "nowhere/#", "Types/#"]
 
@@ -55,14 +100,31 @@ POINT_TOPICS = [
     ("Plc", "plc", "Node", "", PLC_ADDRESSES[0]),
     ("Sys", "sys", "Path", "a/#", ""),
 ]
-POINT_NAMES = [f"{kind.lower()}/{system}/{form.lower()}/{path or node}" for kind, system, form, path, node in POINT_TOPICS]
+POINT_NAMES = [
+    f"{kind.lower()}/{system}/{form.lower()}/{path or node}" for kind, system, form, path, node in POINT_TOPICS
+]
 DEVICE_NAMES = [
     *(f"mqtt/{system}/path/{path}" for system in MQTT_SYSTEMS for path in MQTT_PATHS),
     *(f"opc/{system}/path/{path}" for system in OPC_SYSTEMS for path in OPC_PATHS),
     *(f"plc/{system}/node/{address}" for system in PLC_SYSTEMS for address in PLC_ADDRESSES),
 ]
-ODD_NAMES = [None, "", "$SYS/uptime", "$sys/x", "MQTT/hub/PATH:Value/a/#", "mqtt/hub/path:pretty/a/#", "opc/ua/node/2/1"]
-ODD_NAMES += ["opc/ua/node/12/a/b", "opc/ua/node/7", "opc/ua/path/flat", "zopc/ua/node/x", "mqtt/hub/node/x", "plc/a-b/node/x"]
+ODD_NAMES = [
+    None,
+    "",
+    "$SYS/uptime",
+    "$sys/x",
+    "MQTT/hub/PATH:Value/a/#",
+    "mqtt/hub/path:pretty/a/#",
+    "opc/ua/node/2/1",
+]
+ODD_NAMES += [
+    "opc/ua/node/12/a/b",
+    "opc/ua/node/7",
+    "opc/ua/path/flat",
+    "zopc/ua/node/x",
+    "mqtt/hub/node/x",
+    "plc/a-b/node/x",
+]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> Path:
@@ -197,7 +259,9 @@ class _Maker(random.Random):
                         "status": self.pick("Good", "Good", "", None, "Bad"),
                     }
                 )
-                time -= 10 * SECOND if time > START else self.pick(1, *[900 * SECOND] * 6, 3600 * SECOND, 190_000 * SECOND)
+                time -= 10 * SECOND if time > START else self.pick(
+                    1, *[900 * SECOND] * 6, 3600 * SECOND, 190_000 * SECOND
+                )
         return records
 
     def json_value(self) -> str:
@@ -207,7 +271,17 @@ class _Maker(random.Random):
 
     def json_time(self) -> str:
         millis = START // 1000 + self.randint(0, 3) * 1000
-        odd = ["null", "true", "0", "-1.5", "1e30", "253402300800000", f'"{millis}"', "[]", *map(json.dumps, TIME_TEXTS)]
+        odd = [
+            "null",
+            "true",
+            "0",
+            "-1.5",
+            "1e30",
+            "253402300800000",
+            f'"{millis}"',
+            "[]",
+            *map(json.dumps, TIME_TEXTS),
+        ]
         return self.pick(str(millis), str(millis), f"{millis}.9", json.dumps(TIME_TEXTS[0]), self.choice(odd))
 
     def json_object(self, chance: float = 0.9, **members: str) -> str:
@@ -228,13 +302,18 @@ class _Maker(random.Random):
             dataFormat=self.pick(*['"Json"'] * 8, '"Pretty"', "null"),
             browsePath=self.pick(*map(json.dumps, PATHS), '"a/b"', "[1]"),
         )
-        halves = {self.pick("Topic", "topic"): topic, self.pick("Value", "value"): self.pick(*[self.default_object()] * 9, "5")}
+        halves = {
+            self.pick("Topic", "topic"): topic,
+            self.pick("Value", "value"): self.pick(*[self.default_object()] * 9, "5"),
+        }
         return self.json_object(0.95, **halves)
 
     def payload(self, system: str) -> bytes | None:
         def one() -> str:
             if system == "vendor":
-                inner = self.json_object(b=self.pick(*[f'[0, {{"c": {self.json_value()}}}]'] * 5, "[]", '{"1": 2}', '"[0,{}]"'))
+                inner = self.json_object(
+                    b=self.pick(*[f'[0, {{"c": {self.json_value()}}}]'] * 5, "[]", '{"1": 2}', '"[0,{}]"')
+                )
                 return self.json_object(a=inner, t=self.json_object(ms=self.json_time(), iso=self.json_time()))
             if system == "vendor2":
                 return self.json_object(Value=self.json_value(), value="1", at=self.json_time())
@@ -243,7 +322,9 @@ class _Maker(random.Random):
         whole = one()
         broken = ["", " ", whole[:-1], whole + "]", whole + " 1", whole + ',""]', "NaN", "[1,]", '"a\tb"', "1,2"]
         listed = f" [{one()}, 4, [{one()}], null, {one()}] "
-        text = self.pick(*[whole] * 6, listed, listed, self.json_value(), self.choice(broken), self.choice(NUMBER_TEXTS))
+        text = self.pick(
+            *[whole] * 6, listed, listed, self.json_value(), self.choice(broken), self.choice(NUMBER_TEXTS)
+        )
         return self.pick(*[text.encode()] * 25, None, b"5 \xb0C \xed\xa0\x80\xf0\x9f")
 
     def messages(self, count: int = 900) -> list[dict]:
@@ -289,7 +370,9 @@ class _Maker(random.Random):
         def answer() -> dict:
             fields = [{"field_name": self.pick("x", "x", None), "value_text": self.pick("1", None)} for _ in range(2)]
             return self.pick(
-                *[{"scalar_value": "40000", "list_value": self.pick(None, []), "struct_value": self.pick(None, [])}] * 3,
+                *[
+                    {"scalar_value": "40000", "list_value": self.pick(None, []), "struct_value": self.pick(None, [])}
+                ] * 3,
                 {"scalar_value": self.choice(TEXTS)},
                 {"list_value": [self.pick("1", None), self.pick("2", None)], "scalar_value": "9"},
                 {"struct_value": fields, "list_value": ["8"]},
@@ -364,30 +447,41 @@ class _Maker(random.Random):
                 return {
                     "system_type": self.pick(system_type, system_type, None),
                     "system_name": self.pick(*[system] * 9, None, "hub.a"),
-                    "node_ids": self.choices([NODE_IDS[1], NODE_IDS[1], "a/b", "b", "c", "x y", "", None], k=self.randint(0, 3)),
+                    "node_ids": self.choices(
+                        [NODE_IDS[1], NODE_IDS[1], "a/b", "b", "c", "x y", "", None], k=self.randint(0, 3)
+                    ),
                     "logger_id": self.pick("sql", "sql", "sql_off", "flux", "flux2", "tree", "tree", None),
                     "from_iso": self.pick(None, None, "1970-01-01T00:00:00Z", "1970-01-01T00:00:00Z", *TIME_TEXTS),
                     "to_iso": self.pick(*[None] * 6, "9999-12-31T23:59:59Z", *TIME_TEXTS),
                     "last_seconds": self.pick(None, None, 0, -600, 600, 7200, 2**31 - 1),
                 }
             if kind == "write":
-                system_type, names = self.pick((None, OPC_SYSTEMS), ("Opc", OPC_SYSTEMS), ("Mqtt", MQTT_SYSTEMS), ("Plc", PLC_SYSTEMS))
+                system_type, names = self.pick(
+                    (None, OPC_SYSTEMS), ("Opc", OPC_SYSTEMS), ("Mqtt", MQTT_SYSTEMS), ("Plc", PLC_SYSTEMS)
+                )
                 return {
                     "system_type": system_type,
                     "system_name": self.pick(*names, None),
-                    "node_ids": self.choices([None, *(TOPICS if system_type == "Mqtt" else NODE_IDS)], k=self.randint(0, 12)),
+                    "node_ids": self.choices(
+                        [None, *(TOPICS if system_type == "Mqtt" else NODE_IDS)], k=self.randint(0, 12)
+                    ),
                     "node_values": self.pick(*[self.choices(TEXTS + INTEGER_TEXTS * 4, k=10)] * 9, None),
                 }
             if kind in ("browse", "find"):
                 return {
                     "system_type": self.pick(None, "Opc", "Opc", "Mqtt"),
                     "system_name": self.pick(*OPC_SYSTEMS, "unlisted", None),
-                    "node_ids": self.pick(None, [], [None], ["i=84"], ["nowhere"], ["ring2"], *[self.sample(NODE_IDS, 2)] * 5),
+                    "node_ids": self.pick(
+                        None, [], [None], ["i=84"], ["nowhere"], ["ring2"], *[self.sample(NODE_IDS, 2)] * 5
+                    ),
                     "name_filter": self.pick(None, None, "a|b", "a.*", "", "(a", "a)(b", "TEMP", "(?i)TEMP", "\\Qa-b"),
                 }
             if kind == "publish":
                 payload = self.payload("hub")
-                return {"topic": self.choice(POINT_NAMES * 3 + ODD_NAMES), "payload": payload and payload.decode(errors="replace")}
+                return {
+                    "topic": self.choice(POINT_NAMES * 3 + ODD_NAMES),
+                    "payload": payload and payload.decode(errors="replace"),
+                }
             return {
                 "topic": self.pick("Mqtt/hub/Path/a/b", "Mqtt/hub/Path/", f"Opc/ua/Node/{NODE_IDS[1]}", "other", None),
                 "payload": self.choice(TEXTS),

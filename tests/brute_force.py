@@ -70,11 +70,21 @@ def is_number(value) -> bool:
 
 
 def text_of(value) -> str | None:
-    return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return value if value is None or isinstance(value, str) else json.dumps(
+        value, ensure_ascii=False, separators=(",", ":")
+    )
 
 
 def typed(value, source_us: int, server_us: int, status: str = "") -> dict:
-    kinds = {type(None): None, bool: "Boolean", str: "String", dict: "Object", list: "Array", float: "Double", int: "Long"}
+    kinds = {
+        type(None): None,
+        bool: "Boolean",
+        str: "String",
+        dict: "Object",
+        list: "Array",
+        float: "Double",
+        int: "Long",
+    }
     return {
         "value_type": "Integer" if type(value) is int and -(2**31) <= value < 2**31 else kinds[type(value)],
         "value_number": float(value) if is_number(value) else None,
