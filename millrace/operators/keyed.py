@@ -31,5 +31,8 @@ def last_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _pick(aggregate: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     rest = ", ".join(name for name in rows.columns if name not in key)
-    picked = summarize(rows, key, _row=f"{aggregate}(struct({rest}), ({', '.join(arrival_key(rows))}))")
+    # This aggregate sorts, and sorting is fastest when the first key tells rows apart: times do, system names do not.
+    types = dict(rows.dtypes)
+    times_first = sorted(key, key=lambda name: types[name] == "string")
+    picked = summarize(rows, times_first, _row=f"{aggregate}(struct({rest}), ({', '.join(arrival_key(rows))}))")
     return picked.selectExpr(*(name if name in key else f"_row.{name}" for name in rows.columns))

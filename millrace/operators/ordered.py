@@ -36,7 +36,11 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function over `value` in a form that can run slice by slice. The other fields are SQL templates."""
+    """A window function over `value` in a form that can run slice by slice, as four SQL templates.
+
+    `summary` reduces a slice to one row, `across_slices` turns a group's summaries into each slice's carry,
+    `within_slice` is the function over the slice alone, and `combined` puts the last two together.
+    """
 
     value: str
     summary: str
@@ -101,10 +105,8 @@ class Groups:
         self._large_rows = sum(large["_size"].to_pylist())
         self._large = F.broadcast(spark.createDataFrame(large, sizes.schema)) if self._large_rows and keys else None
         # Slices are hashed to tasks, so it takes several per core to load the cores evenly.
-        wanted = max(
-            math.ceil(self._large_rows / rows_per_slice), _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
-        )
-        self._slices = min(wanted, MAX_SLICES)
+        fewest = _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
+        self._slices = min(max(math.ceil(self._large_rows / rows_per_slice), fewest), MAX_SLICES)
 
     def refined(self, *keys: str) -> Groups:
         """The groups that further keys form within these. If none is large now, nothing needs counting."""
@@ -127,24 +129,15 @@ class Groups:
         order = [order] if isinstance(order, str) else list(order)
         if once and self.crowded(order[0]):
             return self.scan(rows.dropDuplicates([*self.keys, *order]), order, **scans)
-        placed, partition, carries = rows, self.keys, dict.fromkeys(scans, "NULL")
         if self._large_rows:
-            if order[0] not in self._measured.columns:
-                rows = checkpoint(rows)
-            sliced, partition = self._slice(rows, order[0]), [*self.keys, "_slice"]
-            large = sliced.where("_slice >= 0")
-            if once and any(scan.counts_copies for scan in scans.values()):
-                large = large.dropDuplicates([*partition, *order])
-            carries = {name: f"_carry_{name}" for name in scans}
-            placed = sliced.join(
-                self._carry(large, order, {carries[name]: scans[name] for name in scans}), partition, "left"
-            )
+            placed, partition = self._with_carries(rows, order, scans, once), [*self.keys, "_slice"]
+        else:
+            placed, partition = extend(rows, **{_carry(name): "NULL" for name in scans}), self.keys
         if once:
             place = f"struct({', '.join(order)})"
-            placed = extend(
-                placed, _copy=f"lag({place}) OVER ({_window(partition, order)}) <=> {place}"
-            ).where("NOT _copy")
-        results = {name: _finish(scan, carries[name], partition, order) for name, scan in scans.items()}
+            is_copy = f"lag({place}) OVER ({_window(partition, order)}) <=> {place}"
+            placed = extend(placed, _copy=is_copy).where("NOT _copy")
+        results = {name: _finish(scan, _carry(name), partition, order) for name, scan in scans.items()}
         return project(placed, *rows.columns, **results)
 
     def salted(self, members: DataFrame, partners: DataFrame, spread_by: str, name: str) -> tuple[DataFrame, DataFrame]:
@@ -160,16 +153,19 @@ class Groups:
             project(self._with_size(partners), *partners.columns, f"explode(sequence(0L, {salts} - 1)) AS {name}"),
         )
 
-    def _carry(self, sliced: DataFrame, order: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
-        """For each slice, what every scan takes over from the group's other slices."""
-        summaries = {
-            name: scan.summary.format(value=scan.value, order=", ".join(order)) for name, scan in scans.items()
-        }
-        carried = {
-            name: scan.across_slices.format(value=name, window=_window(self.keys, ["_slice"], scan.backward))
-            for name, scan in scans.items()
-        }
-        return project(summarize(sliced, [*self.keys, "_slice"], **summaries), *self.keys, "_slice", **carried)
+    def _with_carries(self, rows: DataFrame, order: list[str], scans: Mapping[str, Scan], once: bool) -> DataFrame:
+        """Add each row's `_slice`, and per scan what that slice takes over from the other slices of its group."""
+        # Rows that have to be sampled for their cuts would otherwise be computed three times.
+        sliced = self._slice(rows if order[0] in self._measured.columns else checkpoint(rows), order[0])
+        slice_key, large = [*self.keys, "_slice"], sliced.where("_slice >= 0")
+        if once and any(scan.counts_copies for scan in scans.values()):
+            large = large.dropDuplicates([*slice_key, *order])
+        summaries, carries = {}, {}
+        for name, scan in scans.items():
+            summaries[name] = scan.summary.format(value=scan.value, order=", ".join(order))
+            across = _window(self.keys, ["_slice"], scan.backward)
+            carries[_carry(name)] = scan.across_slices.format(value=name, window=across)
+        return sliced.join(project(summarize(large, slice_key, **summaries), *slice_key, **carries), slice_key, "left")
 
     def _with_size(self, rows: DataFrame) -> DataFrame:
         """Add `_size`, which is null unless the row's group is large."""
@@ -207,9 +203,12 @@ def _neighbour(value: str, offset: str, edge: str) -> Scan:
 
 def _aggregate(value: str, function: str, slices: str, rows: str, combined: str, backward: bool = False) -> Scan:
     call = function + "({value})"
-    return Scan(
-        value, call, f"{call} OVER ({{window}} {slices})", f"{call} OVER ({{window}} {rows})", combined, backward
-    )
+    across, within = (f"{call} OVER ({{window}} {frame})" for frame in (slices, rows))
+    return Scan(value, call, across, within, combined, backward)
+
+
+def _carry(name: str) -> str:
+    return f"_carry_{name}"
 
 
 def _window(keys: Sequence[str], order: Sequence[str], backward: bool = False) -> str:

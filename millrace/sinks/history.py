@@ -32,31 +32,14 @@ def with_month(rows: DataFrame) -> DataFrame:
     return extend(rows, **{MONTH: utc_month("sourcetime")})
 
 
-def as_history(points: DataFrame) -> DataFrame:
-    """Points in history shape, with their arrival key. A value is stored as a number or else, NaN too, as text."""
-    numbered = extend(points, numericvalue=f"nanvl({number_of('value_text')}, NULL)")
-    return project(
-        numbered,
-        *arrival_key(points),
-        sys="system_name",
-        nodeid=NODEID,
-        address=ADDRESS,
-        sourcetime="source_time",
-        servertime="server_time",
-        numericvalue="numericvalue",
-        stringvalue="IF(numericvalue IS NULL, value_text, NULL)",
-        status="status_code",
-    )
-
-
 def first_rows(points: DataFrame) -> DataFrame:
     """One history row per key, from the point that arrived first."""
-    return with_month(first_per_key(as_history(points), KEY).selectExpr(*COLUMNS))
+    return _split_values(first_per_key(_keyed(points), KEY))
 
 
 def last_rows(points: DataFrame) -> DataFrame:
     """One history row per key, from the point that arrived last."""
-    return with_month(last_per_key(as_history(points), KEY).selectExpr(*COLUMNS))
+    return _split_values(last_per_key(_keyed(points), KEY))
 
 
 def shown(rows: DataFrame, *more: str) -> DataFrame:
@@ -121,3 +104,23 @@ def purge(table: Table, drivers: Sequence[Driver]) -> DataFrame:
         kept = stored.join(cutoffs, "sys", "left").where("cutoff IS NULL OR sourcetime >= cutoff")
         table.replace(kept.selectExpr(*stored.columns), touched)
     return project(months.join(cutoffs, "sys", "left"), "sys", MONTH, "cutoff", "rows_before")
+
+
+def _keyed(points: DataFrame) -> DataFrame:
+    return project(
+        points,
+        *arrival_key(points),
+        "value_text",
+        sys="system_name",
+        nodeid=NODEID,
+        address=ADDRESS,
+        sourcetime="source_time",
+        servertime="server_time",
+        status="status_code",
+    )
+
+
+def _split_values(rows: DataFrame) -> DataFrame:
+    """Store each value as a number or else, NaN too, as text."""
+    numbered = extend(rows, numericvalue=f"nanvl({number_of('value_text')}, NULL)")
+    return with_month(extend(numbered, stringvalue="IF(numericvalue IS NULL, value_text, NULL)").selectExpr(*COLUMNS))

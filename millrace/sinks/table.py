@@ -37,7 +37,7 @@ class Table:
     @property
     def version(self) -> int:
         """The number of completed writes; 0 if the table does not exist yet."""
-        return self.folder.count("_versions/*.json")
+        return int((self.folder.last_name("_versions/*.json") or "0").removesuffix(".json"))
 
     @property
     def last_batch(self) -> int:
@@ -73,7 +73,7 @@ class Table:
             "parts": kept + self._write(rows),
             "batch": state["batch"] if batch is None else batch,
         }
-        (self.folder / "_versions").publish_text(f"{version + 1}.json", json.dumps(changed))
+        (self.folder / "_versions").publish_text(_file_name(version + 1), json.dumps(changed))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not have."""
@@ -128,7 +128,7 @@ class Table:
         version = self.version if version is None else version
         if not version:
             return {"schema": None, "parts": [], "batch": -1}
-        return json.loads(self.folder.read_text(f"_versions/{version}.json"))
+        return json.loads(self.folder.read_text(f"_versions/{_file_name(version)}"))
 
     def _write(self, rows: DataFrame) -> list[str]:
         load = f"load={uuid.uuid4()}"
@@ -182,6 +182,10 @@ class ChangeLog:
         return newest.where("NOT _deleted").drop("_deleted", "seq")
 
 
+def _file_name(version: int) -> str:
+    return f"{version:012}.json"
+
+
 def _in(part: str, partitions: Collection[str] | None) -> bool:
     """Whether a folder like `load=…/month=2025-03-01` belongs to one of the partitions; None means all."""
     value = unquote(part.rpartition("=")[2])

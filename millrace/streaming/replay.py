@@ -34,7 +34,7 @@ def replay(job: ContinuousJob, capture: DataFrame, order: str, batches: int = 3,
     progress. A replay that is interrupted for real goes on with the batches that it has not released yet.
     """
     feed = job.folder / "replay"
-    if not feed.count("_staged"):
+    if not feed.names("_staged"):
         _stage(capture, order, batches, feed)
     stream = capture.sparkSession.readStream.schema(capture.schema).parquet((feed / "inbox" / "*").path)
     drill = _Drill(stop_after)

@@ -34,9 +34,10 @@ class Folder:
         """Names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._glob(pattern))
 
-    def count(self, pattern: str) -> int:
-        """Number of entries that match a glob pattern."""
-        return len(self._glob(pattern))
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last of `names`, if there is any."""
+        entries = self._glob(pattern)
+        return entries[-1].getPath().getName() if len(entries) else None
 
     def read_text(self, name: str) -> str:
         """Content of a small file."""
