@@ -50,7 +50,8 @@ def from_millis(millis: str) -> str:
 def from_iso(text: str) -> str:
     """Read `yyyy-MM-ddTHH:mm:ss[.fraction]` with `Z` or an offset; null for any other text."""
     time = f"try_cast({text} AS TIMESTAMP)"
-    return f"IF({text} RLIKE {literal(_ISO)} AND unix_millis({time}) {_IN_CALENDAR}, {time}, NULL)"
+    in_calendar = f"(left({text}, 4) BETWEEN '0002' AND '9998' OR unix_millis({time}) {_IN_CALENDAR})"
+    return f"IF({text} RLIKE {literal(_ISO)} AND {in_calendar}, {time}, NULL)"
 
 
 def to_iso(time: str) -> str:

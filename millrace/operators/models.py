@@ -70,7 +70,8 @@ def forecast_examples(history: DataFrame, min_samples: int = 50) -> DataFrame:
     values = project(history.where(IS_NUMERIC), *SERIES, "sourcetime", actual="numericvalue")
     series = Groups(values, SERIES)
     ranked = series.scan(values, "sourcetime", rank=running_sum("1"), total=group_sum("1"), previous=previous("actual"))
-    lagged = series.scan(ranked.where(f"total >= {min_samples}"), "sourcetime", before_previous=previous("previous"))
+    long_enough = series.settled(ranked.where(f"total >= {min_samples}"))
+    lagged = series.scan(long_enough, "sourcetime", before_previous=previous("previous"))
     return project(
         lagged.where("previous IS NOT NULL"),
         *values.columns,

@@ -120,6 +120,10 @@ class Groups:
         """Whether more rows of the large groups share one value of a measured column than a slice should hold."""
         return self._large_rows > 0 and len(self._cuts_of(self._measured, column)) < self._slices
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Prepare costly rows for `scan`, which reads its input more than once if there are large groups."""
+        return checkpoint(rows) if self._large_rows else rows
+
     def scan(self, rows: DataFrame, order: str | Sequence[str], /, once: bool = False, **scans: Scan) -> DataFrame:
         """Add a column per scan, evaluated within each group in the order of the given columns.
 
@@ -155,8 +159,7 @@ class Groups:
 
     def _with_carries(self, rows: DataFrame, order: list[str], scans: Mapping[str, Scan], once: bool) -> DataFrame:
         """Add each row's `_slice`, and per scan what that slice takes over from the other slices of its group."""
-        # Rows that have to be sampled for their cuts would otherwise be computed three times.
-        sliced = self._slice(rows if order[0] in self._measured.columns else checkpoint(rows), order[0])
+        sliced = self._slice(rows, order[0])
         slice_key, large = [*self.keys, "_slice"], sliced.where("_slice >= 0")
         if once and any(scan.counts_copies for scan in scans.values()):
             large = large.dropDuplicates([*slice_key, *order])

@@ -96,7 +96,7 @@ def state_durations(history: DataFrame) -> DataFrame:
     series = Groups(states, SERIES)
     compared = series.scan(states, "sourcetime", earlier=previous("state"), later=following("sourcetime"))
     edges = extend(compared, begins="NOT state <=> earlier").where("begins OR later IS NULL")
-    spells = series.scan(edges, "sourcetime", until_us=following(_NOW_US)).where("begins")
+    spells = series.scan(series.settled(edges), "sourcetime", until_us=following(_NOW_US)).where("begins")
     length = f"coalesce(until_us - {_NOW_US}, 0)"
     return summarize(
         spells, [*SERIES, "state"], spells="count(*)", total_us=f"sum({length})", longest_us=f"max({length})"
@@ -135,7 +135,7 @@ def operating_ranges(history: DataFrame, accuracy: int = 1000) -> DataFrame:
 def medians(groups: Groups, rows: DataFrame, value: str) -> DataFrame:
     """Each group's number of `samples` and its exact `lower` and `upper` median, without gathering its values."""
     tallies = summarize(rows, [*groups.keys, f"{value} AS _value"], _count="count(*)")
-    ranked = groups.scan(tallies, "_value", _up_to=running_sum("_count"), _total=group_sum("_count"))
+    ranked = groups.scan(groups.settled(tallies), "_value", _up_to=running_sum("_count"), _total=group_sum("_count"))
     return summarize(
         ranked.where("2 * _up_to >= _total AND 2 * (_up_to - _count) <= _total"),
         groups.keys,

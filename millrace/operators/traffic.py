@@ -79,7 +79,7 @@ def backlog(points: DataFrame, loggers: Sequence[Logger], blocks_per_second: int
     capacity = switch("logger_id", {logger.logger_id: logger.queue_size for logger in loggers}, "0")
 
     queues = Groups(busy, ["logger_id"])
-    summed = queues.scan(busy, "second", arrived=running_sum("arrivals"))
+    summed = queues.settled(queues.scan(busy, "second", arrived=running_sum("arrivals")))
     floored = queues.scan(summed, "second", lowest=running_min(f"arrived - arrivals - {drain} * second"))
     depths = extend(floored, backlog=f"bigint(greatest(arrived - {drain} * (second + 1) - lowest, 0))")
     return project(

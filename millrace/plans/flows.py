@@ -121,7 +121,7 @@ def _decoded_points(job: Job, messages: DataFrame, kind: str) -> Iterator[DataFr
 def _sparkplug_points(job: Job, loggers: Sequence[Logger]) -> DataFrame:
     """A point per metric and rule topic that matches its message."""
     drivers = job.config.enabled_drivers("Mqtt", "SparkplugB")
-    routed = per_rule(job.read("mqtt_messages"), rules_for(loggers, drivers))
+    routed = per_rule(spread(of_systems(job.read("mqtt_messages"), drivers)), rules_for(loggers, drivers))
     points = mqtt.points_of(mqtt.decode_messages(routed, drivers), "topic_name", "topic_path")
     return extend(points, part="struct(pos, topic_name)")
 

@@ -78,33 +78,37 @@ class ActivitySessions(ContinuousJob):
         if batch <= self._ledger.last_batch:
             return
         fresh = checkpoint(self._ledger.missing(rows.distinct()))
-        spans = project(fresh, *SERIES, first_time="source_time", last_time="source_time", points="1L", stored="false")
+        spans = project(fresh, *SERIES, first_time="source_time", last_time="source_time", points="1L", changed="true")
         if self.sessions.exists:
-            spans = union_all([spans, extend(self._within_reach(fresh), stored="true")])
+            spans = union_all([spans, extend(self._within_reach(fresh), changed="false")])
         self.sessions.record(self._merge(spans), batch, deleted="points = 0")
         self._ledger.append(project(fresh, "seq"), batch)
 
     def _within_reach(self, points: DataFrame) -> DataFrame:
         """The stored sessions that end no earlier than a pause before their series' earliest new point."""
-        reach = f"timestamp_micros(unix_micros(min(source_time)) - {self.quiet_us})"
-        earliest = Lookup(summarize(points, SERIES, reach=reach))
-        reachable = self.sessions.read(
-            lambda rows: earliest.join_to(rows, SERIES, "first_time").where("last_time >= reach")
-        )
-        return checkpoint(reachable.drop("reach"))
+        earliest = Lookup(summarize(points, SERIES, reach_us=f"unix_micros(min(source_time)) - {self.quiet_us}"))
+
+        def recent(versions: DataFrame) -> DataFrame:
+            return earliest.join_to(versions, SERIES, "first_time").where("unix_micros(last_time) >= reach_us")
+
+        return self.sessions.read(recent).drop("reach_us")
 
     def _merge(self, spans: DataFrame) -> DataFrame:
         """The sessions that gain points, and a row with 0 points for each stored session that another absorbs."""
-        series = Groups(spans, SERIES)
-        totals = {"last_time": "max(last_time)", "points": "sum(points)"}
-        distinct = summarize(spans, self.sessions.key, **totals, stored="any(stored)", changed="NOT every(stored)")
-        reached = series.scan(distinct, "first_time", reach=running_max("last_time", including_self=False))
+        # All that begins within one period as long as the pause is one session, which shrinks a busy series at once.
+        period = floor_div("unix_micros(first_time)", max(self.quiet_us, 1))
+        totals = {"last_time": "max(last_time)", "points": "sum(points)", "changed": "any(changed)"}
+        starts = {"first_time": "min(first_time)", "stored_start": "min(IF(changed, NULL, first_time))"}
+        periods = checkpoint(summarize(spans, [*SERIES, f"{period} AS period"], **starts, **totals))
+
+        series = Groups(periods, SERIES)
+        reached = series.settled(series.scan(periods, "period", reach=running_max("last_time", including_self=False)))
         continues = f"unix_micros(first_time) - unix_micros(reach) <= {self.quiet_us}"
-        placed = series.scan(reached, "first_time", start=running_max(f"IF({continues}, NULL, first_time)"))
-        effects = """stack(2, start, points, changed, IF(stored AND start < first_time, first_time, NULL), 0L, true)
-            AS (first_time, points, changed)"""
-        applied = project(placed, *SERIES, "last_time", effects).where("first_time IS NOT NULL")
-        return summarize(applied, self.sessions.key, **totals, changed="any(changed)").where("changed").drop("changed")
+        placed = series.scan(reached, "period", start=running_max(f"IF({continues}, NULL, first_time)"))
+        effects = "stack(2, start, points, changed, nullif(stored_start, start), 0L, true)"
+        applied = project(placed, *SERIES, "last_time", f"{effects} AS (first_time, points, changed)")
+        merged = summarize(applied.where("first_time IS NOT NULL"), self.sessions.key, **totals)
+        return merged.where("changed").drop("changed")
 
 
 class SilenceAlerts(ContinuousJob):
