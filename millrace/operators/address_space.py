@@ -75,9 +75,8 @@ class AddressSpace:
 
     def existing(self, rows: DataFrame, node_id: str = "node_id") -> DataFrame:
         """The rows whose `system_name` has the node named in the given column."""
-        return rows.join(
-            project(self.nodes, "system_name", **{node_id: "node_id"}), ["system_name", node_id], "left_semi"
-        )
+        known = project(self.nodes, "system_name", f"node_id AS {node_id}")
+        return rows.join(known, known.columns, "left_semi")
 
 
 def variable_paths(space: AddressSpace, max_depth: int | None = None) -> DataFrame:
@@ -115,12 +114,10 @@ def resolve_paths(space: AddressSpace, patterns: DataFrame, strict_depth: bool =
         last_passed="0",
     )
     # Each edge is listed under its name and under the wildcard, so that a step is an equi-join either way.
-    edges = extend(
-        space.children("node_class", "browse_name"), label="explode(array_distinct(array(browse_name, '+')))"
-    )
+    both_labels = "explode(array_distinct(array(browse_name, '+')))"
     walked = walks(
         checkpoint(space.existing(starts)),
-        edges,
+        extend(space.children("node_class", "browse_name"), label=both_labels),
         on={"label": "element_at(labels, least(size(trail), size(labels)))"},
         browse_path="array_append(browse_path, browse_name)",
         at_variable="node_class = 'Variable'",
@@ -141,7 +138,8 @@ def monitored_items(space: AddressSpace, topics: DataFrame) -> DataFrame:
 
     A Node topic names its node directly, whether or not the address space lists it.
     """
-    columns = ["topic_name", "system_name", "topic_type", "topic_path", "data_format"]
+    name = ["topic_name", "system_name"]
+    columns = [*name, "topic_type", "topic_path", "data_format"]
     by_node = project(
         topics.where("topic_type = 'Node'"),
         *columns,
@@ -150,7 +148,7 @@ def monitored_items(space: AddressSpace, topics: DataFrame) -> DataFrame:
         browse_path="CAST(array() AS array<string>)",
     )
     patterns = topics.where("topic_type = 'Path'").selectExpr(*columns)
-    return union_all([by_node, Lookup(patterns).join_to(resolve_paths(space, patterns), columns[:2], "node_id")])
+    return union_all([by_node, Lookup(patterns).join_to(resolve_paths(space, patterns), name, "node_id")])
 
 
 def first_parent_paths(space: AddressSpace) -> DataFrame:
@@ -162,10 +160,8 @@ def first_parent_paths(space: AddressSpace) -> DataFrame:
     links = checkpoint(project(chosen, *NODE, "browse_name", "parent.*"))
 
     # First parents form a forest, so walking down from its tops visits each node once.
-    tops = project(
-        nodes.join(links, NODE, "left_anti"), *NODE, full_path="browse_name", rooted=f"node_id = '{ROOT_ID}'"
-    )
-    tops = checkpoint(tops)
+    parentless = nodes.join(links, NODE, "left_anti")
+    tops = checkpoint(project(parentless, *NODE, full_path="browse_name", rooted=f"node_id = '{ROOT_ID}'"))
     below = walks(tops, links.drop("parent_name"), full_path="concat(full_path, '/', browse_name)")
     columns = [*NODE, "full_path", "size(trail) - 1 AS ancestors", "rooted"]
     paths = union_all([extend(tops, trail="array(node_id)"), below]).selectExpr(*columns)
@@ -204,13 +200,14 @@ def documents(space: AddressSpace) -> DataFrame:
         ReferenceType="kind",
         Nodes="CAST(array() AS array<int>)",
     )
+    opening = f"trim(TRAILING ']}}' FROM {childless})"
     gathered = summarize(
         walked,
         ["system_name", "trail[1] AS node_id"],
         entries="count(*)",
         variables="count_if(node_class = 'Variable')",
         depth="max(size(trail) - 1)",
-        parts=f"sort_array(collect_list(struct(trail, size(trail) AS level, rtrim(']}}', {childless}) AS opening)))",
+        parts=f"sort_array(collect_list(struct(trail, size(trail) AS level, {opening} AS opening)))",
     )
     next_level = "get(parts, i + 1).level"
     ending = f"""CASE WHEN {next_level} IS NULL THEN repeat(']}}', part.level - 1)
@@ -257,14 +254,9 @@ def roll_up(space: AddressSpace, facts: DataFrame, sums: list[str], maxima: list
     totals = {name: f"coalesce(sum({name}), 0)" for name in ("variables", *sums)}
     totals |= {name: f"max({name})" for name in maxima}
     branching = extend(_parents(space), has_children="true")
-    marked = project(
-        space.nodes.where(IS_BROWSABLE).join(branching, NODE, "left"),
-        *NODE,
-        "node_class",
-        "parent_ids",
-        folded="node_class = 'Variable' AND has_children IS NULL AND size(parent_ids) = 1",
-    )
-    marked = checkpoint(marked)
+    folded = "node_class = 'Variable' AND has_children IS NULL AND size(parent_ids) = 1"
+    nodes = space.nodes.where(IS_BROWSABLE).join(branching, NODE, "left")
+    marked = checkpoint(project(nodes, *NODE, "node_class", "parent_ids", folded=folded))
     variables = extend(marked.where("node_class = 'Variable'").join(facts, NODE, "left"), variables="1L")
     held = summarize(variables, ["system_name", "IF(folded, parent_ids[0], node_id) AS node_id"], **totals)
 
@@ -272,9 +264,8 @@ def roll_up(space: AddressSpace, facts: DataFrame, sums: list[str], maxima: list
     origins = project(objects, "system_name", origin="node_id")
     below = reach(origins, project(marked.where("NOT folded"), *NODE, SHARED, parent_id="explode(parent_ids)"))
     members = union_all([extend(origins, node_id="origin"), below.where("origin != node_id")])
-    return summarize(
-        Lookup(held).join_to(members, NODE, "origin", "left"), ["system_name", "origin AS node_id"], **totals
-    )
+    contributions = Lookup(held).join_to(members, NODE, "origin", "left")
+    return summarize(contributions, ["system_name", "origin AS node_id"], **totals)
 
 
 def _parents(space: AddressSpace) -> DataFrame:

@@ -80,7 +80,7 @@ def schema_lines(fields: DataFrame) -> DataFrame:
 def _dismissed(folders: DataFrame) -> DataFrame:
     """The folders that lose their type name to an earlier one.
 
-    A folder below a loser makes no claim itself, which can free its name for a later one. So the claims are judged
+    A folder below a loser makes no claim itself, which can free its name for a later one. So the claims are weighed
     again until the losers stay the same. That ends, because a name depends only on shorter names.
     """
     claims = summarize(folders, _TYPE, winner="min(trail)", claims="count(*)").where("claims > 1")
@@ -88,8 +88,8 @@ def _dismissed(folders: DataFrame) -> DataFrame:
     while seen["unsettled"]:
         entitled = _not_under(rivals, rivals.where("trail > winner"), "size(trail) - 1")
         winners = summarize(entitled, _TYPE, winner="min(trail)")
-        judged = project(rivals, *folders.columns, earlier_winner="winner").join(winners, _TYPE, "left")
-        rivals, seen = checkpoint_and_measure(judged, unsettled="count_if(NOT winner <=> earlier_winner)")
+        checked = project(rivals, *folders.columns, earlier_winner="winner").join(winners, _TYPE, "left")
+        rivals, seen = checkpoint_and_measure(checked, unsettled="count_if(NOT winner <=> earlier_winner)")
     return rivals.where("trail > winner")
 
 

@@ -100,7 +100,7 @@ def sort_publishes(requests: DataFrame) -> DataFrame:
     wants_json = f"{IS_DEVICE_TOPIC} AND data_format = 'Json'"
     parsed = extend(parse_topic_names(calls, "topic"), document=f"IF({wants_json}, {js.parse('payload')}, NULL)")
     opened = extend(extend(parsed, root=js.root("document")), members=value_members("root"))
-    judged = extend(
+    checked = extend(
         extend(opened, **read_value("members", "request_time")),
         reason=f"""CASE WHEN system_type = 'Sys' THEN 'system topic'
             WHEN {wants_json} AND NOT {js.is_valid("document")} THEN 'invalid JSON'
@@ -108,7 +108,7 @@ def sort_publishes(requests: DataFrame) -> DataFrame:
             WHEN source_time IS NULL OR server_time IS NULL THEN 'unreadable time' END""",
     )
     routed = extend(
-        judged,
+        checked,
         route="""CASE WHEN reason IS NOT NULL THEN 'reject' WHEN system_type = 'Unknown' THEN 'pass'
             WHEN data_format = 'Value' THEN 'text' ELSE 'json' END""",
         **json_number_apart(),

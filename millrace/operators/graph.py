@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.frames import extend, project, summarize, union_all
 from millrace.operators.lookups import Lookup
@@ -48,7 +47,8 @@ def walks(
     found = []
     frontier = extend(starts, trail="array(node_id)")
     while True:
-        stride, seen = checkpoint_and_measure(_stride(frontier, step), open="count_if(_open)")
+        # A stride multiplies partitions, so each starts from only as many as its frontier needs.
+        stride, seen = checkpoint_and_measure(_stride(frontier.hint("rebalance"), step), open="count_if(_open)")
         found.append(stride)
         if not seen["open"] or (max_steps is not None and len(found) * STEPS_PER_CHECKPOINT >= max_steps):
             walked = union_all(found).drop("_open")
@@ -66,7 +66,6 @@ def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFr
     """
     pair = ["system_name", "origin", "node_id"]
     described = [*pair, *(name for name in edges.columns if name not in (*pair, "parent_id", "shared"))]
-    no_shorter = F.expr(" AND ".join([*(f"new.{name} = old.{name}" for name in pair), "new.depth >= old.depth"]))
     prepared = Lookup(edges)
 
     def step(frontier: DataFrame, last: bool) -> DataFrame:
@@ -75,24 +74,20 @@ def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFr
         flags = {"_moves": f"({through}) AND NOT {waits}", "_open": f"({through}) AND {waits}"}
         return project(prepared.join_to(ends, _FROM, None), *described, "depth", **flags)
 
-    found = []
+    known = []
     frontier = extend(origins, node_id="origin", depth="0")
     while True:
         levels = _stride(extend(frontier, _moves="true"), step)
-        nearest = summarize(levels, described, depth="min(depth)", _open="min_by(_open, depth)")
-        if found:
-            nearest = nearest.alias("new").join(union_all(found).alias("old"), no_shorter, "left_anti")
-        stride, seen = checkpoint_and_measure(nearest, open="count_if(_open)")
-        found.append(stride)
+        # A known node counts as closed, which wins a tie; only a shorter way opens it again.
+        nearest = summarize(union_all([levels, *known]), described, best="min(struct(depth, _open))")
+        reached, seen = checkpoint_and_measure(project(nearest, *described, "best.*"), open="count_if(_open)")
         if not seen["open"]:
-            return summarize(union_all(found), described, depth="min(depth)")
-        frontier = stride.where("_open")
+            return reached.drop("_open")
+        frontier, known = reached.where("_open"), [extend(reached, _open="false")]
 
 
 def _stride(frontier: DataFrame, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """The rows of the next few levels. Those marked `_open` are where the next stride starts."""
-    # The union multiplies partitions, so each stride starts from as many as its frontier needs.
-    frontier = frontier.hint("rebalance")
     levels = []
     for number in range(1, STEPS_PER_CHECKPOINT + 1):
         frontier = step(frontier, number == STEPS_PER_CHECKPOINT)

@@ -172,7 +172,10 @@ class Groups:
 
     def _with_size(self, rows: DataFrame) -> DataFrame:
         """Add `_size`, which is null unless the row's group is large."""
-        return rows.join(self._large, self.keys, "left") if self.keys else extend(rows, _size=str(self._large_rows))
+        if not self.keys:
+            return extend(rows, _size=str(self._large_rows))
+        same_group = F.expr(" AND ".join(f"member.{name} <=> large.{name}" for name in self.keys))
+        return rows.alias("member").join(self._large.alias("large"), same_group, "left").selectExpr("member.*", "_size")
 
     def _slice(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `_slice`: the number of the row's range of `column` in large groups, and -1 in the others."""

@@ -111,7 +111,7 @@ def coverage(topics: DataFrame, loggers: Iterable[Logger]) -> DataFrame:
     )
 
 
-def judge_rules(rules: DataFrame, loggers: DataFrame, drivers: DataFrame) -> DataFrame:
+def check_rules(rules: DataFrame, loggers: DataFrame, drivers: DataFrame) -> DataFrame:
     """The rules with the parts of their topic and a `verdict`: `active`, or the first reason why they do nothing."""
     system = ["system_type", "system_name"]
     parsed = parse_topic_names(rules, "topic")

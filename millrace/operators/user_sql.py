@@ -14,22 +14,22 @@ _ANSWER = "row_kind string, cells array<string>"
 
 
 class SqlConsole:
-    """Runs queries over the given tables, which become temporary views of the session under their keyword names.
+    """Runs queries that see the given tables under their keyword names; the session's own catalog is left alone.
 
     Statements that would change anything are refused. That guards against mistakes, but it is no sandbox: a query
-    can read whatever the session can.
+    can do whatever the session's functions can.
     """
 
     def __init__(self, spark: SparkSession, **tables: DataFrame):
         self._spark = spark
-        for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
+        self._tables = tables
 
     def query(self, statement: str) -> DataFrame:
         """The typed result of a query. Raises for a faulty statement."""
-        # Spark runs commands as soon as it sees them, while DESCRIBE QUERY accepts nothing but a query.
-        self._spark.sql(f"DESCRIBE QUERY (\n{statement.strip().rstrip(';')}\n)")
-        return self._spark.sql(statement)
+        named = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in self._tables)
+        body = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        # Only a query can stand in brackets, so a command fails to parse instead of running.
+        return self._spark.sql(f"WITH {named} ({body}\n)", **self._tables)
 
     def execute(self, statement: str) -> DataFrame:
         """A `header` row of column names and then `data` rows of text `cells`, or else a single `error` row.

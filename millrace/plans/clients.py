@@ -73,8 +73,8 @@ def opc_write_commands(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Convert writes to their Variable's data type. Those that fit become commands; the others are reported."""
     job = Job(spark, data_dir, output_dir)
     writes = commands.written_values(job.read("client_requests"), "Opc")
-    judged = _issue(job, commands.opc_commands(writes, job.read("opc_nodes")))
-    return project(judged, *_WRITE, "node_id", "data_type", "reason IS NULL AS ok", "value_number", "value_text")
+    checked = _issue(job, commands.opc_commands(writes, job.read("opc_nodes")))
+    return project(checked, *_WRITE, "node_id", "data_type", "reason IS NULL AS ok", "value_number", "value_text")
 
 
 def plc_write_commands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -113,8 +113,8 @@ def namespace_write_back(spark: SparkSession, data_dir: str, output_dir: str | N
 def broker_ingress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort what clients publish into device commands, pass-through messages and rejects, each in its own table."""
     job = Job(spark, data_dir, output_dir)
-    judged = checkpoint(commands.sort_publishes(job.read("client_requests")))
-    calls = judged.drop("reason")
+    checked = checkpoint(commands.sort_publishes(job.read("client_requests")))
+    calls = checked.drop("reason")
     device_commands, passed = (Table(job.output / name, ["request_id"]) for name in ("commands", "pass_through"))
     concurrently(
         spark,
@@ -122,7 +122,7 @@ def broker_ingress(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: passed.insert_missing(
             project(calls.where("route = 'pass'"), "request_id", "destination", "value_text")
         ),
-        lambda: job.report("rejects", project(judged.where("route = 'reject'"), "request_id", "reason")),
+        lambda: job.report("rejects", project(checked.where("route = 'reject'"), "request_id", "reason")),
     )
     return calls
 

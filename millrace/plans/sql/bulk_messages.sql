@@ -1,4 +1,5 @@
-SELECT logger_id, block_no, coalesce(destination, CASE logger_kind WHEN 'Kafka' THEN 'Gateway' ELSE '' END) AS out_topic,
+SELECT logger_id, block_no, coalesce(destination, CASE logger_kind WHEN 'Kafka' THEN 'Gateway' ELSE '' END)
+    AS out_topic,
     count(*) AS points, min(seq) AS first_seq, max(seq) AS last_seq,
     CASE WHEN format = 'sparkplugb' THEN (block_no % 256)::INT END AS message_seq
 FROM (

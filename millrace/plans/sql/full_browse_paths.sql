@@ -1,5 +1,6 @@
 WITH RECURSIVE first_parents AS (
-    SELECT l.system_name, l.node_id, arg_min(p.node_id, place) AS parent_id, arg_min(p.browse_name, place) AS parent_name
+    SELECT l.system_name, l.node_id, arg_min(p.node_id, place) AS parent_id,
+        arg_min(p.browse_name, place) AS parent_name
     FROM node_links l JOIN all_nodes p ON p.system_name = l.system_name AND p.node_id = l.parent_id
     WHERE p.node_class IN ('Object', 'Variable') GROUP BY ALL
 ), climbs AS (

@@ -9,7 +9,8 @@ WITH typed AS (
 ), converted AS (
     SELECT *,
         CASE data_type WHEN 'Double' THEN number
-            WHEN 'Float' THEN coalesce(try_cast(number AS FLOAT)::DOUBLE, number * 'Infinity'::DOUBLE) END AS value_number,
+            WHEN 'Float' THEN coalesce(try_cast(number AS FLOAT)::DOUBLE, number * 'Infinity'::DOUBLE) END
+                AS value_number,
         CASE WHEN data_type = 'String' THEN text
             WHEN data_type = 'Boolean' THEN (lower(text) NOT IN ('0', 'false'))::VARCHAR
             WHEN data_type IN ('Byte', 'SByte') AND text != '' THEN ('0x' || hex(encode(text))[:2])::INT::VARCHAR
@@ -18,5 +19,6 @@ WITH typed AS (
         END AS value_text
     FROM typed
 )
-SELECT request_id, pos, node_id, data_type, value_number IS NOT NULL OR value_text IS NOT NULL AS ok, value_number, value_text
+SELECT request_id, pos, node_id, data_type, value_number IS NOT NULL OR value_text IS NOT NULL AS ok, value_number,
+    value_text
 FROM converted

@@ -1,4 +1,5 @@
-SELECT sys, nodeid, count(*) AS expected, count(*) FILTER (absent) AS missing, count(*) FILTER (NOT absent AND same) AS matching,
+SELECT sys, nodeid, count(*) AS expected, count(*) FILTER (absent) AS missing,
+    count(*) FILTER (NOT absent AND same) AS matching,
     count(*) FILTER (NOT absent AND NOT same) AS differing, min(sourcetime) FILTER (absent) AS first_missing
 FROM (
     SELECT sys, nodeid, sourcetime, h.server_us IS NULL AS absent,

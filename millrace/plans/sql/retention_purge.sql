@@ -1,5 +1,6 @@
 SELECT sys, date_trunc('month', sourcetime)::DATE AS source_month, cutoff,
-    count(*) FILTER (cutoff IS NULL OR sourcetime >= cutoff) AS kept_rows, count(*) FILTER (sourcetime < cutoff) AS purged_rows,
+    count(*) FILTER (cutoff IS NULL OR sourcetime >= cutoff) AS kept_rows,
+    count(*) FILTER (sourcetime < cutoff) AS purged_rows,
     min(sourcetime) FILTER (cutoff IS NULL OR sourcetime >= cutoff) AS oldest_kept
 FROM (
     SELECT *, max(sourcetime) OVER (PARTITION BY sys)

@@ -4,4 +4,5 @@ FROM pattern_walks w
 WHERE NOT EXISTS (SELECT 1 FROM pattern_walks d
     WHERE d.topic_name = w.topic_name AND len(d.ids) > len(w.ids) AND d.ids[:len(w.ids)] = w.ids)
 UNION ALL
-SELECT topic_name, topic_node, topic_node, system_name FROM parsed_names WHERE system_type = 'Opc' AND topic_type = 'Node'
+SELECT topic_name, topic_node, topic_node, system_name FROM parsed_names
+WHERE system_type = 'Opc' AND topic_type = 'Node'

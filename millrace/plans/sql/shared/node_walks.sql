@@ -1,5 +1,6 @@
 -- Every walk from any node, of no or more steps, that visits no node twice.
-SELECT system_name, node_id AS origin, node_id, node_class, [node_id] AS ids, []::VARCHAR[] AS names, []::VARCHAR[] AS classes
+SELECT system_name, node_id AS origin, node_id, node_class, [node_id] AS ids, []::VARCHAR[] AS names,
+    []::VARCHAR[] AS classes
 FROM all_nodes
 UNION ALL
 SELECT w.system_name, w.origin, c.node_id, c.node_class, list_append(w.ids, c.node_id),

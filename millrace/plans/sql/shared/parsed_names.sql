@@ -4,7 +4,8 @@ SELECT topic_name, system_type,
     CASE WHEN system_type = 'Unknown' THEN 'Unknown' WHEN device AND is_node THEN 'Node' ELSE 'Path' END AS topic_type,
     CASE WHEN NOT device THEN topic_name WHEN is_node THEN '' ELSE pieces['rest'] END AS topic_path,
     CASE WHEN NOT (device AND is_node) THEN ''
-        WHEN system_type = 'Opc' THEN regexp_replace(pieces['rest'], '^(\d+)/', 'ns=\1;s=') ELSE pieces['rest'] END AS topic_node,
+        WHEN system_type = 'Opc' THEN regexp_replace(pieces['rest'], '^(\d+)/', 'ns=\1;s=') ELSE pieces['rest'] END
+            AS topic_node,
     CASE WHEN device AND lower(pieces['format']) = ':value' THEN 'Value' ELSE 'Json' END AS data_format
 FROM (
     SELECT topic_name,

@@ -6,6 +6,7 @@ FROM (
     FROM parsed_names WHERE system_type = 'Opc' AND topic_type = 'Path'
 ) p
 JOIN node_walks w ON w.system_name = p.system_name AND w.origin = CASE p.levels[1]
-    WHEN 'Root' THEN 'i=84' WHEN 'Objects' THEN 'i=85' WHEN 'Types' THEN 'i=86' WHEN 'Views' THEN 'i=87' ELSE p.levels[1] END
+    WHEN 'Root' THEN 'i=84' WHEN 'Objects' THEN 'i=85' WHEN 'Types' THEN 'i=86' WHEN 'Views' THEN 'i=87'
+        ELSE p.levels[1] END
 WHERE len(p.levels) > 1 AND len(w.names) > 0 AND w.node_class = 'Variable'
     AND list_bool_and([p.levels[least(i, p.repeating) + 1] IN ('+', '#', name) FOR name, i IN w.names])

@@ -4,4 +4,5 @@ FROM (
     SELECT *, json_array(scalar_value, coalesce(list_value, []), coalesce(struct_value, []))::VARCHAR AS answer
     FROM flat_polls JOIN drivers USING (system_name) WHERE system_type = 'Plc' AND enabled IS NOT FALSE
 )
-QUALIFY changes_only IS FALSE OR answer IS DISTINCT FROM lag(answer) OVER (PARTITION BY system_name, address ORDER BY seq)
+QUALIFY changes_only IS FALSE OR answer IS DISTINCT FROM lag(answer)
+    OVER (PARTITION BY system_name, address ORDER BY seq)

@@ -1,6 +1,7 @@
 -- The named metrics of readable Sparkplug messages.
 SELECT seq, pos, system_name, topic, m.value_type, m.value_text,
-    list_append([replace(level, chr(1), '/') FOR level IN string_split(replace(topic, '\/', chr(1)), '/')], m.metric_name)
+    list_append([replace(level, chr(1), '/') FOR level IN string_split(replace(topic, '\/', chr(1)), '/')],
+        m.metric_name)
         AS browse_path,
     coalesce(m.time_ms * 1000, epoch_us(recv_time)) AS source_us
 FROM (

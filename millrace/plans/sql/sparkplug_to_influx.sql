@@ -1,4 +1,5 @@
-SELECT logger_id, coalesce(nullif(destination, ''), system_name) AS measurement, array_to_string(browse_path, '/') AS tag,
+SELECT logger_id, coalesce(nullif(destination, ''), system_name) AS measurement,
+    array_to_string(browse_path, '/') AS tag,
     source_us // 1000 AS time_ms, number AS field_value, CASE WHEN number IS NULL THEN value_text END AS field_text
 FROM sparkplug_metrics JOIN topic_matches USING (system_name, topic) JOIN json_rules USING (system_name, topic_name)
 LEFT JOIN text_numbers ON text = value_text

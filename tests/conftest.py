@@ -8,7 +8,24 @@ import pytest
 from millrace.session import build_session
 from millrace.workspace import Folder
 from tests.awkward_tables import write_awkward_tables
-from tests.support import Dataset, stressed
+from tests.support import BACKGROUND, Dataset, stressed
+
+
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    """Tests that wait for whole jobs go last, so that those jobs can run beside the other tests."""
+    items.sort(key=lambda item: "dataset" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def head_start(request):
+    """Start the jobs that the selected tests will ask for: their `job` parameter, or their module's `JOBS`."""
+    for item in request.session.items:
+        if "dataset" in item.fixturenames:
+            given = item.callspec.params
+            request.getfixturevalue(given["dataset"]).start(*([given["job"]] if "job" in given else item.module.JOBS))
+    yield
+    BACKGROUND.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="session")

@@ -22,7 +22,7 @@ SECOND = 1_000_000
 # 2025-03-31 23:00:00 UTC
 START = 1_743_462_000 * SECOND
 
-_background = ThreadPoolExecutor(4)
+BACKGROUND = ThreadPoolExecutor(4)
 
 
 class Dataset:
@@ -37,7 +37,7 @@ class Dataset:
         """Begin jobs in the background; small jobs mostly wait, so several run well together."""
         for name in names:
             if name not in self._results:
-                self._results[name] = _background.submit(lambda job: job(self.spark, self.path).toArrow(), jobs()[name])
+                self._results[name] = BACKGROUND.submit(lambda job: job(self.spark, self.path).toArrow(), jobs()[name])
 
     def table_of(self, job: str) -> pa.Table:
         self.start(job)
