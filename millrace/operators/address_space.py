@@ -10,7 +10,7 @@ from millrace.frames import extend, project, summarize, union_all
 from millrace.functions.literals import literal, one_of, translate
 from millrace.functions.paths import levels_of
 from millrace.functions.records import json_object, named
-from millrace.operators.graph import reach, walks
+from millrace.operators.graph import walks
 from millrace.operators.lookups import Lookup
 from millrace.workspace import checkpoint, checkpoint_and_measure
 
@@ -24,6 +24,7 @@ HIERARCHY_REFERENCES = ("Organizes", "HasComponent", "HasProperty")
 
 NODE = ["system_name", "node_id"]
 PARENT = ["system_name", "parent_id"]
+NODE_NAMES = ["node_class", "browse_name", "display_name"]
 IS_BROWSABLE = "node_class IN ('Object', 'Variable')"
 IS_STANDARD = one_of("node_id", STANDARD_FOLDERS.values())
 # The edge column that `reach` asks for.
@@ -83,7 +84,7 @@ def variable_paths(space: AddressSpace, max_depth: int | None = None) -> DataFra
     """Every Variable below the top, once per different `node_path` to it, with that path's fewest steps."""
     walked = walks(
         extend(space.tops, node_path="string(NULL)"),
-        space.children("node_class", "browse_name", "display_name", "data_type"),
+        space.children(*NODE_NAMES, "data_type"),
         max_steps=max_depth,
         node_path="concat_ws('/', node_path, browse_name)",
     )
@@ -188,8 +189,8 @@ def documents(space: AddressSpace) -> DataFrame:
     Sorted by trail, the walks are in document order. Each one opens its object, and closes as many objects as the
     next walk lies higher.
     """
-    details = ["node_class", "browse_name", "display_name"]
-    edges = summarize(space.references(*details), [*NODE, "parent_id", *details], kind="min_by(reference_type, place)")
+    edge = [*NODE, "parent_id", *NODE_NAMES]
+    edges = summarize(space.references(*NODE_NAMES), edge, kind="min_by(reference_type, place)")
     walked = walks(extend(space.tops, path="string(NULL)"), edges, path="concat_ws('/', path, browse_name)")
     childless = json_object(
         NodeId="node_id",
@@ -215,63 +216,3 @@ def documents(space: AddressSpace) -> DataFrame:
         ELSE '' END"""
     document = f"array_join(transform(parts, (part, i) -> part.opening || {ending}), '')"
     return project(gathered, "* EXCEPT (parts)", document=document)
-
-
-def reachable_references(space: AddressSpace) -> DataFrame:
-    """The distinct typed references below the top with their child's names, and an edge from each system to its top."""
-    details = ["node_class", "browse_name", "display_name"]
-    reached = reach(project(space.tops, "system_name", origin="node_id"), _inner_edges(space))
-    opened = project(union_all([space.tops, reached]), "system_name", parent_id="node_id")
-    typed = space.references(*details).drop("place")
-    entries = project(space.nodes.where(f"node_id = {space.top}"), *NODE, *details, parent_id="''", reference_type="''")
-    return union_all([Lookup(opened).join_to(typed, PARENT, "node_id", "left_semi").distinct(), entries])
-
-
-def audit(space: AddressSpace) -> DataFrame:
-    """Per node: its `depth` below the top if reachable, whether it is `on_cycle`, and counts of its parents."""
-    pairs = reach(project(_parents(space), "system_name", origin="node_id"), _inner_edges(space))
-    depths = union_all([extend(space.tops, depth="0"), pairs.where(f"origin = {space.top}")])
-    known = union_all([project(space.nodes, *NODE), project(depths, *NODE, "depth")])
-    parents = summarize(known, ["system_name", "node_id AS parent_id"], parent_depth="min(depth)", found="count(*)")
-    links = project(own_nodes(space.nodes).where(IS_BROWSABLE), *NODE, parent_id="explode_outer(parent_ids)")
-    cyclic = project(pairs.where("origin = node_id"), *NODE, returns="true")
-    return summarize(
-        union_all([Lookup(parents).join_to(links, PARENT, "node_id", "left"), cyclic]),
-        NODE,
-        depth="min(parent_depth) + 1",
-        on_cycle="count(returns) > 0",
-        parent_count="int(count(parent_id))",
-        missing_parents="int(count(parent_id) - count(found))",
-    )
-
-
-def roll_up(space: AddressSpace, facts: DataFrame, sums: list[str], maxima: list[str]) -> DataFrame:
-    """Aggregate `facts`, a row per node, over the distinct Variables below each Object, which `variables` counts.
-
-    Most Variables are leaves with one parent. They are added into that parent first, so only the remaining nodes
-    are paired with their ancestors.
-    """
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("variables", *sums)}
-    totals |= {name: f"max({name})" for name in maxima}
-    branching = extend(_parents(space), has_children="true")
-    folded = "node_class = 'Variable' AND has_children IS NULL AND size(parent_ids) = 1"
-    nodes = space.nodes.where(IS_BROWSABLE).join(branching, NODE, "left")
-    marked = checkpoint(project(nodes, *NODE, "node_class", "parent_ids", folded=folded))
-    variables = extend(marked.where("node_class = 'Variable'").join(facts, NODE, "left"), variables="1L")
-    held = summarize(variables, ["system_name", "IF(folded, parent_ids[0], node_id) AS node_id"], **totals)
-
-    objects = marked.where(f"node_class = 'Object' AND (node_id = '{OBJECTS_ID}' OR NOT {IS_STANDARD})")
-    origins = project(objects, "system_name", origin="node_id")
-    below = reach(origins, project(marked.where("NOT folded"), *NODE, SHARED, parent_id="explode(parent_ids)"))
-    members = union_all([extend(origins, node_id="origin"), below.where("origin != node_id")])
-    contributions = Lookup(held).join_to(members, NODE, "origin", "left")
-    return summarize(contributions, ["system_name", "origin AS node_id"], **totals)
-
-
-def _parents(space: AddressSpace) -> DataFrame:
-    return project(space.children(), "system_name", node_id="parent_id").distinct()
-
-
-def _inner_edges(space: AddressSpace) -> DataFrame:
-    """The edges to nodes that have children themselves. Leaves are the bulk, and a search need not carry them."""
-    return space.children(SHARED).join(_parents(space), NODE, "left_semi")

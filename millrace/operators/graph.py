@@ -61,15 +61,15 @@ def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFr
 
     An origin reaches itself only on a cycle. Edges say in `shared` whether their node may have other parents. Ways
     meet only at such nodes, so the search waits there until the stride ends and goes on with the shortest. Unlike
-    with `walks`, the work therefore does not grow with the number of ways. Further edge columns must describe the
-    node and are passed on; the search goes on only from nodes that meet the condition `through`.
+    with `walks`, the work therefore does not grow with the number of ways. Further columns of the origin and of the
+    edge, which must describe its node, are passed on. The search goes on only where they meet the condition `through`.
     """
-    pair = ["system_name", "origin", "node_id"]
+    pair = [*origins.columns, "node_id"]
     described = [*pair, *(name for name in edges.columns if name not in (*pair, "parent_id", "shared"))]
     prepared = Lookup(edges)
 
     def step(frontier: DataFrame, last: bool) -> DataFrame:
-        ends = project(frontier.where("_moves"), "system_name", "origin", parent_id="node_id", depth="depth + 1")
+        ends = project(frontier.where("_moves"), *origins.columns, parent_id="node_id", depth="depth + 1")
         waits = f"(shared OR {last})"
         flags = {"_moves": f"({through}) AND NOT {waits}", "_open": f"({through}) AND {waits}"}
         return project(prepared.join_to(ends, _FROM, None), *described, "depth", **flags)

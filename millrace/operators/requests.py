@@ -11,12 +11,11 @@ from millrace.frames import extend, project
 from millrace.functions.literals import one_of
 from millrace.functions.points import NODEID
 from millrace.functions.times import from_iso, to_iso
-from millrace.operators.address_space import OBJECTS_ID, SHARED, AddressSpace
+from millrace.operators.address_space import NODE_NAMES, OBJECTS_ID, SHARED, AddressSpace
 from millrace.operators.graph import reach
 from millrace.operators.lookups import Lookup
 from millrace.operators.temporal_joins import join_current, join_within
 
-_NODE_DETAILS = ("node_class", "browse_name", "display_name")
 _START = ["system_name", "origin"]
 
 
@@ -72,14 +71,14 @@ def searches(requests: DataFrame, kind: str) -> DataFrame:
 
 def answer_browses(calls: DataFrame, space: AddressSpace) -> DataFrame:
     """For `searches`: the direct children of each start whose browse name fits the filter."""
-    children = space.children(*_NODE_DETAILS).withColumnRenamed("parent_id", "origin")
+    children = space.children(*NODE_NAMES).withColumnRenamed("parent_id", "origin")
     return _filter_names(space.existing(calls, "origin"), children)
 
 
 def answer_finds(calls: DataFrame, space: AddressSpace) -> DataFrame:
     """For `searches`: the fitting nodes at any `depth` below each start. Only Objects are opened on the way."""
     origins = space.existing(calls.where("name_regex IS NOT NULL").selectExpr(*_START).distinct(), "origin")
-    reached = reach(origins, space.children(*_NODE_DETAILS, SHARED), through="node_class = 'Object'")
+    reached = reach(origins, space.children(*NODE_NAMES, SHARED), through="node_class = 'Object'")
     return _filter_names(calls, reached.where("node_id != origin"))
 
 

@@ -10,8 +10,8 @@ from millrace.config import SERVER_KIND
 from millrace.execution import concurrently
 from millrace.frames import project, summarize
 from millrace.functions.times import instant
-from millrace.operators import address_space, api_schema
-from millrace.operators.address_space import NODE, OBJECTS_ID, AddressSpace
+from millrace.operators import address_space, api_schema, reachability
+from millrace.operators.address_space import NODE, NODE_NAMES, OBJECTS_ID, AddressSpace
 from millrace.operators.keyed import last_per_key
 from millrace.operators.requests import shown_value
 from millrace.operators.routing import served_by
@@ -38,7 +38,7 @@ def full_browse_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_space_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What breaks browsing, per node: being unreachable, lying on a cycle, or naming parents that do not exist."""
-    return address_space.audit(_space(spark, data_dir))
+    return reachability.audit(_space(spark, data_dir))
 
 
 def resolve_path_patterns(
@@ -69,10 +69,10 @@ def graph_address_space(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top: str = OBJECTS_ID
 ) -> DataFrame:
     """Replicate all below the node `top` into node and edge tables; returns each edge with its child's names."""
-    references = address_space.reachable_references(_space(spark, data_dir, top))
+    references = reachability.reachable_references(_space(spark, data_dir, top))
     stored = graph.write_address_space(references, Job(spark, data_dir, output_dir).output)
     joined = stored.edges.read().join(stored.nodes.read(), NODE)
-    return project(joined, *stored.edges.key, "node_class", "browse_name", "display_name")
+    return project(joined, *stored.edges.key, *NODE_NAMES)
 
 
 def api_schema_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,7 +134,7 @@ def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         last_recv_time="max(recv_time)",
     )
     sums, maxima = ["reporting", "readings", "not_good"], ["last_recv_time"]
-    return address_space.roll_up(_space(spark, data_dir), health, sums, maxima)
+    return reachability.roll_up(_space(spark, data_dir), health, sums, maxima)
 
 
 def aggregate_into_namespace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

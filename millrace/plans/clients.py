@@ -12,14 +12,13 @@ from millrace.execution import concurrently
 from millrace.frames import project, union_all
 from millrace.functions.literals import one_of
 from millrace.operators import commands, requests
-from millrace.operators.address_space import AddressSpace
+from millrace.operators.address_space import NODE_NAMES, AddressSpace
 from millrace.operators.routing import served_by, taken_by
 from millrace.plans.job import Job
 from millrace.sinks import influx, iotdb
 from millrace.sinks.table import Table
 from millrace.workspace import checkpoint
 
-_NODE_DETAILS = ("node_class", "browse_name", "display_name")
 _WRITE = ("request_id", "pos")
 
 
@@ -32,13 +31,13 @@ def read_node_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def browse_children(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every browse call with the children that fit its name filter. Invalid filters are reported."""
     found = requests.answer_browses(*_searches(Job(spark, data_dir, output_dir), "browse"))
-    return project(found, "request_id", "node_id", *_NODE_DETAILS)
+    return project(found, "request_id", "node_id", *NODE_NAMES)
 
 
 def find_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer every find call with the nodes at any depth that fit its name filter. Invalid filters are reported."""
     found = requests.answer_finds(*_searches(Job(spark, data_dir, output_dir), "find"))
-    return project(found, "request_id", "node_id", "depth", *_NODE_DETAILS)
+    return project(found, "request_id", "node_id", "depth", *NODE_NAMES)
 
 
 def history_requests(

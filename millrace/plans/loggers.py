@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.config import PUBLISHER_KINDS, Logger
+from millrace.execution import concurrently
 from millrace.frames import local_table, project
 from millrace.operators.routing import taken_by
 from millrace.operators.traffic import account
@@ -45,11 +46,15 @@ def run_configured_loggers(
     job = Job(spark, data_dir, output_dir, config)
     loggers = job.config.enabled_loggers()
     points = dispatch.stage(job.read("data_points"), loggers)
-    outcomes = dispatch.run_loggers(points, loggers, job.output)
+    outcomes, accounts = concurrently(
+        spark,
+        lambda: dispatch.run_loggers(points, loggers, job.output),
+        lambda: job.report("logger_accounts", account(points, loggers)),
+    )
     job.report("logger_status", dispatch.status_report(spark, outcomes))
     if fail_on_error:
         dispatch.raise_failures(outcomes)
-    return account(points, loggers)
+    return accounts.read()
 
 
 def influx_logger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
