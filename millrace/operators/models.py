@@ -59,7 +59,7 @@ def score_points(points: DataFrame, baselines: DataFrame, threshold: float = 3.5
     key = ["system_name", "nodeid"]
     values = project(points, "seq", "system_name", nodeid=NODEID, value_number=number_of("value_text"))
     models = Lookup(project(baselines, "sys AS system_name", "nodeid", "center", "spread"))
-    modelled = models.join_to(values.where(is_finite("value_number")), key, "seq").distinct()
+    modelled = models.join_to(values.where(is_finite("value_number")).distinct(), key, "seq")
     score = f"(value_number - center) / ({MAD_TO_SIGMA}D * spread)"
     scored = project(modelled, "seq", *key, "value_number", "center", "spread", score=score)
     return extend(scored, anomalous=f"abs(score) > {threshold}D")

@@ -12,9 +12,10 @@ import copy
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.frames import extend, project, summarize
@@ -86,27 +87,22 @@ def group_sum(value: str) -> Scan:
 
 
 class Groups:
-    """The groups that non-null `keys` form in a table; without keys, the table is one group.
+    """The groups that `keys` form in a table.
 
     Counting them takes a pass over the key columns. Measure the cheapest frame that has at least the rows to be
     scanned, such as the input before repeats are dropped, and reuse the result for every scan by these keys.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
         self.keys = list(keys)
         self._measured = rows
         self._cuts: dict[str, list[float]] = {}
-        rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-        sizes = summarize(rows, self.keys, _size="count(*)")
-        if self.keys:
-            sizes = sizes.where(f"_size > {rows_per_slice}").orderBy(F.desc("_size")).limit(MAX_SLICES)
-        large = sizes.toArrow()
+        sizes = summarize(rows, self.keys, _size="count(*)").where(f"_size > {_rows_per_slice(spark)}")
+        large = sizes.orderBy(F.desc("_size")).limit(MAX_SLICES).toArrow()
         self._large_rows = sum(large["_size"].to_pylist())
-        self._large = F.broadcast(spark.createDataFrame(large, sizes.schema)) if self._large_rows and keys else None
-        # Slices are hashed to tasks, so it takes several per core to load the cores evenly.
-        fewest = _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
-        self._slices = min(max(math.ceil(self._large_rows / rows_per_slice), fewest), MAX_SLICES)
+        self._large = F.broadcast(spark.createDataFrame(large, sizes.schema)) if self._large_rows else None
+        self._slices = _slices_for(spark, self._large_rows)
 
     def refined(self, *keys: str) -> Groups:
         """The groups that further keys form within these. If none is large now, nothing needs counting."""
@@ -127,8 +123,8 @@ class Groups:
     def scan(self, rows: DataFrame, order: str | Sequence[str], /, once: bool = False, **scans: Scan) -> DataFrame:
         """Add a column per scan, evaluated within each group in the order of the given columns.
 
-        Slices are ranges of the first order column, which must be a non-null number or time. With `once`, rows that
-        tie in the order are copies and only one is kept; that takes no shuffle of its own unless they are `crowded`.
+        Keys must not be null. Slices are ranges of the first order column, a non-null number or time. With `once`,
+        rows that tie in the order are copies and only one is kept; that takes no shuffle unless they are `crowded`.
         """
         order = [order] if isinstance(order, str) else list(order)
         if once and self.crowded(order[0]):
@@ -138,9 +134,7 @@ class Groups:
         else:
             placed, partition = extend(rows, **{_carry(name): "NULL" for name in scans}), self.keys
         if once:
-            place = f"struct({', '.join(order)})"
-            is_copy = f"lag({place}) OVER ({_window(partition, order)}) <=> {place}"
-            placed = extend(placed, _copy=is_copy).where("NOT _copy")
+            placed = _without_copies(placed, partition, order)
         results = {name: _finish(scan, _carry(name), partition, order) for name, scan in scans.items()}
         return project(placed, *rows.columns, **results)
 
@@ -172,17 +166,13 @@ class Groups:
 
     def _with_size(self, rows: DataFrame) -> DataFrame:
         """Add `_size`, which is null unless the row's group is large."""
-        if not self.keys:
-            return extend(rows, _size=str(self._large_rows))
         same_group = F.expr(" AND ".join(f"member.{name} <=> large.{name}" for name in self.keys))
         return rows.alias("member").join(self._large.alias("large"), same_group, "left").selectExpr("member.*", "_size")
 
     def _slice(self, rows: DataFrame, column: str) -> DataFrame:
         """Add `_slice`: the number of the row's range of `column` in large groups, and -1 in the others."""
-        splits = [-math.inf, *self._cuts_of(rows, column), math.inf]
-        ranges = Bucketizer(splits=splits, inputCol="_at", outputCol="_range")
-        placed = ranges.transform(extend(self._with_size(rows), _at=f"double({column})"))
-        return project(placed, *rows.columns, _slice="IF(_size IS NULL, -1, int(_range))")
+        placed = _in_ranges(self._with_size(rows), column, self._cuts_of(rows, column))
+        return project(placed, *rows.columns, _slice="IF(_size IS NULL, -1, _range)")
 
     def _cuts_of(self, rows: DataFrame, column: str) -> list[float]:
         if column not in self._measured.columns:
@@ -192,12 +182,56 @@ class Groups:
         return self._cuts[column]
 
     def _find_cuts(self, rows: DataFrame, column: str) -> list[float]:
-        """Values that cut the large groups into even slices. The sample affects the balance, never the result."""
-        fraction = min(1.0, _SAMPLES_PER_SLICE * self._slices / self._large_rows)
-        sampled = self._with_size(rows.selectExpr(*self.keys, column).sample(fraction, seed=0))
-        positions = sampled.where("_size IS NOT NULL").selectExpr(f"double({column})").collect()
-        values = sorted(value for (value,) in positions if math.isfinite(value)) or [0.0]
-        return sorted({values[index * len(values) // self._slices] for index in range(self._slices)})
+        members = self._with_size(rows.selectExpr(*self.keys, column)).where("_size IS NOT NULL")
+        return _even_cuts(members, column, self._large_rows, self._slices)
+
+
+def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `number`, counting from 0 through the whole table. Rows that tie in the order are copies, and one is kept.
+
+    Each slice numbers its own rows, starting from the count of all slices before it.
+    """
+    total = rows.count()
+    slices = _slices_for(rows.sparkSession, total)
+    cuts = _even_cuts(rows, order[0], total, slices)
+    placed = _in_ranges(rows, order[0], cuts)
+    sizes = dict(placed.selectExpr("_range", *order).distinct().groupBy("_range").count().collect())
+    offsets = ", ".join(f"{size}L" for size in accumulate((sizes.get(i, 0) for i in range(len(cuts))), initial=0))
+    if len(cuts) < slices:
+        distinct = placed.dropDuplicates(list(order))
+    else:
+        distinct = _without_copies(placed, ["_range"], order)
+    number = f"array({offsets})[_range] + row_number() OVER ({_window(['_range'], order)}) - 1"
+    return project(distinct, *rows.columns, number=number)
+
+
+def _rows_per_slice(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
+def _slices_for(spark: SparkSession, row_count: int) -> int:
+    # Slices are hashed to tasks, so it takes several per core to load the cores evenly.
+    fewest = _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(max(math.ceil(row_count / _rows_per_slice(spark)), fewest), MAX_SLICES)
+
+
+def _even_cuts(rows: DataFrame, column: str, row_count: int, slices: int) -> list[float]:
+    """Values that cut rows into even slices; fewer if many tie. The sample affects the balance, never the result."""
+    fraction = min(1.0, _SAMPLES_PER_SLICE * slices / max(row_count, 1))
+    sample = rows.selectExpr(f"double({column})").sample(fraction, seed=0).collect()
+    values = sorted(value for (value,) in sample if math.isfinite(value)) or [0.0]
+    return sorted({values[index * len(values) // slices] for index in range(slices)})
+
+
+def _in_ranges(rows: DataFrame, column: str, cuts: Sequence[float]) -> DataFrame:
+    """Add `_range`, the number of cuts at or below the column's value."""
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_at", outputCol="_range")
+    return project(ranges.transform(extend(rows, _at=f"double({column})")), *rows.columns, _range="int(_range)")
+
+
+def _without_copies(rows: DataFrame, partition: Sequence[str], order: Sequence[str]) -> DataFrame:
+    place = f"struct({', '.join(order)})"
+    return extend(rows, _copy=f"lag({place}) OVER ({_window(partition, order)}) <=> {place}").where("NOT _copy")
 
 
 def _neighbour(value: str, offset: str, edge: str) -> Scan:
@@ -218,8 +252,8 @@ def _carry(name: str) -> str:
 
 
 def _window(keys: Sequence[str], order: Sequence[str], backward: bool = False) -> str:
-    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
-    return partition + "ORDER BY " + ", ".join(f"{name} DESC" if backward else name for name in order)
+    directed = ", ".join(f"{name} DESC" if backward else name for name in order)
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {directed}"
 
 
 def _finish(scan: Scan, carry: str, keys: Sequence[str], order: Sequence[str]) -> str:

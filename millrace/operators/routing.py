@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ def fan_out(rows: DataFrame, loggers: Iterable[Logger]) -> DataFrame:
     return rows.join(F.broadcast(table), "topic_name")
 
 
+def topic_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
+    """The rules' topic names and their parts."""
+    names = ("topic_name", "system_name", "topic_type", "topic_path", "topic_node", "data_format")
+    return local_table(spark, map(attrgetter(*names), rules), ", ".join(f"{name} string" for name in names))
+
+
 def matching_rules(messages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """The broker messages whose topic matches at least one MQTT rule of their system."""
     paths_of = defaultdict(set)
@@ -55,10 +62,10 @@ def per_rule(messages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     Rules are few, so they are broadcast and the messages stay where they are.
     """
     rules = list(rules)
-    listed = [(rule.system_name, rule.topic_name, rule.topic_path) for rule in rules]
-    table = local_table(messages.sparkSession, listed, "system_name string, topic_name string, topic_path string")
-    patterns = F.broadcast(extend(table, _regex=wildcard_regex("topic_path")))
-    return matching_rules(messages, rules).join(patterns, "system_name").where("topic RLIKE _regex").drop("_regex")
+    topics = topic_table(messages.sparkSession, rules)
+    patterns = project(topics, "system_name", "topic_name", "topic_path", _regex=wildcard_regex("topic_path"))
+    paired = matching_rules(messages, rules).join(F.broadcast(patterns), "system_name")
+    return paired.where("topic RLIKE _regex").drop("_regex")
 
 
 def match_topics(topics: DataFrame, subscriptions: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from millrace.functions.literals import switch
 from millrace.functions.points import HAS_TIME, HAS_VALUE, IS_LOGGABLE, NODEID
 from millrace.functions.times import SECOND_US, floor_time, to_iso
 from millrace.functions.values import is_good, number_of
+from millrace.operators.keyed import arrival_key
 from millrace.operators.lookups import Lookup
 from millrace.operators.ordered import Groups, previous, running_max, running_min, running_sum
 from millrace.operators.routing import fan_out, received_by
@@ -30,7 +31,7 @@ def account(points: DataFrame, loggers: Sequence[Logger]) -> DataFrame:
     """Per logger: the points `received`, split into `no_value`, `bad_time` and `taken`, and their `sources`."""
     fate = f"CASE WHEN NOT {HAS_VALUE} THEN 'no_value' WHEN NOT {HAS_TIME} THEN 'bad_time' ELSE 'taken' END"
     fates = ("no_value", "bad_time", "taken")
-    distinct = project(received_by(points, loggers), "seq", "topic_name", *SOURCE, fate=fate).distinct()
+    distinct = project(received_by(points, loggers), *arrival_key(points), "topic_name", *SOURCE, fate=fate).distinct()
     per_topic = summarize(distinct, ["topic_name", *SOURCE], **{name: f"count_if(fate = '{name}')" for name in fates})
     per_logger = summarize(
         fan_out(per_topic, loggers),

@@ -6,25 +6,40 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.config import SERVER_KIND, Logger, Rule, rules_for
 from millrace.execution import meanwhile
-from millrace.frames import extend, local_table, project, spread, summarize
-from millrace.functions.points import ADDRESS, HAS_VALUE, IS_LOGGABLE
+from millrace.frames import extend, project, spread, summarize, union_all
+from millrace.functions.points import HAS_VALUE, IS_LOGGABLE
 from millrace.functions.values import number_of
 from millrace.operators.address_space import NODE, AddressSpace, monitored_items
-from millrace.operators.changes import POLLED_ADDRESS, changed_polls, data_changes, of_systems
+from millrace.operators.changes import of_systems
 from millrace.operators.keyed import once
 from millrace.operators.lookups import Lookup
-from millrace.operators.routing import matching_rules, per_rule
+from millrace.operators.routing import matching_rules, topic_table
 from millrace.plans.job import Job, columns
 from millrace.sinks import history, namespace
 from millrace.sinks.table import Table
-from millrace.sources import mqtt, opc, plc
+from millrace.sources import mqtt, opc, subscribed
 from millrace.workspace import checkpoint
 
-_TOPIC = ("topic_name", "system_name", "topic_type", "topic_path", "topic_node", "data_format")
+
+def devices_to_loggers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | None = None,
+    fail_on_error: bool = False,
+) -> DataFrame:
+    """The whole hub in one run: turn the raw traffic of all systems into points, and run every logger over them.
+
+    Outputs, options and the returned accounts are those of `run_configured_loggers`. Unreadable broker messages give
+    no points; `stream_mqtt_ingest` and the decoding jobs list them.
+    """
+    job = Job(spark, data_dir, output_dir, config)
+    loggers = job.config.enabled_loggers()
+    points = union_all([_mqtt_points(job, loggers), _opc_points(job, loggers), _plc_points(job, loggers)])
+    return job.log_everywhere(points, fail_on_error)
 
 
 def mqtt_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,18 +68,14 @@ def opc_to_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 def plc_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the changes of the controller addresses that relational loggers name, each answer as one value."""
     job = Job(spark, data_dir, output_dir)
-    drivers = job.config.enabled_drivers("Plc")
-    topics = _topic_table(spark, rules_for(job.config.enabled_loggers("Jdbc"), drivers))
-    logged = F.broadcast(project(topics, "system_name", address="topic_node"))
-    polls = job.read("plc_polls").join(logged, list(POLLED_ADDRESS), "left_semi")
-    return _store(job, plc.points_of(changed_polls(polls, drivers)))
+    return _store(job, _plc_points(job, job.config.enabled_loggers("Jdbc")))
 
 
 def sparkplug_to_plain_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Republish each Sparkplug metric as a plain value on its own topic, for consumers that cannot read Sparkplug."""
     job = Job(spark, data_dir, output_dir)
     chosen = {"formats": ["Raw"], "bulk": False}
-    points = _sparkplug_points(job, job.config.enabled_loggers("Mqtt", **chosen))
+    points = _mqtt_points(job, job.config.enabled_loggers("Mqtt", **chosen), "SparkplugB")
     view = columns("part.topic_name", "seq", "part.pos", "topic AS out_topic", "payload")
     return job.log(points, ["Mqtt"], view, **chosen)
 
@@ -72,7 +83,7 @@ def sparkplug_to_plain_topics(spark: SparkSession, data_dir: str, output_dir: st
 def sparkplug_to_influx(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each Sparkplug metric as a time-series point, tagged with its topic and name."""
     job = Job(spark, data_dir, output_dir)
-    points = _sparkplug_points(job, job.config.enabled_loggers("InfluxDB"))
+    points = _mqtt_points(job, job.config.enabled_loggers("InfluxDB"), "SparkplugB")
     return job.log(points, ["InfluxDB"], columns("measurement", "tag", "time_ms", "field_value", "field_text"))
 
 
@@ -83,12 +94,9 @@ def opc_to_kafka(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     job = Job(spark, data_dir, output_dir)
     chosen = {"formats": ["Json"], "bulk": False}
-    drivers = job.config.enabled_drivers("Opc")
-    items = Lookup(_monitor(job, rules_for(job.config.enabled_loggers("Kafka", **chosen), drivers)))
-    changes = data_changes(items.narrow(job.read("opc_readings"), NODE), drivers)
-    points = checkpoint(extend(opc.points_of(changes, items), part=f"struct(topic_name, {ADDRESS} AS address)"))
+    points = checkpoint(_opc_points(job, job.config.enabled_loggers("Kafka", **chosen)))
     record = ("topic AS kafka_topic", "key AS record_key", "value_text", "status", "source_ms")
-    return job.log(points, ["Kafka"], columns("part.*", "seq", *record), **chosen)
+    return job.log(points, ["Kafka"], columns("part.topic_name", "part.address", "seq", *record), **chosen)
 
 
 def mqtt_to_opc_namespace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,26 +126,30 @@ def _decoded_points(job: Job, messages: DataFrame, kind: str) -> Iterator[DataFr
         yield mqtt.points_of(decoded)
 
 
-def _sparkplug_points(job: Job, loggers: Sequence[Logger]) -> DataFrame:
-    """A point per metric and rule topic that matches its message."""
-    drivers = job.config.enabled_drivers("Mqtt", "SparkplugB")
-    routed = per_rule(spread(of_systems(job.read("mqtt_messages"), drivers)), rules_for(loggers, drivers))
-    points = mqtt.points_of(mqtt.decode_messages(routed, drivers), "topic_name", "topic_path")
-    return extend(points, part="struct(pos, topic_name)")
+def _mqtt_points(job: Job, loggers: Sequence[Logger], encoding: str | None = None) -> DataFrame:
+    drivers = job.config.enabled_drivers("Mqtt", encoding)
+    messages = spread(of_systems(job.read("mqtt_messages"), drivers))
+    return subscribed.mqtt_points(messages, drivers, rules_for(loggers, drivers))
+
+
+def _opc_points(job: Job, loggers: Sequence[Logger]) -> DataFrame:
+    drivers = job.config.enabled_drivers("Opc")
+    return subscribed.opc_points(job.read("opc_readings"), drivers, _monitor(job, rules_for(loggers, drivers)))
+
+
+def _plc_points(job: Job, loggers: Sequence[Logger]) -> DataFrame:
+    drivers = job.config.enabled_drivers("Plc")
+    return subscribed.plc_points(job.read("plc_polls"), drivers, rules_for(loggers, drivers))
 
 
 def _monitor(job: Job, rules: Sequence[Rule]) -> DataFrame:
-    topics = _topic_table(job.spark, rules)
+    """Write and return the items that OPC rules select, and report the rules that select none."""
+    topics = topic_table(job.spark, rules)
     items = job.report("monitored_items", monitored_items(AddressSpace(job.read("opc_nodes")), topics)).read()
     job.report("unresolved_rules", topics.join(items.selectExpr("topic_name").distinct(), "topic_name", "left_anti"))
     return items
 
 
-def _topic_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
-    records = [[getattr(rule, name) for name in _TOPIC] for rule in rules]
-    return local_table(spark, records, ", ".join(f"{name} string" for name in _TOPIC))
-
-
 def _store(job: Job, points: DataFrame) -> DataFrame:
     table = history.history_table(job.output / "history")
     table.insert_missing(history.first_rows(points.where(IS_LOGGABLE)))

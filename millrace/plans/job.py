@@ -9,9 +9,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.config import Configuration, Logger
+from millrace.execution import concurrently
 from millrace.frames import project, union_all
 from millrace.functions.literals import literal
-from millrace.sinks.dispatch import Sink, raise_failures, run_loggers
+from millrace.operators.traffic import account
+from millrace.sinks.dispatch import Sink, raise_failures, run_loggers, stage, status_report
 from millrace.sinks.table import Table
 from millrace.sources.tables import read_table
 from millrace.workspace import Folder, scratch_folder
@@ -72,6 +74,20 @@ class Job:
             for done in outcomes
         )
 
+    def log_everywhere(self, points: DataFrame, fail_on_error: bool) -> DataFrame:
+        """Run all enabled loggers, write `logger_status` and `logger_accounts`, and return the latter."""
+        loggers = self.config.enabled_loggers()
+        staged = stage(points, loggers)
+        outcomes, accounts = concurrently(
+            self.spark,
+            lambda: run_loggers(staged, loggers, self.output),
+            lambda: self.report("logger_accounts", account(staged, loggers)),
+        )
+        self.report("logger_status", status_report(self.spark, outcomes))
+        if fail_on_error:
+            raise_failures(outcomes)
+        return accounts.read()
+
 
 def columns(*expressions: str) -> Callable[[DataFrame, Logger], DataFrame]:
     """A view for `Job.log` that selects the same expressions for every logger."""

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.config import PUBLISHER_KINDS, Logger
-from millrace.execution import concurrently
 from millrace.frames import local_table, project
 from millrace.operators.routing import taken_by
-from millrace.operators.traffic import account
 from millrace.plans.job import Job, columns
-from millrace.sinks import dispatch, graph, publishers
+from millrace.sinks import graph, publishers
 
 _WITHOUT_MONTH = columns("* EXCEPT (source_month)")
 
@@ -44,17 +42,7 @@ def run_configured_loggers(
     raises once all loggers have finished and that table is written.
     """
     job = Job(spark, data_dir, output_dir, config)
-    loggers = job.config.enabled_loggers()
-    points = dispatch.stage(job.read("data_points"), loggers)
-    outcomes, accounts = concurrently(
-        spark,
-        lambda: dispatch.run_loggers(points, loggers, job.output),
-        lambda: job.report("logger_accounts", account(points, loggers)),
-    )
-    job.report("logger_status", dispatch.status_report(spark, outcomes))
-    if fail_on_error:
-        dispatch.raise_failures(outcomes)
-    return accounts.read()
+    return job.log_everywhere(job.read("data_points"), fail_on_error)
 
 
 def influx_logger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from millrace.functions.paths import all_but_last
 from millrace.functions.points import ADDRESS, ADDRESS_ITEMS
 from millrace.functions.records import point_record, simple_record, sparkplug_message, sparkplug_metric
 from millrace.operators.keyed import arrival_key, once
-from millrace.operators.ordered import Groups, running_sum
+from millrace.operators.ordered import numbered
 from millrace.operators.routing import with_unified_topic
 from millrace.sinks.table import Table
 from millrace.workspace import Folder
@@ -45,7 +45,7 @@ def single_messages(points: DataFrame, logger: Logger, already_sent: int = 0) ->
     order = arrival_key(points)
     messages, payload, extra = once(points), _ENCODED[logger.format], {}
     if logger.format == "SparkplugB":
-        messages = extend(_numbered(points), metric=payload, browse_path=all_but_last(ADDRESS_ITEMS))
+        messages = extend(numbered(points, order), metric=payload, browse_path=all_but_last(ADDRESS_ITEMS))
         metrics = "IF(metric IS NULL, array(), array(metric))"
         payload = sparkplug_message(literal(logger.logger_id), f"(number + {already_sent})", "recv_time", metrics)
         extra = {"folder": "array_join(browse_path, '/')"}
@@ -73,7 +73,7 @@ def single_messages(points: DataFrame, logger: Logger, already_sent: int = 0) ->
 def bulk_messages(points: DataFrame, logger: Logger, already_sent: int = 0) -> DataFrame:
     """One keyless message per `block_size` points in order of arrival. `members` lists their arrival keys."""
     items = project(
-        _numbered(points),
+        numbered(points, arrival_key(points)),
         "seq",
         "recv_time",
         block_no=f"number DIV {logger.block_size} + {already_sent}",
@@ -128,12 +128,6 @@ def write_with_lines(points: DataFrame, logger: Logger, folder: Folder) -> Table
     return outbox
 
 
-def _numbered(points: DataFrame) -> DataFrame:
-    """Each point once, with its `number` from 0 in order of arrival."""
-    counted = Groups(points).scan(points, arrival_key(points), once=True, number=running_sum("1"))
-    return extend(counted, number="number - 1")
-
-
 def _base_topic(logger: Logger) -> str:
     if logger.destination is not None:
         return literal(logger.destination)
