@@ -83,12 +83,12 @@ def _dismissed(folders: DataFrame) -> DataFrame:
     A folder below a loser makes no claim itself, which can free its name for a later one. So the claims are weighed
     again until the losers stay the same. That ends, because a name depends only on shorter names.
     """
-    claims = summarize(folders, _TYPE, winner="min(trail)", claims="count(*)").where("claims > 1")
-    rivals, seen = checkpoint_and_measure(folders.join(claims, _TYPE), unsettled="count(*)")
+    claims = Lookup(summarize(folders, _TYPE, winner="min(trail)", claims="count(*)").where("claims > 1"))
+    rivals, seen = checkpoint_and_measure(claims.join_to(folders, _TYPE, "trail"), unsettled="count(*)")
     while seen["unsettled"]:
         entitled = _not_under(rivals, rivals.where("trail > winner"), "size(trail) - 1")
-        winners = summarize(entitled, _TYPE, winner="min(trail)")
-        checked = project(rivals, *folders.columns, earlier_winner="winner").join(winners, _TYPE, "left")
+        winners = Lookup(summarize(entitled, _TYPE, winner="min(trail)"))
+        checked = winners.join_to(project(rivals, *folders.columns, earlier_winner="winner"), _TYPE, "trail", "left")
         rivals, seen = checkpoint_and_measure(checked, unsettled="count_if(NOT winner <=> earlier_winner)")
     return rivals.where("trail > winner")
 

@@ -60,9 +60,8 @@ def sample_readings(readings: DataFrame, drivers: Sequence[Driver]) -> DataFrame
     """Each item's last reading of every sampling interval, with `interval_start` and the interval's `readings`."""
     slotted = _in_intervals(once(of_systems(readings, drivers)), {d.system_name: d.sampling_ms for d in drivers})
     rest = ", ".join(name for name in readings.columns if name not in ITEM)
-    sampled = summarize(
-        slotted, [*ITEM, "interval_start", "_alone"], _last=f"max_by(struct({rest}), seq)", readings="count(*)"
-    )
+    slot = [*ITEM, "interval_start", "_alone"]
+    sampled = summarize(slotted, slot, _last=f"max_by(struct({rest}), seq)", readings="count(*)")
     return project(sampled, *ITEM, "_last.*", "interval_start", "readings")
 
 

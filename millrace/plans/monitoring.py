@@ -22,7 +22,8 @@ def data_change_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last OPC UA reading of each item in each of its system's sampling intervals."""
     job = Job(spark, data_dir)
-    kept = changes.sample_readings(job.read("opc_readings"), job.config.enabled_drivers("Opc"))
+    readings = project(job.read("opc_readings"), "seq", "recv_time", *ITEM, "value_text", "status_number")
+    kept = changes.sample_readings(readings, job.config.enabled_drivers("Opc"))
     return project(kept, "seq", *ITEM, "interval_start", "readings", "value_text", "status_number")
 
 

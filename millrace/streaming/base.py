@@ -21,6 +21,7 @@ class ContinuousJob(ABC):
     """
 
     output_mode = "append"
+    uses_state_store = False
 
     def __init__(self, folder: Folder):
         self.folder = folder

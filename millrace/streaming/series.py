@@ -152,6 +152,7 @@ class SystemRates(ContinuousJob):
     """
 
     output_mode = "update"
+    uses_state_store = True
 
     def __init__(self, folder: Folder, lateness: str = "1 minute"):
         super().__init__(folder)
