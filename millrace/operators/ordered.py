@@ -91,18 +91,20 @@ class Groups:
 
     Counting them takes a pass over the key columns. Measure the cheapest frame that has at least the rows to be
     scanned, such as the input before repeats are dropped, and reuse the result for every scan by these keys.
+    `rows_per_slice` can lower the session's setting.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_slice: float = math.inf):
         spark = rows.sparkSession
+        rows_per_slice = min(rows_per_slice, _rows_per_slice(spark))
         self.keys = list(keys)
         self._measured = rows
         self._cuts: dict[str, list[float]] = {}
-        sizes = summarize(rows, self.keys, _size="count(*)").where(f"_size > {_rows_per_slice(spark)}")
+        sizes = summarize(rows, self.keys, _size="count(*)").where(f"_size > {rows_per_slice}")
         large = sizes.orderBy(F.desc("_size")).limit(MAX_SLICES).toArrow()
         self._large_rows = sum(large["_size"].to_pylist())
         self._large = F.broadcast(spark.createDataFrame(large, sizes.schema)) if self._large_rows else None
-        self._slices = _slices_for(spark, self._large_rows)
+        self._slices = _slices_for(spark, self._large_rows, rows_per_slice)
 
     def refined(self, *keys: str) -> Groups:
         """The groups that further keys form within these. If none is large now, nothing needs counting."""
@@ -192,7 +194,7 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Each slice numbers its own rows, starting from the count of all slices before it.
     """
     total = rows.count()
-    slices = _slices_for(rows.sparkSession, total)
+    slices = _slices_for(rows.sparkSession, total, _rows_per_slice(rows.sparkSession))
     cuts = _even_cuts(rows, order[0], total, slices)
     placed = _in_ranges(rows, order[0], cuts)
     sizes = dict(placed.selectExpr("_range", *order).distinct().groupBy("_range").count().collect())
@@ -209,10 +211,10 @@ def _rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
-def _slices_for(spark: SparkSession, row_count: int) -> int:
+def _slices_for(spark: SparkSession, row_count: int, rows_per_slice: float) -> int:
     # Slices are hashed to tasks, so it takes several per core to load the cores evenly.
     fewest = _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
-    return min(max(math.ceil(row_count / _rows_per_slice(spark)), fewest), MAX_SLICES)
+    return min(max(math.ceil(row_count / rows_per_slice), fewest), MAX_SLICES)
 
 
 def _even_cuts(rows: DataFrame, column: str, row_count: int, slices: int) -> list[float]:
