@@ -2,26 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.frames import project
-from millrace.llm import pieces
+from millrace.llm import chat, pieces
 from millrace.llm.decontamination import find_contamination
+from millrace.llm.line_dedup import deduplicate_lines
+from millrace.llm.lm_scoring import cross_entropy_difference
+from millrace.llm.neighbours import NeighbourIndex
 from millrace.llm.quality import QualityModel
+from millrace.llm.secret_scan import find_secrets
 from millrace.llm.simhash import near_duplicate_groups
+from millrace.llm.url_filter import judge_urls
 
 # The fifth of the documents whose labels no model may learn from.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+# Words that mark a page as advertising for gambling, drugs or pornography.
+SPAM_WORDS = ("casino", "bets", "betting", "pills", "viagra", "porn", "xxx")
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the corpus."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def fit_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
-    """A classifier for `docs`, fitted to the quality labels that are not held out."""
-    return QualityModel.fit(docs, project(read(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"), "doc_id", label="quality"))
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for each one whose id is divisible by 20."""
+    embeddings = read(spark, data_dir, "embeddings")
+    return NeighbourIndex(embeddings).search(embeddings.where("vec_id % 20 = 0"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Mapping[str, str] = URL_RULES) -> DataFrame:
+    """Whether to keep each page, by the rules or else by how the pages under its path template look."""
+    labelled = read(spark, data_dir, "pages").select("page_id", "url", _looks_bad(F.col("html")).alias("bad"))
+    return judge_urls(labelled, rules).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -30,12 +56,39 @@ def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None =
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trips")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document reads like those labelled as good, compared with the rest of the corpus."""
+    good = read(spark, data_dir, "labels").where(f"quality = 1 AND NOT {HELD_OUT}")
+    return cross_entropy_difference(read(spark, data_dir, "documents"), good)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that repeat earlier ones."""
+    return deduplicate_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(read(spark, data_dir, "documents"))
     return project(groups, "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, with counts and a digest of the strong matches."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    kinds = ("assign", "access", "hex")
+    return project(
+        find_secrets(read(spark, data_dir, "documents")),
+        "doc_id",
+        **{f"n_{kind}": f"bigint(size(filter(spans, span -> span.kind = '{kind}')))" for kind in kinds},
+        base_sha256=f"sha2({listed('filter(spans, span -> span.strong)')}, 256)",
+        spans=listed("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and a digest of the items it comes from."""
     found = find_contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
@@ -50,8 +103,40 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(events: DataFrame) -> DataFrame:
+    """Render the conversations of an event log, and digest what a reader of the result finds in each."""
+    examples = chat.render(chat.fold_events(events))
+    read_back = examples.withColumns(
+        {
+            "turns": chat.parse_turns(examples.formatted),
+            "learned": chat.masked_text(examples.formatted, examples.loss_mask),
+        }
+    )
+    return project(
+        read_back,
+        "conv_id",
+        n_turns="bigint(size(turns))",
+        turns_sha256=r"sha2(array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), ''), 256)",
+        loss_chars="bigint(length(learned))",
+        loss_sha256="sha2(learned, 256)",
+        formatted_chars="bigint(length(formatted))",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of good quality, and whether its label was held out from the model."""
     docs = read(spark, data_dir, "documents")
-    scored = fit_quality_model(spark, docs, data_dir).score(docs)
+    scored = fit_quality_model(docs, read(spark, data_dir, "labels")).score(docs)
     return project(scored, "doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A classifier for `docs`, fitted to the `quality` labels that are not held out."""
+    return QualityModel.fit(docs, project(labels.where(f"NOT {HELD_OUT}"), "doc_id", label="quality"))
+
+
+def _looks_bad(html: Column) -> Column:
+    """A rough label for pages that nobody has rated: the visible text has a spam word or is over a tenth symbols."""
+    visible = F.regexp_replace(html, "<[^<>]*>", " ")
+    symbols = F.length(F.regexp_replace(visible, r"[^|#$%&*!]+", ""))
+    return visible.rlike(rf"(?i)\b(?:{'|'.join(SPAM_WORDS)})\b") | (10 * symbols > F.length(visible))
