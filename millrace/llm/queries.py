@@ -32,6 +32,33 @@ URL_RULES = {
 # Words that mark a page as advertising for gambling, drugs or pornography.
 SPAM_WORDS = ("casino", "bets", "betting", "pills", "viagra", "porn", "xxx")
 
+# What `benchmark_contamination` returns, in DuckDB SQL over the tables `documents` and `benchmark`.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH worded AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents
+        UNION ALL BY NAME SELECT coalesce(item_id::VARCHAR, '') AS item_id, text FROM benchmark)
+), windows AS (
+    SELECT item_id, words[place:place + 12] AS phrase
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 12, 1))) AS place FROM worded)
+    WHERE item_id IS NOT NULL AND len(words) > 0
+), passages AS (
+    SELECT doc_id, unnest([{place: i, phrase: words[i:i + size - 1]} FOR i IN range(1, len(words) - size + 2)],
+        max_depth := 2)
+    FROM worded JOIN (SELECT DISTINCT len(phrase) AS size FROM windows) ON size <= len(words)
+    WHERE item_id IS NULL
+), hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + len(phrase))) AS word FROM passages JOIN windows USING (phrase)
+)
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+    sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM worded WHERE item_id IS NULL) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the corpus."""
