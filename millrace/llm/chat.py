@@ -34,7 +34,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     A null `seq` comes first, and ties go by kind and text.
     """
     known = events.where(f"kind = 'delta' OR kind IN {_SETS_TEXT}")
-    logs = summarize(known, ["conv_id", "message_id"], log="array_sort(collect_set(struct(seq, kind, text, turn, role)))")
+    in_order = "array_sort(collect_set(struct(seq, kind, text, turn, role)))"
+    logs = summarize(known, ["conv_id", "message_id"], log=in_order)
     last_set = f"array_max(transform(log, (event, index) -> if(event.kind IN {_SETS_TEXT}, index, 0)))"
     current = extend(logs, current=f"slice(log, {last_set} + 1, size(log))")
     return project(
@@ -72,8 +73,9 @@ def render_turns(messages: DataFrame) -> DataFrame:
     header = F.concat(F.lit(OPENING), title, F.lit(SEPARATOR))
     rendered = F.concat(header, _escape(text, _ESCAPES), F.lit(CLOSING))
     start = F.when(role == "assistant", F.octet_length(header))
-    turns = messages.select("conv_id", "turn", role.alias("role"), rendered.alias("rendered"), start.alias("loss_start"))
-    return extend(turns, loss_end=f"if(isnull(loss_start), NULL, octet_length(rendered) - {len(CLOSING)})")
+    turns = messages.withColumns({"role": role, "rendered": rendered, "loss_start": start})
+    end = f"if(isnull(loss_start), NULL, octet_length(rendered) - {len(CLOSING)})"
+    return project(turns, "conv_id", "turn", "role", "rendered", "loss_start", loss_end=end)
 
 
 def render(messages: DataFrame, turns_per_part: int | None = None) -> DataFrame:

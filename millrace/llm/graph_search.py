@@ -55,7 +55,8 @@ def _first_visits(queries: DataFrame, nodes: DataFrame, blocks: Blocks) -> DataF
     fallback = filled.selectExpr("min(block)").first()[0] or 0
     placed = project(queries, "node", "vector", home=blocks.of("node")).join(filled, "home", "left")
     nothing = "CAST(NULL AS array<bigint>)"
-    return project(placed, "node", "vector", floor="float('-inf')", block=f"coalesce(block, {fallback})", candidates=nothing)
+    block = f"coalesce(block, {fallback})"
+    return project(placed, "node", "vector", floor="float('-inf')", block=block, candidates=nothing)
 
 
 def _plan_visits(queries: pa.Table, exits: pa.Table, *, block_width: int) -> pa.Table:

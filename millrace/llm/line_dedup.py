@@ -30,7 +30,8 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     copies = later_copies(docs, min_chars)
     cuts = summarize(copies, ["doc_key"], removed_lines="array_sort(collect_list(struct(start, end)))")
     joined = with_findings(docs, cuts, "removed_lines")
-    parts = project(joined, document="struct(*)", cuts="removed_lines", lines="if(isnull(removed_lines), NULL, split(text, '\n'))")
+    lines = r"if(isnull(removed_lines), NULL, split(text, '\n'))"
+    parts = project(joined, document="struct(*)", cuts="removed_lines", lines=lines)
     shortened = (
         F.col("document")
         .withField("text", F.expr(f"if(isnull(cuts), document.text, array_join({_KEPT_LINES}, '\n'))"))
@@ -72,8 +73,10 @@ def later_copies(docs: DataFrame, min_chars: int = 50) -> DataFrame:
 
 def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
     """The input of `suffix_array`, in corpus order; with each line, how many are `needed` from there for a copy."""
-    exploded = project(project(docs, "text", doc_key=DOC_KEY), "doc_key", "posexplode(split(text, '\n')) AS (line_no, line)")
-    lines = Stored(project(exploded, "doc_key", "line_no", digest="unhex(md5(line))", chars="length(line) + 1").distinct())
+    keyed = project(docs, "text", doc_key=DOC_KEY)
+    exploded = project(keyed, "doc_key", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    digested = project(exploded, "doc_key", "line_no", digest="unhex(md5(line))", chars="length(line) + 1")
+    lines = Stored(digested.distinct())
     counted = summarize(lines.rows, ["digest"], copies="count(1)")
     repeated = lines.rows.join(in_order(counted.where("copies > 1").select("digest"), "symbol", "digest"), "digest")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import project, union_all
-from millrace.llm.arrays import rows_of, whole
+from millrace.llm.arrays import bounds_of, rows_of, whole
 from millrace.llm.storage import Stored, parts_for
 from millrace.llm.texts import Words, hashes_of
 
@@ -88,7 +88,8 @@ class _Block:
             hashes.append((context ^ context >> 29) * _MIXER + self._tokens | 1)
         distinct, codes = zip(*(np.unique(level, return_inverse=True) for level in hashes))
         merged = np.sort(np.concatenate(distinct))
-        return merged, np.array([np.searchsorted(merged, level)[code] for level, code in zip(distinct, codes)], np.int32)
+        places = [np.searchsorted(merged, level)[code] for level, code in zip(distinct, codes)]
+        return merged, np.array(places, np.int32)
 
 
 def _count(rows: pa.Table, order: int, buckets: int) -> pa.Table:
@@ -114,7 +115,8 @@ def _add_up(requests: pa.Table) -> pa.Table:
     asked = [_unpack(packed) for packed in requests["ngrams"]]
     ngrams, codes = np.unique(np.concatenate(asked), return_inverse=True)
     totals = np.array([np.bincount(codes, side) for side in _counts_in(requests)], np.int64)
-    answers = [_pack(totals[:, part]) for part in np.split(codes, np.cumsum([len(part) for part in asked[:-1]], dtype=int))]
+    bounds = bounds_of([len(part) for part in asked])
+    answers = [_pack(totals[:, part]) for part in np.split(codes, bounds[1:-1])]
     words = np.count_nonzero(ngrams & 1 == 0) * (np.arange(len(requests)) == 0)
     return requests.drop(["ngrams", "counts"]).append_column("counts", [answers]).append_column("words", [words])
 

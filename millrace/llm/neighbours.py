@@ -49,7 +49,8 @@ class NeighbourIndex:
         finalists = project(beams, "node", found=f"explode(slice(links, 1, {2 * count}))")
         copies = project(self._rows.rows, "*", copy="row_number() OVER (PARTITION BY node ORDER BY vec_id)")
         answers = Stored(project(copies.where(f"copy <= {count + 1}"), "vec_id", "embedding", found="node")).rows
-        pairs = project(asking, "node", query_id="vec_id", asked="embedding").join(finalists, "node").join(answers, "found")
+        questions = project(asking, "node", query_id="vec_id", asked="embedding")
+        pairs = questions.join(finalists, "node").join(answers, "found")
         scored = project(pairs.where("vec_id <> query_id"), "query_id", "vec_id", score=_INNER_PRODUCT)
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
         return project(scored, "query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {count}")

@@ -37,8 +37,8 @@ def build_graph(nodes: Stored, blocks: Blocks, degree: int, tolerance: float) ->
         if graph.measured["fresh"] <= tolerance * degree * graph.count:
             break
         circles.release()
-        both_ways = [graph.rows.select("node", "links", "fresh"), _incoming(graph.rows, f"xxhash64(source, node, {step})", degree)]
-        circles = Stored(union_all(both_ways))
+        sampled = _incoming(graph.rows, f"xxhash64(source, node, {step})", degree)
+        circles = Stored(graph.rows.select(sampled.columns).union(sampled))
         earlier, graph = graph, _introduce(graph.rows, circles.rows, blocks, degree, _OFFERS_PER_CIRCLE)
         if step:
             earlier.release()
@@ -59,7 +59,8 @@ def _incoming(graph: DataFrame, order: str, degree: int) -> DataFrame:
     """For each node, the first `degree` of those that link to it. Tasks cut a hub's share before the shuffle."""
     edges = project(graph, "node AS source", "inline(arrays_zip(links, scores, fresh)) AS (node, score, is_fresh)")
     ranked = project(edges, "*", place=f"row_number() OVER (PARTITION BY node ORDER BY {order})")
-    return summarize(ranked.where(f"place <= {degree}"), ["node"], links="collect_list(source)", fresh="collect_list(is_fresh)")
+    first = ranked.where(f"place <= {degree}")
+    return summarize(first, ["node"], links="collect_list(source)", fresh="collect_list(is_fresh)")
 
 
 def _introduce(graph: DataFrame, circles: DataFrame, blocks: Blocks, degree: int, offers_per_circle: int) -> Stored:
@@ -80,12 +81,12 @@ def _compare_members(circles: pa.Table, members: pa.Table, *, per_circle: int, k
         who, new = seats[start : start + _CIRCLES_AT_ONCE], fresh[start : start + _CIRCLES_AT_ONCE]
         seated, taken = vectors[who], who >= 0
         scores = seated @ seated.transpose(0, 2, 1).copy()
-        useful = (new[:, :, None] | new[:, None, :]) & taken[:, :, None] & taken[:, None, :] & ~np.eye(width, dtype=bool)
-        np.putmask(scores, ~useful, -np.inf)
-        bars = np.maximum(floors[who], np.sort(scores)[:, :, max(width - per_circle - 1, 0)])
+        distinct = taken[:, :, None] & taken[:, None, :] & ~np.eye(width, dtype=bool)
+        np.putmask(scores, ~(distinct & (new[:, :, None] | new[:, None, :])), -np.inf)
+        ranked = np.sort(scores)
         # A tie at the bar does not bar the best, or members at equal distances would never meet.
-        passes = scores > np.minimum(bars, np.maximum(floors[who], np.nextafter(scores.max(axis=2), -np.inf)))[:, :, None]
-        pairs = np.flatnonzero(passes)
+        bars = np.minimum(ranked[:, :, max(width - per_circle - 1, 0)], np.nextafter(ranked[:, :, -1], -np.inf))
+        pairs = np.flatnonzero(scores > np.maximum(bars, floors[who])[:, :, None])
         seat, other = np.divmod(pairs, width)
         found.append((who.ravel()[seat], who[seat // width, other], scores.ravel()[pairs]))
     owner, other, scores = map(np.concatenate, zip(*found))

@@ -19,7 +19,7 @@ from millrace.llm.texts import Words, byte_class, hashes_of, text_slices
 
 SLOTS, DIMENSIONS = 1 << 15, 64
 
-_CHARACTER_KINDS = (rb"[a-z]", rb"[A-Z]", rb"[0-9]", rb"[\x80-\xFF]", rb"[.]", rb"[,;:]", rb"[!?]", rb"[^\w.,;:!?\x80-\xFF]")
+_CHARACTER_KINDS = rb"[a-z] [A-Z] [0-9] [\x80-\xFF] [.] [,;:] [!?] [^\w.,;:!?\x80-\xFF]".split()
 _KIND_BITS = sum(np.frombuffer(byte_class(kind), np.uint8) << bit for bit, kind in enumerate(_CHARACTER_KINDS))
 _SUMS = [f"sum_{dimension}" for dimension in range(DIMENSIONS)]
 

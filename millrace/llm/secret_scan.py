@@ -89,7 +89,8 @@ def _parts(docs: DataFrame) -> DataFrame:
     }
     matched = project(docs, "text", doc_key=DOC_KEY).withColumns(found)
     measured = (_measure(kind, rank, F.col(f"found_{kind.name}"), text) for rank, kind in enumerate(kinds))
-    rows = matched.select("doc_key", F.posexplode(F.flatten(F.array_compact(F.array(*measured)))).alias("index", "part"))
+    listed = F.flatten(F.array_compact(F.array(*measured)))
+    rows = matched.select("doc_key", F.posexplode(listed).alias("index", "part"))
     once = rows.select("doc_key", "index", "part.*").distinct().repartition("doc_key")
     ended = extend(once, end="sum(gap + length) OVER (PARTITION BY doc_key, rank ORDER BY index)")
     placed = extend(ended.where("counts"), start="end - length")
@@ -110,7 +111,7 @@ def _measure(kind: Kind, rank: int, matches: Column, text: Column) -> Column:
 
 
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that have a partner. The interval join runs on cells of the text, each of which holds few parts."""
+    """The weak parts that have a partner. The interval join runs on cells of the text, which hold few parts each."""
     width = max(reach, 1)
     around = f"explode(sequence(greatest(start - {reach}, 0) DIV {width}, (end + {reach}) DIV {width}))"
     weak = project(parts.where("NOT strong"), "*", cell=around, side="role = 'secret'")

@@ -49,7 +49,8 @@ def judge_urls(
     shaped = Stored(located.withColumn("template", F.regexp_replace("path", _VARIABLE, WILDCARD))).rows
     learned = learn_templates(project(shaped, "host", "bad", shape="template"), min_support, min_contrast, prior_weight)
     joined = shaped.join(learned, (shaped.host == learned.host) & (shaped.template == learned.shape))
-    judged = joined.select(*(shaped[f"`{name}`"] for name in shaped.drop("template").columns), learned.template, "purity")
+    kept = [shaped[f"`{name}`"] for name in shaped.drop("template").columns]
+    judged = joined.select(*kept, learned.template, "purity")
 
     rule = _longest_rule(rules)
     method = F.when(F.col("purity") < min_purity, "block").otherwise("allow")
@@ -79,7 +80,8 @@ def learn_templates(examples: DataFrame, min_support: int, min_contrast: float,
     def smoothed(prior: str) -> str:
         return f"(labelled - bad + {prior_weight}D * {prior}) / (labelled + {prior_weight}D)"
 
-    hosts = project(summarize(shapes.rows, ["host"], **_COUNTS), "host", prior=smoothed(f"{shapes.measured['overall']}D"))
+    overall = f"{shapes.measured['overall']}D"
+    hosts = project(summarize(shapes.rows, ["host"], **_COUNTS), "host", prior=smoothed(overall))
     leaves = summarize(templates, ["host", "template"], **_COUNTS).join(Stored(hosts).rows, "host")
     purities = project(leaves, "host", "template", purity=smoothed("prior"))
     return Stored(templates.join(purities, ["host", "template"]).select("host", "shape", "template", "purity")).rows
@@ -90,7 +92,8 @@ def _tree_steps(shapes: DataFrame, min_support: int) -> DataFrame:
     steps = project(shapes, "*", "posexplode(split(shape, '/')) AS (depth, segment)")
     place = ["host", "depth", "segment"]
     common = Stored(summarize(steps, place, support="sum(pages)").where(f"support >= {min_support}")).rows
-    general = extend(steps.join(common, place, "left"), segment=f"if(isnull(support) AND segment <> '', '{WILDCARD}', segment)")
+    unless_rare = f"if(isnull(support) AND segment <> '', '{WILDCARD}', segment)"
+    general = extend(steps.join(common, place, "left"), segment=unless_rare)
     above = "PARTITION BY host, shape ORDER BY depth ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     return extend(general.drop("support"), parent=f"xxhash64(host, bit_xor(xxhash64(depth, segment)) OVER ({above}))")
 
