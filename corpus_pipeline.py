@@ -56,10 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written as Parquet and read again."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply all stages to the table `documents`. Each result is written as Parquet, and kept until the next one is."""
+    docs, earlier = read(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = Stored(stage(spark, docs, sf_dir)).rows
+        written = Stored(stage(spark, docs, sf_dir))
+        if earlier:
+            earlier.release()
+        docs, earlier = written.rows, written
     return docs
 
 
