@@ -4,6 +4,9 @@ Device messages are typed by their spelling: `5`, `5.0` and `"5"` are three diff
 `from_json` forgets whether a value had quotes, and VARIANT reorders members and refuses repeated ones. So `parse`
 puts a mark behind the opening quote of every string first. The result is a *node*: text whose first character
 tells the JSON type. Null and missing values are SQL nulls.
+
+Spark's parser would round long numbers to doubles, so in a text that has any, `parse` turns the numbers into strings
+without a mark. It reads no text that nests about `MAX_DEPTH` deep.
 """
 
 from __future__ import annotations
@@ -13,11 +16,16 @@ from collections.abc import Mapping
 
 from millrace.functions.literals import literal
 
+MAX_DEPTH = 1000
+
 _MARK = "~"
 # What follows an opening quote. The closing quote is optional so that cut-off text is scanned only once.
 _STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_PLAIN_SCALAR = r"\A(?:true|false|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)\z"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_PLAIN_SCALAR = rf"\A(?:true|false|{_NUMBER})\z"
+_LONG_NUMBER = r"\d(?:[\d.]{16}|[eE][+-]?\d{3})"
+_UP_TO_NUMBER = rf'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
 _SEGMENT = re.compile(r"(.*?)((?:\[[0-9]+\])*)", re.DOTALL)
 
 
@@ -27,7 +35,9 @@ def parse(text: str) -> str:
     Spark ignores whatever follows the first value. The text is therefore put into an array in front of an unmarked
     string, which can only turn up in second place if exactly one value came before it.
     """
-    marked = f"""regexp_replace({text}, {literal('(?s)"' + _STRING_REST)}, '"{_MARK}$1')"""
+    quoted = f"""regexp_replace({text}, {literal(_UP_TO_NUMBER)}, '$1"$2"')"""
+    exact = f"IF({text} RLIKE {literal(_LONG_NUMBER)}, {quoted}, {text})"
+    marked = f"""regexp_replace({exact}, {literal('(?s)"' + _STRING_REST)}, '"{_MARK}$1')"""
     return f"""from_json(concat('[', {marked}, ',""]'), 'array<string>', {_STRICT})"""
 
 
@@ -36,6 +46,13 @@ def is_valid(document: str) -> str:
     return f"(get({document}, 1) <=> '')"
 
 
+def problem_of(text: str) -> str:
+    """Why a text is not `is_valid`. One that may only be too deep for the parser is not called invalid."""
+    opened = rf"regexp_count({text}, r'[\[{{]')"
+    too_deep = rf"{opened} >= {MAX_DEPTH} AND {opened} = regexp_count({text}, r'[\]}}]')"
+    return f"IF({too_deep}, 'JSON nested too deeply', 'invalid JSON')"
+
+
 def root(document: str) -> str:
     """The top node of a document; null if it is invalid or the JSON `null`."""
     return f"IF({is_valid(document)}, get({document}, 0), NULL)"
@@ -107,11 +124,14 @@ def string_content(node: str) -> str:
 
 
 def text_of(node: str) -> str:
-    """A string's content, or else the node's compact JSON with members in their order."""
-    unmarked = f"""regexp_replace({node}, {literal('(?s)"' + _MARK + _STRING_REST)}, '"$1')"""
+    """A string's content, or else the node's compact JSON with members in their order and the last of equal names."""
+    # Gson, which ships with Spark, merges equal names.
+    merged = f"coalesce(try_reflect('com.google.gson.JsonParser', 'parseString', {node}), {node})"
+    numeric = rf"""regexp_replace({merged}, r'(?<=[\[,:])"({_NUMBER})"', '$1')"""
+    unmarked = f"""regexp_replace({numeric}, {literal('(?s)"' + _MARK + _STRING_REST)}, '"$1')"""
     return rf"""CASE WHEN {is_string(node)} THEN substr({node}, 2)
-        WHEN NOT {is_object(node)} AND NOT {is_array(node)} THEN btrim({node}, '"')
-        WHEN contains({node}, r'\uD') THEN {_restore_surrogates(unmarked)}
+        WHEN NOT {is_object(node)} AND NOT {is_array(node)} THEN {node}
+        WHEN {node} RLIKE r'\\uD|[\u2028\u2029]' THEN {_restore_surrogates(unmarked)}
         ELSE {unmarked} END"""
 
 
@@ -131,7 +151,7 @@ def build(values: Mapping[str, str]) -> str:
 def _restore_surrogates(json_text: str) -> str:
     """Undo the escapes that Spark writes for characters such as emoji, by reading the text as one JSON string."""
     backslashes_kept = rf"replace({json_text}, r'\\', r'\u005c\u005c')"
-    other_escapes_kept = rf"""regexp_replace({backslashes_kept}, r'"|\\(?!uD[89A-F]|u005c)', r'\\$0')"""
+    other_escapes_kept = rf"""regexp_replace({backslashes_kept}, r'"|\\(?!uD[89A-F]|u202[89]|u005c)', r'\\$0')"""
     wrapped = f"""concat('["', {other_escapes_kept}, '"]')"""
     return f"get({elements(wrapped)}, 0)"
 

@@ -127,7 +127,11 @@ def read_value(members: str, arrival: str) -> dict[str, str]:
 
 def read_millis(node: str) -> str:
     """The time that a JSON number of epoch milliseconds means, its fraction cut; null for any other node."""
-    return from_millis(f"try_cast(try_cast({node} AS DOUBLE) AS BIGINT)")
+    # A double would round a long fraction up to the next millisecond, so the digits are cut first.
+    scaled = rf"try_cast(regexp_replace({node}, r'(\.\d{{21}})\d+', '$1') AS DECIMAL(38, 22))"
+    plain = f"substring_index({node}, '.', 1)"
+    whole = f"IF({node} RLIKE '[eE]', try_cast({scaled} AS BIGINT), try_cast({plain} AS BIGINT))"
+    return from_millis(whole)
 
 
 def json_number_apart() -> dict[str, str]:

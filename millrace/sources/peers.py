@@ -29,8 +29,9 @@ def read_point_records(messages: DataFrame) -> DataFrame:
 
     An invalid record spoils no other. A message that is no JSON at all gives one row with a problem.
     """
-    parsed = project(messages, "seq", "recv_time", document=js.parse("try_validate_utf8(string(payload))"))
-    rooted = project(parsed, "seq", "recv_time", is_json=js.is_valid("document"), root=js.root("document"))
+    parsed = project(messages, "seq", "recv_time", "payload", document=js.parse("try_validate_utf8(string(payload))"))
+    unparsed = f"IF({js.is_valid('document')}, NULL, {js.problem_of('string(payload)')})"
+    rooted = project(parsed, "seq", "recv_time", unparsed=unparsed, root=js.root("document"))
     items = project(rooted, "* EXCEPT (root)", f"posexplode({js.one_or_many('root')}) AS (pos, item)")
     records = extend(items, record=js.members("item", t1="Topic", t2="topic", v1="Value", v2="value"))
     halves = extend(records, topic="coalesce(record.t1, record.t2)", value="coalesce(record.v1, record.v2)")
@@ -46,7 +47,7 @@ def read_point_records(messages: DataFrame) -> DataFrame:
         "browse_path": f"coalesce({path_items}, array())",
         **read_value("v", "recv_time"),
     }
-    problem = f"""CASE WHEN NOT is_json THEN 'invalid JSON'
+    problem = f"""CASE WHEN unparsed IS NOT NULL THEN unparsed
         WHEN ({js.is_object("topic")} AND {js.is_object("value")}) IS NOT TRUE THEN 'no topic or value object'
         WHEN NOT {one_of("system_type", SYSTEM_TYPES)} THEN 'unknown system type'
         WHEN NOT {one_of("topic_type", TOPIC_TYPES)} THEN 'unknown topic type'
