@@ -86,6 +86,7 @@ def variable_paths(space: AddressSpace, max_depth: int | None = None) -> DataFra
         extend(space.tops, node_path="string(NULL)"),
         space.children(*NODE_NAMES, "data_type"),
         max_steps=max_depth,
+        merge=True,
         node_path="concat_ws('/', node_path, browse_name)",
     )
     variables = walked.where("node_class = 'Variable'")
@@ -93,13 +94,13 @@ def variable_paths(space: AddressSpace, max_depth: int | None = None) -> DataFra
     return project(paths, *NODE, "node_path", "depth", "display_name", "data_type")
 
 
-def resolve_paths(space: AddressSpace, patterns: DataFrame, strict_depth: bool = False) -> DataFrame:
+def resolve_paths(space: AddressSpace, patterns: DataFrame, *carried: str, strict_depth: bool = False) -> DataFrame:
     """The Variables that distinct patterns (`topic_name`, `system_name`, `topic_path`) select, with their addresses.
 
     The first level names the start node. Each further level picks children by browse name, or all of them for `+`
     and `#`; a `#` and the last level apply again and again. Of the Variables along a walk only the deepest count,
     so a structure gives way to its members. With `strict_depth`, a walk must instead use every level, and only `#`
-    repeats. Returns `topic_name`, the node, its `address` and its `browse_path`.
+    repeats. Returns `topic_name`, the `carried` columns of the pattern, the node, its `address` and `browse_path`.
     """
     split = extend(patterns, levels=levels_of("topic_path")).where("size(levels) > 1")
     repeating = "int(coalesce(nullif(array_position(slice(levels, 2, size(levels)), '#'), 0), size(levels)))"
@@ -107,31 +108,32 @@ def resolve_paths(space: AddressSpace, patterns: DataFrame, strict_depth: bool =
         split,
         "topic_name",
         "system_name",
+        *carried,
         node_id=f"coalesce({translate('levels[0]', STANDARD_FOLDERS)}, levels[0])",
         browse_path="slice(levels, 1, 1)",
         labels=f"transform(slice(levels, 2, {repeating}), level -> IF(level = '#', '+', level))",
         endless="array_contains(slice(levels, 2, size(levels)), '#')",
         at_variable="false",
-        last_passed="0",
+        last_passed="CAST(NULL AS struct<node_id: string, browse_path: array<string>, barred: array<string>>)",
     )
     # Each edge is listed under its name and under the wildcard, so that a step is an equi-join either way.
     both_labels = "explode(array_distinct(array(browse_name, '+')))"
     walked = walks(
-        checkpoint(space.existing(starts)),
+        space.existing(starts),
         extend(space.children("node_class", "browse_name"), label=both_labels),
         on={"label": "element_at(labels, least(size(trail), size(labels)))"},
+        merge=True,
         browse_path="array_append(browse_path, browse_name)",
         at_variable="node_class = 'Variable'",
-        last_passed="greatest(last_passed, IF(at_variable, size(trail), 0))",
+        last_passed="IF(at_variable, struct(parent_id AS node_id, browse_path, barred), last_passed)",
     )
     variables = walked.where("at_variable")
     if strict_depth:
         variables = variables.where("size(trail) = size(labels) + 1 OR endless AND size(trail) > size(labels)")
-    passed = project(variables.where("last_passed > 0"), "topic_name", trail="slice(trail, 1, last_passed)")
-    deepest = variables.join(passed.distinct(), ["topic_name", "trail"], "left_anti")
-    return summarize(
-        deepest, ["topic_name", *NODE, "array_join(browse_path, '/') AS address"], browse_path="min(browse_path)"
-    )
+    passed = project(variables.where("last_passed IS NOT NULL"), "topic_name", "last_passed.*")
+    deepest = variables.join(passed.distinct(), passed.columns, "left_anti")
+    selected = ["topic_name", *carried, *NODE, "array_join(browse_path, '/') AS address"]
+    return summarize(deepest, selected, browse_path="min(browse_path)")
 
 
 def monitored_items(space: AddressSpace, topics: DataFrame) -> DataFrame:
@@ -139,17 +141,17 @@ def monitored_items(space: AddressSpace, topics: DataFrame) -> DataFrame:
 
     A Node topic names its node directly, whether or not the address space lists it.
     """
-    name = ["topic_name", "system_name"]
-    columns = [*name, "topic_type", "topic_path", "data_format"]
+    parts = ["topic_type", "topic_path", "data_format"]
     by_node = project(
         topics.where("topic_type = 'Node'"),
-        *columns,
+        "topic_name",
+        "system_name",
+        *parts,
         node_id="topic_node",
         address="topic_node",
         browse_path="CAST(array() AS array<string>)",
     )
-    patterns = topics.where("topic_type = 'Path'").selectExpr(*columns)
-    return union_all([by_node, Lookup(patterns).join_to(resolve_paths(space, patterns), name, "node_id")])
+    return union_all([by_node, resolve_paths(space, topics.where("topic_type = 'Path'"), *parts)])
 
 
 def first_parent_paths(space: AddressSpace) -> DataFrame:
@@ -183,15 +185,19 @@ def first_parent_paths(space: AddressSpace) -> DataFrame:
     return own_nodes(paths)
 
 
+def entries(space: AddressSpace) -> DataFrame:
+    """One row for each way from the top to a node: its `trail` of ids, its `path`, and the last reference's `kind`."""
+    edge = [*NODE, "parent_id", *NODE_NAMES]
+    edges = summarize(space.references(*NODE_NAMES), edge, kind="min_by(reference_type, place)")
+    return walks(extend(space.tops, path="string(NULL)"), edges, path="concat_ws('/', path, browse_name)")
+
+
 def documents(space: AddressSpace) -> DataFrame:
     """Each child of the top node with all below it as one nested JSON `document`, and counts of what that holds.
 
     Sorted by trail, the walks are in document order. Each one opens its object, and closes as many objects as the
     next walk lies higher.
     """
-    edge = [*NODE, "parent_id", *NODE_NAMES]
-    edges = summarize(space.references(*NODE_NAMES), edge, kind="min_by(reference_type, place)")
-    walked = walks(extend(space.tops, path="string(NULL)"), edges, path="concat_ws('/', path, browse_name)")
     childless = json_object(
         NodeId="node_id",
         NodeClass="node_class",
@@ -203,7 +209,7 @@ def documents(space: AddressSpace) -> DataFrame:
     )
     opening = f"trim(TRAILING ']}}' FROM {childless})"
     gathered = summarize(
-        walked,
+        entries(space),
         ["system_name", "trail[1] AS node_id"],
         entries="count(*)",
         variables="count_if(node_class = 'Variable')",

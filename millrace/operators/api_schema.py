@@ -48,10 +48,11 @@ def derive_schema(space: AddressSpace, drivers: Sequence[Driver]) -> ApiSchema:
         extend(space.tops, types="array(system_name)", is_folder="true"),
         space.children("node_class", f"{identifier(label)} AS field_name", "true AS from_folder"),
         on={"from_folder": "is_folder"},
+        merge=True,
         types="array_append(types, element_at(types, -1) || '_' || field_name)",
         is_folder="node_class = 'Object'",
     )
-    entries = extend(walked, own_type="element_at(types, -1)")
+    entries = extend(walked.drop("barred"), own_type="element_at(types, -1)")
     dismissed = _dismissed(entries.where("is_folder").selectExpr(*_WALK, "own_type", "node_id"))
     kept = checkpoint(_not_under(entries, dismissed, "size(trail)"))
 

@@ -1,7 +1,7 @@
 """Traversals of any depth over distinct edges (`system_name`, `parent_id`, `node_id`, ...), cycles allowed.
 
-Each step is a join of the frontier with the edges. Several steps share one plan, and one checkpoint then cuts the
-lineage, so a lost executor costs at most that stride.
+Each step is a join of the frontier with the edges. Checkpoints cut the lineage as the search goes, so a lost executor
+costs only the steps since the last one.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 
 from millrace.frames import extend, project, summarize, union_all
 from millrace.operators.lookups import Lookup
-from millrace.workspace import checkpoint_and_measure
+from millrace.workspace import checkpoint, checkpoint_and_measure
 
+# While the edges can be broadcast, `reach` takes this many steps in one plan.
 STEPS_PER_CHECKPOINT = 5
 
+_WALKS_PER_TASK = 100_000
 _FROM = ("system_name", "parent_id")
 
 
@@ -25,35 +27,46 @@ def walks(
     *,
     on: Mapping[str, str] | None = None,
     max_steps: int | None = None,
+    merge: bool = False,
     **tracked: str,
 ) -> DataFrame:
     """Every walk of one or more steps from the `starts` (`system_name`, `node_id`, ...) that visits no node twice.
 
-    A walk has the columns of its start, those of its last edge, and `trail`, its node ids from the start on.
-    `tracked` gives start columns a new value at each step, computed from the walk so far and the edge. `on` limits
-    a step to edges whose named columns equal the given expressions over the walk.
+    A walk has the columns of its start, those of its last edge, `trail`, its node ids from the start on, and `barred`,
+    those of them that it could come to again. `tracked` gives start columns a new value at each step, computed from
+    the walk so far and the edge. `on` limits a step to edges whose named columns equal the given expressions over the
+    walk.
+
+    Walks that differ only in `trail` go on alike, and there can be exponentially many. With `merge`, the caller needs
+    just the one with the smallest trail. The others are left out if they ever make up most of a level.
     """
     on = dict(on or {})
     carried = [name for name in starts.columns if name != "node_id"]
     constant = [name for name in carried if name not in tracked]
     details = [name for name in edges.columns if name not in (*_FROM, *on)]
-    prepared = Lookup(edges)
-
-    def step(frontier: DataFrame, last: bool) -> DataFrame:
-        ends = project(frontier, *carried, "trail", parent_id="node_id", **on)
-        onward = prepared.join_to(ends, [*_FROM, *on], None).where("NOT array_contains(trail, node_id)")
-        return project(onward, *constant, *details, trail="array_append(trail, node_id)", **tracked, _open=str(last))
-
-    found = []
-    frontier = extend(starts, trail="array(node_id)")
-    while True:
-        # A stride multiplies partitions, so each starts from only as many as its frontier needs.
-        stride, seen = checkpoint_and_measure(_stride(frontier.hint("rebalance"), step), open="count_if(_open)")
-        found.append(stride)
-        if not seen["open"] or (max_steps is not None and len(found) * STEPS_PER_CHECKPOINT >= max_steps):
-            walked = union_all(found).drop("_open")
-            return walked if max_steps is None else walked.where(f"size(trail) <= {max_steps + 1}")
-        frontier = stride.where("_open")
+    state = [*constant, *details, *tracked]
+    counts = {"walks": "count(*)", "states": f"approx_count_distinct(xxhash64({', '.join(state)}), 0.1)"}
+
+    def descend(prepared: Lookup, merging: bool) -> DataFrame:
+        levels, frontier = [], extend(starts, trail="array(node_id)", barred="array(node_id)")
+        barred = f"IF({'on_cycle' if merging else 'true'}, sort_array(array_append(barred, node_id)), barred)"
+        while True:
+            ends = project(frontier, *carried, "trail", "barred", parent_id="node_id", **on)
+            joined = prepared.join_to(ends, [*_FROM, *on], ", ".join([*constant, "trail"]))
+            onward = joined.where("NOT array_contains(barred, node_id)")
+            level = project(onward, *constant, *details, **tracked, barred=barred, trail="array_append(trail, node_id)")
+            if merging:
+                level = summarize(level, [*state, "barred"], trail="min(trail)")
+            frontier, seen = checkpoint_and_measure(level, **counts)
+            levels.append(frontier)
+            if not seen["walks"] or (max_steps is not None and len(levels) >= max_steps):
+                return union_all(levels[:max_steps] or [frontier.limit(0)])
+            if merge and not merging and seen["walks"] > 2 * seen["states"]:
+                return descend(Lookup(_with_cycles(prepared.table)), merging=True)
+            if seen["walks"] > _WALKS_PER_TASK:
+                frontier = frontier.hint("rebalance")
+
+    return descend(Lookup(edges), merging=False)
 
 
 def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFrame:
@@ -72,12 +85,12 @@ def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFr
         ends = project(frontier.where("_moves"), *origins.columns, parent_id="node_id", depth="depth + 1")
         waits = f"(shared OR {last})"
         flags = {"_moves": f"({through}) AND NOT {waits}", "_open": f"({through}) AND {waits}"}
-        return project(prepared.join_to(ends, _FROM, None), *described, "depth", **flags)
+        return project(prepared.join_to(ends, _FROM, "origin"), *described, "depth", **flags)
 
     known = []
     frontier = extend(origins, node_id="origin", depth="0")
     while True:
-        levels = _stride(extend(frontier, _moves="true"), step)
+        levels = _stride(extend(frontier, _moves="true"), step, STEPS_PER_CHECKPOINT if prepared.is_small else 1)
         # A known node counts as closed, which wins a tie; only a shorter way opens it again.
         nearest = summarize(union_all([levels, *known]), described, best="min(struct(depth, _open))")
         reached, seen = checkpoint_and_measure(project(nearest, *described, "best.*"), open="count_if(_open)")
@@ -86,10 +99,24 @@ def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFr
         frontier, known = reached.where("_open"), [extend(reached, _open="false")]
 
 
-def _stride(frontier: DataFrame, step: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+def _with_cycles(edges: DataFrame) -> DataFrame:
+    """Add `on_cycle`, true where an edge's node has several parents and reaches itself.
+
+    The first node that a walk would visit twice is always such a node, or its start.
+    """
+    node = ["system_name", "node_id"]
+    links = edges.selectExpr(*_FROM, "node_id").distinct()
+    inner = links.join(project(links, "system_name", node_id="parent_id").distinct(), node, "left_semi")
+    marked = checkpoint(inner.join(summarize(inner, node, shared="count(*) > 1"), node))
+    origins = project(marked.where("shared"), "system_name", origin="node_id").distinct()
+    cyclic = project(reach(origins, marked).where("origin = node_id"), *node, on_cycle="true")
+    return edges.join(cyclic, node, "left")
+
+
+def _stride(frontier: DataFrame, step: Callable[[DataFrame, bool], DataFrame], steps: int) -> DataFrame:
     """The rows of the next few levels. Those marked `_open` are where the next stride starts."""
     levels = []
-    for number in range(1, STEPS_PER_CHECKPOINT + 1):
-        frontier = step(frontier, number == STEPS_PER_CHECKPOINT)
+    for number in range(1, steps + 1):
+        frontier = step(frontier, number == steps)
         levels.append(frontier)
     return union_all(levels)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.config import SERVER_KIND
 from millrace.execution import concurrently
 from millrace.frames import project, summarize
-from millrace.functions.times import instant
+from millrace.functions.times import SECOND_US, floor_time, instant
 from millrace.operators import address_space, api_schema, reachability
 from millrace.operators.address_space import NODE, NODE_NAMES, OBJECTS_ID, AddressSpace
 from millrace.operators.keyed import last_per_key
@@ -48,7 +48,7 @@ def resolve_path_patterns(
     job = Job(spark, data_dir, output_dir)
     names = project(job.read("logging_rules"), topic_name="topic").distinct()
     patterns = checkpoint(parse_topic_names(names).where("system_type = 'Opc' AND topic_type = 'Path'"))
-    selected = address_space.resolve_paths(_space(spark, data_dir), patterns, strict_depth)
+    selected = address_space.resolve_paths(_space(spark, data_dir), patterns, strict_depth=strict_depth)
     resolved = job.report("resolved_nodes", project(selected, "topic_name", "node_id", "address", "system_name")).read()
     job.report("empty_patterns", project(patterns, "topic_name").subtract(project(resolved, "topic_name").distinct()))
     return resolved
@@ -65,6 +65,12 @@ def export_address_space(
     return documents
 
 
+def address_space_entries(spark: SparkSession, data_dir: str, top: str = OBJECTS_ID) -> DataFrame:
+    """What `export_address_space` nests, as flat rows for subtrees of any size. Sorting by `trail` gives its order."""
+    listed = address_space.entries(_space(spark, data_dir, top))
+    return project(listed, *NODE, "trail", *NODE_NAMES, browse_path="path", reference_type="kind")
+
+
 def graph_address_space(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top: str = OBJECTS_ID
 ) -> DataFrame:
@@ -103,19 +109,22 @@ def nodes_with_value_and_history(
     data_dir: str,
     start: datetime = datetime(2025, 3, 31, 17, tzinfo=UTC),
     end: datetime = datetime(2025, 3, 31, 23, tzinfo=UTC),
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """Every Variable with its newest reading and, nested, its stored history from `start` to `end`.
 
-    A node's window ends up in one row, so choose it for display; `history_requests` returns any amount as flat rows.
+    A node's window ends up in one row. With `chunk_seconds` it is cut into a row per `chunk_start` instead, so that
+    a series of any length spreads over many tasks.
     """
     job = Job(spark, data_dir)
     variables = project(
         address_space.own_nodes(job.read("opc_nodes")).where("node_class = 'Variable'"), *NODE, "browse_name"
     )
     newest = last_per_key(project(job.read("opc_readings"), *NODE, "seq", "value_text", "status_number"), NODE)
+    chunk = [f"{floor_time('sourcetime', f'{chunk_seconds * SECOND_US}L')} AS chunk_start"] if chunk_seconds else []
     nested = summarize(
         job.read("stored_history").where(f"sourcetime BETWEEN {instant(start)} AND {instant(end)}"),
-        ["sys AS system_name", "nodeid AS node_id"],
+        ["sys AS system_name", "nodeid AS node_id", *chunk],
         entries="sort_array(collect_list(struct(unix_micros(sourcetime) AS source_us, numericvalue, stringvalue)))",
     )
     joined = variables.join(newest, NODE, "left").join(nested, NODE, "left")
