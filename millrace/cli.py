@@ -17,13 +17,15 @@ from millrace.plans import (
     decoding,
     flows,
     history,
+    hub,
+    logged,
     loggers,
     monitoring,
     topics,
 )
 from millrace.session import build_session
 
-_MODULES = (loggers, flows, history, decoding, topics, browsing, clients, monitoring, continuous, analytics)
+_MODULES = hub, loggers, logged, flows, history, decoding, topics, browsing, clients, monitoring, continuous, analytics
 
 # How to read a parameter of each type from the command line. Parameters of other types can be set from Python only.
 _OPTIONS = {

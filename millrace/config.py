@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.frames import MAX_LOCAL_ROWS, project, union_all
+from millrace.frames import MAX_CONFIG_ROWS_SETTING, max_config_rows, project, union_all
 from millrace.operators.topic_names import parse_topic_names
 from millrace.sources import config_file
 from millrace.sources.tables import read_table
@@ -75,7 +75,11 @@ class Rule:
 
 @dataclass(frozen=True)
 class Logger:
-    """A consumer of points. `destination` is its measurement, database, index or topic, depending on its kind."""
+    """A consumer of points. `destination` is its measurement, database, index or topic, depending on its kind.
+
+    `database_type` and `table_name` are for Jdbc loggers. `root_nodes` are the (system, node id) pairs below which a
+    Neo4j logger replicates address spaces.
+    """
 
     logger_id: str
     logger_kind: str
@@ -86,6 +90,9 @@ class Logger:
     bulk_messages: bool = False
     block_size: int = 2000
     queue_size: int = 10000
+    database_type: str | None = None
+    table_name: str | None = None
+    root_nodes: tuple[tuple[str, str], ...] = ()
     rules: tuple[Rule, ...] = ()
 
     @property
@@ -131,6 +138,9 @@ class Configuration:
         for record in records["drivers"]:
             if "custom_json" in record:
                 record["custom_json"] = JsonPaths(**record["custom_json"])
+        for record in records["loggers"]:
+            roots = filter(None, record.get("root_nodes", ()))
+            record["root_nodes"] = tuple((root.get("system_name"), root.get("node_id")) for root in roots)
         return cls(
             tuple(Driver(**_given(record)) for record in records["drivers"]),
             tuple(Logger(**_given(entry), rules=tuple(rules_of[entry["logger_id"]])) for entry in records["loggers"]),
@@ -144,6 +154,11 @@ class Configuration:
             if driver.enabled and driver.system_type == system_type and encoding in (None, driver.encoding)
         ]
 
+    @property
+    def consumers(self) -> list[Logger]:
+        """All enabled loggers and OPC UA servers."""
+        return [logger for logger in self.loggers if logger.enabled]
+
     def enabled_loggers(self, *kinds: str, formats: Collection[str] = (), bulk: bool | None = None) -> list[Logger]:
         """The enabled loggers of the given kinds, formats and bulk setting.
 
@@ -174,9 +189,10 @@ def rules_for(loggers: Iterable[Logger], drivers: Iterable[Driver]) -> list[Rule
 def _fetch(**tables: DataFrame) -> dict[str, list[dict]]:
     """The rows of several small tables as dictionaries without their nulls, read in one job."""
     tagged = union_all(project(rows, origin=f"'{name}'", record="to_json(struct(*))") for name, rows in tables.items())
-    fetched = tagged.coalesce(1).take(MAX_LOCAL_ROWS + 1)
-    if len(fetched) > MAX_LOCAL_ROWS:
-        raise ValueError(f"The configuration has more than {MAX_LOCAL_ROWS} rows.")
+    limit = max_config_rows(tagged.sparkSession)
+    fetched = tagged.coalesce(1).take(limit + 1)
+    if len(fetched) > limit:
+        raise ValueError(f"The configuration has more than {limit} rows; raise {MAX_CONFIG_ROWS_SETTING}.")
     return {name: [json.loads(record) for origin, record in fetched if origin == name] for name in tables}
 
 

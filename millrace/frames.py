@@ -8,9 +8,11 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_LOCAL_ROWS = 200_000
+MAX_CONFIG_ROWS_SETTING = "spark.millrace.maxConfigRows"
+DEFAULT_MAX_CONFIG_ROWS = 200_000
 
 
 def project(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
@@ -39,15 +41,25 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which rests on the sizes of its files and runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def max_config_rows(spark: SparkSession) -> int:
+    """How many rows of settings may be held in memory and broadcast."""
+    return int(spark.conf.get(MAX_CONFIG_ROWS_SETTING, str(DEFAULT_MAX_CONFIG_ROWS)))
+
+
 def local_table(spark: SparkSession, records: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few Python tuples, such as settings. Its size is checked, so it is safe to broadcast."""
     records = list(records)
-    if len(records) > MAX_LOCAL_ROWS:
-        raise ValueError(f"{len(records)} rows are too many for a local table; the limit is {MAX_LOCAL_ROWS}.")
+    if len(records) > max_config_rows(spark):
+        raise ValueError(f"{len(records)} rows are too many for a local table; raise {MAX_CONFIG_ROWS_SETTING}.")
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     columns = {name: [record[index] for record in records] for index, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
+    return spark.createDataFrame(pa.table(columns, to_arrow_schema(schema)), schema)
 
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:

@@ -12,6 +12,7 @@ from millrace.functions.literals import one_of, switch
 from millrace.functions.times import floor_time
 from millrace.operators.keyed import once
 from millrace.operators.ordered import Groups, group_sum, previous, running_sum
+from millrace.workspace import checkpoint
 
 ITEM = ("system_name", "node_id")
 POLLED_ADDRESS = ("system_name", "address")
@@ -77,6 +78,13 @@ def buffer_readings(readings: DataFrame, drivers: Sequence[Driver]) -> DataFrame
     return project(kept, *readings.columns, "interval_start", discarded=f"greatest(_total - {size}, 0)")
 
 
+def thin_readings(readings: DataFrame, drivers: Sequence[Driver]) -> DataFrame:
+    """The readings that a server would send: sampled, then reduced to changes, then cut to the buffer."""
+    sampled = checkpoint(sample_readings(readings, drivers).select(readings.columns))
+    changes = checkpoint(data_changes(sampled, drivers).select(readings.columns))
+    return buffer_readings(changes, drivers).select(readings.columns)
+
+
 def _in_intervals(readings: DataFrame, interval_ms: Mapping[str, int]) -> DataFrame:
     """Add `interval_start`, and `_alone`, which keeps readings apart where their system has no interval."""
     steps = {system: f"{millis * 1000}L" for system, millis in interval_ms.items() if millis > 0}

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from millrace.config import Driver
-from millrace.frames import extend, project
+from millrace.frames import extend, project, union_all
 from millrace.functions import json_values as js
 from millrace.functions.literals import one_of, switch, translate
 from millrace.functions.paths import all_but_last, last_or_empty, levels_of
 from millrace.functions.points import ADDRESS, FULL_NAME
-from millrace.functions.records import json_number_apart, read_value, value_members, value_record
+from millrace.functions.records import (
+    SPARKPLUG_TYPES,
+    json_number_apart,
+    named,
+    read_value,
+    sparkplug_message,
+    value_members,
+    value_record,
+)
 from millrace.functions.times import to_iso
 from millrace.functions.values import number_of
 from millrace.operators.address_space import NODE, own_nodes
 from millrace.operators.changes import of_systems
+from millrace.operators.ordered import Groups, running_sum
 from millrace.operators.requests import of_kind
 from millrace.operators.temporal_joins import join_current
 from millrace.operators.topic_names import IS_DEVICE_TOPIC, parse_topic_names
@@ -85,10 +94,10 @@ def mqtt_commands(writes: DataFrame, drivers: Sequence[Driver]) -> DataFrame:
     )
 
 
-def sort_publishes(requests: DataFrame) -> DataFrame:
+def sort_publishes(requests: DataFrame, *details: str) -> DataFrame:
     """Give each publish call its `route`: a device write as `text` or `json`, `pass` for other topics, or `reject`.
 
-    A rejected call has a `reason`.
+    A rejected call has a `reason`. `details` can ask for `request_time` and a JSON value's `value_type` too.
     """
     calls = project(
         of_kind(requests, "publish"),
@@ -103,7 +112,7 @@ def sort_publishes(requests: DataFrame) -> DataFrame:
     checked = extend(
         extend(opened, **read_value("members", "request_time")),
         reason=f"""CASE WHEN system_type = 'Sys' THEN 'system topic'
-            WHEN {wants_json} AND NOT {js.is_valid("document")} THEN 'invalid JSON'
+            WHEN {wants_json} AND NOT {js.is_valid("document")} THEN {js.problem_of("payload")}
             WHEN {wants_json} AND {js.is_object("root")} IS NOT TRUE THEN 'not a JSON object'
             WHEN source_time IS NULL OR server_time IS NULL THEN 'unreadable time' END""",
     )
@@ -117,6 +126,7 @@ def sort_publishes(requests: DataFrame) -> DataFrame:
         routed,
         "request_id",
         "route",
+        *details,
         system_type="IF(route IN ('text', 'json'), system_type, NULL)",
         system_name="IF(route IN ('text', 'json'), system_name, NULL)",
         destination="CASE WHEN route = 'reject' THEN NULL WHEN topic_type = 'Node' THEN topic_node ELSE topic_path END",
@@ -128,6 +138,34 @@ def sort_publishes(requests: DataFrame) -> DataFrame:
     )
 
 
+def sparkplug_metrics(requests: DataFrame, drivers: Sequence[Driver]) -> DataFrame:
+    """What clients write or publish to the given brokers, each as an `out_topic` and one typed `metric`.
+
+    Only a JSON publish has a type of its own; everything else is a String.
+    """
+    writes = written_values(requests, "Mqtt").withColumnRenamed("text", "value_text")
+    routed = sort_publishes(requests, "request_time", "value_type").where("system_type = 'Mqtt'")
+    call = ("request_id", "request_time", "system_name")
+    publishes = project(routed, *call, "value_type", "value_number", "value_text", pos="0", node_id="destination")
+    commands = extend(of_systems(union_all([writes, publishes]), drivers), levels=levels_of("node_id"))
+    metric = named(
+        metric_name=last_or_empty("levels"),
+        metric_type=translate("value_type", SPARKPLUG_TYPES, "String"),
+        value_number="value_number",
+        value_text="IF(value_number IS NULL, coalesce(value_text, ''), NULL)",
+    )
+    return project(commands, *call, "pos", out_topic=f"array_join({all_but_last('levels')}, '/')", metric=metric)
+
+
+def sparkplug_commands(metrics: DataFrame, already_sent: Mapping[str, int]) -> DataFrame:
+    """Wrap `sparkplug_metrics` as `payload`, numbered per system in the order of the calls, on from `already_sent`."""
+    order = ["request_time", "request_id", "pos"]
+    counted = Groups(metrics, ["system_name"]).scan(metrics, order, nth=running_sum("1"))
+    number = f"(nth - 1 + {switch('system_name', already_sent, '0')})"
+    payload = sparkplug_message("system_name", number, "request_time", "array(metric)")
+    return project(counted, "request_id", "pos", "system_name", "out_topic", payload=payload)
+
+
 def write_backs(requests: DataFrame, served: DataFrame) -> DataFrame:
     """The changes of served variables that must go back to their source, addressed like the hub's last update.
 

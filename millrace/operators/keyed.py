@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 
 from millrace.frames import summarize
 
+_FREE_OF_REPEATS = {"free_of_repeats": True}
+
 
 def arrival_key(rows: DataFrame) -> tuple[str, ...]:
     """The columns that identify and order rows: `seq`, then `part` where one arrival gave several rows."""
@@ -15,8 +17,13 @@ def arrival_key(rows: DataFrame) -> tuple[str, ...]:
 
 
 def once(rows: DataFrame) -> DataFrame:
-    """Drop repeated deliveries."""
-    return rows.dropDuplicates(list(arrival_key(rows)))
+    """Drop repeated deliveries, unless the rows are `marked_once`."""
+    return rows if rows.schema["seq"].metadata == _FREE_OF_REPEATS else rows.dropDuplicates(list(arrival_key(rows)))
+
+
+def marked_once(rows: DataFrame) -> DataFrame:
+    """Mark rows that have no repeated deliveries, which spares `once` its shuffle on them and any selection of them."""
+    return rows.withMetadata("seq", _FREE_OF_REPEATS)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -16,12 +16,19 @@ _BYTES_PER_FIELD = 16
 
 
 class Lookup:
-    """A table computed once and weighed, so that joins with it rest on its real size and not on an estimate."""
-
-    def __init__(self, table: DataFrame):
-        row_size = f"octet_length(string(struct({', '.join(table.columns)}))) + {_BYTES_PER_FIELD * len(table.columns)}"
-        self.table, measured = checkpoint_and_measure(table, size=f"coalesce(sum({row_size}), 0)")
-        self.is_small = measured["size"] <= _broadcast_limit(table.sparkSession)
+    """A table computed once and weighed, so that joins with it rest on its real size and not on an estimate.
+
+    A `bounded` table, one whose size follows from a checked `local_table`, needs neither.
+    """
+
+    def __init__(self, table: DataFrame, bounded: bool = False):
+        self.table, self.is_small = table, True
+        if not bounded:
+            varying = [name for name, kind in table.dtypes if kind in ("string", "binary") or kind.endswith(">")]
+            sizes = [f"coalesce(octet_length(string({name})), 0L)" for name in varying]
+            row_size = " + ".join([*sizes, str(_BYTES_PER_FIELD * len(table.columns))])
+            self.table, measured = checkpoint_and_measure(table, size=f"coalesce(sum({row_size}), 0)")
+            self.is_small = measured["size"] <= _broadcast_limit(table.sparkSession)
         self._groups = cache(partial(Groups, self.table))
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], spread_by: str | None, how: str = "inner") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.frames import extend, project, summarize
+from millrace.frames import estimated_bytes, extend, project, summarize
 from millrace.workspace import checkpoint
 
 ROWS_PER_SLICE_SETTING = "spark.millrace.rowsPerSlice"
@@ -29,6 +29,8 @@ DEFAULT_ROWS_PER_SLICE = 100_000
 MAX_SLICES = 8192
 _SLICES_PER_CORE = 8
 _SAMPLES_PER_SLICE = 20
+# About what a row of telemetry takes in a file. A table whose files are no larger than one slice is not counted.
+_STORED_BYTES_PER_ROW = 32
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -100,10 +102,12 @@ class Groups:
         self.keys = list(keys)
         self._measured = rows
         self._cuts: dict[str, list[float]] = {}
-        sizes = summarize(rows, self.keys, _size="count(*)").where(f"_size > {rows_per_slice}")
-        large = sizes.orderBy(F.desc("_size")).limit(MAX_SLICES).toArrow()
-        self._large_rows = sum(large["_size"].to_pylist())
-        self._large = F.broadcast(spark.createDataFrame(large, sizes.schema)) if self._large_rows else None
+        self._large, self._large_rows = None, 0
+        if not _fits_one_slice(rows, rows_per_slice):
+            sizes = summarize(rows, self.keys, _size="count(*)").where(f"_size > {rows_per_slice}")
+            large = sizes.orderBy(F.desc("_size")).limit(MAX_SLICES).toArrow()
+            self._large_rows = sum(large["_size"].to_pylist())
+            self._large = F.broadcast(spark.createDataFrame(large, sizes.schema)) if self._large_rows else None
         self._slices = _slices_for(spark, self._large_rows, rows_per_slice)
 
     def refined(self, *keys: str) -> Groups:
@@ -193,8 +197,11 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Each slice numbers its own rows, starting from the count of all slices before it.
     """
-    total = rows.count()
-    slices = _slices_for(rows.sparkSession, total, _rows_per_slice(rows.sparkSession))
+    rows_per_slice = _rows_per_slice(rows.sparkSession)
+    if _fits_one_slice(rows, rows_per_slice) or (total := rows.count()) <= rows_per_slice:
+        together = _without_copies(extend(rows, _range=f"pmod(hash({order[0]}), 1)"), ["_range"], order)
+        return project(together, *rows.columns, number=f"row_number() OVER ({_window(['_range'], order)}) - 1L")
+    slices = _slices_for(rows.sparkSession, total, rows_per_slice)
     cuts = _even_cuts(rows, order[0], total, slices)
     placed = _in_ranges(rows, order[0], cuts)
     sizes = dict(placed.selectExpr("_range", *order).distinct().groupBy("_range").count().collect())
@@ -211,6 +218,10 @@ def _rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def _fits_one_slice(rows: DataFrame, rows_per_slice: float) -> bool:
+    return estimated_bytes(rows) <= _STORED_BYTES_PER_ROW * rows_per_slice
+
+
 def _slices_for(spark: SparkSession, row_count: int, rows_per_slice: float) -> int:
     # Slices are hashed to tasks, so it takes several per core to load the cores evenly.
     fewest = _SLICES_PER_CORE * spark.sparkContext.defaultParallelism

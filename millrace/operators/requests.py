@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from millrace.config import Logger
-from millrace.frames import extend, project
-from millrace.functions.literals import one_of
+from millrace.frames import extend, project, summarize
+from millrace.functions.literals import literal, one_of
 from millrace.functions.points import NODEID
-from millrace.functions.times import from_iso, to_iso
+from millrace.functions.times import from_iso, to_iso, utc_month
 from millrace.operators.address_space import NODE_NAMES, OBJECTS_ID, SHARED, AddressSpace
 from millrace.operators.graph import reach
 from millrace.operators.lookups import Lookup
 from millrace.operators.temporal_joins import join_current, join_within
+from millrace.workspace import checkpoint_and_measure
 
 _START = ["system_name", "origin"]
 
+# With calls to more systems than this, a scan is narrowed by time alone.
+_SYSTEMS_IN_FILTER = 100
+
 
 def of_kind(requests: DataFrame, kind: str, system_type: str | None = None) -> DataFrame:
     """The requests of one kind, optionally for one system type. A request that names no type means Opc."""
@@ -108,10 +112,43 @@ def history_windows(requests: DataFrame, loggers: Sequence[Logger]) -> DataFrame
     )
 
 
-def answer_history(windows: DataFrame, history: DataFrame, match: str = "address") -> DataFrame:
-    """For `history_windows`: the stored rows in each window whose column `match` is the node asked for."""
+class HistoryCalls:
+    """The `history_windows` of some loggers, and what a store has to read for them."""
+
+    WINDOW = ("request_id", "window_start", "window_end")
+
+    def __init__(self, requests: DataFrame, loggers: Sequence[Logger]):
+        usable = "window_start <= window_end"
+        ends = {"start": f"min(IF({usable}, window_start, NULL))", "end": f"max(IF({usable}, window_end, NULL))"}
+        self.windows, overall = checkpoint_and_measure(history_windows(requests, loggers), **ends)
+        self._overall = overall["start"] or 0, overall["end"] or 0
+        self._spans = summarize(self.windows.where(usable), ["system_name"], **ends).take(_SYSTEMS_IN_FILTER + 1)
+
+    def narrow(self, rows: DataFrame, time: str, is_system: Callable[[str], str] | None = None) -> DataFrame:
+        """Leave out, by filters that reach the scan, the rows of times and systems that no call asks for.
+
+        The column `time` is a timestamp or epoch milliseconds. `is_system` gives the test for a system's literal.
+        """
+        unit = "timestamp_millis" if dict(rows.dtypes)[time] == "timestamp" else "bigint"
+
+        def between(start: int, end: int) -> str:
+            return f"{time} >= {unit}({start}) AND {time} < {unit}({end + 1})"
+
+        tests = [between(*self._overall)]
+        if "source_month" in rows.columns:
+            first, last = (utc_month(f"timestamp_millis({millis})") for millis in self._overall)
+            tests.append(f"source_month BETWEEN {first} AND {last}")
+        if is_system and len(self._spans) <= _SYSTEMS_IN_FILTER:
+            asked = (f"{is_system(literal(system))} AND {between(start, end)}" for system, start, end in self._spans)
+            tests.append(f"({' OR '.join(asked) or 'false'})")
+        return rows.where(" AND ".join(tests))
+
+
+def answer_history(calls: HistoryCalls, history: DataFrame, match: str = "address") -> DataFrame:
+    """The stored rows in each call's window whose column `match` is the node asked for."""
+    history = calls.narrow(history, "sourcetime", lambda system: f"sys = {system}")
     asked = project(
-        windows,
+        calls.windows,
         "request_id",
         sys="system_name",
         **{match: "node"},

@@ -6,16 +6,17 @@ from collections import defaultdict
 from collections.abc import Iterable
 from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.config import Logger, Rule
-from millrace.frames import extend, local_table, project, summarize
+from millrace.frames import extend, local_table, project, summarize, union_all
 from millrace.functions.literals import literal, one_of, switch
 from millrace.functions.paths import matches_any, wildcard_regex
 from millrace.functions.points import ADDRESS, HAS_VALUE, IS_LOGGABLE
 from millrace.operators.lookups import Lookup
 from millrace.operators.topic_names import IS_DEVICE_TOPIC, parse_topic_names
+from millrace.workspace import checkpoint
 
 
 def received_by(points: DataFrame, loggers: Iterable[Logger]) -> DataFrame:
@@ -59,21 +60,22 @@ def matching_rules(messages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
 def per_rule(messages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
     """Repeat each broker message, with `topic_name` and `topic_path`, for every MQTT rule that matches it.
 
-    Rules are few, so they are broadcast and the messages stay where they are.
+    The rules are matched once per distinct topic. A stream has no list of those, so each message is matched itself.
     """
-    rules = list(rules)
-    topics = topic_table(messages.sparkSession, rules)
-    patterns = project(topics, "system_name", "topic_name", "topic_path", _regex=wildcard_regex("topic_path"))
-    paired = matching_rules(messages, rules).join(F.broadcast(patterns), "system_name")
-    return paired.where("topic RLIKE _regex").drop("_regex")
+    rules = topic_table(messages.sparkSession, rules).selectExpr("system_name", "topic_name", "topic_path")
+    if messages.isStreaming:
+        return match_topics(messages, rules, bounded=True)
+    key = ["system_name", "topic"]
+    return Lookup(match_topics(messages.selectExpr(*key).distinct(), rules, bounded=True)).join_to(messages, key, "seq")
 
 
-def match_topics(topics: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def match_topics(topics: DataFrame, subscriptions: DataFrame, bounded: bool = False) -> DataFrame:
     """Pair distinct topics (`system_name`, `topic`) with the subscriptions whose wildcard `topic_path` matches.
 
     Both sides may be large, so they are not tried against each other. A path's *shape* says which parts of a topic
     it pins down: whole levels, counted from either end, and its plain beginning and ending. A system has many paths
     but few shapes. Each topic is cut to each shape and equi-joined on these parts, and only then tested in full.
+    `bounded` says that the subscriptions come from the configuration.
     """
     levels = "split(topic_path, '/')"
     levels_before_hash = "size(split(substring_index(topic_path, '#', 1), '/'))"
@@ -84,8 +86,9 @@ def match_topics(topics: DataFrame, subscriptions: DataFrame) -> DataFrame:
             WHEN size({levels}) - i < {levels_after_hash} THEN i - size({levels}) END)),
         'head', length(regexp_extract(topic_path, r'\A([^+#]*[^+#/])[+#]')),
         'tail', length(regexp_extract(topic_path, r'[+#]([^+#/][^+#]*)\z')))"""
-    paths = Lookup(_pinned(extend(subscriptions, _shape=shape, _regex=wildcard_regex("topic_path")), "topic_path"))
-    shapes = Lookup(paths.table.selectExpr("system_name", "_shape").distinct())
+    shaped = extend(subscriptions, _shape=shape, _regex=wildcard_regex("topic_path"))
+    paths = Lookup(_pinned(shaped, "topic_path"), bounded)
+    shapes = Lookup(paths.table.selectExpr("system_name", "_shape").distinct(), bounded)
     cut = _pinned(shapes.join_to(topics, ["system_name"], "topic"), "topic")
     candidates = paths.join_to(cut, ["system_name", "_shape", "_pinned"], "topic")
     return candidates.where("topic RLIKE _regex").drop("_shape", "_pinned", "_regex")
@@ -106,9 +109,9 @@ def coverage(topics: DataFrame, loggers: Iterable[Logger]) -> DataFrame:
         for rule in logger.rules
         if (rule.system_type, rule.data_format) == ("Mqtt", "Json")
     }
-    table = local_table(topics.sparkSession, listed, "_system string, _logger string, _name string, _path string")
-    patterns = F.broadcast(extend(table, _regex=wildcard_regex("_path")))
-    matched = topics.join(patterns, F.expr("system_name = _system AND topic RLIKE _regex"), "left")
+    schema = "system_name string, _logger string, _name string, topic_path string"
+    topics = checkpoint(topics)
+    matched = union_all([topics, match_topics(topics, local_table(topics.sparkSession, listed, schema), bounded=True)])
     return summarize(
         summarize(matched, [*topics.columns, "_logger"], _rules="count(_name)"),
         topics.columns,

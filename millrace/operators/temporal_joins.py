@@ -30,7 +30,9 @@ def join_within(rows: DataFrame, windows: DataFrame, keys: Sequence[str], positi
     covered = "explode(sequence(shiftright(window_start, _shift), shiftright(window_end, _shift)))"
     cells = Lookup(extend(gridded, _cell=covered))
     grids = Lookup(summarize(cells.table, [*keys, "_shift"], _from="min(window_start)", _to="max(window_end)"))
-    wanted = grids.join_to(extend(rows, _at=position), keys, "_at").where("_at BETWEEN _from AND _to")
+    # Spark moves this semi-join below any aggregation by the keys, so rows that nobody asks for are not aggregated.
+    candidates = extend(grids.narrow(rows, keys), _at=position)
+    wanted = grids.join_to(candidates, keys, "_at").where("_at BETWEEN _from AND _to")
     paired = cells.join_to(extend(wanted, _cell="shiftright(_at, _shift)"), [*keys, "_shift", "_cell"], "_at")
     return paired.where("_at BETWEEN window_start AND window_end").drop("_at", "_shift", "_cell", "_from", "_to")
 

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.config import Logger
+from millrace.config import SERVER_KIND, Logger
 from millrace.frames import extend, local_table, project, summarize, union_all
-from millrace.functions.literals import switch
+from millrace.functions.literals import one_of, switch
 from millrace.functions.points import HAS_TIME, HAS_VALUE, IS_LOGGABLE, NODEID
 from millrace.functions.times import SECOND_US, floor_time, to_iso
 from millrace.functions.values import is_good, number_of
-from millrace.operators.keyed import arrival_key
+from millrace.operators.keyed import arrival_key, once
 from millrace.operators.lookups import Lookup
 from millrace.operators.ordered import Groups, previous, running_max, running_min, running_sum
 from millrace.operators.routing import fan_out, received_by
@@ -28,13 +28,18 @@ _SECONDS_PER_CHUNK = 3600
 
 
 def account(points: DataFrame, loggers: Sequence[Logger]) -> DataFrame:
-    """Per logger: the points `received`, split into `no_value`, `bad_time` and `taken`, and their `sources`."""
+    """Per logger: the points `received`, split into `no_value`, `bad_time` and `taken`, and their `sources`.
+
+    For an OPC UA server no time is bad.
+    """
     fate = f"CASE WHEN NOT {HAS_VALUE} THEN 'no_value' WHEN NOT {HAS_TIME} THEN 'bad_time' ELSE 'taken' END"
     fates = ("no_value", "bad_time", "taken")
-    distinct = project(received_by(points, loggers), *arrival_key(points), "topic_name", *SOURCE, fate=fate).distinct()
+    distinct = once(project(received_by(points, loggers), *arrival_key(points), "topic_name", *SOURCE, fate=fate))
     per_topic = summarize(distinct, ["topic_name", *SOURCE], **{name: f"count_if(fate = '{name}')" for name in fates})
+    serves = one_of("logger_id", [logger.logger_id for logger in loggers if logger.logger_kind == SERVER_KIND])
+    forgiven = f"IF({serves}, bad_time, 0)"
     per_logger = summarize(
-        fan_out(per_topic, loggers),
+        extend(fan_out(per_topic, loggers), taken=f"taken + {forgiven}", bad_time=f"bad_time - {forgiven}"),
         ["logger_id"],
         received=f"sum({' + '.join(fates)})",
         **{name: f"sum({name})" for name in fates},

@@ -2,48 +2,65 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.frames import local_table, project
 from millrace.functions.times import to_iso
+from millrace.operators.ordered import numbered
 from millrace.workspace import checkpoint
 
-_ANSWER = "row_kind string, cells array<string>"
+_ANSWER = "row_no bigint, row_kind string, cells array<string>"
+_COMMENTS = r"(?:\s|--[^\r\n\\]*+[\r\n]|/\*(?:(?!/\*|\*/).)*+\*/)*+"
+_ONLY_LOOKS = re.compile(rf"(?is){_COMMENTS}(?:DESC|DESCRIBE|EXPLAIN|SHOW)\b")
 
 
 class SqlConsole:
-    """Runs queries that see the given tables under their keyword names; the session's own catalog is left alone.
+    """Runs statements in a session of its own, which sees the given tables under their keyword names.
 
-    Statements that would change anything are refused. That guards against mistakes, but it is no sandbox: a query
-    can do whatever the session's functions can.
+    Queries, DESCRIBE, EXPLAIN and SHOW are accepted, and statements that would change anything are refused. That
+    guards against mistakes, but it is no sandbox: a query can do whatever the session's functions can.
     """
 
-    def __init__(self, spark: SparkSession, **tables: DataFrame):
-        self._spark = spark
-        self._tables = tables
+    def __init__(self, spark: SparkSession, /, **tables: DataFrame):
+        self._spark, self._session = spark, spark.newSession()
+        for setting, value in spark.conf.getAll.items() - self._session.conf.getAll.items():
+            self._session.conf.set(setting, value)
+        shared_database = spark.conf.get("spark.sql.globalTempDatabase")
+        for name, rows in tables.items():
+            passage = f"millrace_{uuid.uuid4().hex}"
+            rows.createGlobalTempView(passage)
+            passed = self._session.table(f"{shared_database}.{passage}")
+            passed.createOrReplaceTempView(f"`{name.replace('`', '``')}`")
+            spark.catalog.dropGlobalTempView(passage)
 
     def query(self, statement: str) -> DataFrame:
-        """The typed result of a query. Raises for a faulty statement."""
-        named = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in self._tables)
-        body = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        # Only a query can stand in brackets, so a command fails to parse instead of running.
-        return self._spark.sql(f"WITH {named} ({body}\n)", **self._tables)
+        """The typed result of a statement. Raises for a faulty one."""
+        if not _ONLY_LOOKS.match(statement):
+            # Only a query can be described, so a command fails to parse here instead of running.
+            self._session.sql(f"DESCRIBE QUERY {statement}")
+        return self._session.sql(statement)
 
     def execute(self, statement: str) -> DataFrame:
         """A `header` row of column names and then `data` rows of text `cells`, or else a single `error` row.
 
-        The query runs at once, so that errors which only show in the data are reported in the same way.
+        `row_no` counts them from 0 in the statement's order. It runs at once, so that errors which only show in the
+        data are reported in the same way.
         """
         try:
             result = self.query(statement)
             cells = [_as_text(f"c{index}", data_type) for index, (_, data_type) in enumerate(result.dtypes)]
-            numbered = result.toDF(*(f"c{index}" for index in range(len(cells))))
-            data = checkpoint(project(numbered, row_kind="'data'", cells=f"array({', '.join(cells)})"))
+            renamed = result.toDF(*(f"c{index}" for index in range(len(cells))))
+            placed = project(renamed, cells=f"array({', '.join(cells)})", place="monotonically_increasing_id()")
+            data = checkpoint(placed)
         except (PySparkException, Py4JJavaError) as error:
-            return local_table(self._spark, [("error", [_message(error)])], _ANSWER)
-        return local_table(self._spark, [("header", result.columns)], _ANSWER).union(data)
+            return local_table(self._spark, [(0, "error", [_message(error)])], _ANSWER)
+        header = local_table(self._spark, [(0, "header", result.columns)], _ANSWER)
+        return header.union(numbered(data, ["place"]).selectExpr("number + 1", "'data'", "cells"))
 
 
 def _as_text(column: str, data_type: str) -> str:

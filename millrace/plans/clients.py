@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.config import SERVER_KIND, Logger
-from millrace.execution import concurrently
+from millrace.execution import concurrently, meanwhile
 from millrace.frames import project, union_all
 from millrace.functions.literals import one_of
 from millrace.operators import commands, requests
 from millrace.operators.address_space import NODE_NAMES, AddressSpace
+from millrace.operators.requests import HistoryCalls
 from millrace.operators.routing import served_by, taken_by
 from millrace.plans.job import Job
 from millrace.sinks import influx, iotdb
@@ -45,16 +46,17 @@ def history_requests(
 ) -> DataFrame:
     """Answer every history call to a relational logger, by `address` or by `nodeid`. Unreadable times are reported."""
     job = Job(spark, data_dir, output_dir)
-    windows = checkpoint(requests.history_windows(job.read("client_requests"), job.config.enabled_loggers("Jdbc")))
-    job.report("unreadable_requests", project(windows.where("unreadable"), "request_id", "from_iso", "to_iso"))
-    return requests.answer_history(windows, job.read("stored_history"), match)
+    calls = HistoryCalls(job.read("client_requests"), job.config.enabled_loggers("Jdbc"))
+    unreadable = project(calls.windows.where("unreadable"), "request_id", "from_iso", "to_iso")
+    with meanwhile(spark, lambda: job.report("unreadable_requests", unreadable)):
+        return requests.answer_history(calls, job.read("stored_history"), match)
 
 
 def influx_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every history call to an InfluxDB logger from what that logger stores of the captured points."""
 
-    def answer(windows: DataFrame, points: DataFrame, logger: Logger) -> DataFrame:
-        return influx.answer_history(windows, influx.measurements(points, logger))
+    def answer(calls: HistoryCalls, points: DataFrame, logger: Logger) -> DataFrame:
+        return influx.answer_history(calls, influx.measurements(points, logger))
 
     return _ask_stores(Job(spark, data_dir), "InfluxDB", answer)
 
@@ -62,8 +64,8 @@ def influx_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def iotdb_history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every history call to an IoTDB logger, finding the name at any depth below the system."""
 
-    def answer(windows: DataFrame, points: DataFrame, logger: Logger) -> DataFrame:
-        return iotdb.answer_history(windows, iotdb.records(points, logger), logger)
+    def answer(calls: HistoryCalls, points: DataFrame, logger: Logger) -> DataFrame:
+        return iotdb.answer_history(calls, iotdb.records(points, logger), logger)
 
     return _ask_stores(Job(spark, data_dir), "IoTDB", answer)
 
@@ -100,6 +102,20 @@ def mqtt_write_commands(spark: SparkSession, data_dir: str, output_dir: str | No
     return outbox.read().drop("system_name")
 
 
+def sparkplug_device_commands(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Send what clients write or publish to Sparkplug brokers, each as a message with one typed metric.
+
+    Every system has an outbox and a sequence number of its own, which wraps after 255 and goes on in the next run.
+    """
+    job = Job(spark, data_dir, output_dir)
+    outbox = Table(job.output / "outbox", _WRITE, "system_name")
+    metrics = commands.sparkplug_metrics(job.read("client_requests"), job.config.enabled_drivers("Mqtt", "SparkplugB"))
+    already_sent = dict(outbox.read().groupBy("system_name").count().collect()) if outbox.version else {}
+    outbox.append(commands.sparkplug_commands(checkpoint(outbox.missing(metrics)), already_sent))
+    message = ("payload.message_seq", "payload.time_ms AS message_ms", "out_topic", "inline(payload.metrics)")
+    return project(outbox.read(), *_WRITE, "system_name", *message)
+
+
 def namespace_write_back(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Send clients' changes of served variables back to their source, but not the echoes of the hub's own updates."""
     job = Job(spark, data_dir, output_dir)
@@ -135,15 +151,14 @@ def _searches(job: Job, kind: str) -> tuple[DataFrame, AddressSpace]:
     return tuple(concurrently(job.spark, checked_calls, lambda: AddressSpace(job.read("opc_nodes"))))
 
 
-def _ask_stores(job: Job, kind: str, answer: Callable[[DataFrame, DataFrame, Logger], DataFrame]) -> DataFrame:
-    calls, points = job.read("client_requests"), job.read("data_points")
-    loggers = job.config.enabled_loggers(kind)
+def _ask_stores(job: Job, kind: str, answer: Callable[[HistoryCalls, DataFrame, Logger], DataFrame]) -> DataFrame:
+    def ask(logger: Logger) -> DataFrame:
+        calls = HistoryCalls(job.read("client_requests"), [logger])
+        return answer(calls, calls.narrow(taken_by(job.read("data_points"), [logger]), "source_time"), logger)
+
     # A logger without rules stores nothing, and stands in to give an empty result its columns.
-    questions = [
-        partial(answer, requests.history_windows(calls, [logger]), taken_by(points, [logger]), logger)
-        for logger in loggers or [Logger("", kind)]
-    ]
-    return union_all(concurrently(job.spark, *questions))
+    loggers = job.config.enabled_loggers(kind) or [Logger("", kind)]
+    return union_all(concurrently(job.spark, *(partial(ask, logger) for logger in loggers)))
 
 
 def _issue(job: Job, writes: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs that replay captured traffic through the continuous jobs of `millrace.streaming`.
 
-Each feeds its table as a stream of `batches` batches, is stopped once after writing batch `stop_after` (None for
-never), restarts from its saved progress, and returns what its tables hold at the end.
+Each feeds its table as a stream of `batches` batches, and returns what its tables hold at the end. With `stop_after`
+it is stopped once after writing that batch, and restarts from its saved progress. A run without `output_dir` keeps
+nothing and is taken as a trial, which rehearses such a restart unasked.
 """
 
 from __future__ import annotations
@@ -14,94 +15,92 @@ from millrace.functions.literals import literal
 from millrace.operators.subscriptions import holdings
 from millrace.plans.job import Job
 from millrace.sinks import history
-from millrace.sinks.dispatch import logger_folder
+from millrace.sinks.dispatch import written_table
 from millrace.streaming.ingest import ExceptionReporting, Logging, MessageIngest, NodeDelivery
-from millrace.streaming.replay import replay
 from millrace.streaming.series import ActivitySessions, LatestValues, NewSeries, SilenceAlerts, SystemRates
 
 
 def logger_restart_recovery(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = None
 ) -> DataFrame:
     """Log points continuously into each relational logger's own history, with nothing lost or doubled by a restart."""
     job = Job(spark, data_dir, output_dir)
     loggers = job.config.enabled_loggers("Jdbc") or [Logger("", "Jdbc")]
-    replay(Logging(job.output, loggers), job.read("data_points"), "seq", batches, stop_after)
-    tables = {
-        logger.logger_id: history.history_table(logger_folder(job.output, logger) / "history") for logger in loggers
-    }
+    job.replay(Logging(job.output, loggers), job.read("data_points"), "seq", batches, stop_after)
     return union_all(
-        project(history.shown(table.read()), f"{literal(name)} AS logger_id", "*") for name, table in tables.items()
+        project(history.shown(table.read()), f"{literal(logger.logger_id)} AS logger_id", "*")
+        for logger in loggers
+        if (table := written_table(job.output, logger))
     )
 
 
 def stream_mqtt_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = None
 ) -> DataFrame:
     """Decode broker messages continuously into a point table and a quarantine; returns the counts per topic."""
     job = Job(spark, data_dir, output_dir)
     ingest = MessageIngest(job.output, job.config.enabled_drivers("Mqtt"))
-    replay(ingest, job.read("mqtt_messages"), "seq", batches, stop_after)
+    job.replay(ingest, job.read("mqtt_messages"), "seq", batches, stop_after)
     return ingest.counts.read()
 
 
 def stream_latest_values(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = None
 ) -> DataFrame:
     """Keep a table of the latest value of every series."""
     job = Job(spark, data_dir, output_dir)
     latest = LatestValues(job.output)
-    replay(latest, job.read("data_points"), "seq", batches, stop_after)
+    job.replay(latest, job.read("data_points"), "seq", batches, stop_after)
     return latest.values.read()
 
 
 def stream_report_by_exception(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = None
 ) -> DataFrame:
     """Pass a polled controller value on only when it differs from the previous poll, also across batches."""
     job = Job(spark, data_dir, output_dir)
     reporting = ExceptionReporting(job.output, job.config.enabled_drivers("Plc"))
-    replay(reporting, job.read("plc_polls"), "seq", batches, stop_after)
+    job.replay(reporting, job.read("plc_polls"), "seq", batches, stop_after)
     return reporting.published.read()
 
 
 def stream_system_rates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = None
 ) -> DataFrame:
     """Count the values per second that each source system delivers."""
     job = Job(spark, data_dir, output_dir)
     counting = SystemRates(job.output)
-    replay(counting, job.read("data_points"), "recv_time", batches, stop_after)
-    return counting.rates.read()
+    job.replay(counting, job.read("data_points"), "recv_time", batches, stop_after)
+    return counting.rates.read().select("system_type", "system_name", "second_start", "input_values", "valid_values")
 
 
 def stream_activity_sessions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = None
 ) -> DataFrame:
     """Group each series' value changes into bursts that more than ten quiet seconds separate."""
     job = Job(spark, data_dir, output_dir)
     activity = ActivitySessions(job.output)
-    replay(activity, job.read("data_points"), "seq", batches, stop_after)
+    job.replay(activity, job.read("data_points"), "seq", batches, stop_after)
     return activity.sessions.read()
 
 
 def stream_node_subscriptions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = None
 ) -> DataFrame:
     """Push the values of subscribed nodes to each client that holds their topic name."""
     job = Job(spark, data_dir, output_dir)
     delivery = NodeDelivery(job.output, holdings(job.read("subscription_events")).where("ended IS NULL"))
-    replay(delivery, job.read("data_points"), "seq", batches, stop_after)
+    job.replay(delivery, job.read("data_points"), "seq", batches, stop_after)
     return delivery.deliveries.read()
 
 
 def stream_new_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = 1
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = None
 ) -> DataFrame:
     """Announce each series once, when it first appears, unless the stored history knows it."""
     job = Job(spark, data_dir, output_dir)
     announcer = NewSeries(job.output, job.read("stored_history"))
-    replay(announcer, job.read("data_points"), "seq", batches, stop_after)
+    job.replay(announcer, job.read("data_points"), "seq", batches, stop_after)
     return announcer.catalog.read()
 
 
@@ -110,11 +109,11 @@ def stream_silence_alerts(
     data_dir: str,
     output_dir: str | None = None,
     batches: int = 3,
-    stop_after: int | None = 1,
+    stop_after: int | None = None,
     silent_seconds: int = 600,
 ) -> DataFrame:
     """Raise an alert when a series stops delivering, and close it when its values return."""
     job = Job(spark, data_dir, output_dir)
     watcher = SilenceAlerts(job.output, silent_seconds)
-    replay(watcher, job.read("data_points"), "recv_time", batches, stop_after)
+    job.replay(watcher, job.read("data_points"), "recv_time", batches, stop_after)
     return watcher.alerts.read()

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.execution import concurrently
-from millrace.frames import project
+from millrace.frames import project, spread
 from millrace.functions.literals import one_of
 from millrace.functions.points import HAS_VALUE
 from millrace.functions.records import json_number_apart
@@ -16,7 +16,7 @@ from millrace.operators.changes import of_systems
 from millrace.operators.keyed import once
 from millrace.plans.job import Job
 from millrace.sinks.table import Table
-from millrace.sources import mqtt, opc, peers, plc
+from millrace.sources import mqtt, opc, peers, plc, sparkplug
 from millrace.workspace import checkpoint
 
 _SOURCE_US = "unix_micros(source_time)"
@@ -49,6 +49,23 @@ def decode_sparkplug_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(points, "seq", "pos", "system_name", "browse_path", "value_type", "value_text", source_us=_SOURCE_US)
 
 
+def sparkplug_wire_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write Sparkplug messages as the binary payloads that brokers carry, and decode the written bytes again.
+
+    Malformed payloads go to a quarantine. NaN has many bit patterns, so its bytes are not shown.
+    """
+    job = Job(spark, data_dir, output_dir)
+    messages = of_systems(job.read("mqtt_messages"), job.config.enabled_drivers("Mqtt", "SparkplugB"))
+    payloads = Table(job.output / "payloads", ["seq"])
+    payloads.insert_missing(sparkplug.encode_payloads(once(messages.select("seq", "system_name", "topic", "metrics"))))
+    decoded = checkpoint(sparkplug.decode_payloads(spread(payloads.read())))
+    malformed = project(decoded.where("problem IS NOT NULL"), "* EXCEPT (metrics, problem)", reason="problem")
+    Table(job.output / "quarantine", ["seq"]).insert_missing(malformed)
+    metrics = project(decoded, "seq", "posexplode(metrics) AS (pos, metric)").selectExpr("seq", "pos", "metric.*")
+    wire_hex = "IF(isnan(value_double), NULL, wire_hex) AS wire_hex"
+    return project(metrics, "seq", "pos", wire_hex, "* EXCEPT (seq, pos, wire_hex)")
+
+
 def import_point_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, peer_system: str = "relay"
 ) -> DataFrame:

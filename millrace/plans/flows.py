@@ -7,16 +7,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.config import SERVER_KIND, Logger, Rule, rules_for
+from millrace.config import SERVER_KIND, Logger, rules_for
 from millrace.execution import meanwhile
-from millrace.frames import extend, project, spread, summarize, union_all
+from millrace.frames import extend, project, spread, summarize
 from millrace.functions.points import HAS_VALUE, IS_LOGGABLE
 from millrace.functions.values import number_of
-from millrace.operators.address_space import NODE, AddressSpace, monitored_items
-from millrace.operators.changes import of_systems
+from millrace.operators.address_space import NODE
+from millrace.operators.changes import ITEM, data_changes, of_systems
 from millrace.operators.keyed import once
 from millrace.operators.lookups import Lookup
-from millrace.operators.routing import matching_rules, topic_table
+from millrace.operators.routing import matching_rules
 from millrace.plans.job import Job, columns
 from millrace.sinks import history, namespace
 from millrace.sinks.table import Table
@@ -24,24 +24,6 @@ from millrace.sources import mqtt, opc, subscribed
 from millrace.workspace import checkpoint
 
 
-def devices_to_loggers(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    config: str | None = None,
-    fail_on_error: bool = False,
-) -> DataFrame:
-    """The whole hub in one run: turn the raw traffic of all systems into points, and run every logger over them.
-
-    Outputs, options and the returned accounts are those of `run_configured_loggers`. Unreadable broker messages give
-    no points; `stream_mqtt_ingest` and the decoding jobs list them.
-    """
-    job = Job(spark, data_dir, output_dir, config)
-    loggers = job.config.enabled_loggers()
-    points = union_all([_mqtt_points(job, loggers), _opc_points(job, loggers), _plc_points(job, loggers)])
-    return job.log_everywhere(points, fail_on_error)
-
-
 def mqtt_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the broker messages that relational loggers subscribe to in the history, whatever their payload format.
 
@@ -59,7 +41,7 @@ def opc_to_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     job = Job(spark, data_dir, output_dir)
     drivers = job.config.enabled_drivers("Opc")
-    items = _monitor(job, rules_for(job.config.enabled_loggers("Jdbc"), drivers))
+    items = job.monitor(job.config.enabled_loggers("Jdbc"))
     smallest = summarize(items, NODE, item="min_by(struct(topic_type, browse_path), address)")
     readings = of_systems(job.read("opc_readings"), drivers)
     return _store(job, opc.points_of(readings, Lookup(project(smallest, *NODE, "item.*"))))
@@ -102,14 +84,15 @@ def opc_to_kafka(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def mqtt_to_opc_namespace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Serve each broker topic or metric as an OPC UA variable with its newest value and its number of `updates`.
 
-    A later run reads only the messages that arrived after the newest one in the table.
+    Loads may overlap and come in any order. Their new points go to a ledger first, and the variables then catch up
+    with that, so a stop between the two writes loses and doubles nothing.
     """
     job = Job(spark, data_dir, output_dir)
-    table, messages = namespace.variable_table(job.output), job.read("mqtt_messages")
-    if table.version and (applied := table.read().selectExpr("max(seq)").first()[0]) is not None:
-        messages = messages.where(f"seq > {applied}")
-    with _decoded_points(job, messages, SERVER_KIND) as points:
-        namespace.merge_variables(table, namespace.variables(once(points.where(HAS_VALUE)), count_updates=True))
+    table, ledger = namespace.variable_table(job.output), Table(job.output / "ledger", ["seq", "part"])
+    with _decoded_points(job, job.read("mqtt_messages"), SERVER_KIND) as points:
+        ledger.insert_missing(once(points.where(HAS_VALUE)))
+    loaded = namespace.variables(ledger.changes(table.last_batch), count_updates=True)
+    namespace.merge_variables(table, loaded, batch=ledger.version)
     served = extend(table.read(), value_number=number_of("value_text"))
     text = "IF(value_number IS NULL, value_text, NULL) AS value_text"
     return project(served, "full_name", "updates", "seq", "value_number", text, "good", "source_us", "server_us")
@@ -133,8 +116,9 @@ def _mqtt_points(job: Job, loggers: Sequence[Logger], encoding: str | None = Non
 
 
 def _opc_points(job: Job, loggers: Sequence[Logger]) -> DataFrame:
-    drivers = job.config.enabled_drivers("Opc")
-    return subscribed.opc_points(job.read("opc_readings"), drivers, _monitor(job, rules_for(loggers, drivers)))
+    items = Lookup(job.monitor(loggers))
+    changes = data_changes(items.narrow(job.read("opc_readings"), ITEM), job.config.enabled_drivers("Opc"))
+    return subscribed.opc_points(changes, items)
 
 
 def _plc_points(job: Job, loggers: Sequence[Logger]) -> DataFrame:
@@ -142,14 +126,6 @@ def _plc_points(job: Job, loggers: Sequence[Logger]) -> DataFrame:
     return subscribed.plc_points(job.read("plc_polls"), drivers, rules_for(loggers, drivers))
 
 
-def _monitor(job: Job, rules: Sequence[Rule]) -> DataFrame:
-    """Write and return the items that OPC rules select, and report the rules that select none."""
-    topics = topic_table(job.spark, rules)
-    items = job.report("monitored_items", monitored_items(AddressSpace(job.read("opc_nodes")), topics)).read()
-    job.report("unresolved_rules", topics.join(items.selectExpr("topic_name").distinct(), "topic_name", "left_anti"))
-    return items
-
-
 def _store(job: Job, points: DataFrame) -> DataFrame:
     table = history.history_table(job.output / "history")
     table.insert_missing(history.first_rows(points.where(IS_LOGGABLE)))

@@ -8,14 +8,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.config import Configuration, Logger
+from millrace.config import Configuration, Driver, Logger, rules_for
 from millrace.execution import concurrently
 from millrace.frames import project, union_all
-from millrace.functions.literals import literal
+from millrace.functions.literals import literal, one_of
+from millrace.operators.address_space import AddressSpace, monitored_items
+from millrace.operators.routing import topic_table
 from millrace.operators.traffic import account
-from millrace.sinks.dispatch import Sink, raise_failures, run_loggers, stage, status_report
+from millrace.sinks.dispatch import Sink, raise_failures, run_loggers, status_report
 from millrace.sinks.table import Table
 from millrace.sources.tables import read_table
+from millrace.streaming.base import ContinuousJob
+from millrace.streaming.replay import replay
 from millrace.workspace import Folder, scratch_folder
 
 
@@ -27,6 +31,7 @@ class Job:
         self._data_dir = str(data_dir)
         self._config_path = str(config or data_dir)
         self._output = Folder(spark, str(output_dir)) if output_dir else None
+        self._is_trial = not output_dir
         self._lock = threading.Lock()
 
     @property
@@ -45,12 +50,32 @@ class Job:
         """The drivers, loggers and rules."""
         return Configuration.load(self.spark, self._config_path)
 
+    def restrict(self, drivers: Sequence[Driver], loggers: Sequence[Logger]) -> None:
+        """Go on as if only these drivers and loggers were configured."""
+        self.config = Configuration(tuple(drivers), tuple(loggers))
+
     def report(self, name: str, rows: DataFrame) -> Table:
         """Write rows as an output table that each run replaces."""
         table = Table(self.output / name)
         table.replace(rows)
         return table
 
+    def monitor(self, loggers: Sequence[Logger]) -> DataFrame:
+        """Write and return the items that the loggers' OPC rules select, and report the rules that select none."""
+        rules = rules_for(loggers, self.config.enabled_drivers("Opc"))
+        browsed = one_of("system_name", [rule.system_name for rule in rules if rule.topic_type == "Path"])
+        topics, space = topic_table(self.spark, rules), AddressSpace(self.read("opc_nodes").where(browsed))
+        items = self.report("monitored_items", monitored_items(space, topics)).read()
+        resolved = items.selectExpr("topic_name").distinct()
+        self.report("unresolved_rules", topics.join(resolved, "topic_name", "left_anti"))
+        return items
+
+    def replay(self, job: ContinuousJob, capture: DataFrame, order: str, batches: int, stop_after: int | None) -> None:
+        """Feed a table through a continuous job. A trial, which has no `output_dir`, always rehearses a restart."""
+        if stop_after is None and self._is_trial:
+            stop_after = batches // 2
+        replay(job, capture, order, batches, stop_after)
+
     def log(
         self,
         points: DataFrame,
@@ -74,14 +99,12 @@ class Job:
             for done in outcomes
         )
 
-    def log_everywhere(self, points: DataFrame, fail_on_error: bool) -> DataFrame:
-        """Run all enabled loggers, write `logger_status` and `logger_accounts`, and return the latter."""
-        loggers = self.config.enabled_loggers()
-        staged = stage(points, loggers)
+    def log_everywhere(self, points: DataFrame, loggers: Sequence[Logger], fail_on_error: bool) -> DataFrame:
+        """Run loggers over stored points, write `logger_status` and `logger_accounts`, and return the latter."""
         outcomes, accounts = concurrently(
             self.spark,
-            lambda: run_loggers(staged, loggers, self.output),
-            lambda: self.report("logger_accounts", account(staged, loggers)),
+            lambda: run_loggers(points, loggers, self.output),
+            lambda: self.report("logger_accounts", account(points, loggers)),
         )
         self.report("logger_status", status_report(self.spark, outcomes))
         if fail_on_error:

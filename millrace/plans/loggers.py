@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.config import PUBLISHER_KINDS, Logger
 from millrace.frames import local_table, project
 from millrace.operators.routing import taken_by
 from millrace.plans.job import Job, columns
-from millrace.sinks import graph, publishers
+from millrace.sinks import graph, opensearch, publishers
+from millrace.sinks.dispatch import stage
 
-_WITHOUT_MONTH = columns("* EXCEPT (source_month)")
+_STORED_COLUMNS = columns("* EXCEPT (seq, source_month)")
 
 # Result columns of `json_simple_records`, with the payload member and type of each.
 _SIMPLE_MEMBERS = {
@@ -42,53 +46,82 @@ def run_configured_loggers(
     raises once all loggers have finished and that table is written.
     """
     job = Job(spark, data_dir, output_dir, config)
-    return job.log_everywhere(job.read("data_points"), fail_on_error)
+    loggers = job.config.enabled_loggers()
+    return job.log_everywhere(stage(job.read("data_points"), loggers), loggers, fail_on_error)
 
 
-def influx_logger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def influx_logger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Keep each InfluxDB logger's table of measurements, and export it as line protocol."""
-    job = Job(spark, data_dir, output_dir)
-    return job.log(job.read("data_points"), ["InfluxDB"], _WITHOUT_MONTH)
+    job = Job(spark, data_dir, output_dir, config)
+    return job.log(job.read("data_points"), ["InfluxDB"], _STORED_COLUMNS)
 
 
-def iotdb_logger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def iotdb_logger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Keep each IoTDB logger's table of typed records, and list the series whose type it cannot store."""
-    job = Job(spark, data_dir, output_dir)
-    return job.log(job.read("data_points"), ["IoTDB"], _WITHOUT_MONTH)
+    job = Job(spark, data_dir, output_dir, config)
+    return job.log(job.read("data_points"), ["IoTDB"], _STORED_COLUMNS)
 
 
-def cassandra_logger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cassandra_logger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Keep each Cassandra logger's table, with one row per system, address and millisecond."""
-    job = Job(spark, data_dir, output_dir)
-    return job.log(job.read("data_points"), ["Cassandra"], _WITHOUT_MONTH)
+    job = Job(spark, data_dir, output_dir, config)
+    return job.log(job.read("data_points"), ["Cassandra"], _STORED_COLUMNS)
 
 
-def druid_event_logger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def druid_event_logger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Write each Imply logger's points as flat JSON events, one per line."""
-    job = Job(spark, data_dir, output_dir)
+    job = Job(spark, data_dir, output_dir, config)
     return job.log(job.read("data_points"), ["Imply"], columns("*"))
 
 
-def search_index_logger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each OpenSearch logger's points as documents of monthly indexes, and export them as bulk requests."""
-    job = Job(spark, data_dir, output_dir)
-    return job.log(job.read("data_points"), ["OpenSearch"], columns("*"))
+def search_index_logger(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | None = None,
+    batch_time: datetime | None = None,
+) -> DataFrame:
+    """Write each OpenSearch logger's points as documents of monthly indexes, and export them as bulk requests.
+
+    The month is that of `batch_time`, the time of writing, if it is given, and else that of each point's arrival.
+    """
+    job = Job(spark, data_dir, output_dir, config)
+    sink = partial(opensearch.write, batch_time=batch_time)
+    return job.log(job.read("data_points"), ["OpenSearch"], columns("*"), sink=sink)
 
 
-def graph_latest_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def graph_latest_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Keep the newest value on every OPC UA and MQTT node of each graph logger."""
-    job = Job(spark, data_dir, output_dir)
-    return job.log(job.read("data_points"), ["Neo4j"], columns("* EXCEPT (seq)"), sink=graph.write_values)
+
+    def view(nodes: DataFrame, logger: Logger) -> DataFrame:
+        return nodes.where("seq IS NOT NULL").select(*graph.VALUE_KEY, *graph.VALUE_COLUMNS)
+
+    job = Job(spark, data_dir, output_dir, config)
+    return job.log(job.read("data_points"), ["Neo4j"], view, sink=graph.write_values)
 
 
-def graph_topic_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def graph_topic_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Merge the MQTT topics that graph loggers take into one tree of folders and values; returns its edges."""
-    job = Job(spark, data_dir, output_dir)
+    job = Job(spark, data_dir, output_dir, config)
     points = taken_by(job.read("data_points"), job.config.enabled_loggers("Neo4j"))
     return graph.write_topic_tree(points, job.output).edges.read()
 
 
-def kafka_logger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kafka_logger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Write a keyed record per point for the Kafka loggers that send plain text or nested JSON."""
 
     def view(outbox: DataFrame, logger: Logger) -> DataFrame:
@@ -96,27 +129,31 @@ def kafka_logger(spark: SparkSession, data_dir: str, output_dir: str | None = No
         payloads[f"{logger.format.lower()}_payload"] = "payload"
         return project(outbox, "seq", kafka_topic="topic", record_key="key", **payloads)
 
-    job = Job(spark, data_dir, output_dir)
+    job = Job(spark, data_dir, output_dir, config)
     return job.log(job.read("data_points"), ["Kafka"], view, formats=["Raw", "Json"], bulk=False)
 
 
-def json_simple_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def json_simple_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Write a flat JSON record per point for the loggers that send such; returns each payload with its members."""
     members = f"from_json(payload, '{', '.join(_SIMPLE_MEMBERS.values())}')"
     view = columns("seq", f"inline(array({members})) AS ({', '.join(_SIMPLE_MEMBERS)})", "payload")
-    job = Job(spark, data_dir, output_dir)
+    job = Job(spark, data_dir, output_dir, config)
     points = job.read("data_points")
     return job.log(points, PUBLISHER_KINDS, view, formats=["JsonSimple"], bulk=False, sink=publishers.write_with_lines)
 
 
-def bulk_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bulk_messages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Pack the points of each bulk logger into messages of one block, and report those whose format allows no bulk."""
 
     def view(outbox: DataFrame, logger: Logger) -> DataFrame:
         number = "payload.message_seq" if logger.format == "SparkplugB" else "int(NULL)"
         return project(outbox, "block_no", "topic AS out_topic", "points", "first_seq", "last_seq", message_seq=number)
 
-    job = Job(spark, data_dir, output_dir)
+    job = Job(spark, data_dir, output_dir, config)
     problems = [
         (logger.logger_id, problem)
         for logger in job.config.enabled_loggers(*PUBLISHER_KINDS, bulk=True)
@@ -127,15 +164,19 @@ def bulk_messages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return job.log(job.read("data_points"), PUBLISHER_KINDS, view, formats=usable, bulk=True)
 
 
-def mqtt_unified_namespace(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def mqtt_unified_namespace(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Republish points under the plant-wide topic names that the MQTT loggers' rules give them."""
-    job = Job(spark, data_dir, output_dir)
+    job = Job(spark, data_dir, output_dir, config)
     view = columns("seq", "topic AS out_topic", "value_text")
     return job.log(job.read("data_points"), ["Mqtt"], view, formats=["Raw", "Json", "JsonSimple"], bulk=False)
 
 
-def sparkplug_publisher(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sparkplug_publisher(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, config: str | None = None
+) -> DataFrame:
     """Write a numbered Sparkplug message per point. One whose type Sparkplug lacks is sent without a metric."""
-    job = Job(spark, data_dir, output_dir)
+    job = Job(spark, data_dir, output_dir, config)
     view = columns("seq", "payload.message_seq", "folder", "inline_outer(payload.metrics)")
     return job.log(job.read("data_points"), PUBLISHER_KINDS, view, formats=["SparkplugB"], bulk=False)

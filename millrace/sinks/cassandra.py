@@ -31,6 +31,7 @@ def wide_rows(points: DataFrame) -> DataFrame:
     )
     return project(
         last_per_key(keyed, KEY),
+        *arrival_key(points),
         *KEY,
         "nodeid",
         "server_ms",
@@ -44,5 +45,5 @@ def wide_rows(points: DataFrame) -> DataFrame:
 def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
     """Upsert points into the logger's table."""
     table = Table(folder / "rows", KEY, "source_month")
-    table.upsert(wide_rows(points))
+    table.keep_last(wide_rows(points))
     return table

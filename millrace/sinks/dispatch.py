@@ -10,11 +10,12 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.config import PUBLISHER_KINDS, Logger
+from millrace.config import PUBLISHER_KINDS, SERVER_KIND, Logger
 from millrace.execution import concurrently
 from millrace.frames import local_table
-from millrace.operators.routing import received_by, taken_by
-from millrace.sinks import cassandra, druid, graph, history, influx, iotdb, opensearch, publishers
+from millrace.operators.keyed import marked_once, once
+from millrace.operators.routing import received_by, served_by, taken_by
+from millrace.sinks import cassandra, druid, graph, history, influx, iotdb, namespace, opensearch, publishers
 from millrace.sinks.table import Table
 from millrace.workspace import Folder, scratch_folder
 
@@ -34,6 +35,20 @@ SINKS: dict[str, Sink] = {
     "Neo4j": graph.write,
     "Kafka": publishers.write,
     "Mqtt": publishers.write,
+    SERVER_KIND: namespace.write,
+}
+
+# The folder of the table that each sink returns. A Jdbc logger names its own.
+_MAIN_TABLES = {
+    "InfluxDB": "points",
+    "IoTDB": "records",
+    "Cassandra": "rows",
+    "OpenSearch": "documents",
+    "Imply": "events",
+    "Neo4j": "nodes",
+    "Kafka": "outbox",
+    "Mqtt": "outbox",
+    SERVER_KIND: "variables",
 }
 
 
@@ -52,10 +67,18 @@ def logger_folder(output: Folder, logger: Logger) -> Folder:
     return output / f"logger-{quote(logger.logger_id, safe='')}"
 
 
+def written_table(output: Folder, logger: Logger) -> Table | None:
+    """The main table that a logger has written below `output`, in this or an earlier run; None without one."""
+    if _reason_to_skip(logger):
+        return None
+    table = Table(logger_folder(output, logger) / _MAIN_TABLES.get(logger.logger_kind, history.folder_name(logger)))
+    return table if table.version else None
+
+
 def stage(points: DataFrame, loggers: Sequence[Logger]) -> DataFrame:
-    """Write the loggers' points once, sorted by topic name, so that each logger can skip the others' pages."""
+    """Write the loggers' points once for all: without repeats, and sorted so that each can skip the others' pages."""
     table = Table(scratch_folder(points.sparkSession))
-    table.append(received_by(points, loggers).sortWithinPartitions("topic_name"))
+    table.append(marked_once(once(received_by(points, loggers))).sortWithinPartitions("topic_name"))
     return table.read()
 
 
@@ -70,7 +93,8 @@ def run_loggers(
             return Outcome(logger, skipped=reason)
         try:
             write = sink or SINKS[logger.logger_kind]
-            return Outcome(logger, table=write(taken_by(points, [logger]), logger, logger_folder(output, logger)))
+            select = served_by if logger.logger_kind == SERVER_KIND else taken_by
+            return Outcome(logger, table=write(select(points, [logger]), logger, logger_folder(output, logger)))
         except Exception as error:
             log.exception("Logger %r failed.", logger.logger_id)
             return Outcome(logger, error=error)
@@ -100,4 +124,6 @@ def status_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame
 def _reason_to_skip(logger: Logger) -> str | None:
     if logger.logger_kind not in SINKS:
         return f"unknown kind {logger.logger_kind!r}"
+    if logger.logger_kind == "Jdbc" and not history.duplicate_rule(logger):
+        return f"unknown database type {logger.database_type!r}"
     return publishers.format_problem(logger) if logger.logger_kind in PUBLISHER_KINDS else None

@@ -7,15 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from millrace.config import Logger
-from millrace.frames import extend, project, summarize
+from millrace.frames import extend, project, summarize, union_all
 from millrace.functions.paths import last_or_empty
 from millrace.functions.points import ADDRESS, ADDRESS_ITEMS
 from millrace.functions.times import to_iso
+from millrace.operators.address_space import NODE_NAMES
 from millrace.operators.keyed import arrival_key, last_per_key, once
 from millrace.sinks.table import Table
 from millrace.workspace import Folder, checkpoint
 
 VALUE_KEY = ("label", "system_name", "node_id", "node_name")
+VALUE_COLUMNS = ("value_text", "value_type", "status", "source_iso", "server_iso")
+EDGE_KEY = ("system_name", "parent_label", "parent_id", "label", "node_id", "reference_type")
 
 _IS_SUPPORTED = "system_type IN ('Opc', 'Mqtt')"
 
@@ -27,6 +30,11 @@ class Graph(NamedTuple):
     edges: Table
 
 
+def logger_graph(folder: Folder) -> Graph:
+    """A logger's graph. Points fill the value columns of its nodes, and address spaces the names."""
+    return Graph(Table(folder / "nodes", VALUE_KEY), Table(folder / "edges", EDGE_KEY))
+
+
 def value_nodes(points: DataFrame) -> DataFrame:
     """The newest value of each OPC UA node and each MQTT value node."""
     labelled = project(
@@ -71,8 +79,10 @@ def topic_tree(points: DataFrame) -> DataFrame:
 
 def write_values(points: DataFrame, logger: Logger, folder: Folder) -> Table:
     """Merge the newest values into the logger's node table, and list the points of systems that have no such nodes."""
-    table = Table(folder / "values", VALUE_KEY)
-    table.upsert(value_nodes(points), when="new.seq >= old.seq")
+    table = logger_graph(folder).nodes
+    unnamed = extend(value_nodes(points), **dict.fromkeys(NODE_NAMES, "string(NULL)"))
+    names = {name: f"old.{name}" for name in NODE_NAMES}
+    table.upsert(unnamed, when="old.seq IS NULL OR new.seq >= old.seq", update=names)
     skipped = project(
         points.where(f"NOT {_IS_SUPPORTED}"), *arrival_key(points), "system_type", "system_name", "topic_name"
     )
@@ -108,6 +118,17 @@ def write_address_space(references: DataFrame, folder: Folder) -> Graph:
     return graph
 
 
+def write_rooted(references: DataFrame, folder: Folder) -> Graph:
+    """Merge `rooted_references` into a logger's graph. Its nodes keep the values that they have."""
+    graph, references = logger_graph(folder), checkpoint(references)
+    systems = project(references.where("label = 'OpcUaRoot'"), "system_name", label="parent_label", node_id="parent_id")
+    named = union_all([references.selectExpr("system_name", "label", "node_id", *NODE_NAMES), systems]).distinct()
+    nodes = extend(named, node_name="''", seq="bigint(NULL)", **dict.fromkeys(VALUE_COLUMNS, "string(NULL)"))
+    graph.nodes.upsert(nodes, when="false", update={name: f"new.{name}" for name in NODE_NAMES})
+    graph.edges.insert_missing(references.selectExpr(*EDGE_KEY))
+    return graph
+
+
 def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
     """Log points to a graph: their topics as a tree, and their newest values."""
     write_topic_tree(points, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from millrace.functions.literals import one_of
 from millrace.functions.points import ADDRESS, NODEID
 from millrace.functions.times import SECOND_US, utc_month
 from millrace.functions.values import number_of
-from millrace.operators.keyed import arrival_key, first_per_key, last_per_key
+from millrace.operators.keyed import arrival_key, first_per_key, last_per_key, once
 from millrace.sinks.table import Table
 from millrace.workspace import Folder, checkpoint, checkpoint_and_measure
 
@@ -21,6 +22,24 @@ KEY = ["sys", "nodeid", "sourcetime"]
 COLUMNS = ["sys", "nodeid", "address", "sourcetime", "servertime", "numericvalue", "stringvalue", "status"]
 MONTH = "source_month"
 
+DEFAULT_DATABASE_TYPE = "PostgreSQL"
+DEFAULT_TABLE_NAME = "history"
+
+# What a database does with a repeated key, by a word in its name.
+DUPLICATE_RULES = {
+    "postgres": "first wins",
+    "crate": "first wins",
+    "mysql": "first wins",
+    "sqlserver": "first wins",
+    "questdb": "last wins",
+    "risingwave": "last wins",
+    "hsql": "refuse",
+}
+
+
+class RefusedLoad(ValueError):
+    """A load repeats keys, and its table takes no such load."""
+
 
 def history_table(folder: Folder) -> Table:
     """The history table in a folder."""
@@ -47,10 +66,37 @@ def shown(rows: DataFrame, *more: str) -> DataFrame:
     return project(rows, *("unix_micros(servertime) AS server_us" if c == "servertime" else c for c in COLUMNS), *more)
 
 
+def duplicate_rule(logger: Logger) -> str | None:
+    """The entry of `DUPLICATE_RULES` for a logger's type of database, if there is one."""
+    name = (logger.database_type or DEFAULT_DATABASE_TYPE).lower().replace(" ", "")
+    return next((rule for word, rule in DUPLICATE_RULES.items() if word in name), None)
+
+
+def folder_name(logger: Logger) -> str:
+    """The folder of a logger's table. The name is escaped, so it cannot lead out of the logger's own folder."""
+    return quote(logger.table_name or DEFAULT_TABLE_NAME, safe="").replace(".", "%2E")
+
+
+def start_from(stored: DataFrame, logger: Logger, folder: Folder) -> None:
+    """Fill a logger's table with earlier history if it does not exist yet. Those rows arrived before any point."""
+    table = history_table(folder / folder_name(logger))
+    if not table.version:
+        arrival = {} if duplicate_rule(logger) == "first wins" else {"seq": f"{-(2**63)}L"}
+        table.append(with_month(extend(stored, **arrival)))
+
+
 def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
-    """Log points to a history table in which the first row of a key wins."""
-    table = history_table(folder / "history")
-    table.insert_missing(first_rows(points))
+    """Log points to the logger's history table, treating a repeated key as its type of database does.
+
+    A refused load raises, after listing its repeated keys in the table `<table>.violations`.
+    """
+    table, rule = history_table(folder / folder_name(logger)), duplicate_rule(logger)
+    if rule == "first wins":
+        table.insert_missing(first_rows(points))
+    elif rule == "last wins":
+        table.keep_last(_split_values(last_per_key(_keyed(points), KEY), *arrival_key(points)))
+    else:
+        _append_or_refuse(table, points, Table(folder / f"{folder_name(logger)}.violations"))
     return table
 
 
@@ -106,6 +152,21 @@ def purge(table: Table, drivers: Sequence[Driver]) -> DataFrame:
     return project(months.join(cutoffs, "sys", "left"), "sys", MONTH, "cutoff", "rows_before")
 
 
+def _append_or_refuse(table: Table, points: DataFrame, report: Table) -> None:
+    """Rows keep their arrival key here, which tells a point that is loaded again from a rival for its key."""
+    arrival = arrival_key(points)
+    rows = _split_values(once(_keyed(points)), *arrival)
+    if not table.version:
+        table.append(rows.limit(0))
+    rivals = table.read().join(rows, KEY, "left_semi").selectExpr(*KEY, *arrival)
+    claims = summarize(rows.selectExpr(*KEY, *arrival).union(rivals).distinct(), KEY, points="count(*)")
+    violations, seen = checkpoint_and_measure(claims.where("points > 1"), keys="count(*)")
+    if seen["keys"]:
+        report.replace(violations)
+        raise RefusedLoad(f"the load repeats {seen['keys']} keys")
+    table.insert_missing(rows)
+
+
 def _keyed(points: DataFrame) -> DataFrame:
     return project(
         points,
@@ -120,7 +181,8 @@ def _keyed(points: DataFrame) -> DataFrame:
     )
 
 
-def _split_values(rows: DataFrame) -> DataFrame:
+def _split_values(rows: DataFrame, *kept: str) -> DataFrame:
     """Store each value as a number or else, NaN too, as text."""
     numbered = extend(rows, numericvalue=f"nanvl({number_of('value_text')}, NULL)")
-    return with_month(extend(numbered, stringvalue="IF(numericvalue IS NULL, value_text, NULL)").selectExpr(*COLUMNS))
+    split = extend(numbered, stringvalue="IF(numericvalue IS NULL, value_text, NULL)")
+    return with_month(split.selectExpr(*COLUMNS, *kept))

@@ -11,6 +11,7 @@ from millrace.functions.points import ADDRESS
 from millrace.functions.times import utc_month
 from millrace.functions.values import is_finite, number_of
 from millrace.operators.keyed import arrival_key, last_per_key
+from millrace.operators.requests import HistoryCalls
 from millrace.operators.temporal_joins import join_within
 from millrace.sinks.table import Table
 from millrace.workspace import Folder
@@ -33,6 +34,7 @@ def measurements(points: DataFrame, logger: Logger) -> DataFrame:
     numbered = extend(last_per_key(tagged, KEY), field_value=number_of("value_text"))
     return project(
         numbered,
+        *arrival_key(points),
         *KEY,
         "field_value",
         field_text="IF(field_value IS NULL, value_text, NULL)",
@@ -53,17 +55,18 @@ def line_protocol() -> str:
 
 
 def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
-    """Upsert points into the logger's table, and export what was written as line protocol."""
+    """Upsert points into the logger's table, and export the new and changed ones as line protocol."""
     table = Table(folder / "points", KEY, "source_month")
-    table.upsert(measurements(points, logger))
+    table.keep_last(measurements(points, logger))
     table.export_lines(folder / "line_protocol", line_protocol())
     return table
 
 
-def answer_history(windows: DataFrame, stored: DataFrame) -> DataFrame:
-    """For history calls: the `measurements` in each window, by system as measurement and node as address."""
-    asked = project(windows, "request_id", "window_start", "window_end", measurement="system_name", address="node")
-    found = join_within(stored, asked, ["measurement", "address"], "time_ms")
+def answer_history(calls: HistoryCalls, stored: DataFrame) -> DataFrame:
+    """The `measurements` in each call's window, by system as measurement and node as address."""
+    asked = project(calls.windows, *HistoryCalls.WINDOW, measurement="system_name", address="node")
+    wanted = calls.narrow(stored, "time_ms", lambda system: f"measurement = {system}")
+    found = join_within(wanted, asked, ["measurement", "address"], "time_ms")
     return project(
         found, "request_id", "tag", "status", "time_ms", "field_value AS value_number", value_text="field_text"
     )

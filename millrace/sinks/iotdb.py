@@ -11,6 +11,7 @@ from millrace.functions.points import ADDRESS_ITEMS, NODEID
 from millrace.functions.times import from_iso, to_iso, utc_month
 from millrace.functions.values import number_of
 from millrace.operators.keyed import arrival_key, last_per_key
+from millrace.operators.requests import HistoryCalls
 from millrace.operators.temporal_joins import join_within
 from millrace.operators.topic_names import IS_DEVICE_TOPIC
 from millrace.sinks.table import Table
@@ -59,6 +60,7 @@ def records(points: DataFrame, logger: Logger) -> DataFrame:
     )
     return project(
         last_per_key(typed.where("value_text IS NOT NULL"), KEY),
+        *arrival_key(points),
         *KEY,
         "data_type",
         "value_text",
@@ -71,28 +73,23 @@ def records(points: DataFrame, logger: Logger) -> DataFrame:
 def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
     """Upsert points into the logger's table, and list each series with a type that cannot be stored."""
     table = Table(folder / "records", KEY, "source_month")
-    table.upsert(records(points, logger))
+    table.keep_last(records(points, logger))
     refused = points.where(f"{IS_DEVICE_TOPIC} AND {one_of('value_type', DATA_TYPES)} IS NOT TRUE")
     unhandled = project(refused, "system_name", nodeid=NODEID, value_type="coalesce(value_type, '')").distinct()
     Table(folder / "unhandled_types", unhandled.columns).insert_missing(unhandled)
     return table
 
 
-def answer_history(windows: DataFrame, stored: DataFrame, logger: Logger) -> DataFrame:
-    """For history calls: the `records` in each window whose device is `<database>.<system>.<levels>.<node>`."""
+def answer_history(calls: HistoryCalls, stored: DataFrame, logger: Logger) -> DataFrame:
+    """The `records` in each call's window whose device is `<database>.<system>.<levels>.<node>`."""
     # The first level after the database and the last one make the join key; the levels between are checked after it.
     place = f"size(split({_database(logger)}, '[.]')) + 1"
-    prefixed = extend(windows, prefix=f"concat({_database(logger)}, '.', system_name, '.')")
-    asked = project(
-        prefixed,
-        "request_id",
-        "window_start",
-        "window_end",
-        "prefix",
-        top=f"split_part(prefix, '.', {place})",
-        leaf=_cleaned("node"),
-    )
-    keyed = extend(stored, top=f"split_part(device, '.', {place})", leaf="substring_index(device, '.', -1)")
+    prefixed = extend(calls.windows, prefix=f"concat({_database(logger)}, '.', system_name, '.')")
+    top = f"split_part(prefix, '.', {place})"
+    asked = project(prefixed, *HistoryCalls.WINDOW, "prefix", top=top, leaf=_cleaned("node"))
+    database = _database(logger)
+    wanted = calls.narrow(stored, "time_ms", lambda system: f"startswith(device, {database} || '.' || {system})")
+    keyed = extend(wanted, top=f"split_part(device, '.', {place})", leaf="substring_index(device, '.', -1)")
     found = join_within(keyed, asked, ["top", "leaf"], "time_ms")
     below = found.where("startswith(device, prefix) AND length(device) > length(prefix) + length(leaf)")
     return project(below, "request_id", *KEY, "value_text", "status", "server_iso")

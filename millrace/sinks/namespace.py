@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from millrace.config import Logger
 from millrace.frames import extend, project, summarize
 from millrace.functions.paths import last_or_empty
 from millrace.functions.points import ADDRESS_ITEMS, FULL_NAME
@@ -14,6 +15,8 @@ from millrace.workspace import Folder
 
 # Folder ids begin with the number of the standard Objects folder.
 _TOP = "'85'"
+# The columns of a point that say where its variable hangs.
+_PLACE = ["system_type", "system_name", "topic_type", "topic_node", "browse_path"]
 
 
 def variables(points: DataFrame, count_updates: bool = False) -> DataFrame:
@@ -49,20 +52,19 @@ def variable_table(folder: Folder) -> Table:
     return Table(folder / "variables", ["full_name"])
 
 
-def merge_variables(table: Table, loaded: DataFrame) -> None:
+def merge_variables(table: Table, loaded: DataFrame, batch: int | None = None) -> None:
     """Upsert `variables`. One that exists keeps its name and data type, and takes the value only if it is newer."""
     update = {"variable_name": "old.variable_name", "data_type": "old.data_type"}
     if "updates" in loaded.columns:
         update["updates"] = "old.updates + new.updates"
-    table.upsert(loaded, when="new.seq >= old.seq", update=update)
+    table.upsert(loaded, when="new.seq >= old.seq", update=update, batch=batch)
 
 
 def folders(points: DataFrame) -> DataFrame:
     """The folders above the points' variables, each with its parent and the number of `variables` directly in it."""
-    place = ["system_type", "system_name", "topic_type", "topic_node", "browse_path"]
     below_system = "IF(topic_type = 'Path', array_compact(browse_path), array('Nodes', topic_node))"
     chains = project(
-        summarize(points, place, seq="min(seq)"),
+        summarize(points, _PLACE, seq="min(seq)"),
         "seq",
         chain=f"concat(array({_TOP}, system_type, system_name), {below_system})",
     )
@@ -74,3 +76,12 @@ def folders(points: DataFrame) -> DataFrame:
         variables="count(DISTINCT IF(n = size(chain) - 1, chain[n], NULL))",
     )
     return project(gathered, "folder_id", "named.*", "variables")
+
+
+def write(points: DataFrame, server: Logger, folder: Folder) -> Table:
+    """Serve points: merge their `variables`, and derive the `folders` anew if any point comes from a new place."""
+    table, places = variable_table(folder), Table(folder / "places", _PLACE)
+    places.insert_missing(summarize(points, _PLACE, seq="min(seq)"))
+    Table(folder / "folders").replace(folders(places.read()), batch=places.version)
+    merge_variables(table, variables(points))
+    return table

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from millrace.config import Logger
@@ -9,7 +11,7 @@ from millrace.frames import project
 from millrace.functions.literals import literal
 from millrace.functions.points import ADDRESS
 from millrace.functions.records import json_object, named
-from millrace.functions.times import utc_month
+from millrace.functions.times import instant, utc_month
 from millrace.functions.values import finite_or_null, number_of
 from millrace.operators.keyed import arrival_key, once
 from millrace.sinks.table import Table
@@ -33,16 +35,17 @@ DOCUMENT_JSON = json_object(
 )
 
 
-def documents(points: DataFrame, logger: Logger) -> DataFrame:
-    """One document per point, in the index `<destination>-yyyy-MM` of the month in which the point arrived.
+def documents(points: DataFrame, logger: Logger, batch_time: datetime | None = None) -> DataFrame:
+    """One document per point, in the index `<destination>-yyyy-MM` of `batch_time` or else of the point's arrival.
 
     A numeric field of the index takes finite numbers only; other values are searchable as text.
     """
     prefix = literal(DEFAULT_INDEX if logger.destination is None else logger.destination)
+    month = utc_month(instant(batch_time) if batch_time else "recv_time")
     return project(
         once(points),
         *arrival_key(points),
-        f"concat({prefix}, '-', left(string({utc_month('recv_time')}), 7)) AS index_name",
+        f"concat({prefix}, '-', left(string({month}), 7)) AS index_name",
         "topic_name",
         "system_type",
         "system_name",
@@ -58,10 +61,10 @@ def documents(points: DataFrame, logger: Logger) -> DataFrame:
     )
 
 
-def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
+def write(points: DataFrame, logger: Logger, folder: Folder, batch_time: datetime | None = None) -> Table:
     """Add the new documents to the logger's table, and export them as bulk requests that are safe to send twice."""
     table = Table(folder / "documents", arrival_key(points))
-    table.insert_missing(documents(points, logger))
+    table.insert_missing(documents(points, logger, batch_time))
     document_id = f"concat_ws('-', {', '.join(f'string({name})' for name in table.key)})"
     action = json_object(index=named(_index="index_name", _id=document_id))
     table.export_lines(folder / "bulk", rf"concat({action}, '\n', {DOCUMENT_JSON})")

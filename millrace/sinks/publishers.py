@@ -14,7 +14,7 @@ from millrace.operators.keyed import arrival_key, once
 from millrace.operators.ordered import numbered
 from millrace.operators.routing import with_unified_topic
 from millrace.sinks.table import Table
-from millrace.workspace import Folder
+from millrace.workspace import Folder, checkpoint_and_measure
 
 DEFAULT_KAFKA_TOPIC = "Gateway"
 
@@ -102,22 +102,25 @@ def bulk_messages(points: DataFrame, logger: Logger, already_sent: int = 0) -> D
     )
 
 
-def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
-    """Append messages for the points that the logger's outbox does not hold yet; numbering goes on where it ended."""
+def write(points: DataFrame, logger: Logger, folder: Folder, full_blocks_only: bool = False) -> Table:
+    """Append messages for the points that the logger's outbox does not hold yet; numbering goes on where it ended.
+
+    With `full_blocks_only`, a bulk logger leaves the points of an unfilled last block for a later call.
+    """
     if problem := format_problem(logger):
         raise ValueError(f"Logger {logger.logger_id!r}: {problem}.")
-    outbox = Table(folder / "outbox", arrival_key(points))
-    already_sent = 0
-    if outbox.version and (logger.bulk_messages or logger.format == "SparkplugB"):
-        already_sent = outbox.read().count()
-    if not logger.bulk_messages:
-        outbox.append(single_messages(outbox.missing(points), logger, already_sent))
-        return outbox
-    if already_sent:
-        (lowest,) = points.selectExpr("coalesce(min(seq), 0)").first()
-        packed = outbox.read().where(f"last_seq >= {lowest}").selectExpr("inline(members)")
-        points = points.join(packed, packed.columns, "left_anti")
-    outbox.append(bulk_messages(points, logger, already_sent))
+    outbox, already_sent = Table(folder / "outbox", arrival_key(points)), 0
+    if outbox.version:
+        points, seen = checkpoint_and_measure(_unsent(points, logger, outbox), points="count(*)")
+        if not seen["points"]:
+            return outbox
+        if logger.bulk_messages or logger.format == "SparkplugB":
+            already_sent = outbox.read().count()
+    if logger.bulk_messages:
+        blocks = bulk_messages(points, logger, already_sent)
+        outbox.append(blocks.where(f"points = {logger.block_size}") if full_blocks_only else blocks)
+    else:
+        outbox.append(single_messages(points, logger, already_sent))
     return outbox
 
 
@@ -128,6 +131,14 @@ def write_with_lines(points: DataFrame, logger: Logger, folder: Folder) -> Table
     return outbox
 
 
+def _unsent(points: DataFrame, logger: Logger, outbox: Table) -> DataFrame:
+    if not logger.bulk_messages:
+        return outbox.missing(points)
+    (lowest,) = points.selectExpr("coalesce(min(seq), 0)").first()
+    packed = outbox.read().where(f"last_seq >= {lowest}").selectExpr("inline(members)")
+    return points.join(packed, packed.columns, "left_anti")
+
+
 def _base_topic(logger: Logger) -> str:
     if logger.destination is not None:
         return literal(logger.destination)

@@ -1,13 +1,14 @@
 """An output folder that can be loaded again and again, and stopped at any moment, without losing or doubling rows.
 
 Overwriting Parquet in place loses data if a job stops halfway. So every write goes to a new `load=<id>` folder,
-and counts only once a small file `_versions/<n>.json` lists it. Nothing is ever removed. One job writes at a time.
+and counts only once a small file `_versions/<n>.json` lists it. No row is ever removed. One job writes at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -15,18 +16,24 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
-from millrace.frames import local_table, project
-from millrace.operators.keyed import last_per_key
+from millrace.execution import concurrently
+from millrace.frames import local_table, project, summarize
+from millrace.operators.keyed import arrival_key
 from millrace.workspace import Folder, checkpoint_and_measure
 
+# A correction rewrites one file, so this bounds its cost.
+ROWS_PER_FILE = 1_000_000
+
+_FILE = "'load=' || substring_index(_metadata.file_path, '/load=', -1)"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table in `folder`, created by its first write.
 
     `key` names non-null columns that identify a row. `partition` names a column that follows from the key and has
-    few values, such as a month; a load reads and rewrites only the partitions that it touches. A write that is
-    given the `batch` number of a stream does nothing if the table has that batch already.
+    few values, such as a month; a load reads only the partitions that it touches. A write that is given the `batch`
+    number of a stream does nothing if the table has that batch already.
     """
 
     folder: Folder
@@ -36,26 +43,31 @@ class Table:
 
     @property
     def version(self) -> int:
-        """The number of completed writes; 0 if the table does not exist yet."""
-        return int((self.folder.last_name("_versions/*.json") or "0").removesuffix(".json"))
+        """The number of completed writes; 0 if the table does not exist yet. It is found without listing them."""
+        beyond = 1
+        while self.folder.has(_version_file(beyond)):
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect_left(numbers, True, beyond // 2, key=lambda number: not self.folder.has(_version_file(number)))
 
     @property
     def last_batch(self) -> int:
         """The highest batch number written; -1 without any."""
         return self._state()["batch"]
 
-    def read(self, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
-        """The current rows; optionally only of some partitions, or only of the files added after version `since`."""
+    def paths(self) -> list[str]:
+        """The folders and files that hold exactly the current rows, for any other Parquet reader."""
+        return [(self.folder / part).path for part in self._state()["parts"]]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, optionally only of some partitions."""
         state = self._state()
-        if state["schema"] is None:
-            raise FileNotFoundError(f"There is no table in {self.folder.path}.")
-        schema = StructType.fromJson(state["schema"])
-        older = set(self._state(since)["parts"])
-        paths = [(self.folder / part).path for part in state["parts"] if _in(part, partitions) and part not in older]
-        if not paths:
-            return local_table(self.folder.spark, [], schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.load(paths, self.file_format).selectExpr(*schema.names)
+        return self._load(state, [part for part in state["parts"] if _in(part, partitions)])
+
+    def changes(self, since: int) -> DataFrame:
+        """The rows that the writes after version `since` added or changed."""
+        states = [self._state(version) for version in range(max(since, 0) + 1, self.version + 1)]
+        return self._load(self._state(), [part for state in states for part in state["added"]])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows, all or none."""
@@ -63,28 +75,36 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, batch: int | None = None) -> None:
         """Put rows in the place of the whole table, or of the named partitions."""
-        version = self.version
-        state = self._state(version)
-        if batch is not None and batch <= state["batch"]:
-            return
-        kept = [part for part in state["parts"] if not _in(part, partitions)]
-        changed = {
-            "schema": rows.schema.jsonValue(),
-            "parts": kept + self._write(rows),
-            "batch": state["batch"] if batch is None else batch,
-        }
-        (self.folder / "_versions").publish_text(_file_name(version + 1), json.dumps(changed))
+        state = self._state()
+        if batch is None or batch > state["batch"]:
+            kept = [part for part in state["parts"] if not _in(part, partitions)]
+            self._commit(state | {"schema": rows.schema.jsonValue()}, kept, self._write(rows), batch)
+
+    def acknowledge(self, batch: int | None) -> None:
+        """Note a batch that changes no row."""
+        state = self._state()
+        if batch is not None and batch > state["batch"]:
+            self._commit(state, state["parts"], [], batch)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not have."""
         if not self.version:
             return rows
-        rows, stored, _ = self._with_rivals(rows)
+        rows, stored = self._with_rivals(rows, self._state())
         return rows.join(stored.selectExpr(*self.key), list(self.key), "left_anti").selectExpr(*rows.columns)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Add rows, given once per key; where the key exists already, the stored row wins."""
-        self.append(self.missing(rows))
+        if self.version:
+            rows, found = checkpoint_and_measure(self.missing(rows), rows="count(*)")
+            if not found["rows"]:
+                return
+        self.append(rows)
+
+    def keep_last(self, rows: DataFrame) -> None:
+        """Merge rows, given once per key with their arrival key; of two with one key, the later arrival wins."""
+        new, old = (", ".join(f"{side}.{name}" for name in arrival_key(rows)) for side in ("new", "old"))
+        self.upsert(rows, when=f"({new}) > ({old})")
 
     def upsert(
         self,
@@ -94,48 +114,72 @@ class Table:
         update: Mapping[str, str] | None = None,
         batch: int | None = None,
     ) -> None:
-        """Merge rows, given once per key, like SQL's MERGE.
+        """Merge rows, given once per key, like SQL's MERGE. Only files that hold a changed row are rewritten.
 
         `when` decides whether a stored row gives way, and `update` computes single columns of a matched row; both
         see the two rows as `old` and `new`.
         """
-        if not self.version:
+        state, key = self._state(), list(self.key)
+        if not state["version"] or (batch is not None and batch <= state["batch"]):
             self.append(rows, batch)
             return
-        if batch is not None and batch <= self.last_batch:
-            return
-        rows, stored, touched = self._with_rivals(rows) if self.partition else (rows, self.read(), None)
-        old, new = project(stored, *self.key, old="struct(*)"), project(rows, *self.key, new="struct(*)")
+        rows, stored = self._with_rivals(rows, state)
+        whole = f"struct({', '.join(rows.columns)})"
+        paired = project(rows, *key, new=whole).join(project(stored, *key, "_file", old=whole), key, "left")
         matched = {name: f"IF({when}, new.{name}, old.{name})" for name in rows.columns} | dict(update or {})
-        columns = {
-            name: f"CASE WHEN old IS NULL THEN new.{name} WHEN new IS NULL THEN old.{name} ELSE {sql} END"
-            for name, sql in matched.items()
-        }
-        merged = project(old.join(new, list(self.key), "full"), **columns)
-        self.replace(merged, touched, batch)
+        columns = {name: f"IF(old IS NULL, new.{name}, {sql})" for name, sql in matched.items()}
+        differing = project(paired, "_file", "old", **columns).where(f"NOT old <=> {whole}").drop("old")
+        changed, found = checkpoint_and_measure(differing, rows="count(*)", files="to_json(collect_set(_file))")
+        if not found["rows"]:
+            self.acknowledge(batch)
+            return
+        files = [unquote(file) for file in json.loads(found["files"])]
+        unchanged = self._load(state, files).join(changed.where("_file IS NOT NULL").select(key), key, "left_anti")
+        added, moved = concurrently(
+            rows.sparkSession,
+            lambda: self._write(changed.drop("_file")),
+            lambda: self._write(unchanged) if files else [],
+        )
+        self._commit(state, self._without(state["parts"], set(files)) + moved, added, batch)
 
     def export_lines(self, folder: Folder, line: str) -> None:
-        """Bring a text copy up to date: write the expression `line` for all rows written since the last export."""
+        """Bring a text copy up to date: write the expression `line` for the `changes` since the last export."""
         export = Table(folder, file_format="text")
-        export.append(project(self.read(since=max(export.last_batch, 0)), value=line), batch=self.version)
+        export.append(project(self.changes(export.last_batch), value=line), batch=self.version)
 
-    def unused_folders(self) -> list[str]:
-        """Paths of superseded and unfinished writes, which can be cleared away while no job uses the table."""
+    def unused_paths(self) -> list[str]:
+        """Superseded and unfinished writes, which can be cleared away while no job uses the table."""
+        current = set(self._state()["parts"])
         written = [part for load in self.folder.names("load=*") for part in self._parts_of(load)]
-        return [(self.folder / part).path for part in sorted(set(written) - set(self._state()["parts"]))]
+        return [(self.folder / part).path for part in self._without(written, current)]
 
     def _state(self, version: int | None = None) -> dict:
         version = self.version if version is None else version
-        if not version:
-            return {"schema": None, "parts": [], "batch": -1}
-        return json.loads(self.folder.read_text(f"_versions/{_file_name(version)}"))
+        stored = json.loads(self.folder.read_text(_version_file(version))) if version else {}
+        return {"schema": None, "parts": [], "added": [], "batch": -1} | stored | {"version": version}
+
+    def _commit(self, state: dict, kept: list[str], added: list[str], batch: int | None) -> None:
+        batch = state["batch"] if batch is None else batch
+        changed = {"schema": state["schema"], "parts": kept + added, "added": added, "batch": batch}
+        self.folder.publish_text(_version_file(state["version"] + 1), json.dumps(changed))
+
+    def _load(self, state: dict, parts: list[str], **more: str) -> DataFrame:
+        if state["schema"] is None:
+            raise FileNotFoundError(f"There is no table in {self.folder.path}.")
+        schema = StructType.fromJson(state["schema"])
+        if not parts:
+            return project(local_table(self.folder.spark, [], schema), "*", **dict.fromkeys(more, "string(NULL)"))
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.load([(self.folder / part).path for part in parts], self.file_format)
+        return project(rows, *schema.names, **more)
 
     def _write(self, rows: DataFrame) -> list[str]:
         load = f"load={uuid.uuid4()}"
         if self.partition and self.key:
             # Sorted files let readers of one series skip most row groups.
             rows = rows.sortWithinPartitions(self.partition, *self.key)
-        rows.write.save((self.folder / load).path, self.file_format, partitionBy=self.partition)
+        path = (self.folder / load).path
+        rows.write.save(path, self.file_format, partitionBy=self.partition, maxRecordsPerFile=ROWS_PER_FILE)
         return self._parts_of(load)
 
     def _parts_of(self, load: str) -> list[str]:
@@ -143,50 +187,67 @@ class Table:
             return [load]
         return [f"{load}/{name}" for name in self.folder.names(f"{load}/{self.partition}=*")]
 
-    def _with_rivals(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, list[str] | None]:
-        """New rows, the stored rows that could share a key with them, and the partitions that hold those."""
+    def _without(self, parts: list[str], gone: set[str]) -> list[str]:
+        """Parts less some; a folder that loses a file gives way to its other files."""
+        opened = {path.rpartition("/")[0] for path in gone} & set(parts)
+        files = [f"{part}/{name}" for part in sorted(opened) for name in self.folder.names(f"{part}/part-*")]
+        return [part for part in parts + files if part not in gone and part not in opened]
+
+    def _with_rivals(self, rows: DataFrame, state: dict) -> tuple[DataFrame, DataFrame]:
+        """New rows, and the stored rows that could share a key with them, each with its `_file`."""
+        leading, touched, possible = self.key[0], None, "true"
         if self.partition:
             rows, found = checkpoint_and_measure(rows, touched=f"to_json(collect_set(string({self.partition})))")
             touched = json.loads(found["touched"])
-            return rows, self.read(touched), touched
-        leading = self.key[0]
-        if not isinstance(rows.schema[leading].dataType, LongType):
-            return rows, self.read(), None
-        # Keys that begin with a counter mostly rise from load to load, so file statistics rule out the older loads.
-        rows, found = checkpoint_and_measure(rows, lowest=f"coalesce(min({leading}), 0)")
-        return rows, self.read().where(f"{leading} >= {found['lowest']}"), None
+        elif isinstance(rows.schema[leading].dataType, LongType):
+            # Keys that begin with a counter mostly rise from load to load, so file statistics rule out older loads.
+            rows, found = checkpoint_and_measure(rows, lowest=f"coalesce(min({leading}), 0)")
+            possible = f"{leading} >= {found['lowest']}"
+        parts = [part for part in state["parts"] if _in(part, touched)]
+        return rows, self._load(state, parts, _file=_FILE).where(possible)
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """A keyed table that grows all the time while few of its rows change, as a stream's results do.
+    """A keyed table that every batch of a stream changes all over, or that grows all the time.
 
     A batch appends its new and changed rows and rewrites nothing; reading picks the newest version of each key.
+    Every `compact_every` batches, the older versions are left behind.
     """
 
     folder: Folder
     key: Sequence[str]
+    compact_every: int = 50
 
     @property
     def exists(self) -> bool:
         """Whether any batch has been written."""
         return Table(self.folder).version > 0
 
-    def record(self, rows: DataFrame, batch: int, deleted: str = "false") -> None:
-        """Add a batch's rows, given once per key. Those that meet the condition `deleted` remove their key."""
-        Table(self.folder).append(project(rows, "*", _deleted=deleted, seq=f"{batch}L"), batch)
+    def record(self, rows: DataFrame, batch: int, deleted: str = "false", version: str | None = None) -> None:
+        """Add a batch's rows, given once per key. Those that meet the condition `deleted` remove their key.
+
+        `version` is an expression that says which of two rows is newer, if the batch number does not.
+        """
+        table = Table(self.folder)
+        table.append(project(rows, "*", _deleted=deleted, _version=version or f"{batch}L"), batch)
+        if len(table.paths()) > self.compact_every:
+            table.replace(self._newest(table.read()))
 
     def read(self, among: Callable[[DataFrame], DataFrame] = lambda versions: versions) -> DataFrame:
         """The current rows. `among` can filter the versions first; with any of a key it must keep the newest."""
-        newest = last_per_key(among(Table(self.folder).read()), self.key)
-        return newest.where("NOT _deleted").drop("_deleted", "seq")
+        return self._newest(among(Table(self.folder).read())).drop("_deleted", "_version")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest = summarize(versions, self.key, _row=f"max_by(struct({', '.join(versions.columns)}), _version)")
+        return newest.selectExpr("_row.*").where("NOT _deleted")
 
 
-def _file_name(version: int) -> str:
-    return f"{version:012}.json"
+def _version_file(version: int) -> str:
+    return f"_versions/{version:012}.json"
 
 
 def _in(part: str, partitions: Collection[str] | None) -> bool:
-    """Whether a folder like `load=…/month=2025-03-01` belongs to one of the partitions; None means all."""
-    value = unquote(part.rpartition("=")[2])
+    """Whether a path like `load=…/month=2025-03-01` lies in one of the partitions; None means all."""
+    value = unquote(f"{part}/".split("/")[1].partition("=")[2])
     return partitions is None or ("" if value == "__HIVE_DEFAULT_PARTITION__" else value) in partitions

@@ -43,6 +43,7 @@ _LOGGER_SETTINGS = {
     "bulk_messages": "BulkMessages",
     "block_size": "WriteParameters.BlockSize",
     "queue_size": "WriteParameters.QueueSize",
+    "table_name": "SqlTableName",
 }
 _DESTINATIONS = {
     "InfluxDB": "Measurement",
@@ -64,7 +65,7 @@ def read_config_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
         {
             **_settings(entry, _DRIVER_SETTINGS),
             "system_type": _SYSTEM_TYPES.get(kind, kind),
-            "custom_json": _settings(entry["CustomJson"], _JSON_PATHS) if entry.get("CustomJson") else None,
+            "custom_json": _settings(entry["CustomJson"] or {}, _JSON_PATHS) if "CustomJson" in entry else None,
             "field_name": field_names.get(entry["Id"]),
         }
         for kind, entry in _entries(document, "Drivers")
@@ -73,10 +74,7 @@ def read_config_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
         *_entries(document, "Loggers"),
         *(("OpcUaServer", entry) for kind, entry in servers if kind == "OpcUa"),
     ]
-    loggers = [
-        {**_settings(entry, _LOGGER_SETTINGS), "logger_kind": kind, "destination": entry.get(_DESTINATIONS.get(kind))}
-        for kind, entry in consumers
-    ]
+    loggers = [_logger(kind, entry) for kind, entry in consumers]
     listed = [
         (entry["Id"], rule) for _, entry in consumers for rule in entry.get("Logging") or entry.get("Topics") or []
     ]
@@ -89,6 +87,23 @@ def read_config_file(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
     return _table(spark, "drivers", drivers), _table(spark, "loggers", loggers), _table(spark, "logging_rules", rules)
 
 
+def _logger(kind: str, entry: Mapping) -> dict[str, Any]:
+    # An MQTT logger may keep its connection, base topic included, in a block of its own.
+    connection = entry.get("Mqtt") or entry
+    url_scheme = str(entry.get("Url") or "").removeprefix("jdbc:").partition(":")[0]
+    return {
+        **_settings(entry, _LOGGER_SETTINGS),
+        "logger_kind": kind,
+        "destination": connection.get(_DESTINATIONS.get(kind)),
+        "database_type": entry.get("SqlDbType") or url_scheme or None if kind == "Jdbc" else None,
+        "root_nodes": [
+            {"system_name": str(schema.get("System")), "node_id": str(root)}
+            for schema in entry.get("Schemas") or []
+            for root in schema.get("RootNodes") or []
+        ],
+    }
+
+
 def _load(spark: SparkSession, path: str) -> dict:
     folder, _, name = path.rpartition("/")
     text = Folder(spark, folder or ".").read_text(name)

@@ -15,14 +15,11 @@ from millrace.workspace import Folder
 class ContinuousJob(ABC):
     """A streaming job that keeps its tables and its progress in one folder.
 
-    After a stop, Spark repeats the batch that it had not acknowledged, so `write_batch` must be safe to repeat. Jobs
-    that may never drop a late row keep their state in a table, written last: unlike keyed operator state it needs no
+    After a stop, Spark repeats the batch that it had not acknowledged, so `write_batch` must be safe to repeat. No job
+    may drop a late row, so each keeps its state in a table, written last: unlike keyed operator state it needs no
     watermark to stay out of memory, and lets a busy key be split over many tasks.
     """
 
-    output_mode = "append"
-    uses_state_store = False
-
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -48,4 +45,4 @@ class ContinuousJob(ABC):
                 after_batch(batch)
 
         writer = self.prepare(stream).writeStream.foreachBatch(handle).trigger(**(trigger or {"availableNow": True}))
-        return writer.start(outputMode=self.output_mode, checkpointLocation=(self.folder / "progress").path)
+        return writer.start(checkpointLocation=(self.folder / "progress").path)

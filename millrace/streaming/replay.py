@@ -5,14 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from millrace.frames import extend
 from millrace.streaming.base import ContinuousJob
 from millrace.workspace import Folder
 
-_ROWS_PER_STATE_STORE = 1_000_000
-
 
 class PlannedStop(Exception):
     """Ends a query on purpose at the worst moment: a batch is written, but Spark does not know yet."""
@@ -29,17 +27,16 @@ class _Drill:
             raise PlannedStop(f"Stopping after batch {batch} to rehearse a restart.")
 
 
-def replay(job: ContinuousJob, capture: DataFrame, order: str, batches: int = 3, stop_after: int | None = 1) -> None:
+def replay(job: ContinuousJob, capture: DataFrame, order: str, batches: int, stop_after: int | None = None) -> None:
     """Run a job over a table as a file stream of about equal batches, in rising `order`.
 
-    The job is stopped once, after it wrote the batch `stop_after` (counted from 0), and restarted from its saved
-    progress. A replay that is interrupted for real goes on with the batches that it has not released yet.
+    With `stop_after`, the job is stopped once after it wrote that batch (counted from 0), and restarted from its
+    saved progress. A replay that is interrupted for real goes on with the batches that it has not released yet.
     """
     feed = job.folder / "replay"
     if not feed.names("_staged"):
         _stage(capture, order, batches, feed)
-    spark = _sized_for_state(capture, batches) if job.uses_state_store else capture.sparkSession
-    stream = spark.readStream.schema(capture.schema).parquet((feed / "inbox" / "*").path)
+    stream = capture.sparkSession.readStream.schema(capture.schema).parquet((feed / "inbox" / "*").path)
     drill = _Drill(stop_after)
 
     def catch_up() -> None:
@@ -60,15 +57,6 @@ def replay(job: ContinuousJob, capture: DataFrame, order: str, batches: int = 3,
         catch_up()
 
 
-def _sized_for_state(capture: DataFrame, batches: int) -> SparkSession:
-    """A session with no more partitions than a batch needs. Spark never merges state stores, and commits them all."""
-    spark, setting = capture.sparkSession, "spark.sql.shuffle.partitions"
-    needed = max(spark.sparkContext.defaultParallelism, capture.count() // batches // _ROWS_PER_STATE_STORE)
-    session = spark.newSession()
-    session.conf.set(setting, min(needed, int(spark.conf.get(setting))))
-    return session
-
-
 def _stage(capture: DataFrame, order: str, batches: int, feed: Folder) -> None:
     """Write the capture as a folder per batch, in one pass and without a shuffle."""
     position = f"double({order})"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from millrace.frames import extend, project, summarize, union_all
 from millrace.functions.points import ADDRESS, HAS_VALUE, IS_LOGGABLE, NODEID
-from millrace.functions.times import SECOND_US, floor_div
+from millrace.functions.times import SECOND_US, floor_div, floor_time, utc_day
 from millrace.operators.keyed import first_per_key, last_per_key
 from millrace.operators.lookups import Lookup
 from millrace.operators.ordered import Groups, following, running_max
@@ -22,7 +22,7 @@ class LatestValues(ContinuousJob):
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.values = Table(folder / "latest_values", SERIES)
+        self.values = ChangeLog(folder / "latest_values", SERIES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return project(
@@ -38,7 +38,7 @@ class LatestValues(ContinuousJob):
         )
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.values.upsert(last_per_key(rows, SERIES), when="new.seq > old.seq", batch=batch)
+        self.values.record(last_per_key(rows, SERIES), batch, version="seq")
 
 
 class NewSeries(ContinuousJob):
@@ -87,9 +87,12 @@ class ActivitySessions(ContinuousJob):
     def _within_reach(self, points: DataFrame) -> DataFrame:
         """The stored sessions that end no earlier than a pause before their series' earliest new point."""
         earliest = Lookup(summarize(points, SERIES, reach_us=f"unix_micros(min(source_time)) - {self.quiet_us}"))
+        (overall,) = earliest.table.selectExpr("coalesce(min(reach_us), 0)").first()
 
         def recent(versions: DataFrame) -> DataFrame:
-            return earliest.join_to(versions, SERIES, "first_time").where("unix_micros(last_time) >= reach_us")
+            # The first filter reaches the scan, which skips the files of older batches by their statistics.
+            late = versions.where(f"last_time >= timestamp_micros({overall})")
+            return earliest.join_to(late, SERIES, "first_time").where("unix_micros(last_time) >= reach_us")
 
         return self.sessions.read(recent).drop("reach_us")
 
@@ -147,26 +150,24 @@ class SilenceAlerts(ContinuousJob):
 class SystemRates(ContinuousJob):
     """Keeps in `rates` the points per source system and second of arrival.
 
-    Copies of a point share its arrival time, so a watermark bounds both the deduplication and the counts: the state
-    of a second is released once the stream is `lateness` past it. Points must not arrive more out of order than that.
+    No second is held in memory. A batch adds its counts to the stored ones, so a point counts however late it comes.
+    Copies are dropped against a ledger of `seq`, of which a batch reads only the files that reach its lowest one.
     """
 
-    output_mode = "update"
-    uses_state_store = True
-
-    def __init__(self, folder: Folder, lateness: str = "1 minute"):
+    def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.lateness = lateness
-        self.rates = ChangeLog(folder / "rates", ["system_type", "system_name", "second_start"])
+        self.rates = Table(folder / "rates", ["second_start", "system_type", "system_name"], "day")
+        self._ledger = Table(folder / "ledger", ["seq"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        source = ["system_type", "system_name"]
-        points = project(stream, "seq", "recv_time", *source, valid=IS_LOGGABLE)
-        distinct = points.withWatermark("recv_time", self.lateness).dropDuplicates(["seq", "recv_time"])
-        counts = {"input_values": "count(*)", "valid_values": "count_if(valid)"}
-        counted = summarize(distinct, [*source, "window(recv_time, '1 second')"], **counts)
-        return project(counted, *source, "window.start AS second_start", *counts)
+        second = floor_time("recv_time", SECOND_US)
+        return project(stream, "seq", "system_type", "system_name", second_start=second, valid=IS_LOGGABLE)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        # Spark commits its state only if the batch is read, so that must happen even if the table has it already.
-        self.rates.record(checkpoint(rows), batch)
+        if batch <= self._ledger.last_batch:
+            return
+        fresh = checkpoint(self._ledger.missing(rows.distinct()))
+        counts = {"input_values": "count(*)", "valid_values": "count_if(valid)"}
+        counted = extend(summarize(fresh, self.rates.key, **counts), day=utc_day("second_start"))
+        self.rates.upsert(counted, update={name: f"old.{name} + new.{name}" for name in counts}, batch=batch)
+        self._ledger.append(project(fresh, "seq"), batch)

@@ -32,12 +32,11 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """Names of the entries that match a glob pattern."""
-        return sorted(entry.getPath().getName() for entry in self._glob(pattern))
+        return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._entry(pattern)) or ())
 
-    def last_name(self, pattern: str) -> str | None:
-        """The alphabetically last of `names`, if there is any."""
-        entries = self._glob(pattern)
-        return entries[-1].getPath().getName() if len(entries) else None
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._files.exists(self._entry(name))
 
     def read_text(self, name: str) -> str:
         """Content of a small file."""
@@ -64,9 +63,6 @@ class Folder:
         if self._files.exists(destination) or not self._files.rename(self._entry(source), destination):
             raise FileExistsError(f"Cannot create {(self / target).path}; is another job writing there?")
 
-    def _glob(self, pattern: str) -> Any:
-        return self._files.globStatus(self._entry(pattern)) or ()
-
     def _entry(self, name: str) -> Any:
         return self._hadoop_path((self / name).path)
 
