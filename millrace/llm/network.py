@@ -7,6 +7,8 @@ import numpy as np
 _HIDDEN_UNITS = 32
 _STEPS, _BATCH_ROWS = 2000, 256
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 1e-3
+# Scaling a feature that hardly varies up to unit variance would only magnify its noise.
+_LEAST_SCALE = 0.15
 _CALIBRATE_EVERY = 5
 _TEMPERATURES = np.geomspace(0.25, 16, 121)
 
@@ -26,7 +28,7 @@ class Network:
             np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)]),
         ]
         if len(np.unique(labels)) > 1:
-            self._centre, self._scale = features.mean(axis=0), features.std(axis=0) + 0.01
+            self._centre, self._scale = features.mean(axis=0), features.std(axis=0) + _LEAST_SCALE
             calibrating = np.arange(1, len(labels) + 1) % _CALIBRATE_EVERY == 0
             self._fit(features[~calibrating], labels[~calibrating], random)
             self.temperature = fit_temperature(self._forward(features[calibrating])[-1], labels[calibrating])
@@ -63,12 +65,10 @@ class Network:
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits with the least log loss. Labels are smoothed, so few examples give no certainty."""
-    if not len(labels):
-        return 1.0
-    targets = (labels * len(labels) + 1) / (len(labels) + 2)
+    """The divisor of the logits with the least log loss. A weak prior keeps it near 1 if the examples say little."""
     scaled = logits / _TEMPERATURES[:, None]
-    return float(_TEMPERATURES[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
+    losses = (np.logaddexp(0, scaled) - labels * scaled).sum(axis=1) + 2 * np.log(_TEMPERATURES) ** 2
+    return float(_TEMPERATURES[losses.argmin()])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
