@@ -35,10 +35,10 @@ def parse(text: str) -> str:
     Spark ignores whatever follows the first value. The text is therefore put into an array in front of an unmarked
     string, which can only turn up in second place if exactly one value came before it.
     """
-    quoted = f"""regexp_replace({text}, {literal(_UP_TO_NUMBER)}, '$1"$2"')"""
-    exact = f"IF({text} RLIKE {literal(_LONG_NUMBER)}, {quoted}, {text})"
-    marked = f"""regexp_replace({exact}, {literal('(?s)"' + _STRING_REST)}, '"{_MARK}$1')"""
-    return f"""from_json(concat('[', {marked}, ',""]'), 'array<string>', {_STRICT})"""
+    marked = f"""regexp_replace({text}, {literal('(?s)"' + _STRING_REST)}, '"{_MARK}$1')"""
+    quoted = f"""regexp_replace({marked}, {literal(_UP_TO_NUMBER)}, '$1"$2"')"""
+    exact = f"IF({text} RLIKE {literal(_LONG_NUMBER)}, {quoted}, {marked})"
+    return f"""from_json(concat('[', {exact}, ',""]'), 'array<string>', {_STRICT})"""
 
 
 def is_valid(document: str) -> str:

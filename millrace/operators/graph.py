@@ -14,10 +14,11 @@ from millrace.frames import extend, project, summarize, union_all
 from millrace.operators.lookups import Lookup
 from millrace.workspace import checkpoint, checkpoint_and_measure
 
-# While the edges can be broadcast, `reach` takes this many steps in one plan.
+# `reach` takes this many steps in one plan, unless its frontier has to be salted.
 STEPS_PER_CHECKPOINT = 5
 
-_WALKS_PER_TASK = 100_000
+# A frontier of no more rows fits one task, so it needs neither salt nor rebalancing.
+_SMALL_FRONTIER = 100_000
 _FROM = ("system_name", "parent_id")
 
 
@@ -50,9 +51,10 @@ def walks(
     def descend(prepared: Lookup, merging: bool) -> DataFrame:
         levels, frontier = [], extend(starts, trail="array(node_id)", barred="array(node_id)")
         barred = f"IF({'on_cycle' if merging else 'true'}, sort_array(array_append(barred, node_id)), barred)"
+        may_be_large = True
         while True:
             ends = project(frontier, *carried, "trail", "barred", parent_id="node_id", **on)
-            joined = prepared.join_to(ends, [*_FROM, *on], ", ".join([*constant, "trail"]))
+            joined = prepared.join_to(ends, [*_FROM, *on], ", ".join([*constant, "trail"]) if may_be_large else None)
             onward = joined.where("NOT array_contains(barred, node_id)")
             level = project(onward, *constant, *details, **tracked, barred=barred, trail="array_append(trail, node_id)")
             if merging:
@@ -63,13 +65,13 @@ def walks(
                 return union_all(levels[:max_steps] or [frontier.limit(0)])
             if merge and not merging and seen["walks"] > 2 * seen["states"]:
                 return descend(Lookup(_with_cycles(prepared.table)), merging=True)
-            if seen["walks"] > _WALKS_PER_TASK:
+            if may_be_large := seen["walks"] > _SMALL_FRONTIER:
                 frontier = frontier.hint("rebalance")
 
     return descend(Lookup(edges), merging=False)
 
 
-def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFrame:
+def reach(origins: DataFrame, edges: DataFrame, through: str = "true", steps: int = STEPS_PER_CHECKPOINT) -> DataFrame:
     """Every node one or more steps from each (`system_name`, `origin`), once, with its fewest steps as `depth`.
 
     An origin reaches itself only on a cycle. Edges say in `shared` whether their node may have other parents. Ways
@@ -79,23 +81,24 @@ def reach(origins: DataFrame, edges: DataFrame, through: str = "true") -> DataFr
     """
     pair = [*origins.columns, "node_id"]
     described = [*pair, *(name for name in edges.columns if name not in (*pair, "parent_id", "shared"))]
-    prepared = Lookup(edges)
+    prepared, salted = Lookup(edges), False
 
     def step(frontier: DataFrame, last: bool) -> DataFrame:
         ends = project(frontier.where("_moves"), *origins.columns, parent_id="node_id", depth="depth + 1")
         waits = f"(shared OR {last})"
         flags = {"_moves": f"({through}) AND NOT {waits}", "_open": f"({through}) AND {waits}"}
-        return project(prepared.join_to(ends, _FROM, "origin"), *described, "depth", **flags)
+        return project(prepared.join_to(ends, _FROM, "origin" if salted else None), *described, "depth", **flags)
 
     known = []
     frontier = extend(origins, node_id="origin", depth="0")
     while True:
-        levels = _stride(extend(frontier, _moves="true"), step, STEPS_PER_CHECKPOINT if prepared.is_small else 1)
+        levels = _stride(extend(frontier, _moves="true"), step, 1 if salted else steps)
         # A known node counts as closed, which wins a tie; only a shorter way opens it again.
         nearest = summarize(union_all([levels, *known]), described, best="min(struct(depth, _open))")
         reached, seen = checkpoint_and_measure(project(nearest, *described, "best.*"), open="count_if(_open)")
         if not seen["open"]:
             return reached.drop("_open")
+        salted = not prepared.is_small and seen["open"] > _SMALL_FRONTIER
         frontier, known = reached.where("_open"), [extend(reached, _open="false")]
 
 
@@ -109,7 +112,7 @@ def _with_cycles(edges: DataFrame) -> DataFrame:
     inner = links.join(project(links, "system_name", node_id="parent_id").distinct(), node, "left_semi")
     marked = checkpoint(inner.join(summarize(inner, node, shared="count(*) > 1"), node))
     origins = project(marked.where("shared"), "system_name", origin="node_id").distinct()
-    cyclic = project(reach(origins, marked).where("origin = node_id"), *node, on_cycle="true")
+    cyclic = project(reach(origins, marked, steps=1).where("origin = node_id"), *node, on_cycle="true")
     return edges.join(cyclic, node, "left")
 
 

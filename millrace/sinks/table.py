@@ -80,6 +80,10 @@ class Table:
             kept = [part for part in state["parts"] if not _in(part, partitions)]
             self._commit(state | {"schema": rows.schema.jsonValue()}, kept, self._write(rows), batch)
 
+    def compact(self) -> None:
+        """Gather many small loads into one. That counts as no change, so nothing is exported again."""
+        self._commit(self._state(), self._write(self.read()), [], None)
+
     def acknowledge(self, batch: int | None) -> None:
         """Note a batch that changes no row."""
         state = self._state()
