@@ -78,7 +78,7 @@ def _plan_visits(queries: pa.Table, exits: pa.Table, *, block_width: int) -> pa.
 
 
 def _score(hosts: pa.Table, visits: pa.Table, *, keep: int) -> pa.Table:
-    if not len(visits):
+    if not len(visits) or not len(hosts):
         return no_offers()
     hosts = hosts.sort_by("node")
     nodes, vectors = hosts["node"].to_numpy(), vectors_of(hosts)
