@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from millrace.frames import extend, project, summarize
 from millrace.llm.storage import Stored
-from millrace.llm.suffix_array import in_order, suffix_array
+from millrace.llm.suffix_array import suffix_array
 from millrace.llm.texts import DOC_KEY, with_findings
 from millrace.operators.ordered import following, running_max, running_min
 
+_RISING_NUMBER = "monotonically_increasing_id()"
 # The lines before the first cut, between every two, and after the last.
 _KEPT_LINES = """flatten(zip_with(
     array_prepend(cuts.end, 0), array_append(cuts.start, size(lines)), (low, high) -> slice(lines, low + 1, high - low)
@@ -78,7 +79,9 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
     digested = project(exploded, "doc_key", "line_no", digest="unhex(md5(line))", chars="length(line) + 1")
     lines = Stored(digested.distinct())
     counted = summarize(lines.rows, ["digest"], copies="count(1)")
-    repeated = lines.rows.join(in_order(counted.where("copies > 1").select("digest"), "symbol", "digest"), "digest")
+    # Sorted, so that a task that is run again hands out the same ids.
+    ids = project(counted.where("copies > 1").sortWithinPartitions("digest"), "digest", symbol=_RISING_NUMBER)
+    repeated = lines.rows.join(ids, "digest")
 
     # All the windows below reuse this partitioning, and `at` follows it.
     ranged = repeated.drop("digest").repartitionByRange("doc_key")
@@ -93,7 +96,7 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
     ).where(f"total >= {min_chars}")
     needed = f"count(1) OVER ({within} ORDER BY offset RANGE BETWEEN CURRENT ROW AND {min_chars - 1} FOLLOWING)"
     ready = extend(measured, needed=f"if(total - offset >= {min_chars}, {needed}, NULL)")
-    numbered = ready.sortWithinPartitions("doc_key", "line_no").withColumn("at", F.monotonically_increasing_id())
+    numbered = extend(ready.sortWithinPartitions("doc_key", "line_no"), at=_RISING_NUMBER)
     positions = Stored(numbered.select("at", "symbol", "length", "remaining", "needed", "doc_key", "line_no"))
     lines.release()
     return positions

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from millrace.workspace import scratch_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_INPUT_BYTES_PER_FILE = 16 << 20
+_MOST_TASKS_PER_FILE = 10
 
 
 class Stored:
@@ -25,9 +27,9 @@ class Stored:
         spark, observation = rows.sparkSession, Observation()
         measures = {"count": "count(1)", **measures}
         self._path = scratch_folder(spark).path
-        observed = rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items()))
+        aggregates = [F.expr(sql).alias(name) for name, sql in measures.items()]
         with _short_lived_shuffles(spark):
-            observed.write.parquet(self._path)
+            _gathered(rows).observe(observation, *aggregates).write.parquet(self._path)
         self.rows = spark.read.schema(rows.schema).parquet(self._path)
         self.measured = observation.get
         self.count: int = self.measured["count"]
@@ -44,6 +46,15 @@ def parts_for(spark: SparkSession, amount: int | None, per_part: int) -> int:
     return max(-(-(amount or 0) // per_part), spark.sparkContext.defaultParallelism)
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Collect a small result into few files. One tiny file per shuffle partition costs more than computing it."""
+    spark, leaves = rows.sparkSession, rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    files = parts_for(spark, input_bytes, _INPUT_BYTES_PER_FILE)
+    scattered = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MOST_TASKS_PER_FILE * files
+    return rows.repartition(files) if scattered else rows
+
+
 @contextmanager
 def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop a write's shuffle files when it ends; otherwise those of all iterations pile up."""

@@ -13,6 +13,8 @@ from millrace.llm.storage import Stored
 from millrace.operators.ordered import Groups, previous
 
 _FEWEST_ROWS_PER_SLICE = 200
+# A pair takes a few hundred bytes. Broadcasting the last few spares all suffixes two shuffles.
+_MOST_PAIRS_BROADCAST = 20_000
 
 
 def suffix_array(symbols: Stored) -> tuple[DataFrame, Groups]:
@@ -25,7 +27,7 @@ def suffix_array(symbols: Stored) -> tuple[DataFrame, Groups]:
     """
     doublings = _doublings(symbols)
     ranked = union_all(step.rows.where("next_rank IS NULL").drop("next_rank", "rank") for step in doublings)
-    placed = Stored(in_order(ranked, "place", "ranks", "at"))
+    placed = Stored(_in_order(ranked, "place", "ranks", "at"))
     for step in doublings:
         step.release()
 
@@ -37,7 +39,7 @@ def suffix_array(symbols: Stored) -> tuple[DataFrame, Groups]:
     return _common_prefixes(started, placed.rows).select(*kept, "lcp"), groups
 
 
-def in_order(rows: DataFrame, name: str, *order: str) -> DataFrame:
+def _in_order(rows: DataFrame, name: str, *order: str) -> DataFrame:
     """Add a number that rises, with gaps, in the order of columns that together tell all rows apart."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return ordered.withColumn(name, F.monotonically_increasing_id())
@@ -57,7 +59,7 @@ def _doublings(symbols: Stored) -> list[Stored]:
         if not steps[-1].measured["open"]:
             return steps
         going, pair = steps[-1].rows.where("next_rank IS NOT NULL"), ["rank", "next_rank"]
-        named = going.join(in_order(going.select(*pair).distinct(), "name", *pair), pair)
+        named = going.join(_in_order(going.select(*pair).distinct(), "name", *pair), pair)
         rows = project(named, *symbols.rows.columns, rank="name", ranks="array_append(ranks, name)")
 
 
@@ -85,4 +87,5 @@ def _common_prefixes(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
         finished.append(step.rows.where("NOT open"))
         if not step.measured["open"]:
             return union_all(finished)
-        pairs = step.rows.where("open").join(mine, "my_next").join(theirs, "their_next")
+        send = F.broadcast if step.measured["open"] <= _MOST_PAIRS_BROADCAST else lambda rows: rows
+        pairs = send(send(step.rows.where("open")).join(mine, "my_next")).join(theirs, "their_next")
