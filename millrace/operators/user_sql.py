@@ -29,7 +29,8 @@ class SqlConsole:
     def __init__(self, spark: SparkSession, /, **tables: DataFrame):
         self._spark, self._session = spark, spark.newSession()
         for setting, value in spark.conf.getAll.items() - self._session.conf.getAll.items():
-            self._session.conf.set(setting, value)
+            if spark.conf.isModifiable(setting):
+                self._session.conf.set(setting, value)
         shared_database = spark.conf.get("spark.sql.globalTempDatabase")
         for name, rows in tables.items():
             passage = f"millrace_{uuid.uuid4().hex}"
