@@ -79,9 +79,8 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
     digested = project(exploded, "doc_key", "line_no", digest="unhex(md5(line))", chars="length(line) + 1")
     lines = Stored(digested.distinct())
     counted = summarize(lines.rows, ["digest"], copies="count(1)")
-    # Sorted, so that a task that is run again hands out the same ids.
-    ids = project(counted.where("copies > 1").sortWithinPartitions("digest"), "digest", symbol=_RISING_NUMBER)
-    repeated = lines.rows.join(ids, "digest")
+    ids = Stored(project(counted.where("copies > 1"), "digest", symbol=_RISING_NUMBER))
+    repeated = lines.rows.join(ids.rows, "digest")
 
     # All the windows below reuse this partitioning, and `at` follows it.
     ranged = repeated.drop("digest").repartitionByRange("doc_key")
@@ -99,6 +98,7 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
     numbered = extend(ready.sortWithinPartitions("doc_key", "line_no"), at=_RISING_NUMBER)
     positions = Stored(numbered.select("at", "symbol", "length", "remaining", "needed", "doc_key", "line_no"))
     lines.release()
+    ids.release()
     return positions
 
 
