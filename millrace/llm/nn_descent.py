@@ -2,11 +2,12 @@
 
 A neighbour's neighbour is likely a neighbour. In each step the circle around every node, made of its links in both
 directions, is joined with its members' vectors, and the members are offered to each other. Circles are bounded by
-the degree, and a block fetches each vector once however many of its circles hold it.
+the degree. A vector travels once to each block that has it in a circle, in one parcel with others on the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import count
 
@@ -15,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millrace.frames import project, summarize, union_all
-from millrace.llm.arrays import from_lists
+from millrace.llm.arrays import cuts, from_lists, from_strings, rows_of, run_starts, to_lists, to_strings
 from millrace.llm.link_lists import OFFERS, Blocks, floor_of, offers_table, take_offers, vectors_of
 from millrace.llm.storage import Stored
 
 _SHORTCUTS = 2
 _OFFERS_PER_CIRCLE = 4
 _CIRCLES_AT_ONCE = 64
+_VECTORS_AT_ONCE = 1 << 15
+_PARCELS = "block bigint, members array<bigint>, floors array<float>, vectors binary"
 
 
 def build_graph(nodes: Stored, blocks: Blocks, degree: int, tolerance: float) -> DataFrame:
@@ -64,17 +67,34 @@ def _incoming(graph: DataFrame, order: str, degree: int) -> DataFrame:
 
 
 def _introduce(graph: DataFrame, circles: DataFrame, blocks: Blocks, degree: int, offers_per_circle: int) -> Stored:
-    wanted = project(circles, block=blocks.of("node"), member="explode(links)").distinct()
-    members = wanted.join(project(graph, "vector", member="node", floor=floor_of(degree)), "member")
+    seats = project(circles, block=blocks.of("node"), member="explode(links)")
+    wanted = summarize(seats, ["member AS node"], blocks="collect_set(block)")
+    members = wanted.join(project(graph, "node", "vector", floor=floor_of(degree)), "node")
+    parcels = members.mapInArrow(_pack_parcels, _PARCELS).groupBy("block")
     compare = partial(_compare_members, per_circle=offers_per_circle, keep=degree)
-    offers = blocks.group(circles).cogroup(members.groupBy("block")).applyInArrow(compare, OFFERS)
-    return take_offers(graph, offers, blocks, degree)
+    return take_offers(graph, blocks.group(circles).cogroup(parcels).applyInArrow(compare, OFFERS), blocks, degree)
 
 
-def _compare_members(circles: pa.Table, members: pa.Table, *, per_circle: int, keep: int) -> pa.Table:
+def _pack_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks, bounds = from_lists(batch["blocks"])
+        nodes, floors, vectors = batch["node"].to_numpy(), batch["floor"].to_numpy(), vectors_of(batch)
+        order = np.argsort(blocks)
+        blocks, rows = blocks[order], rows_of(bounds)[order]
+        parcels = np.append(np.flatnonzero(run_starts(blocks)), len(blocks))
+        for part in cuts(parcels, _VECTORS_AT_ONCE):
+            ends = parcels[part.start : part.stop + 1]
+            packed, ends = rows[ends[0] : ends[-1]], ends - ends[0]
+            data = to_strings(vectors[packed].view(np.uint8).ravel(), ends * vectors[0].nbytes).cast(pa.binary())
+            columns = [blocks[parcels[part]], to_lists(nodes[packed], ends), to_lists(floors[packed], ends), data]
+            yield pa.record_batch(columns, ["block", "members", "floors", "vectors"])
+
+
+def _compare_members(circles: pa.Table, parcels: pa.Table, *, per_circle: int, keep: int) -> pa.Table:
     """Offer each member of a circle the best few others that beat its floor, unless both were there before."""
-    members = members.sort_by("member")
-    nodes, vectors, floors = members["member"].to_numpy(), vectors_of(members), members["floor"].to_numpy()
+    nodes, order = np.unique(from_lists(parcels["members"])[0], return_index=True)
+    vectors = from_strings(parcels["vectors"])[0].reshape(len(nodes), -1)[order].view(np.float32)
+    floors = from_lists(parcels["floors"])[0][order]
     seats, fresh = _seat(circles, nodes)
     width, found = seats.shape[1], []
     for start in range(0, len(seats), _CIRCLES_AT_ONCE):
