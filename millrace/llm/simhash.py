@@ -14,7 +14,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import project, summarize
@@ -65,12 +65,20 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each group of `near_duplicate_groups`: that of the smallest id."""
+    """Keep exactly one row, with all its columns, of each group of `near_duplicate_groups`: that of the smallest id.
+
+    The texts meet only the keys of the documents that lose a row. Those are stored, so Spark knows their size: it
+    leaves the texts where they are while the keys fit its broadcast limit, and shuffles them beyond that.
+    """
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
+    counted = summarize(groups, ["doc_key", "is_first"], copies="count(1)")
+    losing = Stored(counted.where("copies > 1 OR NOT is_first"), repeated_firsts="count_if(is_first)")
     keyed = docs.select(F.expr(DOC_KEY).alias("doc_key"), F.struct("*").alias("document"))
-    # Spark applies this limit before the shuffle too, so a row that is repeated very often does not pile up.
-    once = keyed.withColumn("copy", F.row_number().over(Window.partitionBy("doc_key").orderBy("doc_key")))
-    return once.where("copy = 1").join(groups.where("is_first"), "doc_key", "left_semi").select("document.*")
+    kept = keyed.join(losing.rows, "doc_key", "left_anti")
+    if losing.measured["repeated_firsts"]:
+        repeated = keyed.join(losing.rows.where("is_first"), "doc_key", "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["doc_key"]))
+    return kept.select("document.*")
 
 
 def block_masks(count: int, max_distance: int) -> list[int]:
