@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 from millrace.frames import extend, project, summarize
 from millrace.llm.storage import Stored
-from millrace.llm.suffix_array import suffix_array
+from millrace.llm.suffix_array import even_groups, suffix_array
 from millrace.llm.texts import DOC_KEY, with_findings
 from millrace.operators.ordered import following, running_max, running_min
 
 _RISING_NUMBER = "monotonically_increasing_id()"
+_IN_SEQUENCE = "PARTITION BY doc_key, sequence"
+# A word or two recur by chance. A line of 20 characters does not, even if it has no spaces, like a URL or Chinese text.
+_MIN_WORDS = 3
+_WORDS = rf"if(line RLIKE r'(?s)\S.{{18}}\s*+\S', {_MIN_WORDS}, regexp_count(line, r'\S+'))"
 # The lines before the first cut, between every two, and after the last.
 _KEPT_LINES = """flatten(zip_with(
     array_prepend(cuts.end, 0), array_append(cuts.start, size(lines)), (low, high) -> slice(lines, low + 1, high - low)
@@ -44,19 +48,23 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
 def later_copies(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     """The ranges of lines that repeat earlier ones: doc_key, start and end (from 0, exclusive), none touching another.
 
-    A run of lines is a copy if it has `min_chars` characters, counting one for each line's end, and the same lines
-    start earlier: in a document of smaller id, or further up in the same one. The copy reaches as far as it agrees
+    A run of lines is a copy if the same lines start earlier: in a document of smaller id, or further up in the same
+    one. To rule out chance, it must have `min_chars` characters, counting one for each line's end, or else occur in
+    more than one document and hold three words or a line of 20 characters. The copy reaches as far as it agrees
     with that first occurrence. Lines end at U+000A and compare exactly. Null ids come first, texts under one id are
     ordered by hash, repeated rows count once, and a null text has no lines.
     """
-    positions = _repeated_lines(docs, min_chars)
-    suffixes, groups = suffix_array(positions)
-    # Each interval of the suffix array holds all occurrences of one run that is just long enough.
-    opens = running_max("if(lcp < needed, place, NULL)")
-    placed = groups.scan(suffixes.where("needed IS NOT NULL"), "place", interval=opens, next_lcp=following("lcp"))
+    suffixes, _ = suffix_array(_repeated_lines(docs, min_chars))
+    prefixes = Stored(extend(suffixes, depth="explode(depths)").drop("depths", "length", "remaining"))
+    # Each interval of the suffix array holds all occurrences of one run of `depth` lines.
+    groups, opens = even_groups(prefixes, "symbol", "depth"), running_max("if(lcp < depth, place, NULL)")
+    placed = Stored(groups.scan(prefixes.rows, "place", interval=opens, next_lcp=following("lcp"))).rows
+    prefixes.release()
+    run = ["interval", "depth"]
+    judged = summarize(placed, run, counts="any(depth >= long_from) OR min(doc_key) <> max(doc_key)")
     # As `interval` rises along the array, pairing it with a value restarts a running minimum in every interval.
     earliest = groups.scan(
-        Stored(placed).rows,
+        Stored(placed.join(Stored(judged.where("counts")).rows, run)).rows,
         "place",
         above=running_min("struct(-interval AS interval, at)"),
         below=running_min("struct(interval, at)", backward=True),
@@ -73,10 +81,13 @@ def later_copies(docs: DataFrame, min_chars: int = 50) -> DataFrame:
 
 
 def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
-    """The input of `suffix_array`, in corpus order; with each line, how many are `needed` from there for a copy."""
+    """The input of `suffix_array`, in corpus order; with each line, the `depths` of the runs to look up from there.
+
+    Runs of at least `long_from` lines have `min_chars` characters.
+    """
     keyed = project(docs, "text", doc_key=DOC_KEY)
     exploded = project(keyed, "doc_key", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    digested = project(exploded, "doc_key", "line_no", digest="unhex(md5(line))", chars="length(line) + 1")
+    digested = extend(exploded, digest="unhex(md5(line))", chars="length(line) + 1", words=_WORDS).drop("line")
     lines = Stored(digested.distinct())
     counted = summarize(lines.rows, ["digest"], copies="count(1)")
     ids = Stored(project(counted.where("copies > 1"), "digest", symbol=_RISING_NUMBER))
@@ -85,23 +96,32 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
     # All the windows below reuse this partitioning, and `at` follows it.
     ranged = repeated.drop("digest").repartitionByRange("doc_key")
     sequenced = extend(ranged, sequence="line_no - row_number() OVER (PARTITION BY doc_key ORDER BY line_no)")
-    within = "PARTITION BY doc_key, sequence"
     measured = extend(
         sequenced,
-        offset=f"sum(chars) OVER ({within} ORDER BY line_no) - chars",
-        total=f"sum(chars) OVER ({within})",
-        length=f"count(1) OVER ({within})",
-        remaining=f"max(line_no) OVER ({within}) - line_no + 1",
-    ).where(f"total >= {min_chars}")
-    needed = f"count(1) OVER ({within} ORDER BY offset RANGE BETWEEN CURRENT ROW AND {min_chars - 1} FOLLOWING)"
-    ready = extend(measured, needed=f"if(total - offset >= {min_chars}, {needed}, NULL)")
+        chars_before=f"sum(chars) OVER ({_IN_SEQUENCE} ORDER BY line_no) - chars",
+        words_before=f"sum(words) OVER ({_IN_SEQUENCE} ORDER BY line_no) - words",
+        all_chars=f"sum(chars) OVER ({_IN_SEQUENCE})",
+        all_words=f"sum(words) OVER ({_IN_SEQUENCE})",
+        length=f"count(1) OVER ({_IN_SEQUENCE})",
+        remaining=f"max(line_no) OVER ({_IN_SEQUENCE}) - line_no + 1",
+    ).where(f"all_chars >= {min_chars} OR all_words >= {_MIN_WORDS}")
+    needs = extend(measured, long_from=_lines_for(min_chars, "chars"), wordy_from=_lines_for(_MIN_WORDS, "words"))
+    ready = extend(needs, depths="array_distinct(array_compact(array(long_from, wordy_from)))")
     numbered = extend(ready.sortWithinPartitions("doc_key", "line_no"), at=_RISING_NUMBER)
-    positions = Stored(numbered.select("at", "symbol", "length", "remaining", "needed", "doc_key", "line_no"))
+    kept = ["at", "symbol", "length", "remaining", "depths", "long_from", "doc_key", "line_no"]
+    positions = Stored(numbered.select(kept))
     lines.release()
     ids.release()
     return positions
 
 
+def _lines_for(amount: int, unit: str) -> str:
+    """SQL for how many lines from this one on hold `amount` chars or words; null if the sequence ends before."""
+    frame = f"ORDER BY {unit}_before RANGE BETWEEN UNBOUNDED PRECEDING AND {amount - 1} FOLLOWING"
+    last = f"max(line_no) OVER ({_IN_SEQUENCE} {frame})"
+    return f"if(all_{unit} - {unit}_before >= {amount}, {last} - line_no + 1, NULL)"
+
+
 def _merged(runs: DataFrame) -> DataFrame:
     order = "PARTITION BY doc_key ORDER BY start"
     reached = extend(runs, reach=f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")

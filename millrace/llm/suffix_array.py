@@ -31,14 +31,19 @@ def suffix_array(symbols: Stored) -> tuple[DataFrame, Groups]:
     for step in doublings:
         step.release()
 
-    tasks = int(placed.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = Groups(placed.rows, ["symbol"], max(placed.count // (2 * tasks), _FEWEST_ROWS_PER_SLICE))
+    groups = even_groups(placed, "symbol")
     pairs = groups.scan(placed.rows, "place", theirs=previous("struct(at, ranks, remaining)"))
     kept = [*symbols.rows.columns, "place"]
     started = project(pairs, *kept, "theirs", mine="struct(at, ranks, remaining)", lcp="0L")
     return _common_prefixes(started, placed.rows).select(*kept, "lcp"), groups
 
 
+def even_groups(suffixes: Stored, *keys: str) -> Groups:
+    """The groups that `keys` form, sliced so that none takes more than its share of a task."""
+    tasks = int(suffixes.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return Groups(suffixes.rows, keys, max(suffixes.count // (2 * tasks), _FEWEST_ROWS_PER_SLICE))
+
+
 def _in_order(rows: DataFrame, name: str, *order: str) -> DataFrame:
     """Add a number that rises, with gaps, in the order of columns that together tell all rows apart."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
