@@ -13,7 +13,7 @@ from millrace.frames import extend, project, summarize
 from millrace.llm.storage import Stored
 from millrace.llm.suffix_array import even_groups, suffix_array
 from millrace.llm.texts import DOC_KEY, with_findings
-from millrace.operators.ordered import following, running_max, running_min
+from millrace.operators.ordered import running_max
 
 _RISING_NUMBER = "monotonically_increasing_id()"
 _IN_SEQUENCE = "PARTITION BY doc_key, sequence"
@@ -51,33 +51,19 @@ def later_copies(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     A run of lines is a copy if the same lines start earlier: in a document of smaller id, or further up in the same
     one. To rule out chance, it must have `min_chars` characters, counting one for each line's end, or else occur in
     more than one document and hold three words or a line of 20 characters. The copy reaches as far as it agrees
-    with that first occurrence. Lines end at U+000A and compare exactly. Null ids come first, texts under one id are
+    with any earlier occurrence. Lines end at U+000A and compare exactly. Null ids come first, texts under one id are
     ordered by hash, repeated rows count once, and a null text has no lines.
     """
     suffixes, _ = suffix_array(_repeated_lines(docs, min_chars))
     prefixes = Stored(extend(suffixes, depth="explode(depths)").drop("depths", "length", "remaining"))
     # Each interval of the suffix array holds all occurrences of one run of `depth` lines.
     groups, opens = even_groups(prefixes, "symbol", "depth"), running_max("if(lcp < depth, place, NULL)")
-    placed = Stored(groups.scan(prefixes.rows, "place", interval=opens, next_lcp=following("lcp"))).rows
+    placed = Stored(groups.scan(prefixes.rows, "place", interval=opens).drop("symbol", "place", "lcp")).rows
     prefixes.release()
     run = ["interval", "depth"]
-    judged = summarize(placed, run, counts="any(depth >= long_from) OR min(doc_key) <> max(doc_key)")
-    # As `interval` rises along the array, pairing it with a value restarts a running minimum in every interval.
-    earliest = groups.scan(
-        Stored(placed.join(Stored(judged.where("counts")).rows, run)).rows,
-        "place",
-        above=running_min("struct(-interval AS interval, at)"),
-        below=running_min("struct(interval, at)", backward=True),
-    )
-    # What two suffixes share is the smallest LCP between their places.
-    reaches = groups.scan(
-        Stored(earliest.where("above.at <> below.at")).rows,
-        "place",
-        down=running_min("if(above.at < below.at, struct(-interval AS interval, lcp), NULL)"),
-        up=running_min("if(below.at < above.at, struct(interval, next_lcp AS lcp), NULL)", backward=True),
-    )
-    runs = project(reaches, "doc_key", start="line_no", end="int(line_no + if(above.at < below.at, down.lcp, up.lcp))")
-    return _merged(runs)
+    judged = summarize(placed, run, first="min(at)", counts="any(depth >= long_from) OR min(doc_key) <> max(doc_key)")
+    copies = placed.join(Stored(judged.where("counts")).rows, run).where("at > first")
+    return _merged(project(copies, "doc_key", start="line_no", end="line_no + depth"))
 
 
 def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
@@ -106,7 +92,7 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
         remaining=f"max(line_no) OVER ({_IN_SEQUENCE}) - line_no + 1",
     ).where(f"all_chars >= {min_chars} OR all_words >= {_MIN_WORDS}")
     needs = extend(measured, long_from=_lines_for(min_chars, "chars"), wordy_from=_lines_for(_MIN_WORDS, "words"))
-    ready = extend(needs, depths="array_distinct(array_compact(array(long_from, wordy_from)))")
+    ready = extend(needs, depths=f"array_union({_depths('long_from')}, {_depths('wordy_from')})")
     numbered = extend(ready.sortWithinPartitions("doc_key", "line_no"), at=_RISING_NUMBER)
     kept = ["at", "symbol", "length", "remaining", "depths", "long_from", "doc_key", "line_no"]
     positions = Stored(numbered.select(kept))
@@ -122,6 +108,16 @@ def _lines_for(amount: int, unit: str) -> str:
     return f"if(all_{unit} - {unit}_before >= {amount}, {last} - line_no + 1, NULL)"
 
 
+def _depths(needed: str) -> str:
+    """SQL for the lengths of the runs from this line that count, but would not without their first or their last line.
+
+    Every longer run is covered by such runs within it, so their copies add up to the longest copies. A sequence has
+    at most two for each of its lines: the shortest that starts there, and the shortest that ends there.
+    """
+    longest = f"coalesce(lead({needed}) OVER ({_IN_SEQUENCE} ORDER BY line_no), remaining)"
+    return f"if(isnull({needed}), array(), sequence({needed}, greatest({needed}, {longest})))"
+
+
 def _merged(runs: DataFrame) -> DataFrame:
     order = "PARTITION BY doc_key ORDER BY start"
     reached = extend(runs, reach=f"max(end) OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
