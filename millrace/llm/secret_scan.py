@@ -54,7 +54,7 @@ KINDS = (
     Kind("session_id", "identifier", "ASIA[A-Z0-9]{16,}", hints=("ASIA",)),
     Kind("account", "identifier", _assignment("user(?:name)?|login|(?:client|key)_?id", r"[\w.@-]+"), hints=(":", "=")),
     Kind("short_secret", "secret", _assignment("pwd|pass(?:phrase)?|pin", r"""[^\s"';,]+"""), hints=(":", "=")),
-    Kind("url_password", "secret", r"(?<=:)[^\s:/@]{1,128}+(?=@)", hints=("://",)),
+    Kind("url_password", "secret", r"(?<=:)[^\s:/@]++(?=@)", hints=("://",)),
     Kind("blob", "secret", r"(?<![\w+/.-])[\w+/-]{32,}={0,2}", check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
     Kind("url", "endpoint", r"""\b[a-z][a-z0-9+]{1,15}://[^\s/?#"']+""", hints=("://",)),
     Kind("host", "endpoint", _assignment("host(?:name)?|server|endpoint", r"[\w-]++\.[\w.-]+"), hints=(":", "=")),
