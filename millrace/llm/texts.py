@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -30,6 +31,11 @@ def byte_class(pattern: bytes) -> bytes:
 NON_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 
 
+def ascii_lower(text: str) -> str:
+    """SQL for a text with A-Z in lower case and all other characters as they are."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 class Words:
     """The words of some texts: the longest runs of bytes of a class. A null text has none.
 

@@ -3,9 +3,10 @@
 import os
 import random
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import frame
+from tests.support import frame, rows
 
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING = ("doc_key", "document", "spans", "score", "fingerprint", "lines", "block", "node", "at", "start", "a.b c")
@@ -30,6 +31,14 @@ def data_dir(scale: str = "sf0.001") -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def stated(statement: str, scale: str = "sf0.01") -> list[dict]:
+    """What a DuckDB statement over the corpus tables returns."""
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{data_dir(scale)}/{name}.parquet").create_view(name)
+        return rows(database.sql(statement).to_arrow_table())
+
+
 def documents(spark: SparkSession, pairs: list[tuple]) -> DataFrame:
     """(doc_id, text) pairs as a table of several partitions, with a column "extra" under every clashing name."""
     extras = dict.fromkeys(CLASHING, "extra")
@@ -37,14 +46,18 @@ def documents(spark: SparkSession, pairs: list[tuple]) -> DataFrame:
     return frame(spark, schema, [{"doc_id": doc_id, "text": text, **extras} for doc_id, text in pairs])
 
 
+def ascii_lower(text: str | None) -> str:
+    return (text or "").encode().lower().decode()
+
+
 def prose(draw: random.Random, words: int, syllables: str = "an er in on th re st ou ea ti") -> str:
     """Words of one to three syllables."""
     return " ".join("".join(draw.choices(syllables.split(), k=draw.randint(1, 3))) for _ in range(words))
 
 
-def tuples(rows: DataFrame, *names: str) -> list[tuple]:
+def tuples(table: DataFrame, *names: str) -> list[tuple]:
     """Some columns of all rows, in an order that tolerates nulls."""
-    return ordered(map(tuple, rows.select(*names).collect()))
+    return ordered(map(tuple, table.select(*names).collect()))
 
 
 def ordered(records) -> list:
