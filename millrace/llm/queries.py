@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from millrace.frames import project
 from millrace.llm import chat, pieces
+from millrace.llm.collocations import find_collocations
 from millrace.llm.decontamination import find_contamination
+from millrace.llm.language_id import LanguageModel
+from millrace.llm.lexical_search import ranked_search
 from millrace.llm.line_dedup import deduplicate_lines
 from millrace.llm.lm_scoring import cross_entropy_difference
 from millrace.llm.neighbours import NeighbourIndex
@@ -21,6 +24,9 @@ from millrace.llm.url_filter import judge_urls
 # The fifth of the documents whose labels no model may learn from.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
+# The third of the documents whose language the language model may not learn from.
+LANGUAGE_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+
 URL_RULES = {
     "org/": "allow",
     "example.org/es/": "block",
@@ -59,6 +65,57 @@ FROM (SELECT doc_id, len(words) AS n_words FROM worded WHERE item_id IS NULL) LE
 GROUP BY doc_id, n_words
 """
 
+# What `phrase_collocations` returns, in DuckDB SQL over the table `documents`.
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, words, count(*) AS f
+    FROM (SELECT lang, unnest(flatten([[words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]
+        FOR size IN [1, 2, 3]])) AS words FROM pieces)
+    GROUP BY ALL
+), candidates AS (
+    SELECT lang, words, f AS a FROM counts WHERE len(words) > 1 AND f >= 10
+), absorbing AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, a AS longer FROM candidates WHERE len(words) = 3
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, head.f AS l, rest.f AS r,
+        (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[1:k]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[k + 1:]
+    ANTI JOIN absorbing ON absorbing.lang = c.lang AND absorbing.words = c.words AND 100 * longer >= 50 * a
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+# What `ranked_documents` returns, in DuckDB SQL over the tables `documents` and `benchmark`.
+RANKED_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT DISTINCT item_id, text FROM benchmark)
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(tf) OVER (PARTITION BY doc_id) AS size, sum(tf) OVER () AS all_terms,
+        count(*) OVER (PARTITION BY term) AS df, count(DISTINCT doc_id) OVER () AS all_docs
+    FROM terms WHERE doc_id IS NOT NULL GROUP BY doc_id, term
+), scores AS (
+    SELECT asked.item_id, postings.doc_id, sum(floor(1000 * ln((2 * all_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * size * all_docs // all_terms))))::BIGINT AS score
+    FROM terms asked JOIN postings USING (term) WHERE asked.doc_id IS NULL GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of the corpus."""
@@ -162,6 +219,23 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return QualityModel.fit(docs, project(labels.where(f"NOT {HELD_OUT}"), "doc_id", label="quality"))
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return find_collocations(read(spark, data_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language as read from its text, and whether its label was held out from the model."""
+    docs = read(spark, data_dir, "documents")
+    predicted = LanguageModel.fit(docs.where(f"NOT {LANGUAGE_HELD_OUT}")).predict(docs)
+    return project(predicted, "doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score", "family")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by BM25."""
+    return ranked_search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
 def _looks_bad(html: Column) -> Column:
     """A rough label for pages that nobody has rated: the visible text has a spam word or is over a tenth symbols."""
     visible = F.regexp_replace(html, "<[^<>]*>", " ")
