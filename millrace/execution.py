@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,12 @@ def meanwhile(spark: SparkSession, write: Callable[[], object]) -> Iterator[None
         started.result()
 
 
+def first_line(error: Exception) -> str:
+    """What an error says, without the plans and stack traces that Spark appends."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().partition("\n")[0]
+
+
 def with_retries(write: Callable[[], None], attempts: int = 3, pause_seconds: float = 1.0) -> None:
     """Call a write that is safe to repeat until it succeeds. The error of the last attempt is raised."""
     for attempt in range(1, attempts):

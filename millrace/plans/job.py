@@ -17,8 +17,8 @@ from millrace.operators.routing import topic_table
 from millrace.operators.traffic import account
 from millrace.sinks.dispatch import Sink, raise_failures, run_loggers, status_report
 from millrace.sinks.table import Table
-from millrace.sources.tables import read_table
-from millrace.streaming.base import ContinuousJob
+from millrace.sources.tables import read_table, stream_table
+from millrace.streaming.base import BATCH_BYTES, ContinuousJob
 from millrace.streaming.replay import replay
 from millrace.workspace import Folder, scratch_folder
 
@@ -31,7 +31,7 @@ class Job:
         self._data_dir = str(data_dir)
         self._config_path = str(config or data_dir)
         self._output = Folder(spark, str(output_dir)) if output_dir else None
-        self._is_trial = not output_dir
+        self.is_trial = not output_dir
         self._lock = threading.Lock()
 
     @property
@@ -45,6 +45,10 @@ class Job:
         """An input table, with its declared schema."""
         return read_table(self.spark, self._data_dir, name)
 
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """The files that are in an input table's folder, and all that arrive there."""
+        return stream_table(self.spark, f"{self._data_dir}/{name}.parquet", name, maxBytesPerTrigger=str(batch_bytes))
+
     @cached_property
     def config(self) -> Configuration:
         """The drivers, loggers and rules."""
@@ -70,12 +74,21 @@ class Job:
         self.report("unresolved_rules", topics.join(resolved, "topic_name", "left_anti"))
         return items
 
-    def replay(self, job: ContinuousJob, capture: DataFrame, order: str, batches: int, stop_after: int | None) -> None:
+    def replay(
+        self, job: ContinuousJob, capture: DataFrame, order: str | Callable, batches: int, stop_after: int | None
+    ) -> None:
         """Feed a table through a continuous job. A trial, which has no `output_dir`, always rehearses a restart."""
-        if stop_after is None and self._is_trial:
+        if stop_after is None and self.is_trial:
             stop_after = batches // 2
         replay(job, capture, order, batches, stop_after)
 
+    def feed(self, job: ContinuousJob, follow: str | None, batches: int, stop_after: int | None) -> None:
+        """Run a continuous job over `data_points`: look for new files at the interval `follow`, or else replay it."""
+        if follow:
+            job.start(self.stream("data_points"), processingTime=follow).awaitTermination()
+        else:
+            self.replay(job, self.read("data_points"), "seq", batches, stop_after)
+
     def log(
         self,
         points: DataFrame,

@@ -2,26 +2,44 @@
 
 from __future__ import annotations
 
+import json
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.execution import with_retries
 from millrace.workspace import Folder
 
+# How much of a source's files one batch reads at most, unless a job is told otherwise.
+BATCH_BYTES = 256 << 20
+
+# Keeps operator state on disk, and saves only what a batch has changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_starting = threading.Lock()
+
 
 class ContinuousJob(ABC):
     """A streaming job that keeps its tables and its progress in one folder.
 
     After a stop, Spark repeats the batch that it had not acknowledged, so `write_batch` must be safe to repeat. No job
-    may drop a late row, so each keeps its state in a table, written last: unlike keyed operator state it needs no
-    watermark to stay out of memory, and lets a busy key be split over many tasks.
+    may drop a late row. Most therefore keep their state in a table, written last: it needs no watermark to stay out
+    of memory, and lets a busy key be split over many tasks. `settings` are Spark settings for this job's query alone.
     """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, settings: Mapping[str, str] | None = None):
         self.folder = folder
+        self.settings = dict(settings or {})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
@@ -31,6 +49,10 @@ class ContinuousJob(ABC):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         """Bring the tables up to date with one batch of the prepared stream."""
 
+    def keep_trying(self, write: Callable[[], None]) -> None:
+        """Repeat a failing write for as long as this job should."""
+        with_retries(write)
+
     def start(
         self, stream: DataFrame, after_batch: Callable[[int], None] | None = None, **trigger: str | bool
     ) -> StreamingQuery:
@@ -40,9 +62,56 @@ class ContinuousJob(ABC):
         """
 
         def handle(rows: DataFrame, batch: int) -> None:
-            with_retries(lambda: self.write_batch(rows, batch))
+            self.keep_trying(lambda: self.write_batch(rows, batch))
             if after_batch:
                 after_batch(batch)
 
         writer = self.prepare(stream).writeStream.foreachBatch(handle).trigger(**(trigger or {"availableNow": True}))
-        return writer.start(checkpointLocation=(self.folder / "progress").path)
+        with _set_meanwhile(stream.sparkSession, self.settings):
+            return writer.start(checkpointLocation=(self.folder / "progress").path)
+
+
+class Figures:
+    """A few numbers that a stream carries from batch to batch, saved in one small file per batch."""
+
+    def __init__(self, folder: Folder):
+        self._folder, saved = folder, folder.names("*.json")
+        self._last = json.loads(folder.read_text(saved[-1])) if saved else {"batch": -1, "before": {}, "after": {}}
+
+    @property
+    def batch(self) -> int:
+        """The last batch saved; -1 without any."""
+        return self._last["batch"]
+
+    @property
+    def latest(self) -> Counter:
+        """The numbers after that batch. One that was never set is 0."""
+        return Counter(self._last["after"])
+
+    def before(self, batch: int) -> Counter:
+        """The numbers that the current batch started from, also if it is being repeated."""
+        return Counter(self._last["before"]) if batch == self.batch else self.latest
+
+    def save(self, batch: int, numbers: Mapping[str, int]) -> None:
+        """Note the numbers after a batch, unless that has been done."""
+        if batch > self.batch:
+            entry = {"batch": batch, "before": self._last["after"], "after": dict(numbers)}
+            self._folder.publish_text(f"{batch:012}.json", json.dumps(entry))
+            self._last = entry
+
+
+@contextmanager
+def _set_meanwhile(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies its session's settings when it starts, so they need to hold only for that long."""
+    with _starting:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

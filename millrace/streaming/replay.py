@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from millrace.frames import extend
+from millrace.frames import estimated_bytes, extend
 from millrace.streaming.base import ContinuousJob
-from millrace.workspace import Folder
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 1 << 20
 
 
 class PlannedStop(Exception):
@@ -27,45 +31,56 @@ class _Drill:
             raise PlannedStop(f"Stopping after batch {batch} to rehearse a restart.")
 
 
-def replay(job: ContinuousJob, capture: DataFrame, order: str, batches: int, stop_after: int | None = None) -> None:
+def replay(
+    job: ContinuousJob,
+    capture: DataFrame,
+    order: str | Callable[[DataFrame, int], DataFrame],
+    batches: int,
+    stop_after: int | None = None,
+) -> None:
     """Run a job over a table as a file stream of about equal batches, in rising `order`.
 
-    With `stop_after`, the job is stopped once after it wrote that batch (counted from 0), and restarted from its
-    saved progress. A replay that is interrupted for real goes on with the batches that it has not released yet.
+    `order` is a column, or else a function that adds each row's `batch` itself. With `stop_after`, the job is stopped
+    once after it wrote that batch (counted from 0), and restarted from its saved progress. A replay that is
+    interrupted for real goes on with the batches that it has not released yet.
     """
-    feed = job.folder / "replay"
-    if not feed.names("_staged"):
-        _stage(capture, order, batches, feed)
-    stream = capture.sparkSession.readStream.schema(capture.schema).parquet((feed / "inbox" / "*").path)
+    spark, feed = capture.sparkSession, job.folder / "replay"
+    if not feed.has("_staged"):
+        cut = order if callable(order) else partial(_even_batches, order=order)
+        cut(capture, batches).write.parquet((feed / "waiting").path, "append", partitionBy="batch")
+        if not feed.names("waiting/batch=*"):
+            # One empty batch, so that the job still creates its tables.
+            capture.write.parquet((feed / "waiting" / "batch=0").path, "append")
+        feed.publish_text("_staged", "")
+    # Every partition of operator state costs a file per batch, and no adaptive planning merges the small ones.
+    worthwhile = estimated_bytes(capture) // _BYTES_PER_PARTITION + 4
+    job.settings.setdefault(_PARTITIONS, str(min(int(spark.conf.get(_PARTITIONS)), worthwhile)))
+    stream = spark.readStream.schema(capture.schema).parquet((feed / "inbox" / "*").path)
     drill = _Drill(stop_after)
 
-    def catch_up() -> None:
+    def run() -> None:
         drill.stopped = False
+        query = job.start(stream, drill.after_batch, processingTime="0 seconds")
         try:
-            job.start(stream, drill.after_batch).awaitTermination()
-        except StreamingQueryException:
-            if not drill.stopped:
-                raise
-
-    waiting = sorted(int(name.partition("=")[2]) for name in feed.names("waiting/batch=*"))
-    for number in waiting:
-        feed.move(f"waiting/batch={number}", f"inbox/{number}")
-        catch_up()
-    if not waiting:
-        catch_up()
-    if drill.stopped:
-        catch_up()
-
-
-def _stage(capture: DataFrame, order: str, batches: int, feed: Folder) -> None:
-    """Write the capture as a folder per batch, in one pass and without a shuffle."""
+            for name in [None, *sorted(feed.names("waiting/batch=*"), key=lambda name: (len(name), name))]:
+                if name:
+                    feed.move(f"waiting/{name}", f"inbox/{name.partition('=')[2]}")
+                # The first wait can end on a look into the inbox that began before the files came.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+    try:
+        run()
+    except StreamingQueryException:
+        if not drill.stopped:
+            raise
+        run()
+
+
+def _even_batches(capture: DataFrame, batches: int, order: str) -> DataFrame:
     position = f"double({order})"
     shares = [number / batches for number in range(1, batches + 1)]
     ends = capture.selectExpr(f"{position} AS position").approxQuantile("position", shares, 0.1 / batches)
-    if ends:
-        number = " + ".join(["0", *(f"int({position} > {end!r}D)" for end in ends[:-1])])
-        extend(capture, batch=number).write.parquet((feed / "waiting").path, "append", partitionBy="batch")
-    else:
-        # One empty batch, so that the job still creates its tables.
-        capture.write.parquet((feed / "waiting" / "batch=0").path, "append")
-    feed.publish_text("_staged", "")
+    return extend(capture, batch=" + ".join(["0", *(f"int({position} > {end!r}D)" for end in ends[:-1])]))

@@ -38,6 +38,14 @@ class Folder:
         """Whether an entry exists."""
         return self._files.exists(self._entry(name))
 
+    def create(self) -> None:
+        """Make the folder if it does not exist."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
+    def set_time(self, name: str, epoch_ms: int) -> None:
+        """Set when a file was last changed."""
+        self._files.setTimes(self._entry(name), epoch_ms, -1)
+
     def read_text(self, name: str) -> str:
         """Content of a small file."""
         stream = self._files.open(self._entry(name))
@@ -75,6 +83,20 @@ class Folder:
         return self._hadoop_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class OwnFolder(Folder):
+    """A folder that this run has made, which is the only kind that anything is ever removed from."""
+
+    @classmethod
+    def from_draft(cls, parent: Folder, draft: str, name: str) -> OwnFolder:
+        """Give a folder that this run has written its final name. Fails if that is taken."""
+        parent.move(draft, name)
+        return cls(parent.spark, (parent / name).path)
+
+    def remove(self, name: str) -> None:
+        """Delete an entry, if it exists."""
+        self._files.delete(self._entry(name), True)
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the session's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -2,7 +2,11 @@
 
 import json
 import math
+import time
+import uuid
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -82,12 +86,52 @@ def write_tables(folder: Path, **tables: list[dict]) -> Path:
     return folder
 
 
+def deliver(inboxes: Path, table: str, records: list[dict], schema: str | None = None) -> None:
+    """Let one more file arrive, whole, in the folder of a table."""
+    inbox = inboxes / f"{table}.parquet"
+    inbox.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(schema or table, records), inbox / "_unfinished")
+    (inbox / "_unfinished").rename(inbox / uuid.uuid4().hex)
+
+
+def eventually(condition: Callable[[], object], seconds: float = 240) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "The condition did not come true in time."
+        time.sleep(0.3)
+
+
+@contextmanager
+def following(job: Callable, spark: SparkSession, *folders: Path, **options) -> Iterator[Callable]:
+    """Keep a job following its inputs. Gives a function that waits for a condition, and raises if the job fails."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, session, *map(str, folders), follow="1 second", **options)
+
+        def until(condition: Callable[[], object]) -> Future:
+            eventually(lambda: running.done() or condition())
+            assert not running.done(), running.result()
+            return running
+
+        try:
+            yield until
+        finally:
+            for query in session.streams.active:
+                query.stop()
+
+
+def plain(path: Path) -> list[dict]:
+    """The rows that a Parquet reader finds which knows nothing but the folder."""
+    return rows(pq.read_table(path)) if any(path.glob("[!_]*/**/*.parquet")) else []
+
+
 def point(seq: int, **changes) -> dict:
     """An ordinary point that arrives `seq` seconds after the start."""
-    time = START + seq * SECOND
+    moment = START + seq * SECOND
     return {
         "seq": seq,
-        "recv_time": time,
+        "recv_time": moment,
         "topic_name": "mqtt/plant/path/hall/#",
         "system_type": "Mqtt",
         "system_name": "plant",
@@ -99,8 +143,8 @@ def point(seq: int, **changes) -> dict:
         "value_type": "Double",
         "value_text": f"{seq}.5",
         "status_code": "Good",
-        "source_time": time,
-        "server_time": time,
+        "source_time": moment,
+        "server_time": moment,
         **changes,
     }
 
@@ -128,15 +172,16 @@ def column(records: list[dict], name: str) -> list:
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal rows in any order; floats may differ by the order in which they were summed."""
-    actual, expected = sorted(actual, key=_without_floats), sorted(expected, key=_without_floats)
+    actual, expected = sorted(actual, key=_floats_last), sorted(expected, key=_floats_last)
     for got, wanted in zip(actual, expected, strict=False):
         assert _same(got, wanted), f"of {len(actual)} and {len(expected)} rows\n     got {got}\nexpected {wanted}"
     assert len(actual) == len(expected), (actual[len(expected) :] or expected[len(actual) :])[0]
 
 
-def _without_floats(record: dict) -> str:
-    plain = {name: value for name, value in record.items() if not isinstance(value, float | dict)}
-    return json.dumps(plain, sort_keys=True, default=str)
+def _floats_last(record: dict) -> tuple[str, list[str]]:
+    exact = {name: value for name, value in record.items() if not isinstance(value, float | dict)}
+    rounded = [f"{record[name]:.6g}" for name in sorted(record) if isinstance(record[name], float)]
+    return json.dumps(exact, sort_keys=True, default=str), rounded
 
 
 def _same(left, right) -> bool:
