@@ -4,48 +4,116 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from millrace.execution import first_line
 from millrace.frames import local_table, project
+from millrace.functions.literals import literal
 from millrace.functions.times import to_iso
 from millrace.operators.ordered import numbered
-from millrace.workspace import checkpoint
+from millrace.workspace import Folder, checkpoint
+
+# What a faulty or refused statement raises, when it is read or only when it meets the data.
+FAULTS = (PySparkException, Py4JJavaError, ValueError)
 
 _ANSWER = "row_no bigint, row_kind string, cells array<string>"
 _COMMENTS = r"(?:\s|--[^\r\n\\]*+[\r\n]|/\*(?:(?!/\*|\*/).)*+\*/)*+"
 _ONLY_LOOKS = re.compile(rf"(?is){_COMMENTS}(?:DESC|DESCRIBE|EXPLAIN|SHOW)\b")
 
+_CONFINED = {
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+    "spark.sql.sources.default": "parquet",
+}
+# The built-in functions that call any Java method.
+_REFLECTION = ("reflect", "try_reflect", "java_method")
+# Nodes of a parsed plan: those that work out a name or a statement only later, those that name a table or database,
+# and those that hold a further plan; the latter two with the member that has it.
+_COMPUTED = re.compile("WithUnresolvedIdentifier|ExecuteImmediate|Procedure")
+_NAMING = {
+    "UnresolvedRelation": "multipartIdentifier",
+    "UnresolvedTable": "multipartIdentifier",
+    "UnresolvedView": "multipartIdentifier",
+    "UnresolvedTableOrView": "multipartIdentifier",
+    "UnresolvedNamespace": "multipartIdentifier",
+    "UnresolvedIdentifier": "nameParts",
+}
+_HOLDING = {"ExplainCommand": "logicalPlan", "DescribeQueryCommand": "plan", "InsertIntoStatement": "table"}
+
 
 class SqlConsole:
-    """Runs statements in a session of its own, which sees the given tables under their keyword names.
+    """Runs statements in a session of its own, which sees the given tables under their keyword names and no others.
 
-    Queries, DESCRIBE, EXPLAIN and SHOW are accepted, and statements that would change anything are refused. That
-    guards against mistakes, but it is no sandbox: a query can do whatever the session's functions can.
+    Queries, DESCRIBE, EXPLAIN and SHOW are accepted. Statements are refused that would change anything, name a file or
+    a table of the catalog, or call Java methods.
     """
 
     def __init__(self, spark: SparkSession, /, **tables: DataFrame):
         self._spark, self._session = spark, spark.newSession()
+        self._own_names, self._has_database = {name.lower() for name in tables}, False
         for setting, value in spark.conf.getAll.items() - self._session.conf.getAll.items():
             if spark.conf.isModifiable(setting):
                 self._session.conf.set(setting, value)
+        for setting, value in _CONFINED.items():
+            self._session.conf.set(setting, value)
+        self._state = self._session._jsparkSession.sessionState()
+        for name in _REFLECTION:
+            self._state.functionRegistry().dropFunction(self._state.sqlParser().parseFunctionIdentifier(name))
         shared_database = spark.conf.get("spark.sql.globalTempDatabase")
         for name, rows in tables.items():
             passage = f"millrace_{uuid.uuid4().hex}"
             rows.createGlobalTempView(passage)
-            passed = self._session.table(f"{shared_database}.{passage}")
-            passed.createOrReplaceTempView(f"`{name.replace('`', '``')}`")
+            self._session.table(f"{shared_database}.{passage}").createOrReplaceTempView(_quoted(name))
             spark.catalog.dropGlobalTempView(passage)
 
     def query(self, statement: str) -> DataFrame:
         """The typed result of a statement. Raises for a faulty one."""
+        self._check(self._state.sqlParser().parsePlan(statement))
         if not _ONLY_LOOKS.match(statement):
             # Only a query can be described, so a command fails to parse here instead of running.
             self._session.sql(f"DESCRIBE QUERY {statement}")
         return self._session.sql(statement)
 
+    @contextmanager
+    def own_database(self, folder: Folder) -> Iterator[None]:
+        """Give the console an empty database in a new folder. Both go when the block ends, with what is left there."""
+        if folder.has(""):
+            raise FileExistsError(f"{folder.path} is not a new folder.")
+        name = f"millrace_{uuid.uuid4().hex}"
+        self._session.sql(f"CREATE DATABASE {name} LOCATION {literal(folder.path)}")
+        self._session.catalog.setCurrentDatabase(name)
+        self._has_database = True
+        try:
+            yield
+        finally:
+            self._session.sql(f"DROP DATABASE {name} CASCADE")
+
+    def own_schemas(self) -> dict[str, StructType]:
+        """The layout of each table in the console's own database."""
+        names = [row.tableName for row in self._session.sql("SHOW TABLES").collect() if not row.isTemporary]
+        return {name: self._session.table(_quoted(name)).schema for name in names}
+
+    def change(self, statement: str, kind: str) -> None:
+        """Run a `CreateTable` or an `InsertIntoStatement`, as Spark's parser calls them, in the own database."""
+        plan = self._state.sqlParser().parsePlan(statement)
+        if plan.nodeName() != kind or not self._has_database:
+            raise ValueError(f"Only a plain {kind} is accepted here, not {plan.nodeName()}.")
+        self._check(plan)
+        if kind == "CreateTable":
+            spec = plan.tableSpec()
+            stores_elsewhere = spec.location().isDefined() or spec.optionExpression().options().nonEmpty()
+            provider = spec.provider().get() if spec.provider().isDefined() else "parquet"
+            if stores_elsewhere or spec.serde().isDefined() or provider.lower() != "parquet":
+                raise ValueError("A table is kept as Parquet in its owner's folder, and takes no location or options.")
+        self._session.sql(statement)
+
     def execute(self, statement: str) -> DataFrame:
         """A `header` row of column names and then `data` rows of text `cells`, or else a single `error` row.
 
@@ -58,16 +126,33 @@ class SqlConsole:
             renamed = result.toDF(*(f"c{index}" for index in range(len(cells))))
             placed = project(renamed, cells=f"array({', '.join(cells)})", place="monotonically_increasing_id()")
             data = checkpoint(placed)
-        except (PySparkException, Py4JJavaError) as error:
-            return local_table(self._spark, [(0, "error", [_message(error)])], _ANSWER)
+        except FAULTS as error:
+            return local_table(self._spark, [(0, "error", [first_line(error)])], _ANSWER)
         header = local_table(self._spark, [(0, "header", result.columns)], _ANSWER)
         return header.union(numbered(data, ["place"]).selectExpr("number + 1", "'data'", "cells"))
 
+    def _check(self, plan: Any) -> None:
+        """Refuse a parsed statement that names anything but the console's tables and its own subqueries."""
+        kind = plan.nodeName()
+        if _COMPUTED.search(kind):
+            raise ValueError("Names and statements must be spelled out.")
+        if kind in _NAMING and (parts := _items(getattr(plan, _NAMING[kind])())):
+            is_own = self._has_database or parts[0].lower() in self._own_names
+            in_catalog = not is_own and self._session.catalog.tableExists(_quoted(parts[0]))
+            if len(parts) > 1 or kind == "UnresolvedNamespace" or in_catalog:
+                raise ValueError(f"{'.'.join(parts)} is none of the tables that this statement may use.")
+        held = [getattr(plan, _HOLDING[kind])()] if kind in _HOLDING else []
+        for inner in (*_items(plan.children()), *_items(plan.innerChildren()), *held):
+            self._check(inner)
+
 
 def _as_text(column: str, data_type: str) -> str:
     return to_iso(column) if data_type == "timestamp" else f"string({column})"
 
 
-def _message(error: PySparkException | Py4JJavaError) -> str:
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0]
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
+def _items(sequence: Any) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
