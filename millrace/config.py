@@ -77,8 +77,8 @@ class Rule:
 class Logger:
     """A consumer of points. `destination` is its measurement, database, index or topic, depending on its kind.
 
-    `database_type` and `table_name` are for Jdbc loggers. `root_nodes` are the (system, node id) pairs below which a
-    Neo4j logger replicates address spaces.
+    `database_type`, `table_name` and the statements are for Jdbc loggers. `root_nodes` are the (system, node id) pairs
+    below which a Neo4j logger replicates address spaces.
     """
 
     logger_id: str
@@ -92,6 +92,9 @@ class Logger:
     queue_size: int = 10000
     database_type: str | None = None
     table_name: str | None = None
+    create_statements: tuple[str, ...] = ()
+    insert_statement: str | None = None
+    query_statement: str | None = None
     root_nodes: tuple[tuple[str, str], ...] = ()
     rules: tuple[Rule, ...] = ()
 
@@ -139,6 +142,7 @@ class Configuration:
             if "custom_json" in record:
                 record["custom_json"] = JsonPaths(**record["custom_json"])
         for record in records["loggers"]:
+            record["create_statements"] = tuple(filter(None, record.get("create_statements", ())))
             roots = filter(None, record.get("root_nodes", ()))
             record["root_nodes"] = tuple((root.get("system_name"), root.get("node_id")) for root in roots)
         return cls(

@@ -121,7 +121,7 @@ class HistoryCalls:
         usable = "window_start <= window_end"
         ends = {"start": f"min(IF({usable}, window_start, NULL))", "end": f"max(IF({usable}, window_end, NULL))"}
         self.windows, overall = checkpoint_and_measure(history_windows(requests, loggers), **ends)
-        self._overall = overall["start"] or 0, overall["end"] or 0
+        self.overall = overall["start"] or 0, overall["end"] or 0
         self._spans = summarize(self.windows.where(usable), ["system_name"], **ends).take(_SYSTEMS_IN_FILTER + 1)
 
     def narrow(self, rows: DataFrame, time: str, is_system: Callable[[str], str] | None = None) -> DataFrame:
@@ -134,9 +134,9 @@ class HistoryCalls:
         def between(start: int, end: int) -> str:
             return f"{time} >= {unit}({start}) AND {time} < {unit}({end + 1})"
 
-        tests = [between(*self._overall)]
+        tests = [between(*self.overall)]
         if "source_month" in rows.columns:
-            first, last = (utc_month(f"timestamp_millis({millis})") for millis in self._overall)
+            first, last = (utc_month(f"timestamp_millis({millis})") for millis in self.overall)
             tests.append(f"source_month BETWEEN {first} AND {last}")
         if is_system and len(self._spans) <= _SYSTEMS_IN_FILTER:
             asked = (f"{is_system(literal(system))} AND {between(start, end)}" for system, start, end in self._spans)

@@ -17,10 +17,20 @@ from millrace.frames import extend, local_table, union_all
 from millrace.functions.literals import literal, one_of
 from millrace.functions.times import from_iso
 from millrace.operators import requests
+from millrace.operators.routing import taken_by
 from millrace.operators.user_sql import SqlConsole
 from millrace.plans.job import Job
-from millrace.sinks import history, influx, iotdb
-from millrace.sinks.dispatch import SINKS, Sink, raise_failures, run_loggers, status_report, written_table
+from millrace.sinks import history, influx, iotdb, own_tables
+from millrace.sinks.dispatch import (
+    Sink,
+    logger_folder,
+    raise_failures,
+    run_loggers,
+    sink_of,
+    status_report,
+    written_table,
+)
+from millrace.sinks.own_tables import OwnTables
 from millrace.sinks.table import Table
 from millrace.workspace import Folder
 
@@ -34,6 +44,15 @@ DEFAULT_STATEMENTS = (
     "SELECT missing FROM history",
 )
 
+# The statements of `custom_sql_logger` for a logger that has none of its own.
+DEFAULT_CREATE = """CREATE TABLE IF NOT EXISTS readings
+    (site STRING, node STRING, tag STRING, ts TIMESTAMP, seen TIMESTAMP, num DOUBLE, txt STRING, quality STRING)"""
+DEFAULT_INSERT = "INSERT INTO readings VALUES (?,?,?,?,?,?,?,COALESCE(NULLIF(?,''),'Good'))"
+DEFAULT_QUERY = """SELECT DISTINCT ts, seen, num, txt, quality FROM readings
+    WHERE site=? AND ? IN (node,tag) AND ts>=? AND ts<=?"""
+
+_OWN_ANSWERS = """request_id bigint, logger_id string, source_us bigint, server_us bigint, value_number double,
+    value_text string, status string"""
 _HISTORY_KINDS = ("Jdbc", "InfluxDB", "IoTDB")
 _HISTORY_ROWS = """logger_id string, table_name string, sys string, nodeid string, address string,
     sourcetime timestamp, server_us bigint, numericvalue double, stringvalue string, status string"""
@@ -59,7 +78,7 @@ def history_per_logger(
     tables = [
         extend(history.shown(table.read()), logger_id=literal(logger.logger_id), table_name=literal(logger.table_name))
         for logger in loggers
-        if (table := written_table(job.output, logger))
+        if isinstance(table := written_table(job.output, logger), Table)
     ]
     return union_all([local_table(spark, [], _HISTORY_ROWS), *tables])
 
@@ -80,20 +99,23 @@ def logged_history_requests(
     loggers, calls = job.config.enabled_loggers(*_HISTORY_KINDS), job.read("client_requests")
 
     def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
+        if sink_of(logger) is own_tables.write:
+            return own_tables.write(points, logger, folder, job.read("stored_history"))
         if logger.logger_kind == "Jdbc":
             history.start_from(job.read("stored_history"), logger, folder)
-        return SINKS[logger.logger_kind](points, logger, folder)
+        return sink_of(logger)(points, logger, folder)
 
     if not skip_logging:
         _log(job, loggers, write)
     stores = {logger: table for logger in loggers if (table := written_table(job.output, logger))}
+    stores = {logger: table for logger, table in stores.items() if logger.query_statement or isinstance(table, Table)}
     answering = one_of("logger_id", [logger.logger_id for logger in stores])
     unanswered = [
         extend(requests.history_windows(calls, list(stores)).where("unreadable"), reason="'unreadable time'"),
         extend(requests.of_kind(calls, "history").where(f"{answering} IS NOT TRUE"), reason="'no such history store'"),
     ]
     job.report("unanswered_requests", union_all(unanswered).select("request_id", "logger_id", "reason"))
-    answers = concurrently(spark, *(partial(_answer, calls, logger, table.read()) for logger, table in stores.items()))
+    answers = concurrently(spark, *(partial(_answer, calls, logger, table) for logger, table in stores.items()))
     empty = local_table(spark, [], _HISTORY_ANSWERS)
     return union_all([empty, *answers]).select(empty.columns).fillna("", "status")
 
@@ -122,7 +144,10 @@ def logged_sql_requests(
         _log(job, loggers)
     consoles = {}
     for logger, as_configured in zip(loggers, configured, strict=True):
-        if table := written_table(job.output, logger) or written_table(job.output, as_configured):
+        table = written_table(job.output, logger) or written_table(job.output, as_configured)
+        if isinstance(table, OwnTables):
+            consoles[logger.logger_id] = SqlConsole(spark, **table.read_all())
+        elif table:
             rows = table.read().select(history.COLUMNS)
             consoles[logger.logger_id] = SqlConsole(spark, **{"history": rows, logger.table_name: rows})
     if calls is None:
@@ -139,6 +164,47 @@ def logged_sql_requests(
     return union_all([local_table(spark, unsupported, _SQL_ANSWERS), *concurrently(spark, *questions)])
 
 
+def custom_sql_logger(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | None = None,
+    skip_logging: bool = False,
+    create: str = DEFAULT_CREATE,
+    insert: str = DEFAULT_INSERT,
+    query: str = DEFAULT_QUERY,
+) -> DataFrame:
+    """Log into tables of the user's own design, and answer history calls from them, by each Jdbc logger's statements.
+
+    The three options stand in for statements that a logger's configuration lacks. The insert runs for the stored
+    history and for every point, binding system, node id, address, source time, server time, number, text and status.
+    The query binds a call's system, node, start and end, and returns the last five of those. A faulty statement goes
+    to the table `faulty_statements` and stops no other logger.
+    """
+    job = Job(spark, data_dir, output_dir, config)
+    answers, faults = [local_table(spark, [], _OWN_ANSWERS)], []
+
+    def run(configured: Logger) -> None:
+        logger = replace(
+            configured,
+            create_statements=configured.create_statements or (create,),
+            insert_statement=configured.insert_statement or insert,
+            query_statement=configured.query_statement or query,
+        )
+        tables = OwnTables(logger, logger_folder(job.output, logger))
+        if not skip_logging:
+            with tables.noting_faults(logger.insert_statement):
+                tables.insert(taken_by(job.read("data_points"), [logger]), job.read("stored_history"))
+        with tables.noting_faults(logger.query_statement):
+            found = tables.answer(requests.HistoryCalls(job.read("client_requests"), [logger]))
+            answers.append(extend(found, logger_id=literal(logger.logger_id)))
+        faults.extend((logger.logger_id, *fault) for fault in tables.faults.items())
+
+    concurrently(spark, *(partial(run, logger) for logger in job.config.enabled_loggers("Jdbc")))
+    job.report("faulty_statements", local_table(spark, faults, "logger_id string, statement string, reason string"))
+    return union_all(answers)
+
+
 def _with_databases(loggers: Sequence[Logger], databases: Mapping[str, tuple[str, str]]) -> list[Logger]:
     def completed(logger: Logger) -> Logger:
         kind, name = databases.get(logger.logger_id, (history.DEFAULT_DATABASE_TYPE, logger.logger_id))
@@ -153,9 +219,11 @@ def _log(job: Job, loggers: Sequence[Logger], sink: Sink | None = None) -> None:
     raise_failures([outcome for outcome in outcomes if not isinstance(outcome.error, history.RefusedLoad)])
 
 
-def _answer(client_requests: DataFrame, logger: Logger, stored: DataFrame) -> DataFrame:
-    calls = requests.HistoryCalls(client_requests, [logger])
-    if logger.logger_kind == "Jdbc":
+def _answer(client_requests: DataFrame, logger: Logger, table: Table | OwnTables) -> DataFrame:
+    calls, stored = requests.HistoryCalls(client_requests, [logger]), table.read()
+    if isinstance(table, OwnTables):
+        found = table.answer(calls)
+    elif logger.logger_kind == "Jdbc":
         found = extend(requests.answer_history(calls, stored), series="nodeid", source_us="unix_micros(sourcetime)")
     elif logger.logger_kind == "InfluxDB":
         found = extend(influx.answer_history(calls, stored), series="tag", source_us="time_ms * 1000")

@@ -11,11 +11,22 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.config import PUBLISHER_KINDS, SERVER_KIND, Logger
-from millrace.execution import concurrently
+from millrace.execution import concurrently, first_line
 from millrace.frames import local_table
 from millrace.operators.keyed import marked_once, once
 from millrace.operators.routing import received_by, served_by, taken_by
-from millrace.sinks import cassandra, druid, graph, history, influx, iotdb, namespace, opensearch, publishers
+from millrace.sinks import (
+    cassandra,
+    druid,
+    graph,
+    history,
+    influx,
+    iotdb,
+    namespace,
+    opensearch,
+    own_tables,
+    publishers,
+)
 from millrace.sinks.table import Table
 from millrace.workspace import Folder, scratch_folder
 
@@ -67,10 +78,18 @@ def logger_folder(output: Folder, logger: Logger) -> Folder:
     return output / f"logger-{quote(logger.logger_id, safe='')}"
 
 
-def written_table(output: Folder, logger: Logger) -> Table | None:
+def sink_of(logger: Logger) -> Sink:
+    """What writes a logger's points: its own statements if it has them, and else the sink of its kind."""
+    return own_tables.write if _has_own_tables(logger) else SINKS[logger.logger_kind]
+
+
+def written_table(output: Folder, logger: Logger) -> Table | own_tables.OwnTables | None:
     """The main table that a logger has written below `output`, in this or an earlier run; None without one."""
-    if _reason_to_skip(logger):
+    if reason_to_skip(logger):
         return None
+    if _has_own_tables(logger):
+        folder = logger_folder(output, logger)
+        return own_tables.OwnTables(logger, folder) if folder.has("tables") else None
     table = Table(logger_folder(output, logger) / _MAIN_TABLES.get(logger.logger_kind, history.folder_name(logger)))
     return table if table.version else None
 
@@ -88,11 +107,11 @@ def run_loggers(
     """Write each logger's points through the sink of its kind, or through `sink`. A failure stops no other logger."""
 
     def run(logger: Logger) -> Outcome:
-        if reason := _reason_to_skip(logger):
+        if reason := reason_to_skip(logger):
             log.warning("Skipping logger %r: %s.", logger.logger_id, reason)
             return Outcome(logger, skipped=reason)
         try:
-            write = sink or SINKS[logger.logger_kind]
+            write = sink or sink_of(logger)
             select = served_by if logger.logger_kind == SERVER_KIND else taken_by
             return Outcome(logger, table=write(select(points, [logger]), logger, logger_folder(output, logger)))
         except Exception as error:
@@ -114,16 +133,21 @@ def status_report(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame
 
     def status(outcome: Outcome) -> tuple[str, str | None]:
         if outcome.error:
-            return "failed", str(outcome.error).strip().partition("\n")[0]
+            return "failed", first_line(outcome.error)
         return ("skipped", outcome.skipped) if outcome.skipped else ("written", None)
 
     records = [(outcome.logger.logger_id, *status(outcome)) for outcome in outcomes]
     return local_table(spark, records, "logger_id string, status string, reason string")
 
 
-def _reason_to_skip(logger: Logger) -> str | None:
+def reason_to_skip(logger: Logger) -> str | None:
+    """Why a logger cannot write anything as it is configured, if so."""
     if logger.logger_kind not in SINKS:
         return f"unknown kind {logger.logger_kind!r}"
     if logger.logger_kind == "Jdbc" and not history.duplicate_rule(logger):
         return f"unknown database type {logger.database_type!r}"
     return publishers.format_problem(logger) if logger.logger_kind in PUBLISHER_KINDS else None
+
+
+def _has_own_tables(logger: Logger) -> bool:
+    return logger.logger_kind == "Jdbc" and bool(logger.create_statements and logger.insert_statement)

@@ -61,6 +61,17 @@ def last_rows(points: DataFrame) -> DataFrame:
     return _split_values(last_per_key(_keyed(points), KEY))
 
 
+def all_rows(points: DataFrame) -> DataFrame:
+    """One history row per point, with the point's arrival key."""
+    return _split_values(_keyed(points), *arrival_key(points))
+
+
+def retentions(drivers: Sequence[Driver]) -> dict[str, int]:
+    """For how many microseconds each system that has a limit keeps its rows. Of several drivers the longest counts."""
+    limited = sorted((d for d in drivers if d.keep_seconds is not None), key=lambda driver: driver.keep_seconds)
+    return {driver.system_name: driver.keep_seconds * SECOND_US for driver in limited}
+
+
 def shown(rows: DataFrame, *more: str) -> DataFrame:
     """History rows for reports. Server times can lie in 1601, which many tools refuse, so they become `server_us`."""
     return project(rows, *("unix_micros(servertime) AS server_us" if c == "servertime" else c for c in COLUMNS), *more)
@@ -133,8 +144,7 @@ def purge(table: Table, drivers: Sequence[Driver]) -> DataFrame:
 
     Only months that lose rows are rewritten. Returns `cutoff` and `rows_before` per system and month.
     """
-    limited = sorted((d for d in drivers if d.keep_seconds is not None), key=lambda driver: driver.keep_seconds)
-    keep_us = {driver.system_name: driver.keep_seconds * SECOND_US for driver in limited}
+    keep_us = retentions(drivers)
     extent = {"rows_before": "count(*)", "oldest": "min(sourcetime)", "newest": "max(sourcetime)"}
     months = checkpoint(summarize(table.read(), ["sys", MONTH], **extent))
     # A row per configured system and calendar month.

@@ -44,6 +44,9 @@ _LOGGER_SETTINGS = {
     "block_size": "WriteParameters.BlockSize",
     "queue_size": "WriteParameters.QueueSize",
     "table_name": "SqlTableName",
+    "create_statements": "SqlCreateStatements",
+    "insert_statement": "SqlInsertStatement",
+    "query_statement": "SqlQueryStatement",
 }
 _DESTINATIONS = {
     "InfluxDB": "Measurement",

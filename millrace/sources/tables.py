@@ -42,7 +42,8 @@ SCHEMAS = {
     "loggers": """
         logger_id string, logger_kind string, enabled boolean, destination string, key_name string,
         message_format string, bulk_messages boolean, block_size int, queue_size int,
-        database_type string, table_name string, root_nodes array<struct<system_name: string, node_id: string>>""",
+        database_type string, table_name string, root_nodes array<struct<system_name: string, node_id: string>>,
+        create_statements array<string>, insert_statement string, query_statement string""",
     "logging_rules": "rule_id bigint, logger_id string, topic string, target_topic string",
     # Subscribes, unsubscribes and disconnects of the clients of the hub's own broker.
     "subscription_events": "seq bigint, event_time timestamp, client_id string, event_kind string, topic_name string",
@@ -59,7 +60,7 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Read the file or folder `<folder>/<name>.<file_format>` with the table's declared schema."""
     # A table that another job has appended to brings the names of its folders along as a column.
-    return spark.read.schema(SCHEMAS[name]).load(f"{folder}/{name}.{file_format}", file_format).drop("load")
+    return spark.read.schema(SCHEMAS[name]).load(f"{folder}/{name}.{file_format}", file_format).drop("batch")
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str, file_format: str = "parquet", **options: str) -> DataFrame:
