@@ -25,12 +25,12 @@ def write(field: int, wire_type: int, value: str) -> str:
     return _with("held", value, f"IF(held IS NULL, NULL, '{tag(field, wire_type):02X}' || {body})")
 
 
-def read(message: str) -> str:
+def read(message: str, levels: int = 1) -> str:
     """The fields of a message in their order; null if it is malformed.
 
-    Each has its `tag`, and its value as `data` for `BYTES` and as `number` for the other wire types.
+    Each has its `tag`, and its value as `data` for `BYTES` and as `number` for the other wire types. Spark copies
+    what a fold has gathered at each step, so long messages are read by several `levels` of short folds.
     """
-    # No field is shorter than two bytes, which bounds the steps. Those past the end do nothing.
     head = f"hex(substr({message}, state.next, 20))"
     varints = f"""named_struct('tag', regexp_extract({head}, '^{_VARINT}', 0),
         'following', regexp_extract({head}, '^{_VARINT}({_VARINT})'))"""
@@ -45,9 +45,17 @@ def read(message: str) -> str:
     fits = f"head.tag >= {tag(1, VARINT)} AND head.start + size <= length({message}) + 1"
     moved = f"IF({fits}, named_struct('next', head.start + size, 'fields', array_append(state.fields, {field})), NULL)"
     step = _with("varints", varints, _with("head", parsed, _with("size", size, moved)))
-    return f"""aggregate(sequence(0, length({message}) DIV 2),
-        named_struct('next', 1L, 'fields', CAST(array() AS {_FIELDS})),
-        (state, turn) -> IF(state.next <= length({message}), {step}, state)).fields"""
+    # No field is shorter than two bytes, which bounds the turns. Those past the end do nothing.
+    turns = f"sequence(0, int(pow(length({message}) DIV 2, {1 / levels}D)))"
+
+    def fold(start: str, turn: str) -> str:
+        return f"""aggregate({turns}, named_struct('next', {start}, 'fields', CAST(array() AS {_FIELDS})),
+            (state, turn) -> IF(state.next <= length({message}), {turn}, state))"""
+
+    for _ in range(levels - 1):
+        joined = "named_struct('next', run.next, 'fields', concat(state.fields, run.fields))"
+        step = _with("run", fold("state.next", step), joined)
+    return f"{fold('1L', step)}.fields"
 
 
 def every(fields: str, field: int, wire_type: int) -> str:

@@ -59,7 +59,7 @@ def sparkplug_wire_round_trip(spark: SparkSession, data_dir: str, output_dir: st
     payloads = Table(job.output / "payloads", ["seq"])
     payloads.insert_missing(sparkplug.encode_payloads(once(messages.select("seq", "system_name", "topic", "metrics"))))
     decoded = checkpoint(sparkplug.decode_payloads(spread(payloads.read())))
-    malformed = project(decoded.where("problem IS NOT NULL"), "* EXCEPT (metrics, problem)", reason="problem")
+    malformed = project(decoded.where("problem IS NOT NULL"), "* EXCEPT (header, metrics, problem)", reason="problem")
     Table(job.output / "quarantine", ["seq"]).insert_missing(malformed)
     metrics = project(decoded, "seq", "posexplode(metrics) AS (pos, metric)").selectExpr("seq", "pos", "metric.*")
     wire_hex = "IF(isnan(value_double), NULL, wire_hex) AS wire_hex"

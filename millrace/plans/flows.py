@@ -7,9 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.config import SERVER_KIND, Logger, rules_for
-from millrace.execution import meanwhile
-from millrace.frames import extend, project, spread, summarize
+from millrace.config import PUBLISHER_KINDS, SERVER_KIND, Logger, rules_for
+from millrace.execution import concurrently, meanwhile
+from millrace.frames import extend, project, spread, summarize, union_all
 from millrace.functions.points import HAS_VALUE, IS_LOGGABLE
 from millrace.functions.values import number_of
 from millrace.operators.address_space import NODE
@@ -19,8 +19,9 @@ from millrace.operators.lookups import Lookup
 from millrace.operators.routing import matching_rules
 from millrace.plans.job import Job, columns
 from millrace.sinks import history, namespace
+from millrace.sinks.dispatch import raise_failures, run_loggers
 from millrace.sinks.table import Table
-from millrace.sources import mqtt, opc, subscribed
+from millrace.sources import mqtt, opc, sparkplug, subscribed
 from millrace.workspace import checkpoint
 
 
@@ -69,6 +70,53 @@ def sparkplug_to_influx(spark: SparkSession, data_dir: str, output_dir: str | No
     return job.log(points, ["InfluxDB"], columns("measurement", "tag", "time_ms", "field_value", "field_text"))
 
 
+def sparkplug_bytes_to_loggers(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | None = None,
+    messages: DataFrame | None = None,
+) -> DataFrame:
+    """Take binary Sparkplug payloads into time-series points, and into the binary messages of Sparkplug publishers.
+
+    `messages` are by default the table `mqtt_messages`. Malformed payloads go to a quarantine. Returns the stored
+    points and the metrics of the single MQTT messages, as decoded from the outboxes' bytes.
+    """
+    job = Job(spark, data_dir, output_dir, config)
+    drivers, chosen = job.config.enabled_drivers("Mqtt", "SparkplugB"), {"formats": ["SparkplugB"], "bulk": False}
+    publishers = job.config.enabled_loggers(*PUBLISHER_KINDS, formats=["SparkplugB"])
+    unlisted = [logger for logger in publishers if logger not in job.config.enabled_loggers("Mqtt", **chosen)]
+    received = spread(of_systems(job.read("mqtt_messages") if messages is None else messages, drivers))
+    decoded = checkpoint(mqtt.decode_messages(sparkplug.unpack(received, drivers), drivers))
+    points = subscribed.decoded_points(decoded, rules_for(job.config.consumers, drivers))
+    points = checkpoint(extend(points, part="struct(topic_name, part.pos)"))
+
+    def stored(rows: DataFrame, logger: Logger) -> DataFrame:
+        named = ("measurement AS target", "tag AS name", "time_ms", "field_value AS value_number")
+        return project(rows, "'' AS topic_name", "seq", "part.pos", *named, value_text="field_text")
+
+    def sent(outbox: DataFrame, logger: Logger) -> DataFrame:
+        opened = sparkplug.decode_payloads(project(outbox, "seq", "part.*", "topic", payload="wire"))
+        metrics = extend(opened, metric="explode_outer(metrics)").where("metric IS NOT NULL")
+        return project(
+            extend(metrics, text=f"{sparkplug.plain_metric('metric')}.value_text"),
+            *("topic_name", "seq", "pos", "topic AS target", "metric.metric_name AS name", "metric.time_ms"),
+            value_number=number_of("text"),
+            value_text="IF(value_number IS NULL, text, NULL)",
+            message_seq="header.message_seq",
+            wire_hex="IF(isnan(metric.value_double), NULL, metric.wire_hex)",
+        )
+
+    *listed, _, _ = concurrently(
+        spark,
+        lambda: job.log(points, ["InfluxDB"], stored),
+        lambda: job.log(points, ["Mqtt"], sent, **chosen),
+        lambda: raise_failures(run_loggers(points, unlisted, job.output)),
+        lambda: Table(job.output / "quarantine", ["seq"]).insert_missing(once(mqtt.unreadable_messages(decoded))),
+    )
+    return union_all(listed)
+
+
 def opc_to_kafka(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Send the changes of the OPC UA nodes that Kafka loggers select as keyed JSON records.
 

@@ -14,6 +14,7 @@ from millrace.operators.keyed import arrival_key, once
 from millrace.operators.ordered import numbered
 from millrace.operators.routing import with_unified_topic
 from millrace.sinks.table import Table
+from millrace.sources.sparkplug import wire_bytes
 from millrace.workspace import Folder, checkpoint_and_measure
 
 DEFAULT_KAFKA_TOPIC = "Gateway"
@@ -105,22 +106,22 @@ def bulk_messages(points: DataFrame, logger: Logger, already_sent: int = 0) -> D
 def write(points: DataFrame, logger: Logger, folder: Folder, full_blocks_only: bool = False) -> Table:
     """Append messages for the points that the logger's outbox does not hold yet; numbering goes on where it ended.
 
-    With `full_blocks_only`, a bulk logger leaves the points of an unfilled last block for a later call.
+    With `full_blocks_only`, a bulk logger leaves the points of an unfilled last block for a later call. A Sparkplug
+    message has the bytes to send as `wire`, beside its `payload` as a struct.
     """
     if problem := format_problem(logger):
         raise ValueError(f"Logger {logger.logger_id!r}: {problem}.")
     outbox, already_sent = Table(folder / "outbox", arrival_key(points)), 0
     if outbox.version:
-        points, seen = checkpoint_and_measure(_unsent(points, logger, outbox), points="count(*)")
+        points, seen = checkpoint_and_measure(unsent(points, logger, outbox), points="count(*)")
         if not seen["points"]:
             return outbox
         if logger.bulk_messages or logger.format == "SparkplugB":
             already_sent = outbox.read().count()
-    if logger.bulk_messages:
-        blocks = bulk_messages(points, logger, already_sent)
-        outbox.append(blocks.where(f"points = {logger.block_size}") if full_blocks_only else blocks)
-    else:
-        outbox.append(single_messages(points, logger, already_sent))
+    messages = (bulk_messages if logger.bulk_messages else single_messages)(points, logger, already_sent)
+    if logger.bulk_messages and full_blocks_only:
+        messages = messages.where(f"points = {logger.block_size}")
+    outbox.append(extend(messages, wire=wire_bytes("payload")) if logger.format == "SparkplugB" else messages)
     return outbox
 
 
@@ -131,7 +132,8 @@ def write_with_lines(points: DataFrame, logger: Logger, folder: Folder) -> Table
     return outbox
 
 
-def _unsent(points: DataFrame, logger: Logger, outbox: Table) -> DataFrame:
+def unsent(points: DataFrame, logger: Logger, outbox: Table) -> DataFrame:
+    """The points that no message in the logger's outbox carries."""
     if not logger.bulk_messages:
         return outbox.missing(points)
     (lowest,) = points.selectExpr("coalesce(min(seq), 0)").first()

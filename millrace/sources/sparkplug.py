@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from millrace.config import Driver
 from millrace.frames import extend, project
 from millrace.functions import protobuf
-from millrace.functions.literals import switch
+from millrace.functions.literals import one_of, switch, translate
 from millrace.functions.protobuf import BYTES, FIXED32, FIXED64, VARINT
-from millrace.functions.records import named
-from millrace.functions.times import from_iso
+from millrace.functions.records import SPARKPLUG_TYPES, named
+from millrace.functions.times import from_iso, from_millis, to_iso
 from millrace.functions.values import number_of
 
 # Sparkplug's number for each value type. All others travel as String.
@@ -26,11 +29,15 @@ DATATYPES = {
     "UUID": 15,
 }
 
-# Number and wire type of a payload's list of metrics, and of the fields of a metric.
-_METRICS = (2, BYTES)
+# The value type that each further number is read as: the unsigned integers, which are widened, Text and Bytes.
+_FOREIGN_DATATYPES = {5: "Short", 6: "Integer", 7: "Long", 8: "Long", 14: "String", 17: "Bytes"}
+_UINT64 = 8
+
+# Number and wire type of the fields of a payload, and of those of a metric.
+_SENT, _METRICS, _SEQUENCE, _UUID = (1, VARINT), (2, BYTES), (3, VARINT), (4, BYTES)
 _NAME, _TIME, _DATATYPE, _IS_NULL = (1, BYTES), (3, VARINT), (4, VARINT), (7, VARINT)
 _INT, _LONG, _FLOAT, _DOUBLE = (10, VARINT), (11, VARINT), (12, FIXED32), (13, FIXED64)
-_BOOLEAN, _STRING = (14, VARINT), (15, BYTES)
+_BOOLEAN, _STRING, _RAW = (14, VARINT), (15, BYTES), (16, BYTES)
 
 _INT_BITS = {"Byte": 8, "Short": 16, "Integer": 32}
 
@@ -40,9 +47,61 @@ def encode_payloads(messages: DataFrame) -> DataFrame:
 
     A value that is null or does not fit its type is sent as null.
     """
-    metric = protobuf.write(*_METRICS, f"unhex({_metric_fields()})")
-    listed = f"transform(filter(coalesce(metrics, array()), m -> m.metric_name IS NOT NULL), m -> {metric})"
-    return extend(messages, payload=f"unhex(array_join({listed}, ''))").drop("metrics")
+    named_ones = "filter(coalesce(metrics, array()), m -> m.metric_name IS NOT NULL)"
+    return extend(messages, payload=f"unhex({_metrics(named_ones)})").drop("metrics")
+
+
+def wire_bytes(message: str) -> str:
+    """SQL for a `sparkplug_message` as the payload that a broker takes: time, metrics, sequence number and id."""
+    value_types = {metric_type: name for name, metric_type in SPARKPLUG_TYPES.items() if name in DATATYPES}
+    metric = named(
+        metric_name="m.metric_name",
+        value_type=translate("m.metric_type", value_types),
+        value_text="m.metric_value",
+        time_ms="m.metric_ms",
+    )
+    fields = (
+        protobuf.write(*_SENT, f"{message}.time_ms"),
+        _metrics(f"transform({message}.metrics, m -> {metric})"),
+        protobuf.write(*_SEQUENCE, f"bigint({message}.message_seq)"),
+        protobuf.write(*_UUID, f"binary({message}.uuid)"),
+    )
+    return f"unhex(concat({', '.join(fields)}))"
+
+
+def unpack(messages: DataFrame, drivers: Sequence[Driver]) -> DataFrame:
+    """Fill in the `metrics` of those messages of Sparkplug systems that bring only bytes. Works on streams too.
+
+    Adds `malformed`, which says why a payload cannot be read.
+    """
+    systems = one_of("system_name", [driver.system_name for driver in drivers if driver.encoding == "SparkplugB"])
+    is_packed = f"{systems} AND metrics IS NULL AND payload IS NOT NULL"
+    # The decoder takes longer to plan than this look does, which the scan answers from its statistics.
+    if not messages.isStreaming and messages.where(is_packed).isEmpty():
+        return extend(messages, malformed="string(NULL)")
+    decoded = decode_payloads(project(messages, message="struct(*)", payload=f"IF({is_packed}, payload, NULL)"))
+    metrics = f"IF(payload IS NULL OR problem IS NOT NULL, message.metrics, transform(metrics, m -> {plain_metric('m')}))"
+    kept = (f"message.{name}" for name in messages.columns if name != "metrics")
+    return project(decoded, *kept, metrics=metrics, malformed="problem")
+
+
+def plain_metric(metric: str) -> str:
+    """SQL for a metric of `decode_payloads` with a value type and text. Without a datatype, its value decides."""
+    datatype, whole, fraction = f"{metric}.datatype", f"{metric}.value_long", f"{metric}.value_double"
+    names = {str(number): name for name, number in DATATYPES.items()}
+    names |= {str(number): name for number, name in _FOREIGN_DATATYPES.items()}
+    by_value = f"CASE WHEN {whole} IS NOT NULL THEN 'Long' WHEN {fraction} IS NOT NULL THEN 'Double' ELSE 'String' END"
+    text = f"""CASE WHEN {whole} IS NULL THEN coalesce(string({fraction}), {metric}.value_text)
+        WHEN {datatype} = {DATATYPES["Boolean"]} THEN string({whole} != 0)
+        WHEN {datatype} = {DATATYPES["Date"]} THEN {to_iso(from_millis(whole))}
+        WHEN {datatype} = {_UINT64} THEN conv(hex({whole}), 16, 10)
+        ELSE string({whole}) END"""
+    return named(
+        metric_name=f"{metric}.metric_name",
+        value_type=f"coalesce({translate(f'string({datatype})', names)}, {by_value})",
+        value_text=text,
+        time_ms=f"{metric}.time_ms",
+    )
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
@@ -50,15 +109,26 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
 
     Fields may come in any order, and unknown ones are skipped. A null payload is an empty one. A metric has its
     bytes as `wire_hex`, its name, time and datatype, and at most one of value_long, value_double and value_text.
+    `header` has the payload's own time, sequence number and id.
     """
-    opened = extend(extend(messages, _bytes="coalesce(payload, X'')"), _fields=protobuf.read("_bytes"))
+    opened = extend(extend(messages, _bytes="coalesce(payload, X'')"), _fields=protobuf.read("_bytes", levels=4))
     parts = named(wire="wire", fields=protobuf.read("wire"))
     split = extend(opened, _metrics=f"transform({protobuf.every('_fields', *_METRICS)}, wire -> {parts})")
     problem = """CASE WHEN _fields IS NULL THEN 'malformed payload'
         WHEN exists(_metrics, m -> m.fields IS NULL) THEN 'malformed metric' END"""
     envelope = [name for name in messages.columns if name != "metrics"]
     metrics = f"IF(problem IS NULL, transform(_metrics, m -> {_typed_metric()}), array())"
-    return project(extend(split, problem=problem), *envelope, "problem", metrics=metrics)
+    header = named(
+        time_ms=protobuf.last("_fields", *_SENT),
+        message_seq=f"try_cast({protobuf.last('_fields', *_SEQUENCE)} AS INT)",
+        uuid=f"make_valid_utf8(string({protobuf.last('_fields', *_UUID)}))",
+    )
+    return project(extend(split, problem=problem), *envelope, "problem", header=header, metrics=metrics)
+
+
+def _metrics(listed: str) -> str:
+    metric = protobuf.write(*_METRICS, f"unhex({_metric_fields()})")
+    return f"array_join(transform({listed}, m -> {metric}), '')"
 
 
 def _metric_fields() -> str:
@@ -104,7 +174,7 @@ def _typed_metric() -> str:
         datatype=f"try_cast({field(_DATATYPE)} AS INT)",
         value_long=unless_null(f"coalesce({small}, {field(_LONG)}, bigint({field(_BOOLEAN)} != 0))"),
         value_double=unless_null(f"coalesce(double(float({single})), double({double}))"),
-        value_text=unless_null(f"make_valid_utf8(string({field(_STRING)}))"),
+        value_text=unless_null(f"make_valid_utf8(string(coalesce({field(_STRING)}, {field(_RAW)})))"),
     )
 
 
