@@ -17,7 +17,8 @@ from millrace.workspace import checkpoint
 ITEM = ("system_name", "node_id")
 POLLED_ADDRESS = ("system_name", "address")
 
-_WHOLE_ANSWER = "struct(scalar_value, coalesce(list_value, array()), coalesce(struct_value, array()))"
+# What a change is looked for in, for a poll.
+WHOLE_ANSWER = "struct(scalar_value, coalesce(list_value, array()), coalesce(struct_value, array()))"
 
 
 def of_systems(rows: DataFrame, drivers: Sequence[Driver]) -> DataFrame:
@@ -25,6 +26,17 @@ def of_systems(rows: DataFrame, drivers: Sequence[Driver]) -> DataFrame:
     return rows.where(one_of("system_name", [driver.system_name for driver in drivers]))
 
 
+def watched_parts(drivers: Sequence[Driver]) -> str:
+    """SQL for what a change is looked for in, for an OPC UA reading: the parts that its system's trigger names."""
+
+    def unless(*triggers: str, part: str) -> str:
+        ignoring = [driver.system_name for driver in drivers if driver.change_trigger in triggers]
+        return f"IF({one_of('system_name', ignoring)}, NULL, {part})"
+
+    time = unless("Status", "StatusValue", part="unix_micros(source_time)")
+    return f"struct(status_number, {unless('Status', part='value_text')}, {time})"
+
+
 def data_changes(readings: DataFrame, drivers: Sequence[Driver]) -> DataFrame:
     """The OPC UA readings that differ from their item's previous one in what the system's trigger watches.
 
@@ -52,8 +64,8 @@ def changed_polls(polls: DataFrame, drivers: Sequence[Driver]) -> DataFrame:
     Systems whose driver has `changes_only` off pass all their polls, and skip the shuffle.
     """
     watched = of_systems(polls, [driver for driver in drivers if driver.changes_only])
-    compared = Groups(watched, POLLED_ADDRESS).scan(watched, "seq", earlier=previous(_WHOLE_ANSWER))
-    changed = compared.where(f"NOT earlier <=> {_WHOLE_ANSWER}").drop("earlier")
+    compared = Groups(watched, POLLED_ADDRESS).scan(watched, "seq", earlier=previous(WHOLE_ANSWER))
+    changed = compared.where(f"NOT earlier <=> {WHOLE_ANSWER}").drop("earlier")
     return changed.unionByName(of_systems(polls, [driver for driver in drivers if not driver.changes_only]))
 
 
