@@ -14,7 +14,9 @@ from millrace.operators.keyed import last_per_key, once
 from millrace.operators.lookups import Lookup
 from millrace.operators.requests import shown_value
 from millrace.operators.routing import taken_by
+from millrace.sinks import history
 from millrace.sinks.dispatch import raise_failures, run_loggers
+from millrace.sinks.rolling import RollingHistory
 from millrace.sinks.table import Table
 from millrace.sources import mqtt, plc
 from millrace.streaming.base import ContinuousJob
@@ -35,6 +37,17 @@ class Logging(ContinuousJob):
         raise_failures(run_loggers(rows, self.loggers, self.folder))
 
 
+class RollingLogging(Logging):
+    """Merges the points that any of the loggers takes into one rolling history. The highest `seq` of a key wins."""
+
+    def __init__(self, folder: Folder, loggers: Sequence[Logger], table: RollingHistory):
+        super().__init__(folder, loggers)
+        self.table = table
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        self.table.merge(last_per_key(history.all_rows(rows), history.KEY))
+
+
 class MessageIngest(ContinuousJob):
     """Decodes a stream of broker messages into `points` and a `quarantine`, and keeps `counts` per topic.
 
