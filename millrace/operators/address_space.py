@@ -102,9 +102,21 @@ def resolve_paths(space: AddressSpace, patterns: DataFrame, *carried: str, stric
     so a structure gives way to its members. With `strict_depth`, a walk must instead use every level, and only `#`
     repeats. Returns `topic_name`, the `carried` columns of the pattern, the node, its `address` and `browse_path`.
     """
+    starts = space.existing(pattern_starts(patterns, *carried))
+    variables = pattern_walks(starts, space.children("node_class", "browse_name")).where("at_variable")
+    if strict_depth:
+        variables = variables.where("size(trail) = size(labels) + 1 OR endless AND size(trail) > size(labels)")
+    passed = project(variables.where("last_passed IS NOT NULL"), "topic_name", "last_passed.*")
+    deepest = variables.join(passed.distinct(), passed.columns, "left_anti")
+    selected = ["topic_name", *carried, *NODE, "array_join(browse_path, '/') AS address"]
+    return summarize(deepest, selected, browse_path="min(browse_path)")
+
+
+def pattern_starts(patterns: DataFrame, *carried: str) -> DataFrame:
+    """Each pattern as a walk that stands at its start node, whether or not that exists."""
     split = extend(patterns, levels=levels_of("topic_path")).where("size(levels) > 1")
     repeating = "int(coalesce(nullif(array_position(slice(levels, 2, size(levels)), '#'), 0), size(levels)))"
-    starts = project(
+    return project(
         split,
         "topic_name",
         "system_name",
@@ -116,24 +128,21 @@ def resolve_paths(space: AddressSpace, patterns: DataFrame, *carried: str, stric
         at_variable="false",
         last_passed="CAST(NULL AS struct<node_id: string, browse_path: array<string>, barred: array<string>>)",
     )
+
+
+def pattern_walks(starts: DataFrame, children: DataFrame, **more: str) -> DataFrame:
+    """The `walks` that patterns allow. Each says if it is `at_variable`, and which Variable it has `last_passed`."""
     # Each edge is listed under its name and under the wildcard, so that a step is an equi-join either way.
-    both_labels = "explode(array_distinct(array(browse_name, '+')))"
-    walked = walks(
-        space.existing(starts),
-        extend(space.children("node_class", "browse_name"), label=both_labels),
+    return walks(
+        starts,
+        extend(children, label="explode(array_distinct(array(browse_name, '+')))"),
         on={"label": "element_at(labels, least(size(trail), size(labels)))"},
         merge=True,
         browse_path="array_append(browse_path, browse_name)",
         at_variable="node_class = 'Variable'",
         last_passed="IF(at_variable, struct(parent_id AS node_id, browse_path, barred), last_passed)",
+        **more,
     )
-    variables = walked.where("at_variable")
-    if strict_depth:
-        variables = variables.where("size(trail) = size(labels) + 1 OR endless AND size(trail) > size(labels)")
-    passed = project(variables.where("last_passed IS NOT NULL"), "topic_name", "last_passed.*")
-    deepest = variables.join(passed.distinct(), passed.columns, "left_anti")
-    selected = ["topic_name", *carried, *NODE, "array_join(browse_path, '/') AS address"]
-    return summarize(deepest, selected, browse_path="min(browse_path)")
 
 
 def monitored_items(space: AddressSpace, topics: DataFrame) -> DataFrame:

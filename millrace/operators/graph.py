@@ -27,6 +27,7 @@ def walks(
     edges: DataFrame,
     *,
     on: Mapping[str, str] | None = None,
+    where: str = "true",
     max_steps: int | None = None,
     merge: bool = False,
     **tracked: str,
@@ -36,7 +37,7 @@ def walks(
     A walk has the columns of its start, those of its last edge, `trail`, its node ids from the start on, and `barred`,
     those of them that it could come to again. `tracked` gives start columns a new value at each step, computed from
     the walk so far and the edge. `on` limits a step to edges whose named columns equal the given expressions over the
-    walk.
+    walk, and `where` to those after which the walk meets that condition.
 
     Walks that differ only in `trail` go on alike, and there can be exponentially many. With `merge`, the caller needs
     just the one with the smallest trail. The others are left out if they ever make up most of a level.
@@ -57,6 +58,7 @@ def walks(
             joined = prepared.join_to(ends, [*_FROM, *on], ", ".join([*constant, "trail"]) if may_be_large else None)
             onward = joined.where("NOT array_contains(barred, node_id)")
             level = project(onward, *constant, *details, **tracked, barred=barred, trail="array_append(trail, node_id)")
+            level = level.where(where)
             if merging:
                 level = summarize(level, [*state, "barred"], trail="min(trail)")
             frontier, seen = checkpoint_and_measure(level, **counts)

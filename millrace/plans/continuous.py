@@ -2,21 +2,27 @@
 
 Each feeds its table as a stream of `batches` batches, and returns what its tables hold at the end. With `stop_after`
 it is stopped once after writing that batch, and restarts from its saved progress. A run without `output_dir` keeps
-nothing and is taken as a trial, which rehearses such a restart unasked.
+nothing and is taken as a trial, which rehearses such a restart unasked. A job that has the option `follow`, an interval
+such as "1 minute", can instead take up the files that arrive in its table's folder until its query is stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.config import Logger
-from millrace.frames import project, union_all
+from millrace.config import Logger, rules_for
+from millrace.frames import extend, project, summarize, union_all
 from millrace.functions.literals import literal
+from millrace.operators.lookups import Lookup
 from millrace.operators.subscriptions import holdings
+from millrace.operators.timed_paths import ALWAYS_US, FOREVER_US, ITEM, NODE_CHANGES
 from millrace.plans.job import Job
 from millrace.sinks import history
 from millrace.sinks.dispatch import written_table
-from millrace.streaming.ingest import ExceptionReporting, Logging, MessageIngest, NodeDelivery
+from millrace.sinks.rolling import RollingHistory
+from millrace.streaming import monitored
+from millrace.streaming.ingest import ExceptionReporting, Logging, MessageIngest, NodeDelivery, RollingLogging
+from millrace.streaming.queue_metrics import QueueMetrics
 from millrace.streaming.series import ActivitySessions, LatestValues, NewSeries, SilenceAlerts, SystemRates
 
 
@@ -25,7 +31,8 @@ def logger_restart_recovery(
 ) -> DataFrame:
     """Log points continuously into each relational logger's own history, with nothing lost or doubled by a restart."""
     job = Job(spark, data_dir, output_dir)
-    loggers = job.config.enabled_loggers("Jdbc") or [Logger("", "Jdbc")]
+    usual = [logger for logger in job.config.enabled_loggers("Jdbc") if not logger.insert_statement]
+    loggers = usual or [Logger("", "Jdbc")]
     job.replay(Logging(job.output, loggers), job.read("data_points"), "seq", batches, stop_after)
     return union_all(
         project(history.shown(table.read()), f"{literal(logger.logger_id)} AS logger_id", "*")
@@ -34,6 +41,88 @@ def logger_restart_recovery(
     )
 
 
+def stream_rolling_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | None = None,
+    batches: int = 3,
+    stop_after: int | None = None,
+    follow: str | None = None,
+) -> DataFrame:
+    """Keep a history that other tools read directly: points replace or add rows, and expired rows leave the disk.
+
+    The table starts as a copy of the stored history, in the folder `history`. A row expires when its system has one
+    that is newer by more than the driver's `keep_seconds`. A later run goes on in `history-2`, and so on.
+    """
+    job = Job(spark, data_dir, output_dir, config)
+    table = RollingHistory(job.output, job.read("stored_history"), history.retentions(job.config.drivers))
+    job.feed(RollingLogging(job.output, job.config.enabled_loggers("Jdbc"), table), follow, batches, stop_after)
+    shown = history.shown(table.read(), history.MONTH)
+    return shown.selectExpr(*history.KEY, f"* EXCEPT ({', '.join(history.KEY)})")
+
+
+def stream_logger_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | None = None,
+    batches: int = 3,
+    stop_after: int | None = None,
+    follow: str | None = None,
+    blocks_per_second: int = 1,
+) -> DataFrame:
+    """Publish what enters, leaves and waits in each logger's queue every second, and when it overflows.
+
+    Seconds are those of arrival, and each logger writes `blocks_per_second`. The table `events` has the messages for
+    the topics `logger/ID/metrics`; a late point adds corrections for all seconds that it changes.
+    """
+    job = Job(spark, data_dir, output_dir, config)
+    metrics = QueueMetrics(job.output, job.config.enabled_loggers(), blocks_per_second)
+    job.feed(metrics, follow, batches, stop_after)
+    return metrics.read()
+
+
+def stream_address_space_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | None = None,
+    batches: int = 3,
+    stop_after: int | None = None,
+    follow: str | None = None,
+    changes: DataFrame | None = None,
+) -> DataFrame:
+    """Keep wildcard monitoring current while OPC UA nodes change, and capture readings only while they are monitored.
+
+    `changes`, by default the table `node_changes`, has the columns of `opc_nodes` with `seq`, `change_time` and
+    `deleted`. Its rows without a time are the state to start from. Returns each item once per unbroken period, whose
+    ends are null if open, with the number of its `readings` and their `last_seq`.
+    """
+    job = Job(spark, data_dir, output_dir, config)
+    monitoring = monitored.Monitoring(job.output, rules_for(job.config.consumers, job.config.enabled_drivers("Opc")))
+    if changes is None:
+        reader = spark.readStream if follow else spark.read
+        changes = reader.schema(NODE_CHANGES).parquet(f"{data_dir}/node_changes.parquet")
+    if follow:
+        monitoring.start(monitored.feed(changes, job.stream("opc_readings")), processingTime=follow).awaitTermination()
+    else:
+        order = f"coalesce(unix_micros(recv_time), {ALWAYS_US})"
+        job.replay(monitoring, monitored.feed(changes, job.read("opc_readings")), order, batches, stop_after)
+    items = Lookup(monitoring.items.read())
+    captured = extend(monitoring.captured.read(), at="unix_micros(recv_time)").select(*ITEM, "seq", "at")
+    return summarize(
+        union_all([items.table, items.join_to(captured, ITEM, "seq").where("at >= since AND at < until")]),
+        [
+            *ITEM,
+            f"timestamp_micros(nullif(since, {ALWAYS_US})) AS monitored_from",
+            f"timestamp_micros(nullif(until, {FOREVER_US})) AS monitored_until",
+        ],
+        readings="count(seq)",
+        last_seq="max(seq)",
+    )
+
+
 def stream_mqtt_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_after: int | None = None
 ) -> DataFrame:
