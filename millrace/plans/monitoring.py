@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.execution import meanwhile
 from millrace.frames import extend, project
 from millrace.functions.records import json_object
-from millrace.operators import changes, traffic
+from millrace.operators import changes, traffic, value_schemas
 from millrace.operators.changes import ITEM
 from millrace.plans.job import Job
+from millrace.sinks.table import Table
 from millrace.sources.tables import read_table
 
 
@@ -56,6 +58,23 @@ def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.source_quality(read_table(spark, data_dir, "data_points"))
 
 
+def series_value_schemas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Catalog what every series carries: its value types, and the paths, types and ranges of members inside them.
+
+    Also writes the Object and Array values as VARIANT to `typed_values`, where `value:motor.rpm` selects a member,
+    and to `value_schemas` the SQL type that fits all values of each series.
+    """
+    job = Job(spark, data_dir, output_dir)
+    points, values = job.read("data_points"), Table(job.output / "typed_values", ["seq"])
+
+    def write_typed() -> None:
+        values.insert_missing(value_schemas.typed_values(points))
+        job.report("value_schemas", value_schemas.merged_schemas(values.read()))
+
+    with meanwhile(spark, write_typed):
+        return job.report("value_catalog", value_schemas.member_catalog(points)).read()
+
+
 def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each system's distinct series per ten minutes and overall, to watch the cardinality that sinks face."""
     return traffic.active_series(read_table(spark, data_dir, "data_points"))
