@@ -6,7 +6,7 @@ puts a mark behind the opening quote of every string first. The result is a *nod
 tells the JSON type. Null and missing values are SQL nulls.
 
 Spark's parser would round long numbers to doubles, so in a text that has any, `parse` turns the numbers into strings
-without a mark. It reads no text that nests about `MAX_DEPTH` deep.
+without a mark. It reads no text that nests about `MAX_DEPTH` deep; `deep_json` gets round that.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from collections.abc import Mapping
 from millrace.functions.literals import literal
 
 MAX_DEPTH = 1000
+INVALID, TOO_DEEP = "invalid JSON", "JSON nested too deeply"
 
 _MARK = "~"
 # What follows an opening quote. The closing quote is optional so that cut-off text is scanned only once.
@@ -48,9 +49,8 @@ def is_valid(document: str) -> str:
 
 def problem_of(text: str) -> str:
     """Why a text is not `is_valid`. One that may only be too deep for the parser is not called invalid."""
-    opened = rf"regexp_count({text}, r'[\[{{]')"
-    too_deep = rf"{opened} >= {MAX_DEPTH} AND {opened} = regexp_count({text}, r'[\]}}]')"
-    return f"IF({too_deep}, 'JSON nested too deeply', 'invalid JSON')"
+    outline = f"""regexp_replace({text}, {literal('(?s)"' + _STRING_REST)}, '')"""
+    return rf"IF(regexp_count({outline}, r'[\[{{]') >= {MAX_DEPTH}, '{TOO_DEEP}', '{INVALID}')"
 
 
 def root(document: str) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from millrace.config import Driver
 from millrace.frames import extend, project, union_all
 from millrace.functions import json_values as js
+from millrace.functions.deep_json import at_any_depth
 from millrace.functions.literals import one_of, switch, translate
 from millrace.functions.paths import all_but_last, last_or_empty, levels_of
 from millrace.functions.points import ADDRESS, FULL_NAME
@@ -106,6 +107,10 @@ def sort_publishes(requests: DataFrame, *details: str) -> DataFrame:
         topic="coalesce(topic, '')",
         payload="coalesce(payload, '')",
     )
+    return at_any_depth(lambda rows: _routed(rows, details), calls, "reason")
+
+
+def _routed(calls: DataFrame, details: Sequence[str]) -> DataFrame:
     wants_json = f"{IS_DEVICE_TOPIC} AND data_format = 'Json'"
     parsed = extend(parse_topic_names(calls, "topic"), document=f"IF({wants_json}, {js.parse('payload')}, NULL)")
     opened = extend(extend(parsed, root=js.root("document")), members=value_members("root"))

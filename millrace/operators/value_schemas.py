@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import json.scanner
 import math
 import re
 import sys
@@ -17,6 +15,7 @@ from pyspark.sql.types import DataType
 
 from millrace.frames import extend, project, summarize, union_all
 from millrace.functions import json_values as js
+from millrace.functions.deep_json import loads
 from millrace.functions.literals import one_of
 from millrace.functions.points import HAS_VALUE, NODEID
 from millrace.functions.values import finite_or_null, number_of
@@ -85,7 +84,7 @@ def member_catalog(points: DataFrame) -> DataFrame:
 
 def members_of(value_type: str, text: str) -> list[tuple]:
     """Path, type, count and the least and greatest finite number of all that one Object or Array value holds."""
-    top = _parse(text)
+    top = loads(text, _whole_number, lambda digits: ("Double", float(digits)))
     if _TYPES.get(type(top)) != value_type:
         return [("$", "Invalid", 1, None, None)]
     found, waiting = {}, [("$", top)]
@@ -105,24 +104,5 @@ def members_of(value_type: str, text: str) -> list[tuple]:
     ]
 
 
-def _parse(text: str) -> object:
-    """Strict JSON of any depth, with each number as a pair of its type and value; None if the text is invalid."""
-
-    def whole_number(digits: str) -> tuple[str, float]:
-        return "Integer" if -(2**31) <= float(digits) < 2**31 else "Long", float(digits)
-
-    def refuse(word: str) -> None:
-        raise ValueError(word)
-
-    decoder = json.JSONDecoder(parse_int=whole_number, parse_float=lambda x: ("Double", float(x)), parse_constant=refuse)
-    limit, brackets = sys.getrecursionlimit(), text.count("[") + text.count("{")
-    try:
-        if brackets > limit // 2:
-            # Unlike the usual scanner, this one needs no machine stack for its recursion.
-            decoder.scan_once = json.scanner.py_make_scanner(decoder)
-            sys.setrecursionlimit(limit + 2 * brackets)
-        return decoder.decode(text)
-    except ValueError:
-        return None
-    finally:
-        sys.setrecursionlimit(limit)
+def _whole_number(digits: str) -> tuple[str, float]:
+    return "Integer" if -(2**31) <= float(digits) < 2**31 else "Long", float(digits)

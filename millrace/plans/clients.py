@@ -128,7 +128,7 @@ def namespace_write_back(spark: SparkSession, data_dir: str, output_dir: str | N
 def broker_ingress(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort what clients publish into device commands, pass-through messages and rejects, each in its own table."""
     job = Job(spark, data_dir, output_dir)
-    checked = checkpoint(commands.sort_publishes(job.read("client_requests")))
+    checked = commands.sort_publishes(job.read("client_requests"))
     calls = checked.drop("reason")
     device_commands, passed = (Table(job.output / name, ["request_id"]) for name in ("commands", "pass_through"))
     concurrently(

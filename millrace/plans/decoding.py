@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.execution import concurrently
 from millrace.frames import project, spread
+from millrace.functions.deep_json import at_any_depth
 from millrace.functions.literals import one_of
 from millrace.functions.points import HAS_VALUE
 from millrace.functions.records import json_number_apart
@@ -72,7 +73,7 @@ def import_point_records(
     """Read the point records of peer hubs into a point table, and report the invalid ones with a reason."""
     job = Job(spark, data_dir, output_dir)
     messages = once(job.read("mqtt_messages").where(one_of("system_name", [peer_system])))
-    records = checkpoint(peers.read_point_records(messages))
+    records = at_any_depth(peers.read_point_records, messages)
     table = Table(job.output / "points", ["seq", "pos"])
     concurrently(
         spark,
@@ -101,12 +102,12 @@ def convert_raw_values(
     return project(values, "seq", "system_name", "address", "raw_text", "engineering_value", "converted")
 
 
-def _decoded(job: Job, encoding: str) -> DataFrame:
+def _decoded(job: Job, encoding: str, decode: Callable = mqtt.decode_messages) -> DataFrame:
     drivers = job.config.enabled_drivers("Mqtt", encoding)
-    return mqtt.decode_messages(once(of_systems(job.read("mqtt_messages"), drivers)), drivers)
+    return decode(once(of_systems(job.read("mqtt_messages"), drivers)), drivers)
 
 
 def _readable_points(job: Job, encoding: str) -> DataFrame:
-    decoded = checkpoint(_decoded(job, encoding))
+    decoded = _decoded(job, encoding, mqtt.decode_fully)
     job.report("unreadable_messages", mqtt.unreadable_messages(decoded))
     return mqtt.points_of(decoded)

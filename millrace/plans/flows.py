@@ -87,7 +87,7 @@ def sparkplug_bytes_to_loggers(
     publishers = job.config.enabled_loggers(*PUBLISHER_KINDS, formats=["SparkplugB"])
     unlisted = [logger for logger in publishers if logger not in job.config.enabled_loggers("Mqtt", **chosen)]
     received = spread(of_systems(job.read("mqtt_messages") if messages is None else messages, drivers))
-    decoded = checkpoint(mqtt.decode_messages(sparkplug.unpack(received, drivers), drivers))
+    decoded = mqtt.decode_fully(sparkplug.unpack(received, drivers), drivers)
     points = subscribed.decoded_points(decoded, rules_for(job.config.consumers, drivers))
     points = checkpoint(extend(points, part="struct(topic_name, part.pos)"))
 
@@ -150,8 +150,8 @@ def mqtt_to_opc_namespace(spark: SparkSession, data_dir: str, output_dir: str |
 def _decoded_points(job: Job, messages: DataFrame, kind: str) -> Iterator[DataFrame]:
     """The points of the messages that loggers of a kind subscribe to. Unreadable ones are quarantined meanwhile."""
     drivers = job.config.enabled_drivers("Mqtt")
-    wanted = spread(matching_rules(messages, rules_for(job.config.enabled_loggers(kind), drivers)))
-    decoded = checkpoint(mqtt.decode_messages(wanted, drivers))
+    wanted = matching_rules(messages, rules_for(job.config.enabled_loggers(kind), drivers))
+    decoded = mqtt.decode_fully(spread(sparkplug.unpack(wanted, drivers)), drivers)
     quarantine = Table(job.output / "quarantine", ["seq"])
     with meanwhile(job.spark, lambda: quarantine.insert_missing(once(mqtt.unreadable_messages(decoded)))):
         yield mqtt.points_of(decoded)
@@ -160,7 +160,7 @@ def _decoded_points(job: Job, messages: DataFrame, kind: str) -> Iterator[DataFr
 def _mqtt_points(job: Job, loggers: Sequence[Logger], encoding: str | None = None) -> DataFrame:
     drivers = job.config.enabled_drivers("Mqtt", encoding)
     messages = spread(of_systems(job.read("mqtt_messages"), drivers))
-    return subscribed.mqtt_points(messages, drivers, rules_for(loggers, drivers))
+    return subscribed.mqtt_points(sparkplug.unpack(messages, drivers), drivers, rules_for(loggers, drivers))
 
 
 def _opc_points(job: Job, loggers: Sequence[Logger]) -> DataFrame:

@@ -20,7 +20,7 @@ from millrace.sinks.rolling import RollingHistory
 from millrace.sinks.table import Table
 from millrace.sources import mqtt, plc
 from millrace.streaming.base import ContinuousJob
-from millrace.workspace import Folder, checkpoint
+from millrace.workspace import Folder
 
 
 class Logging(ContinuousJob):
@@ -68,7 +68,7 @@ class MessageIngest(ContinuousJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         if batch <= self._ledger.last_batch:
             return
-        decoded = checkpoint(mqtt.decode_messages(self._ledger.missing(once(rows)), self.drivers))
+        decoded = mqtt.decode_fully(self._ledger.missing(once(rows)), self.drivers)
         tallies = {
             "messages": "count(*)",
             "unreadable": "count(problem)",
