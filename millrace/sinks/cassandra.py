@@ -44,6 +44,6 @@ def wide_rows(points: DataFrame) -> DataFrame:
 
 def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
     """Upsert points into the logger's table."""
-    table = Table(folder / "rows", KEY, "source_month")
+    table = Table(folder / "rows", KEY, "source_month", "source_ms")
     table.keep_last(wide_rows(points))
     return table

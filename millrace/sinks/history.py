@@ -6,17 +6,15 @@ from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.config import Driver, Logger
-from millrace.frames import extend, local_table, project, summarize
-from millrace.functions.literals import one_of
+from millrace.frames import extend, project, summarize
 from millrace.functions.points import ADDRESS, NODEID
 from millrace.functions.times import SECOND_US, utc_month
 from millrace.functions.values import number_of
 from millrace.operators.keyed import arrival_key, first_per_key, last_per_key, once
 from millrace.sinks.table import Table
-from millrace.workspace import Folder, checkpoint, checkpoint_and_measure
+from millrace.workspace import Folder, checkpoint_and_measure
 
 KEY = ["sys", "nodeid", "sourcetime"]
 COLUMNS = ["sys", "nodeid", "address", "sourcetime", "servertime", "numericvalue", "stringvalue", "status"]
@@ -43,7 +41,7 @@ class RefusedLoad(ValueError):
 
 def history_table(folder: Folder) -> Table:
     """The history table in a folder."""
-    return Table(folder, KEY, MONTH)
+    return Table(folder, KEY, MONTH, "sourcetime")
 
 
 def with_month(rows: DataFrame) -> DataFrame:
@@ -139,29 +137,6 @@ def compare(points: DataFrame, history: DataFrame) -> DataFrame:
     return project(joined, *expected.columns, verdict=verdict)
 
 
-def purge(table: Table, drivers: Sequence[Driver]) -> DataFrame:
-    """Delete each system's rows that are older than its newest row by more than its driver's `keep_seconds`.
-
-    Only months that lose rows are rewritten. Returns `cutoff` and `rows_before` per system and month.
-    """
-    keep_us = retentions(drivers)
-    extent = {"rows_before": "count(*)", "oldest": "min(sourcetime)", "newest": "max(sourcetime)"}
-    months = checkpoint(summarize(table.read(), ["sys", MONTH], **extent))
-    # A row per configured system and calendar month.
-    spans = months.where(one_of("sys", keep_us))
-    spans = spans.selectExpr("sys", f"string({MONTH})", "unix_micros(oldest)", "unix_micros(newest)").collect()
-    cutoff_us = {system: newest - keep_us[system] for system, _, _, newest in sorted(spans, key=lambda span: span[3])}
-    touched = {month for system, month, oldest, _ in spans if oldest < cutoff_us[system]}
-
-    listed = local_table(table.folder.spark, cutoff_us.items(), "sys string, cutoff_us bigint")
-    cutoffs = F.broadcast(project(listed, "sys", cutoff="timestamp_micros(cutoff_us)"))
-    if touched:
-        stored = table.read(touched)
-        kept = stored.join(cutoffs, "sys", "left").where("cutoff IS NULL OR sourcetime >= cutoff")
-        table.replace(kept.selectExpr(*stored.columns), touched)
-    return project(months.join(cutoffs, "sys", "left"), "sys", MONTH, "cutoff", "rows_before")
-
-
 def _append_or_refuse(table: Table, points: DataFrame, report: Table) -> None:
     """Rows keep their arrival key here, which tells a point that is loaded again from a rival for its key."""
     arrival = arrival_key(points)

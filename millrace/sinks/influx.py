@@ -56,7 +56,7 @@ def line_protocol() -> str:
 
 def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
     """Upsert points into the logger's table, and export the new and changed ones as line protocol."""
-    table = Table(folder / "points", KEY, "source_month")
+    table = Table(folder / "points", KEY, "source_month", "time_ms")
     table.keep_last(measurements(points, logger))
     table.export_lines(folder / "line_protocol", line_protocol())
     return table

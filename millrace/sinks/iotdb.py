@@ -72,7 +72,7 @@ def records(points: DataFrame, logger: Logger) -> DataFrame:
 
 def write(points: DataFrame, logger: Logger, folder: Folder) -> Table:
     """Upsert points into the logger's table, and list each series with a type that cannot be stored."""
-    table = Table(folder / "records", KEY, "source_month")
+    table = Table(folder / "records", KEY, "source_month", "time_ms")
     table.keep_last(records(points, logger))
     refused = points.where(f"{IS_DEVICE_TOPIC} AND {one_of('value_type', DATA_TYPES)} IS NOT TRUE")
     unhandled = project(refused, "system_name", nodeid=NODEID, value_type="coalesce(value_type, '')").distinct()

@@ -43,13 +43,17 @@ class RollingHistory:
             self._copy(_in_days(extend(stored, seq="bigint(NULL)")))
         # The oldest and newest time per day and system with a retention, which spares each load a scan of the table.
         self._extents: dict[tuple[date, str], tuple[int, int]] | None = None
+        self._finish()
 
     def read(self) -> DataFrame:
         """The table as any Parquet reader sees it in `folder`."""
         return self._read(self.folder)
 
-    def merge(self, rows: DataFrame) -> None:
-        """Add or replace history rows, given once per key with their `seq`, and remove what that makes expire."""
+    def merge(self, rows: DataFrame) -> dict[str, int]:
+        """Add or replace history rows, given once per key with their `seq`, and remove all that has expired.
+
+        Returns the cutoffs: for each system with a retention, its newest time less that, in microseconds.
+        """
         self._finish()
         if self._extents is None:
             self._extents = self._extents_of(self.read())
@@ -74,6 +78,7 @@ class RollingHistory:
             union_all([kept, changes]).write.parquet((self.folder / _PENDING_ROWS / "rows").path)
             self.folder.publish_text(_PENDING_DAYS, json.dumps(sorted(map(str, days))))
             self._finish()
+        return cutoffs
 
     def _finish(self) -> None:
         """Put the saved content of the changed days in their place, if there is any."""

@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from millrace.execution import concurrently
 from millrace.frames import local_table, project, summarize
 from millrace.operators.keyed import arrival_key
+from millrace.sinks.clustering import Hours
 from millrace.workspace import Folder, checkpoint_and_measure
 
 # A correction rewrites one file, so this bounds its cost.
@@ -32,13 +34,14 @@ class Table:
     """A table in `folder`, created by its first write.
 
     `key` names non-null columns that identify a row. `partition` names a column that follows from the key and has
-    few values, such as a month; a load reads only the partitions that it touches. A write that is given the `batch`
-    number of a stream does nothing if the table has that batch already.
+    few values, such as a month, and `time` is a key column; a load reads only the partitions and hours that it
+    touches. A write that is given the `batch` number of a stream does nothing if the table has that batch already.
     """
 
     folder: Folder
     key: Sequence[str] = ()
     partition: str | None = None
+    time: str | None = None
     file_format: str = "parquet"
 
     @property
@@ -84,12 +87,6 @@ class Table:
         """Gather many small loads into one. That counts as no change, so nothing is exported again."""
         self._commit(self._state(), self._write(self.read()), [], None)
 
-    def acknowledge(self, batch: int | None) -> None:
-        """Note a batch that changes no row."""
-        state = self._state()
-        if batch is not None and batch > state["batch"]:
-            self._commit(state, state["parts"], [], batch)
-
     def missing(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not have."""
         if not self.version:
@@ -134,8 +131,7 @@ class Table:
         columns = {name: f"IF(old IS NULL, new.{name}, {sql})" for name, sql in matched.items()}
         differing = project(paired, "_file", "old", **columns).where(f"NOT old <=> {whole}").drop("old")
         changed, found = checkpoint_and_measure(differing, rows="count(*)", files="to_json(collect_set(_file))")
-        if not found["rows"]:
-            self.acknowledge(batch)
+        if not found["rows"] and batch is None:
             return
         files = [unquote(file) for file in json.loads(found["files"])]
         unchanged = self._load(state, files).join(changed.where("_file IS NOT NULL").select(key), key, "left_anti")
@@ -179,9 +175,9 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         load = f"load={uuid.uuid4()}"
-        if self.partition and self.key:
-            # Sorted files let readers of one series skip most row groups.
-            rows = rows.sortWithinPartitions(self.partition, *self.key)
+        if self.time:
+            hours = Hours.of(rows, self.time)
+            rows = hours.gathered(rows).sortWithinPartitions(self.partition, F.expr(hours.number), *self.key)
         path = (self.folder / load).path
         rows.write.save(path, self.file_format, partitionBy=self.partition, maxRecordsPerFile=ROWS_PER_FILE)
         return self._parts_of(load)
@@ -201,8 +197,11 @@ class Table:
         """New rows, and the stored rows that could share a key with them, each with its `_file`."""
         leading, touched, possible = self.key[0], None, "true"
         if self.partition:
-            rows, found = checkpoint_and_measure(rows, touched=f"to_json(collect_set(string({self.partition})))")
+            hours = self.time and Hours.of(rows, self.time)
+            sets = {"touched": f"string({self.partition})", "hours": hours.number if hours else "0"}
+            rows, found = checkpoint_and_measure(rows, **{n: f"to_json(collect_set({x}))" for n, x in sets.items()})
             touched = json.loads(found["touched"])
+            possible = hours.among(json.loads(found["hours"])) if hours else possible
         elif isinstance(rows.schema[leading].dataType, LongType):
             # Keys that begin with a counter mostly rise from load to load, so file statistics rule out older loads.
             rows, found = checkpoint_and_measure(rows, lowest=f"coalesce(min({leading}), 0)")
