@@ -19,6 +19,8 @@ STEPS_PER_CHECKPOINT = 5
 
 # A frontier of no more rows fits one task, so it needs neither salt nor rebalancing.
 _SMALL_FRONTIER = 100_000
+# The last few walks of a descent cost less in one task than in many nearly empty ones.
+_TRICKLE = 2_000
 _FROM = ("system_name", "parent_id")
 
 
@@ -52,7 +54,7 @@ def walks(
     def descend(prepared: Lookup, merging: bool) -> DataFrame:
         levels, frontier = [], extend(starts, trail="array(node_id)", barred="array(node_id)")
         barred = f"IF({'on_cycle' if merging else 'true'}, sort_array(array_append(barred, node_id)), barred)"
-        may_be_large = True
+        may_be_large, widest = True, 0
         while True:
             ends = project(frontier, *carried, "trail", "barred", parent_id="node_id", **on)
             joined = prepared.join_to(ends, [*_FROM, *on], ", ".join([*constant, "trail"]) if may_be_large else None)
@@ -69,6 +71,9 @@ def walks(
                 return descend(Lookup(_with_cycles(prepared.table)), merging=True)
             if may_be_large := seen["walks"] > _SMALL_FRONTIER:
                 frontier = frontier.hint("rebalance")
+            elif prepared.is_small and seen["walks"] <= min(widest, _TRICKLE):
+                frontier = frontier.coalesce(1)
+            widest = max(widest, seen["walks"])
 
     return descend(Lookup(edges), merging=False)
 

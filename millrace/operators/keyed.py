@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from millrace.frames import summarize
+from millrace.operators.ordered import is_small
 
 _FREE_OF_REPEATS = {"free_of_repeats": True}
 
@@ -41,5 +42,8 @@ def _pick(aggregate: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     # This aggregate sorts, and sorting is fastest when the first key tells rows apart: times do, system names do not.
     types = dict(rows.dtypes)
     times_first = sorted(key, key=lambda name: types[name] == "string")
+    if is_small(rows):
+        # One or two tasks read such a table, so it is faster to do all the sorting behind the shuffle.
+        rows = rows.repartition(*times_first)
     picked = summarize(rows, times_first, _row=f"{aggregate}(struct({rest}), ({', '.join(arrival_key(rows))}))")
     return picked.selectExpr(*(name if name in key else f"_row.{name}" for name in rows.columns))

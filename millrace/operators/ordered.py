@@ -214,6 +214,11 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return project(distinct, *rows.columns, number=number)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table's files hold no more than a few slices, so that not even its largest group overloads a task."""
+    return _fits_one_slice(rows, 4 * _rows_per_slice(rows.sparkSession))
+
+
 def _rows_per_slice(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 

@@ -18,6 +18,8 @@ from millrace.operators.lookups import Lookup
 from millrace.operators.topic_names import IS_DEVICE_TOPIC, parse_topic_names
 from millrace.workspace import checkpoint
 
+_PATHS_IN_FILTER = 32
+
 
 def received_by(points: DataFrame, loggers: Iterable[Logger]) -> DataFrame:
     """The points that at least one of the loggers subscribes to. This is a filter, which reaches the file scan."""
@@ -49,10 +51,18 @@ def topic_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
 
 
 def matching_rules(messages: DataFrame, rules: Iterable[Rule]) -> DataFrame:
-    """The broker messages whose topic matches at least one MQTT rule of their system."""
-    paths_of = defaultdict(set)
+    """The broker messages whose topic matches at least one MQTT rule of their system.
+
+    A few rules are a filter. Many are matched with the distinct topics instead, so a message costs one lookup.
+    """
+    rules, paths_of = list(rules), defaultdict(set)
     for rule in rules:
         paths_of[rule.system_name].add(rule.topic_path)
+    if not messages.isStreaming and max(map(len, paths_of.values()), default=0) > _PATHS_IN_FILTER:
+        key, paths = ["system_name", "topic"], topic_table(messages.sparkSession, rules)
+        matched = match_topics(messages.select(key).distinct(), paths.select(key[0], "topic_path"), bounded=True)
+        wanted = Lookup(matched.select(key).distinct())
+        return wanted.join_to(messages, key, "seq", "left_semi").select(messages.columns)
     tests = {system: matches_any("topic", paths) for system, paths in paths_of.items()}
     return messages.where(switch("system_name", tests, "false"))
 
