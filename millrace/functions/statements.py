@@ -15,6 +15,7 @@ _TOKEN = re.compile(
 )
 _NAME = r"`?(\w+)`?"
 _COLUMN = rf"(?:\w+\.)?{_NAME}"
+_INSERT_HEAD = re.compile(rf"(?i)INSERT\s+INTO\s+(?:TABLE\s+)?{_NAME}\s*(?:\(_*\)\s*)?(?=(VALUES)\b|SELECT\b|WITH\b)")
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,7 @@ def insert_for_all(statement: str, source: str) -> tuple[str, str]:
     """The table that an INSERT writes, and a statement that inserts what it would for every row of `source`."""
     text = bound(statement)
     outline = _outline(text)
-    head = re.match(rf"(?i)INSERT\s+INTO\s+(?:TABLE\s+)?{_NAME}\s*(?:\(_*\)\s*)?(?=(VALUES)\b|SELECT\b|WITH\b)", outline)
+    head = _INSERT_HEAD.match(outline)
     if not head:
         raise ValueError("An insert statement must be INSERT INTO table [(columns)], followed by VALUES or a query.")
     query = f"SELECT made.* FROM {source}, LATERAL ({text[head.end() :]}) made"

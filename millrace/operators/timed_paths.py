@@ -74,10 +74,11 @@ def surroundings(nodes: DataFrame, changed: DataFrame) -> DataFrame:
     links = project(nodes, "system_name", child="node_id", parent="explode(parents.parent_id)")
     upward = [(role, "child", next_role, "parent") for role, next_role in ("^^", "!+", "++")]
     moves = [
-        edges(project(changed, "system_name", node="node_id"), ("", "''", "!", "node"), ("", "''", "^", "node")),
-        edges(project(nodes.where("node_class = 'Variable'"), "system_name", node="node_id"), ("^", "node", "!", "node")),
+        edges(changed, ("", "''", "!", "node_id"), ("", "''", "^", "node_id")),
+        edges(nodes.where("node_class = 'Variable'"), ("^", "node_id", "!", "node_id")),
         edges(links.where("parent IS NOT NULL"), ("!", "parent", "!", "child"), *upward),
     ]
     origins = project(changed, "system_name", origin="''").distinct()
     reached = reach(origins, extend(union_all(moves).distinct(), shared="true"), steps=1)
-    return summarize(reached, ["system_name", "substr(node_id, 2) AS node_id"], affected="any(startswith(node_id, '!'))")
+    roles = project(reached, "system_name", role="left(node_id, 1)", node_id="substr(node_id, 2)")
+    return summarize(roles, NODE, affected="any(role = '!')")

@@ -80,7 +80,8 @@ def unpack(messages: DataFrame, drivers: Sequence[Driver]) -> DataFrame:
     if not messages.isStreaming and messages.where(is_packed).isEmpty():
         return extend(messages, malformed="string(NULL)")
     decoded = decode_payloads(project(messages, message="struct(*)", payload=f"IF({is_packed}, payload, NULL)"))
-    metrics = f"IF(payload IS NULL OR problem IS NOT NULL, message.metrics, transform(metrics, m -> {plain_metric('m')}))"
+    unpacked = f"transform(metrics, m -> {plain_metric('m')})"
+    metrics = f"IF(payload IS NULL OR problem IS NOT NULL, message.metrics, {unpacked})"
     kept = (f"message.{name}" for name in messages.columns if name != "metrics")
     return project(decoded, *kept, metrics=metrics, malformed="problem")
 

@@ -48,8 +48,9 @@ class QueueMetrics(ContinuousJob):
         self._seconds = ChangeLog(folder / "seconds", _TICK)
         self._arrivals = Table(folder / "arrivals", ["seq"])
         self._span = Figures(folder / "span")
-        self._rate = switch("logger_id", {one.logger_id: f"{one.block_size * blocks_per_second}L" for one in loggers}, "1")
-        self._capacity = switch("logger_id", {one.logger_id: one.queue_size for one in loggers}, "0")
+        rates = {logger.logger_id: f"{logger.block_size * blocks_per_second}L" for logger in loggers}
+        self._rate = switch("logger_id", rates, "1")
+        self._capacity = switch("logger_id", {logger.logger_id: logger.queue_size for logger in loggers}, "0")
 
     def read(self) -> DataFrame:
         """The current figures of every logger and second."""
@@ -92,8 +93,8 @@ class QueueMetrics(ContinuousJob):
             stored = checkpoint(self._seconds.read(lambda versions: versions.where(f"second >= {start}")))
             seconds, announced = seconds.subtract(stored), seconds.select(_SHOWN).subtract(stored.select(_SHOWN))
         announced = extend(announced, corrects=f"second >= {known['first']} AND second < {known['end']}")
-        topic = "'logger/' || logger_id || '/metrics'"
-        self.events.append(project(announced, *_TICK, batch=f"{batch}L", topic=topic, payload=json_object(**_EVENT)), batch)
+        message = {"topic": "'logger/' || logger_id || '/metrics'", "payload": json_object(**_EVENT)}
+        self.events.append(project(announced, *_TICK, batch=f"{batch}L", **message), batch)
         self._seconds.record(seconds, batch)
         self._span.save(batch, {"first": first, "end": end})
         self._arrivals.append(fresh, batch)
@@ -106,8 +107,9 @@ class QueueMetrics(ContinuousJob):
         """
         points, rate = fan_out(arrivals, self.loggers), self._rate
         everyone = f"CAST(array({', '.join(literal(logger.logger_id) for logger in self.loggers)}) AS array<string>)"
+        clock = arrivals.sparkSession.range(start, end)
         parts = [
-            project(arrivals.sparkSession.range(start, end), f"explode({everyone}) AS logger_id", second="id", carried="0L"),
+            project(clock, f"explode({everyone}) AS logger_id", second="id", carried="0L"),
             summarize(points, _TICK, input_values="count(*)", joined="count_if(joins)"),
         ]
         earlier = []
