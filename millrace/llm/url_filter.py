@@ -41,6 +41,7 @@ def judge_urls(
 
     Adds host, path, rule, template, purity and verdict, in place of columns of these names. A null URL or one without
     `://` has an empty host and path. Repeated rows count as often as they occur. Without labels, purity is 0.5.
+    URLs count whole, however long or deep, and an empty table stays empty.
     """
     url = F.coalesce(F.col("url"), F.lit(""))
     host = F.translate(F.regexp_extract(url, _URL, 1), string.ascii_uppercase, string.ascii_lowercase)
@@ -62,13 +63,13 @@ def learn_templates(examples: DataFrame, min_support: int, min_contrast: float,
 
     A segment becomes a wildcard if fewer than `min_support` of the host's pages have it at that depth. Then a branch
     is merged into the wildcard beside it, unless it is an only child or its share of bad labels lies `min_contrast`
-    standard errors from that of its siblings. Purity is drawn towards the host's with the weight of `prior_weight`
-    labels, and the host's likewise towards that of all hosts.
+    standard errors from that of its siblings. Merged branches pool their subtrees, whose children are then siblings.
+    Purity is drawn towards the host's with the weight of `prior_weight` labels, and the host's likewise towards that
+    of all hosts.
     """
     counted = summarize(examples, ["host", "shape"], pages="count(1)", labelled="count(bad)", bad="count_if(bad)")
     shapes = Stored(counted, overall="(coalesce(sum(labelled - bad), 0) + 1) / (coalesce(sum(labelled), 0) + 2)")
-    steps = Stored(_tree_steps(shapes.rows, min_support)).rows
-    merged = steps.join(_branches(steps, min_contrast), ["parent", "segment"])
+    merged = _merged(_tree_steps(shapes.rows, min_support), min_contrast)
     templates = Stored(
         summarize(
             merged,
@@ -88,14 +89,32 @@ def learn_templates(examples: DataFrame, min_support: int, min_contrast: float,
 
 
 def _tree_steps(shapes: DataFrame, min_support: int) -> DataFrame:
-    """One row per shape and depth: the `segment`, a wildcard if it is rare, and a hash of the way to its `parent`."""
+    """One row per shape and depth with the `segment`, which is a wildcard if it is rare."""
     steps = project(shapes, "*", "posexplode(split(shape, '/')) AS (depth, segment)")
     place = ["host", "depth", "segment"]
     common = Stored(summarize(steps, place, support="sum(pages)").where(f"support >= {min_support}")).rows
     unless_rare = f"if(isnull(support) AND segment <> '', '{WILDCARD}', segment)"
-    general = extend(steps.join(common, place, "left"), segment=unless_rare)
+    return extend(steps.join(common, place, "left"), segment=unless_rare).drop("support")
+
+
+def _merged(steps: DataFrame, min_contrast: float) -> DataFrame:
+    """Add the `branch` that each step takes when the tree is merged from the root down.
+
+    Rather than one pass per level, all levels are judged at once under a guess of the branches above them, starting
+    from a tree in which all are merged. A pass settles at least one more level, and mostly all. Passes end when the
+    guess is confirmed.
+    """
     above = "PARTITION BY host, shape ORDER BY depth ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return extend(general.drop("support"), parent=f"xxhash64(host, bit_xor(xxhash64(depth, segment)) OVER ({above}))")
+    parent = f"xxhash64(host, bit_xor(xxhash64(depth, branch)) OVER ({above}))"
+    guessed = extend(steps, branch=f"'{WILDCARD}'")
+    while True:
+        placed = Stored(project(guessed, *steps.columns, guess="branch", parent=parent))
+        branches = placed.rows.join(_branches(placed.rows, min_contrast), ["parent", "segment"])
+        judged = Stored(branches, changed="count_if(branch <> guess)")
+        placed.release()
+        guessed = judged.rows
+        if not judged.measured["changed"]:
+            return guessed
 
 
 def _branches(steps: DataFrame, min_contrast: float) -> DataFrame:
