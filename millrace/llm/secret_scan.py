@@ -24,7 +24,8 @@ SPANS_TYPE = "array<struct<start: bigint, rank: int, kind: string, end: bigint,
 class Kind:
     """A pattern whose leftmost, non-overlapping matches count if they also contain `check`.
 
-    A text can match only if it holds one of the `hints`, which are much cheaper to look for.
+    A text can match only if it holds one of the `hints`, which are much cheaper to look for. What a match begins
+    with that fits `lead` is only context, and no part of the span.
     """
 
     name: str
@@ -33,12 +34,18 @@ class Kind:
     check: str = ""
     hints: tuple[str, ...] = ("",)
     strong: bool = False
+    lead: str = ""
 
 
 def _assignment(names: str, value: str) -> str:
     return rf"""(?i)(?:{names})["']?\x20*+[:=]\x20*+["']?{value}"""
 
 
+def _setting(names: str, value: str) -> str:
+    """An assignment to a name that begins a word, or a part of one as in `db_user` and `dbUser`."""
+    return rf"(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z])){_assignment(names, value)}"
+
+
 # Spans that start at the same place are listed in this order.
 KINDS = (
     Kind(
@@ -52,12 +59,12 @@ KINDS = (
     Kind("access", "identifier", "AKIA[A-Z0-9]{16,}", hints=("AKIA",), strong=True),
     Kind("hex", "secret", "[0-9a-f]{24,}", strong=True),
     Kind("session_id", "identifier", "ASIA[A-Z0-9]{16,}", hints=("ASIA",)),
-    Kind("account", "identifier", _assignment("user(?:name)?|login|(?:client|key)_?id", r"[\w.@-]+"), hints=(":", "=")),
-    Kind("short_secret", "secret", _assignment("pwd|pass(?:phrase)?|pin", r"""[^\s"';,]+"""), hints=(":", "=")),
-    Kind("url_password", "secret", r"(?<=:)[^\s:/@]++(?=@)", hints=("://",)),
+    Kind("account", "identifier", _setting("user(?:name)?|login|(?:client|key)_?id", r"[\w.@-]+"), hints=(":", "=")),
+    Kind("short_secret", "secret", _setting("pwd|pass(?:phrase)?|pin", r"""[^\s"';,]+"""), hints=(":", "=")),
+    Kind("url_password", "secret", r"://[^\s:/?#@]*+:[^\s/@]++(?=@)", hints=("://",), lead="://[^:]*+:"),
     Kind("blob", "secret", r"(?<![\w+/.-])[\w+/-]{32,}={0,2}", check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"),
     Kind("url", "endpoint", r"""\b[a-z][a-z0-9+]{1,15}://[^\s/?#"']+""", hints=("://",)),
-    Kind("host", "endpoint", _assignment("host(?:name)?|server|endpoint", r"[\w-]++\.[\w.-]+"), hints=(":", "=")),
+    Kind("host", "endpoint", _setting("host(?:name)?|server|endpoint", r"[\w-]++\.[\w.-]+"), hints=(":", "=")),
 )
 
 # A blank line or a section header such as [production] begins a new scope.
@@ -69,7 +76,8 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     A span has its kind, its start and exclusive end in code points, and whether it is `strong`. A weak one is there
     because a part of the complementary role lies in the same scope, at most `reach` code points away.
-    A null text counts as empty, and repeated rows get equal results. Other columns are ignored.
+    A null text counts as empty, and repeated rows get equal results. Other columns are ignored. Texts are scanned
+    whole, however long, and an empty table gives no rows.
     """
     parts = Stored(_parts(docs)).rows
     reported = parts.where("strong").unionByName(_linked(parts, reach))
@@ -102,7 +110,8 @@ def _measure(kind: Kind, rank: int, matches: Column, text: Column) -> Column:
     constants = {"rank": rank, "kind": kind.name, "role": kind.role, "strong": kind.strong}
 
     def part(match: Column, gap: Column) -> Column:
-        lengths = F.length(gap).alias("gap"), F.length(match).alias("length")
+        lead = F.length(F.regexp_extract(match, kind.lead, 0)) if kind.lead else 0
+        lengths = (F.length(gap) + lead).alias("gap"), (F.length(match) - lead).alias("length")
         fixed = (F.lit(value).alias(name) for name, value in constants.items())
         return F.struct(*lengths, match.rlike(kind.check).alias("counts"), *fixed)
 
