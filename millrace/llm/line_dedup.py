@@ -17,22 +17,20 @@ from millrace.operators.ordered import running_max
 
 _RISING_NUMBER = "monotonically_increasing_id()"
 _IN_SEQUENCE = "PARTITION BY doc_key, sequence"
-# A word or two recur by chance. A line of 20 characters does not, even if it has no spaces, like a URL or Chinese text.
-_MIN_WORDS = 3
-_WORDS = rf"if(line RLIKE r'(?s)\S.{{18}}\s*+\S', {_MIN_WORDS}, regexp_count(line, r'\S+'))"
 # The lines before the first cut, between every two, and after the last.
 _KEPT_LINES = """flatten(zip_with(
     array_prepend(cuts.end, 0), array_append(cuts.start, size(lines)), (low, high) -> slice(lines, low + 1, high - low)
 ))"""
 
 
-def deduplicate_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
-    """Delete the lines that `later_copies` finds from each `text`, and add their number as `removed_lines`.
+def deduplicate_lines(docs: DataFrame, min_chars: int = 50, **limits: int) -> DataFrame:
+    """Delete the lines that `later_copies` finds with these limits from each `text`; `removed_lines` counts them.
 
     All rows and other columns stay; a column `removed_lines` is replaced. A null text stays null, a text that loses
-    all its lines becomes empty, and repeated rows get equal results.
+    all its lines becomes empty, and repeated rows get equal results. Texts and lines count whole, however long, and
+    an empty table stays empty.
     """
-    copies = later_copies(docs, min_chars)
+    copies = later_copies(docs, min_chars, **limits)
     cuts = summarize(copies, ["doc_key"], removed_lines="array_sort(collect_list(struct(start, end)))")
     joined = with_findings(docs, cuts, "removed_lines")
     lines = r"if(isnull(removed_lines), NULL, split(text, '\n'))"
@@ -45,35 +43,45 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 50) -> DataFrame:
     return parts.select(shortened.alias("document")).select("document.*")
 
 
-def later_copies(docs: DataFrame, min_chars: int = 50) -> DataFrame:
+def later_copies(
+    docs: DataFrame, min_chars: int = 50, min_words: int = 3, min_line_chars: int = 20, min_documents: int = 10
+) -> DataFrame:
     """The ranges of lines that repeat earlier ones: doc_key, start and end (from 0, exclusive), none touching another.
 
     A run of lines is a copy if the same lines start earlier: in a document of smaller id, or further up in the same
-    one. To rule out chance, it must have `min_chars` characters, counting one for each line's end, or else occur in
-    more than one document and hold three words or a line of 20 characters. The copy reaches as far as it agrees
-    with any earlier occurrence. Lines end at U+000A and compare exactly. Null ids come first, texts under one id are
-    ordered by hash, repeated rows count once, and a null text has no lines.
+    one. The shorter it is, the more documents it takes to rule out chance:
+
+    - one, if it has `min_chars` characters, counting one for each line's end;
+    - two, if it holds `min_words` words or a line of `min_line_chars` characters, such as a URL or Chinese text;
+    - `min_documents`, if it holds anything but white space.
+
+    The copy reaches as far as it agrees with any earlier occurrence. Lines end at U+000A and compare exactly. Null ids
+    come first, texts under one id are ordered by hash, repeated rows count once, and a null text has no lines.
     """
-    suffixes, _ = suffix_array(_repeated_lines(docs, min_chars))
+    suffixes, _ = suffix_array(_repeated_lines(docs, min_chars, min_words, min_line_chars))
     prefixes = Stored(extend(suffixes, depth="explode(depths)").drop("depths", "length", "remaining"))
     # Each interval of the suffix array holds all occurrences of one run of `depth` lines.
     groups, opens = even_groups(prefixes, "symbol", "depth"), running_max("if(lcp < depth, place, NULL)")
     placed = Stored(groups.scan(prefixes.rows, "place", interval=opens).drop("symbol", "place", "lcp")).rows
     prefixes.release()
     run = ["interval", "depth"]
-    judged = summarize(placed, run, first="min(at)", counts="any(depth >= long_from) OR min(doc_key) <> max(doc_key)")
+    needed = f"CASE WHEN depth >= long_from THEN 1 WHEN depth >= wordy_from THEN 2 ELSE {min_documents} END"
+    holders = summarize(placed, [*run, "doc_key"], first="min(at)", needed=f"min({needed})")
+    judged = summarize(holders, run, first="min(first)", counts="count(1) >= min(needed)")
     copies = placed.join(Stored(judged.where("counts")).rows, run).where("at > first")
     return _merged(project(copies, "doc_key", start="line_no", end="line_no + depth"))
 
 
-def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
+def _repeated_lines(docs: DataFrame, min_chars: int, min_words: int, min_line_chars: int) -> Stored:
     """The input of `suffix_array`, in corpus order; with each line, the `depths` of the runs to look up from there.
 
-    Runs of at least `long_from` lines have `min_chars` characters.
+    Runs of at least `long_from` lines have `min_chars` characters, and those of `wordy_from` lines have `min_words`.
     """
+    is_wide = rf"line RLIKE r'(?s)\S.{{{max(min_line_chars - 2, 0)}}}\s*+\S'"
+    words = rf"if({is_wide}, {min_words}, regexp_count(line, r'\S+'))"
     keyed = project(docs, "text", doc_key=DOC_KEY)
     exploded = project(keyed, "doc_key", r"posexplode(split(text, '\n')) AS (line_no, line)")
-    digested = extend(exploded, digest="unhex(md5(line))", chars="length(line) + 1", words=_WORDS).drop("line")
+    digested = extend(exploded, digest="unhex(md5(line))", chars="length(line) + 1", words=words).drop("line")
     lines = Stored(digested.distinct())
     counted = summarize(lines.rows, ["digest"], copies="count(1)")
     ids = Stored(project(counted.where("copies > 1"), "digest", symbol=_RISING_NUMBER))
@@ -90,11 +98,12 @@ def _repeated_lines(docs: DataFrame, min_chars: int) -> Stored:
         all_words=f"sum(words) OVER ({_IN_SEQUENCE})",
         length=f"count(1) OVER ({_IN_SEQUENCE})",
         remaining=f"max(line_no) OVER ({_IN_SEQUENCE}) - line_no + 1",
-    ).where(f"all_chars >= {min_chars} OR all_words >= {_MIN_WORDS}")
-    needs = extend(measured, long_from=_lines_for(min_chars, "chars"), wordy_from=_lines_for(_MIN_WORDS, "words"))
-    ready = extend(needs, depths=f"array_union({_depths('long_from')}, {_depths('wordy_from')})")
+    ).where(f"all_chars >= {min_chars} OR all_words > 0")
+    needs = {"long_from": (min_chars, "chars"), "wordy_from": (min_words, "words"), "filled_from": (1, "words")}
+    sized = extend(measured, **{name: _lines_for(*amount) for name, amount in needs.items()})
+    ready = extend(sized, depths=f"array_distinct(concat({', '.join(map(_depths, needs))}))")
     numbered = extend(ready.sortWithinPartitions("doc_key", "line_no"), at=_RISING_NUMBER)
-    kept = ["at", "symbol", "length", "remaining", "depths", "long_from", "doc_key", "line_no"]
+    kept = ["at", "symbol", "length", "remaining", "depths", "long_from", "wordy_from", "doc_key", "line_no"]
     positions = Stored(numbered.select(kept))
     lines.release()
     ids.release()
