@@ -1,24 +1,26 @@
 """Finding benchmark passages in training documents.
 
 Every task cuts its documents into shards, builds an FM-index over each shard's words, and searches it for the
-benchmark's phrases. The documents are never shuffled, so copies and popular passages cause no skew.
+benchmark's phrases. Shards are cut without regard to content, so copies and popular passages cause no skew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.frames import project
-from millrace.llm.arrays import bounds_of, from_lists, rows_of, to_lists, whole
+from millrace.llm.arrays import bounds_of, from_lists, rows_of, to_lists
 from millrace.llm.fm_index import PADDING, FmIndex
-from millrace.llm.storage import Stored
-from millrace.llm.texts import Words, byte_class, with_computed
+from millrace.llm.shards import search_shards
+from millrace.llm.texts import Words, byte_class
 
 # Digits, small ASCII letters and everything beyond ASCII.
 WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
@@ -40,20 +42,27 @@ def find_contamination(
     """Mark the words of each `text` that lie in an occurrence of a window of a `benchmark` item (item_id, text).
 
     A window is `window_words` consecutive words, or all words of a shorter item. Case A-Z and punctuation are
-    ignored. The benchmark is sent to the tasks in blocks of about `block_bytes`, with one pass over `docs` for each.
+    ignored. Each shard is indexed once, and searched for the benchmark in blocks of about `block_bytes`.
 
     Adds, in place of columns of the same name: `n_words`; `n_hit`; `spans`, the merged runs of hit words with their
     code point offsets; `item_ids`, sorted as strings; `clean_text`, the text without the spans; and `contaminated`,
     true if some words and at least `min_hit_percent` of all are hit.
 
     Each row is judged on its own, repeated ones too. A null or empty text has no words and is clean. Items without
-    words match nothing, items with the same id count as one, and a null id is the empty string.
+    words match nothing, items with the same id count as one, and a null id is the empty string. Texts count whole,
+    however long, and an empty table stays empty.
     """
-    found = docs.withColumns({"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")})
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        earlier = Stored(found).rows if number else found
-        search = _Phrases(items, window_words).search
-        found = with_computed(earlier, search, _FOUND, "spans", "item_ids", slice_bytes=shard_bytes)
+    items = project(benchmark, item_id="coalesce(string(item_id), '')", text="string(text)").distinct()
+    added = StructType.fromDDL(_FOUND)
+    kept = docs.drop(*added.names).withColumn("text", F.col("text").cast("string"))
+    found = search_shards(
+        kept,
+        items,
+        partial(_search_shard, window_words=window_words),
+        StructType([*kept.schema.toNullable(), *added]),
+        shard_bytes=shard_bytes,
+        block_bytes=block_bytes,
+    )
     hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.n_words)")
     return found.withColumns(
         {
@@ -64,19 +73,33 @@ def find_contamination(
     )
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = project(benchmark, item_id="coalesce(string(item_id), '')", text="string(text)").distinct()
-    size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text"))).first()[0] or 0
-    count = size // block_bytes + 1
-    for block in range(count):
-        yield items.where(f"text IS NOT NULL AND pmod(xxhash64(item_id, text), {count}) = {block}").toArrow()
+def _search_shard(shard: pa.StructArray, blocks: Iterator[pa.StructArray], window_words: int) -> Iterator[dict]:
+    """The shard's own columns and those of `_FOUND`."""
+    texts = shard.field("text")
+    words = Words(texts, WORD_BYTES, lower=True)
+    codes, distinct = words.coded()
+    index = FmIndex(np.insert(codes + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
+    # The length of the longest window that begins at each word.
+    longest, item_ids = np.zeros(len(codes), np.int64), [set() for _ in range(len(texts))]
+    for block in blocks:
+        phrases = _Phrases(block, window_words)
+        window, position = phrases.find(index, distinct)
+        doc = np.searchsorted(words.bounds + np.arange(len(words.bounds)), position, "right") - 1
+        np.maximum.at(longest, position - doc, phrases.lengths[window])
+        for row, item_id in phrases.sources(window, doc):
+            item_ids[row].add(item_id)
+    first = np.flatnonzero(longest)
+    runs = _merge_runs(rows_of(words.bounds)[first], first, first + longest[first])
+    spans, clean_texts = _cut_runs(texts, words, runs)
+    found = {"n_words": np.diff(words.bounds), "spans": spans, "item_ids": list(map(sorted, item_ids))}
+    yield {**dict(zip(shard.type.names, shard.flatten())), **found, "clean_text": clean_texts}
 
 
 class _Phrases:
     """The distinct windows of some benchmark items."""
 
-    def __init__(self, items: pa.Table, window_words: int):
-        words = Words(whole(items["text"]), WORD_BYTES, lower=True)
+    def __init__(self, items: pa.StructArray, window_words: int):
+        words = Words(items.field("text"), WORD_BYTES, lower=True)
         codes, self._vocabulary = words.coded()
         item = rows_of(words.bounds)
         # A window ends at each word that has enough words before it, and at the last word of every item.
@@ -86,40 +109,23 @@ class _Phrases:
         windows = np.where(places >= words.bounds[item[ends], None], codes[places.clip(0)], PADDING)
         self._windows, window, counts = np.unique(windows, axis=0, return_inverse=True, return_counts=True)
         self._items = to_lists(item[ends][np.argsort(window.ravel())], bounds_of(counts))
-        self._item_ids = items["item_id"].to_pylist()
-
-    def search(self, texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> tuple:
-        """The columns of `_FOUND` for one shard, merged with what earlier blocks found."""
-        words = Words(texts, WORD_BYTES, lower=True)
-        window, doc, first = self._occurrences(words)
-        lengths = (self._windows != PADDING).sum(axis=1)[window]
-
-        known = earlier_spans.flatten()
-        known_docs = rows_of(bounds_of(earlier_spans.value_lengths().to_numpy()))
-        first = np.append(first, words.bounds[known_docs] + known.field("first_word").to_numpy())
-        lengths = np.append(lengths, known.field("n_words").to_numpy())
-        runs = _merge_runs(np.append(doc, known_docs), first, first + lengths)
-        spans, clean_texts = _cut_runs(texts, words, runs)
-        return np.diff(words.bounds), spans, self._name_items(window, doc, earlier_items), clean_texts
-
-    def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The window, the document and the first word of every occurrence in a shard."""
-        codes, distinct = words.coded()
-        index = FmIndex(np.insert(codes + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
-        symbols = pc.index_in(self._vocabulary, value_set=distinct).fill_null(-_FIRST_WORD).to_numpy() + _FIRST_WORD
-        phrases = np.where(self._windows == PADDING, PADDING, symbols[self._windows])
+        self._item_ids = items.field("item_id").to_pylist()
+        self.lengths = (self._windows != PADDING).sum(axis=1)
+
+    def find(self, index: FmIndex, indexed_words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The window and the position of every occurrence in a shard's index."""
+        codes = pc.index_in(self._vocabulary, value_set=indexed_words).fill_null(-_FIRST_WORD).to_numpy()
+        phrases = np.where(self._windows == PADDING, PADDING, (codes + _FIRST_WORD)[self._windows])
         possible = np.flatnonzero(phrases.all(axis=1))
         phrase, position = index.find(phrases[possible])
-        doc = np.searchsorted(words.bounds + np.arange(len(words.bounds)), position, "right") - 1
-        return possible[phrase], doc, position - doc
+        return possible[phrase], position
 
-    def _name_items(self, window: np.ndarray, doc: np.ndarray, earlier: pa.Array) -> list[list[str]]:
+    def sources(self, window: np.ndarray, doc: np.ndarray) -> Iterator[tuple[int, str]]:
+        """Each document with the id of every item that one of its windows comes from."""
         doc, window = np.divmod(np.unique(doc << 32 | window), 1 << 32)
         items, bounds = from_lists(self._items.take(window))
-        named = [set(ids) for ids in earlier.to_pylist()]
         for row, item in zip(*np.divmod(np.unique(doc[rows_of(bounds)] << 32 | items), 1 << 32)):
-            named[row].add(self._item_ids[item])
-        return [sorted(ids) for ids in named]
+            yield row, self._item_ids[item]
 
 
 def _merge_runs(doc: np.ndarray, first: np.ndarray, end: np.ndarray) -> dict[int, list[tuple[int, int]]]:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from millrace.frames import extend, local_table, project, summarize
 from millrace.llm import ball_tree
@@ -87,7 +88,7 @@ def ranked_search(
         docs,
         vectors,
         partial(_search_shard, scoring=scoring, count=count, leaf_size=leaf_size),
-        f"item_id {dict(queries.dtypes)['item_id']}, doc_id bigint, score bigint",
+        StructType.fromDDL(f"item_id {dict(queries.dtypes)['item_id']}, doc_id bigint, score bigint"),
         shard_bytes=shard_bytes,
         block_bytes=block_bytes,
     )

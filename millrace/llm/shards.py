@@ -23,7 +23,7 @@ Search = Callable[[pa.StructArray, Iterator[pa.StructArray]], Iterable[dict]]
 
 
 def search_shards(
-    docs: DataFrame, questions: DataFrame, search: Search, schema: str, *, shard_bytes: int, block_bytes: int
+    docs: DataFrame, questions: DataFrame, search: Search, schema: StructType, *, shard_bytes: int, block_bytes: int
 ) -> DataFrame:
     """Call `search(shard, blocks)` once for every shard of `docs`, with all `questions` in blocks.
 
@@ -31,7 +31,7 @@ def search_shards(
     yields the columns of `schema` by name. Questions that are too large to broadcast never pass through the driver:
     they are dealt to the shards in a shuffle, and a task holds one shard and one block at a time.
     """
-    spark, layout = docs.sparkSession, to_arrow_schema(StructType.fromDDL(schema))
+    spark, layout = docs.sparkSession, to_arrow_schema(schema)
     sized = project(docs, doc="struct(*)", size="coalesce(octet_length(text), 0) + 64L")
     asked = Stored(project(questions, question="struct(*)", size="octet_length(to_json(struct(*)))"), size="sum(size)")
 
