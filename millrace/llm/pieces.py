@@ -106,6 +106,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Columns of these names are replaced, and each row is encoded on its own, repeated ones too. A null or empty text
     has no tokens. The ids are those of the sentencepiece library, except that U+2581 in a text is spelled in bytes
     and so does not come back as a space. Of equally good unigram paths, the one with the longer last piece wins.
+    Texts and words are encoded whole, however long, and an empty table stays empty.
     """
 
     def encode_slice(texts: pa.Array) -> tuple:

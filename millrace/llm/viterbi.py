@@ -12,13 +12,16 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 
-from millrace.llm.arrays import bounds_of, from_strings, to_lists
+from millrace.llm.arrays import bounds_of, from_strings, rows_of, to_lists
 
 NO_PIECE = -1
 
 _BASE = 0x9E3779B97F4A7C15
 _FILTER_BITS = 20
 _BATCH_BYTES = 1 << 16
+# Words of more bytes have too few of equal length to share the cost of a step with.
+_LONG_WORD = 256
+_STRETCH_BYTES = 1 << 12
 
 
 class Segmenter:
@@ -57,7 +60,10 @@ class Segmenter:
             step = max(1, _BATCH_BYTES // length)
             for start in range(0, len(members), step):
                 letters = data[bounds[members[start : start + step]] + np.arange(length)[:, None]]
-                parts.append(self._trace_back(self._last_pieces(letters)))
+                if length > _LONG_WORD:
+                    parts.append(pa.array(map(self._segment_alone, letters.T), parts[0].type))
+                else:
+                    parts.append(self._trace_back(self._last_pieces(letters)))
         return pa.concat_arrays(parts).take(np.argsort(order))
 
     def _last_pieces(self, letters: np.ndarray) -> np.ndarray:
@@ -89,6 +95,44 @@ class Segmenter:
             words, places = words[places >= 0], places[places >= 0]
         return to_lists(last.T[on_path.T], bounds_of(on_path.sum(axis=0)))
 
+    def _segment_alone(self, word: np.ndarray) -> list[int]:
+        """The same search for one long word. Its stretches are probed at once, and only the maxima go step by step."""
+        best, last, reached = [0.0] * (len(word) + 1), [NO_PIECE] * (len(word) + 1), 0
+        for first in range(0, len(word), _STRETCH_BYTES):
+            origin = max(first - 2 * self._longest, 0)
+            ends, pieces = self._occurrences(word[origin : first + _STRETCH_BYTES])
+            starts, new = ends - self._lengths[pieces], ends + origin > first
+            barred = self._barred_pairs(starts, ends, pieces) if self._merged else ()
+            columns = (starts + origin, ends + origin, pieces, self._scores[pieces])
+            for start, end, piece, score in zip(*(column[new].tolist() for column in columns)):
+                while reached < end:
+                    best[reached + 1], reached = best[reached], reached + 1
+                if (last[end] == NO_PIECE or best[start] + score > best[end]) and (last[start], piece) not in barred:
+                    best[end], last[end] = best[start] + score, piece
+        ids, end = [], len(word)
+        while end:
+            ids.append(self._byte_ids.item(word[end - 1]) if last[end] == NO_PIECE else last[end])
+            end -= self._lengths.item(ids[-1])
+        return ids[::-1]
+
+    def _occurrences(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where pieces end in some letters, and which ones; of those with one end, the longest comes first."""
+        found, hashes = np.full((len(letters) + 1, self._longest), NO_PIECE), np.zeros(len(letters) + 1, np.uint64)
+        for length in range(1, self._longest + 1):
+            hashes = (hashes[:-1] + letters[length - 1 :] + 1) * np.uint64(_BASE)
+            found[length:, -length] = self._probe(hashes)
+        return np.nonzero(found != NO_PIECE)[0], found[found != NO_PIECE]
+
+    def _barred_pairs(self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> set[tuple[int, int]]:
+        """The pairs of touching occurrences that merging would not leave apart."""
+        low, high = np.searchsorted(ends, starts), np.searchsorted(ends, starts, "right")
+        bounds = bounds_of(high - low)
+        right = rows_of(bounds)
+        left = np.arange(bounds[-1]) + (low - bounds[:-1])[right]
+        left, right = np.divmod(np.unique(pieces[left] << 32 | pieces[right]), 1 << 32)
+        joined = ~self._stay_apart(left, right)
+        return set(zip(left[joined].tolist(), right[joined].tolist()))
+
     def _probe(self, hashes: np.ndarray) -> np.ndarray:
         """The pieces with these hashes. A bitmap spares most of the others the binary search."""
         flat = hashes.ravel()
