@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir), where the folder holds the tables `labels` and `benchmark`, and works on all
 that the stage before it kept. All but the last return the columns they were given, extra ones included and untouched
-whatever their names. An empty table stays empty. Where a stage shortens a text, it updates `n_chars`.
+whatever their names. An empty table stays empty, and texts count whole, however long. Where a stage shortens a text, it
+updates `n_chars`.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents of which that leaves only white space."""
+    """Delete later copies of runs of lines. A document goes if that leaves only white space or under a fifth of it.
+
+    Such a stub is what a near copy changed, and no later stage could tell any more where it came from.
+    """
     shortened = deduplicate_lines(_wrapped(docs))
-    return _unwrapped(shortened.where(r"removed_lines = 0 OR text RLIKE r'\S'"), F.col("text"))
+    stays = r"removed_lines = 0 OR text RLIKE r'\S' AND 5L * length(text) >= length(document.text)"
+    return _unwrapped(shortened.where(stays), F.col("text"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
