@@ -31,7 +31,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     conversation, so a very long conversation spreads over all tasks.
 
     Repeated events count once, other kinds are ignored, a null text is empty, and a null id is an id like any other.
-    A null `seq` comes first, and ties go by kind and text.
+    A null `seq` comes first, and ties go by kind and text. Texts stay whole, however long. Other columns are ignored,
+    and an empty log gives no rows.
     """
     known = events.where(f"kind = 'delta' OR kind IN {_SETS_TEXT}")
     in_order = "array_sort(collect_set(struct(seq, kind, text, turn, role)))"
@@ -83,7 +84,7 @@ def render(messages: DataFrame, turns_per_part: int | None = None) -> DataFrame:
 
     Without `turns_per_part` a conversation is one example, so it must fit into one string. With it, conversations
     of any length are cut by turn number into parts that are assembled independently. Turns without a number come
-    last, and ties go by role and text.
+    last, and ties go by role and text. Other columns are ignored, and no messages give no examples.
     """
     part = f"turn DIV {turns_per_part}" if turns_per_part else "0L"
     order = "PARTITION BY conv_id, part ORDER BY turn NULLS LAST, role, rendered ROWS UNBOUNDED PRECEDING"

@@ -42,7 +42,8 @@ def cross_entropy_difference(
     size. A document is scored without its own counts, so that it does not vouch for itself.
 
     A null or empty text has only the end mark. Repeated rows count as often as they occur, and a null id is never
-    in the target. If either side has no documents, all scores are 0.
+    in the target. If either side has no documents, all scores are 0. Texts count whole, however long. Other columns are
+    ignored, and an empty table gives no rows.
     """
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
     blocks = parts_for(docs.sparkSession, size, block_bytes)

@@ -26,7 +26,9 @@ class NeighbourIndex:
     """An index of all rows of `vectors` (vec_id, embedding), stored in the shared folder. Other columns are ignored.
 
     Rows take no part, here or as queries, if their id is null or their vector is null, zero, or holds a null or a
-    number that is not finite. Repeated rows count once. Shorter vectors count as filled up with zeros.
+    number that is not finite. Repeated rows count once. Shorter vectors count as filled up with zeros. An id with
+    several vectors can be found once for each, and as a query has one ranking over all of them. An empty table on
+    either side gives no rows.
     """
 
     def __init__(self, vectors: DataFrame, *, degree: int = 32, tolerance: float = 0.25, block_rows: int = 4096):

@@ -46,7 +46,8 @@ class QualityModel:
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add `score` (0 to 1) and `predicted` (1 from `threshold` on), replacing columns of these names.
 
-        Each row is scored on its own, repeated ones too, from its whole text. A null text counts as an empty one.
+        Each row is scored on its own, repeated ones too, from its whole text. A null text counts as an empty one,
+        and an empty table stays empty.
         """
 
         def probabilities(texts: pa.Array) -> tuple:

@@ -44,7 +44,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most `max_distance` bits. `component_id` is the smallest
     doc_id that links lead to, and `is_first` marks that document. Null ids come last, and texts under one id are
-    ordered by hash. Repeated rows get equal results. Texts without words are linked with each other.
+    ordered by hash. Repeated rows get equal results. Texts without words are linked with each other. Texts count
+    whole, however long. Other columns are ignored, and an empty table gives no rows.
     """
     keyed = project(docs, "text", doc_key=DOC_KEY)
     prints = Stored(fingerprints(keyed, shingle_words).drop("text")).rows

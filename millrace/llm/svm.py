@@ -38,7 +38,7 @@ def fit_machine(examples: Sequence[Example], dimensions: int, cost: float = 1.0)
 
 
 def fit_log_odds(examples: Sequence[Example], folds: np.ndarray, dimensions: int, cost: float = 1.0) -> np.ndarray:
-    """Like `fit_machine`, with Platt's scaling: the factor is fitted to margins of examples that a machine has not seen.
+    """Like `fit_machine`, with Platt's scaling, whose factor is fitted to the margins of unseen examples.
 
     `folds` says for each example which of two halves it is in.
     """
