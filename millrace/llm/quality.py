@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,10 +41,10 @@ class QualityModel:
         labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         pooled = with_computed(labelled, features, "features array<float>")
         examples = pooled.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
-        table = examples.withColumn("draw", F.hash("doc_id")).toArrow()
-        table = table.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
-        matrix = from_lists(table["features"])[0].reshape(-1, POOLED_WIDTH)
-        return cls(vectors, Network(matrix, table["label"].to_numpy()))
+        # In a task, which spares the driver the sample and the memory that fitting leaves behind.
+        fitted = examples.withColumn("draw", F.hash("doc_id")).repartition(1).mapInArrow(_fit, "network binary")
+        networks = [cloudpickle.loads(row.network) for row in fitted.collect()]
+        return cls(vectors, networks[0] if networks else Network(np.zeros((0, POOLED_WIDTH), np.float32), np.zeros(0)))
 
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add `score` (0 to 1) and `predicted` (1 from `threshold` on), replacing columns of these names.
@@ -55,3 +58,10 @@ class QualityModel:
 
         scored = with_computed(docs, probabilities, "score double")
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if examples := list(batches):
+        table = pa.Table.from_batches(examples).sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+        network = Network(from_lists(table["features"])[0].reshape(-1, POOLED_WIDTH), table["label"].to_numpy())
+        yield pa.record_batch([[cloudpickle.dumps(network)]], ["network"])

@@ -30,10 +30,11 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
     """The context vectors of all words of all texts, at unit length. Each task sums its own share first."""
     schema = ", ".join(f"{name} bigint" for name in ["slot", *_SUMS])
     partial = docs.select(F.col("text").cast("string")).mapInArrow(_sum_contexts, schema)
-    totals = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow()
-    vectors = np.zeros((SLOTS, DIMENSIONS))
-    vectors[totals["slot"].to_numpy()] = np.column_stack([totals[name].to_numpy() for name in _SUMS])
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1)).astype(np.float32)
+    totals = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    vectors = np.zeros((SLOTS, DIMENSIONS), np.float32)
+    for slots, scaled in totals.mapInArrow(_at_unit_length, "slots binary, vectors binary").collect():
+        vectors[np.frombuffer(slots, np.int64)] = np.frombuffer(scaled, np.float32).reshape(-1, DIMENSIONS)
+    return vectors
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -66,6 +67,13 @@ def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch([used, *np.ascontiguousarray(sums[used].T)], ["slot", *_SUMS])
 
 
+def _at_unit_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sums = np.column_stack([batch[name].to_numpy() for name in _SUMS]).astype(float)
+        scaled = (sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1)).astype(np.float32)
+        yield pa.record_batch([[batch["slot"].to_numpy().tobytes()], [scaled.tobytes()]], ["slots", "vectors"])
+
+
 def _contexts(words: Words) -> np.ndarray:
     codes, distinct = words.coded()
     hashes, doc = hashes_of(distinct), rows_of(words.bounds)
