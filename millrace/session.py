@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has the statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Each logger's stream has a pool of its own, so one with a large backlog leaves cores to the others.
+    "spark.scheduler.mode": "FAIR",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Telemetry compresses well and costs much per row, so even a small shuffle is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
