@@ -34,11 +34,12 @@ def node_versions(changes: DataFrame) -> DataFrame:
 
 def resolve_over_time(versions: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each `ITEM` that `resolve_paths` gives at any time, once per unbroken period in which it does."""
+    # The standard folders have no period, and limit none.
     space = AddressSpace(versions)
     walked = pattern_walks(
         pattern_starts(patterns).join(space.nodes.select(*NODE, "since", "until"), NODE),
         space.children("node_class", "browse_name", "since AS node_since", "until AS node_until"),
-        where="since < until",
+        where="(since < until) IS NOT FALSE",
         since="greatest(since, node_since)",
         until="least(until, node_until)",
     ).where("at_variable")
