@@ -17,10 +17,10 @@ from millrace.operators.routing import taken_by
 from millrace.sinks import history
 from millrace.sinks.dispatch import raise_failures, run_loggers
 from millrace.sinks.rolling import RollingHistory
-from millrace.sinks.table import Table
+from millrace.sinks.table import ChangeLog, Table
 from millrace.sources import mqtt, plc
 from millrace.streaming.base import ContinuousJob
-from millrace.workspace import Folder
+from millrace.workspace import Folder, checkpoint
 
 
 class Logging(ContinuousJob):
@@ -96,19 +96,17 @@ class ExceptionReporting(ContinuousJob):
         super().__init__(folder)
         self.drivers = drivers
         self.published = Table(folder / "published")
-        self._last_polls = Table(folder / "last_polls", POLLED_ADDRESS)
+        self._last_changes = ChangeLog(folder / "last_changes", POLLED_ADDRESS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return of_systems(stream, self.drivers)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        if batch <= self._last_polls.last_batch:
-            return
-        remembered = [self._last_polls.read()] if self._last_polls.version else []
+        remembered = [self._last_changes.read()] if self._last_changes.exists else []
         polls = union_all([extend(rows, is_new="true"), *remembered])
-        changed = changed_polls(polls, self.drivers).where("is_new")
+        changed = checkpoint(changed_polls(polls, self.drivers).where("is_new").drop("is_new"))
         self.published.append(project(changed, "seq", *POLLED_ADDRESS, "poll_time", value_text=plc.FLAT_VALUE), batch)
-        self._last_polls.replace(last_per_key(polls.drop("is_new"), POLLED_ADDRESS), batch=batch)
+        self._last_changes.record(last_per_key(changed, POLLED_ADDRESS), batch)
 
 
 class NodeDelivery(ContinuousJob):
