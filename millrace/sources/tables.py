@@ -17,7 +17,7 @@ SCHEMAS = {
     "stored_history": """
         sys string, nodeid string, address string, sourcetime timestamp, servertime timestamp,
         numericvalue double, stringvalue string, status string""",
-    # Messages as received from brokers. Sparkplug bodies arrive unpacked in `metrics`.
+    # Messages as received from brokers. Sparkplug bodies are in `payload`, or unpacked in `metrics`.
     "mqtt_messages": """
         seq bigint, recv_time timestamp, system_name string, topic string, payload binary,
         metrics array<struct<metric_name: string, value_type: string, value_text: string, time_ms: bigint>>""",
