@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -120,32 +121,33 @@ class LanguageModel:
         is `und`, with no family and a score of 0, and so is every text if nothing was learned. An empty table stays
         empty.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
-        schema = "family string, lang_pred string, score double"
-        return with_computed(docs, lambda *columns: model.value._decide(*columns), schema, F.expr(_HAS_LETTER))
-
-    def _decide(self, texts: pa.Array, has_letter: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        families, langs = np.full(len(texts), None), np.full(len(texts), UNDETERMINED, object)
-        scores = np.zeros(len(texts))
-        if not self.families:
-            return families, langs, scores
-        weights = self.weights.astype(float)
-        odds = np.vstack([vectors @ weights[:-1] + weights[-1] for vectors in _feature_vectors(texts)]).round(9)
-        odds_of = dict(zip(_machines(self.families), odds.T))
-        chances = np.exp(-np.logaddexp(0, -odds[:, : len(self.families)]))
-        for number, (family, members) in enumerate(self.families.items()):
-            rows = np.flatnonzero((chances.argmax(axis=1) == number) & has_letter.to_numpy(zero_copy_only=False))
-            duels = np.zeros((len(rows), len(members), len(members)))
-            for (i, first), (j, second) in combinations(enumerate(members), 2):
-                duels[:, i, j] = odds_of[_Machine((first,), (second,))][rows]
-            duels -= duels.transpose(0, 2, 1)
-            # Pairwise coupling (Price et al., 1994): the odds of all languages against one add up to 1 / its chance.
-            within = np.exp(-np.logaddexp.reduce(-duels, axis=2))
-            within /= within.sum(axis=1, keepdims=True)
-            winners = ((duels > 0).sum(axis=2) + within / 2).argmax(axis=1)
-            families[rows], langs[rows] = family, np.array(members, object)[winners]
-            scores[rows] = chances[rows, number] / chances[rows].sum(axis=1) * within[np.arange(len(rows)), winners]
-        return families, langs, scores
+        decide = partial(_decide, self.families, self.weights)
+        return with_computed(docs, decide, "family string, lang_pred string, score double", F.expr(_HAS_LETTER))
+
+
+def _decide(families: Mapping[str, tuple], weights: np.ndarray, texts: pa.Array, has_letter: pa.Array) -> tuple:
+    """The family, language and score of each text."""
+    found, langs = np.full(len(texts), None), np.full(len(texts), UNDETERMINED, object)
+    scores = np.zeros(len(texts))
+    if not families:
+        return found, langs, scores
+    weights = weights.astype(float)
+    odds = np.vstack([vectors @ weights[:-1] + weights[-1] for vectors in _feature_vectors(texts)]).round(9)
+    odds_of = dict(zip(_machines(families), odds.T))
+    chances = np.exp(-np.logaddexp(0, -odds[:, : len(families)]))
+    for number, (family, members) in enumerate(families.items()):
+        rows = np.flatnonzero((chances.argmax(axis=1) == number) & has_letter.to_numpy(zero_copy_only=False))
+        duels = np.zeros((len(rows), len(members), len(members)))
+        for (i, first), (j, second) in combinations(enumerate(members), 2):
+            duels[:, i, j] = odds_of[_Machine((first,), (second,))][rows]
+        duels -= duels.transpose(0, 2, 1)
+        # Pairwise coupling (Price et al., 1994): the odds of all languages against one add up to 1 / its chance.
+        within = np.exp(-np.logaddexp.reduce(-duels, axis=2))
+        within /= within.sum(axis=1, keepdims=True)
+        winners = ((duels > 0).sum(axis=2) + within / 2).argmax(axis=1)
+        found[rows], langs[rows] = family, np.array(members, object)[winners]
+        scores[rows] = chances[rows, number] / chances[rows].sum(axis=1) * within[np.arange(len(rows)), winners]
+    return found, langs, scores
 
 
 def _machines(families: Mapping[str, tuple[str, ...]]) -> list[_Machine]:
