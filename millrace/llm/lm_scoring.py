@@ -1,8 +1,8 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010), with exact n-gram counts of any size.
 
 Documents are dealt into blocks of bounded size. Each block sends every n-gram it holds, once and with its counts,
-to the bucket that owns the n-gram's hash. The buckets add up the counts and answer with the totals. No table is
-broadcast or pruned, and an n-gram in every document weighs no more than one in a single document of each block.
+through the `exchange` to the bucket that owns its hash. The buckets add up the counts and answer with the totals. No
+table is broadcast or pruned, and an n-gram in every document weighs no more than one in a single document of each block.
 """
 
 from __future__ import annotations
@@ -12,24 +12,30 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.frames import project, union_all
-from millrace.llm.arrays import bounds_of, rows_of, whole
+from millrace.llm.arrays import rows_of, whole
+from millrace.llm.exchange import ANSWERS, FAN, PARCELS, Delivery, Inbox, Routes, numbers_in
 from millrace.llm.storage import Stored, parts_for
 from millrace.llm.texts import Words, hashes_of
 
-_COUNTS = "block bigint, bucket bigint, ngrams binary, counts binary, target_tokens bigint, background_tokens bigint"
-_TOTALS = "block bigint, bucket bigint, counts binary, target_tokens bigint, background_tokens bigint, words bigint"
+_SIZES = ("words", "target_tokens", "background_tokens")
+_TOTALS = ", ".join([ANSWERS, *(f"{name} bigint" for name in _SIZES)])
 _LOSSES = "doc_id bigint, in_target boolean, n_tokens bigint, target_loss double, background_loss double"
 
 _START, _END, _MIXER = 0x243F6A8885A308D2, 0x13198A2E03707344, np.uint64(0x9E3779B97F4A7C15)
 
 
 def cross_entropy_difference(
-    docs: DataFrame, target_ids: DataFrame, *, order: int = 2, smoothing: float = 100.0, block_bytes: int = 6 << 20
+    docs: DataFrame,
+    target_ids: DataFrame,
+    *,
+    order: int = 2,
+    smoothing: float = 100.0,
+    block_bytes: int = 6 << 20,
+    fan: int = FAN,
 ) -> DataFrame:
     """Score how much each document is like those whose doc_id is in `target_ids`, and unlike all the others.
 
@@ -43,7 +49,7 @@ def cross_entropy_difference(
 
     A null or empty text has only the end mark. Repeated rows count as often as they occur, and a null id is never
     in the target. If either side has no documents, all scores are 0. Texts count whole, however long. Other columns are
-    ignored, and an empty table gives no rows.
+    ignored, and an empty table gives no rows. `block_bytes` and `fan` change the plan, never a score.
     """
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
     blocks = parts_for(docs.sparkSession, size, block_bytes)
@@ -52,15 +58,15 @@ def cross_entropy_difference(
     marks = project(target_ids.select("doc_id").dropna().distinct(), doc_id="bigint(doc_id)", is_mark="true")
     block = f"pmod(if(isnull(doc_id), xxhash64(text), xxhash64(doc_id)), {blocks})"
     dealt = project(union_all([texts, marks]), "*", block=block)
+    routes = Routes(blocks, fan)
 
     def count(rows: pa.Table) -> pa.Table:
-        return _count(rows, order, buckets=blocks)
+        return _count(rows, order, routes)
 
-    counted = dealt.groupBy("block").applyInArrow(count, _COUNTS)
-    sums = {name: f"sum({name})" for name in ("words", "target_tokens", "background_tokens")}
-    totals = Stored(counted.groupBy("bucket").applyInArrow(_add_up, _TOTALS), **sums)
+    delivery = Delivery(routes, dealt.groupBy("block").applyInArrow(count, PARCELS))
+    totals = Stored(delivery.at_buckets.applyInArrow(_add_up, _TOTALS), **{name: f"sum({name})" for name in _SIZES})
     score = partial(_score, order=order, smoothing=smoothing, corpus=totals.measured)
-    losses = dealt.groupBy("block").cogroup(totals.rows.groupBy("block")).applyInArrow(score, _LOSSES)
+    losses = dealt.groupBy("block").cogroup(delivery.returned(totals.rows)).applyInArrow(score, _LOSSES)
     return project(losses, "*", score="target_loss - background_loss")
 
 
@@ -93,39 +99,28 @@ class _Block:
         return merged, np.array(places, np.int32)
 
 
-def _count(rows: pa.Table, order: int, buckets: int) -> pa.Table:
+def _count(rows: pa.Table, order: int, routes: Routes) -> pa.Table:
     block = _Block(rows)
     ngrams, codes = block.ngrams(order)
     counts = np.array([np.bincount(codes[:, side[block.doc]].ravel(), minlength=len(ngrams)) for side in block.sides])
-    owners, starts = np.unique(((ngrams >> 32) * buckets >> 32).astype(np.int64), return_index=True)
-    spans = [slice(start, end) for start, end in zip(starts, [*starts[1:], None])]
-    target_tokens, background_tokens = np.outer(block.sides @ block.n_tokens, np.arange(len(owners)) == 0)
-    return pa.table(
-        {
-            "block": pa.repeat(rows["block"][0], len(owners)),
-            "bucket": owners,
-            "ngrams": pa.array([_pack(ngrams[span]) for span in spans], pa.binary()),
-            "counts": pa.array([_pack(counts[:, span]) for span in spans], pa.binary()),
-            "target_tokens": target_tokens,
-            "background_tokens": background_tokens,
-        }
-    )
-
-
-def _add_up(requests: pa.Table) -> pa.Table:
-    asked = [_unpack(packed) for packed in requests["ngrams"]]
-    ngrams, codes = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.array([np.bincount(codes, side) for side in _counts_in(requests)], np.int64)
-    bounds = bounds_of([len(part) for part in asked])
-    answers = [_pack(totals[:, part]) for part in np.split(codes, bounds[1:-1])]
-    words = np.count_nonzero(ngrams & 1 == 0) * (np.arange(len(requests)) == 0)
-    return requests.drop(["ngrams", "counts"]).append_column("counts", [answers]).append_column("words", [words])
+    return routes.parcels(rows["block"][0].as_py(), ngrams, counts)
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    """A bucket's answers. The first also has its share of the vocabulary and of each side's tokens."""
+    inbox = Inbox(parcels)
+    totals, is_word = inbox.sums(), inbox.keys & 1 == 0
+    answers = inbox.answer(totals)
+    sizes = is_word.sum(), *totals[:, is_word & (inbox.keys != _START)].sum(axis=1)
+    for name, size in zip(_SIZES, sizes):
+        answers = answers.append_column(name, [size * (np.arange(len(answers)) == 0)])
+    return answers
 
 
 def _score(rows: pa.Table, answers: pa.Table, *, order: int, smoothing: float, corpus: dict) -> pa.Table:
     block = _Block(rows)
-    _, codes = block.ngrams(order)
-    totals = _counts_in(answers.sort_by("bucket"))
+    ngrams, codes = block.ngrams(order)
+    totals = numbers_in(answers, len(ngrams)) if len(ngrams) else np.empty((2, 0))
     own = [_repeats(block.doc.astype(np.int64) << 32 | level) for level in codes]
     sizes = corpus["target_tokens"] or 0, corpus["background_tokens"] or 0
     losses = []
@@ -145,16 +140,3 @@ def _score(rows: pa.Table, answers: pa.Table, *, order: int, smoothing: float, c
 def _repeats(values: np.ndarray) -> np.ndarray:
     _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
     return counts.astype(np.int32)[codes]
-
-
-def _counts_in(messages: pa.Table) -> np.ndarray:
-    return np.hstack([np.empty((2, 0), np.int64), *(_unpack(packed).reshape(2, -1) for packed in messages["counts"])])
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers byte plane by byte plane; small or sorted ones leave most planes nearly constant."""
-    return zstandard.compress(np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
