@@ -10,16 +10,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import from_lists, to_lists
+from millrace.frames import project, summarize
+from millrace.llm.arrays import from_lists
 from millrace.llm.network import Network
-from millrace.llm.random_indexing import POOLED_WIDTH, context_vectors, pool
-from millrace.llm.texts import with_computed
+from millrace.llm.random_indexing import POOLED_WIDTH, WordVectors, as_lists
+from millrace.llm.storage import Stored
 
 
 class QualityModel:
     """Scores texts by how likely they are to be labelled 1. Nothing but the text enters a score."""
 
-    def __init__(self, vectors: np.ndarray, network: Network):
+    def __init__(self, vectors: WordVectors, network: Network):
         self.vectors, self.network = vectors, network
 
     @classmethod
@@ -30,17 +31,13 @@ class QualityModel:
         0 and 1 or without a document are ignored, and several for one document are averaged. Of several texts under
         one id, one is used. Without both labels, every text scores the smoothed share of ones (0.5 with no labels).
         """
-        vectors = context_vectors(docs)
+        vectors = WordVectors(docs)
         usable = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
         present = usable.join(docs.select("doc_id").distinct(), "doc_id")
-        chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-
-        def features(texts: pa.Array) -> tuple:
-            return (to_lists(pool(texts, vectors).ravel(), np.arange(len(texts) + 1) * POOLED_WIDTH),)
-
+        chosen = Stored(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)).rows
         labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-        pooled = with_computed(labelled, features, "features array<float>")
-        examples = pooled.groupBy("doc_id", "label").agg(F.min("features").alias("features"))
+        pooled = vectors.pooled(labelled, "features array<float>", as_lists).dropDuplicates(["text_hash"])
+        examples = summarize(labelled, ["doc_id", "label"], text_hash="min(xxhash64(text))").join(pooled, "text_hash")
         # In a task, which spares the driver the sample and the memory that fitting leaves behind.
         fitted = examples.withColumn("draw", F.hash("doc_id")).repartition(1).mapInArrow(_fit, "network binary")
         networks = [cloudpickle.loads(row.network) for row in fitted.collect()]
@@ -49,15 +46,15 @@ class QualityModel:
     def score(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """Add `score` (0 to 1) and `predicted` (1 from `threshold` on), replacing columns of these names.
 
-        Each row is scored on its own, repeated ones too, from its whole text. A null text counts as an empty one,
-        and an empty table stays empty.
+        Every row gets the score of its whole text, repeated ones too. A null text counts as an empty one, words
+        that the model has never seen have the vector zero, and an empty table stays empty.
         """
-
-        def probabilities(texts: pa.Array) -> tuple:
-            return (self.network.probabilities(pool(texts, self.vectors)),)
-
-        scored = with_computed(docs, probabilities, "score double")
-        return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+        scored = self.vectors.pooled(docs, "score double", self.network.probabilities)
+        # Stored, so that the adaptive skew join can split the rows of a text with very many copies.
+        scores = Stored(summarize(scored, ["text_hash"], score="min(score)")).rows
+        keyed = project(docs, text_hash="xxhash64(text)", document="struct(*)").join(scores, "text_hash")
+        judged = keyed.select(F.col("document").withField("score", F.col("score")).alias("document"))
+        return judged.select("document.*").withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

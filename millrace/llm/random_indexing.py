@@ -1,101 +1,225 @@
 """Word vectors by random indexing (Kanerva et al., 2000), and their pooling into one vector per document.
 
 Every word has a sparse index vector of +1 and -1, drawn from the hashes of its spelling and of its shape (the kinds
-of characters in it). Its context vector is the sum of the index vectors of its neighbours, wherever it occurs.
-Words share the `SLOTS` context vectors by hash, so the table has a fixed size of 8 MB however large the corpus is.
+of characters in it). Its context is the sum of the index vectors of its neighbours, wherever it occurs. Its vector is
+the sum of the two, each at unit length.
+
+All words of the corpus have a vector of their own, in a table that is never broadcast or collected. Each block of
+documents fetches those of its words through the `exchange`, and meanwhile waits in storage as bags of word numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import from_strings, rows_of
+from millrace.frames import project, summarize
+from millrace.llm.arrays import bounds_of, from_lists, from_strings, rows_of, to_lists, to_strings, whole
+from millrace.llm.exchange import ANSWERS, FAN, PARCELS, Delivery, Inbox, Routes, numbers_in, pack, unpack
+from millrace.llm.storage import Stored, parts_for
 from millrace.llm.texts import Words, byte_class, hashes_of, text_slices
 
-SLOTS, DIMENSIONS = 1 << 15, 64
+DIMENSIONS = 32
+POOLED_WIDTH = 2 * DIMENSIONS + 3
+
+# A vector is kept as one signed byte per dimension, in which this many steps make 1.
+STEPS = 12
+
+BLOCK_BYTES = 8 << 20
 
 _CHARACTER_KINDS = rb"[a-z] [A-Z] [0-9] [\x80-\xFF] [.] [,;:] [!?] [^\w.,;:!?\x80-\xFF]".split()
 _KIND_BITS = sum(np.frombuffer(byte_class(kind), np.uint8) << bit for bit, kind in enumerate(_CHARACTER_KINDS))
-_SUMS = [f"sum_{dimension}" for dimension in range(DIMENSIONS)]
+_BAGS = "task int, place int, vocabulary int, text_hashes array<bigint>, words binary, gaps binary, counts binary"
+_WORDS_AT_ONCE = 1 << 15
 
-POOLED_WIDTH = DIMENSIONS + len(_CHARACTER_KINDS) + 4
 
+class WordVectors:
+    """The vectors of all words in the texts of `docs`. `table` has the hash of each `word`, and its `vector`.
 
-def context_vectors(docs: DataFrame) -> np.ndarray:
-    """The context vectors of all words of all texts, at unit length. Each task sums its own share first."""
-    schema = ", ".join(f"{name} bigint" for name in ["slot", *_SUMS])
-    partial = docs.select(F.col("text").cast("string")).mapInArrow(_sum_contexts, schema)
-    totals = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    vectors = np.zeros((SLOTS, DIMENSIONS), np.float32)
-    for slots, scaled in totals.mapInArrow(_at_unit_length, "slots binary, vectors binary").collect():
-        vectors[np.frombuffer(slots, np.int64)] = np.frombuffer(scaled, np.float32).reshape(-1, DIMENSIONS)
-    return vectors
+    `block_bytes` and `fan` change the plan, never a vector.
+    """
 
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan: int = FAN):
+        texts = project(docs, text="string(text)")
+        self._block_bytes, self._fan = block_bytes, fan
+        self._blocks = parts_for(docs.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
+        routes = Routes(self._blocks, fan)
+        send = partial(_send_contexts, routes=routes, blocks=self._blocks, block_bytes=block_bytes)
+        delivery = Delivery(routes, texts.mapInArrow(send, PARCELS))
+        self.table = Stored(delivery.at_buckets.applyInArrow(_finish_vectors, "word bigint, vector binary")).rows
+        delivery.release()
+
+    def pooled(self, docs: DataFrame, column: str, then: Callable[[np.ndarray], pa.Array]) -> DataFrame:
+        """Pool the vectors of each row's words, and store the `column` (name and type) that `then` makes of them.
+
+        Returns it beside `text_hash`, the xxhash64 of the text. A word that the table lacks has the vector zero.
+        """
+        texts = project(docs, text="string(text)", text_hash="xxhash64(text)")
+        bags = Stored(texts.mapInArrow(partial(_fill_bags, block_bytes=self._block_bytes), _BAGS))
+        numbered, routes = _numbered(bags.rows), Routes(max(bags.count, self._blocks), self._fan)
+        asking = numbered.select("block", "words").mapInArrow(partial(_ask, routes=routes), PARCELS)
+        delivery = Delivery(routes, asking)
+        known = self.table.mapInArrow(partial(_offer, routes=routes), PARCELS).groupBy("bucket")
+        answers = delivery.returned(delivery.at_buckets.cogroup(known).applyInArrow(_look_up, ANSWERS))
+        blocks = numbered.drop("words").groupBy("block").cogroup(answers)
+        finish = partial(_pool_block, name=column.split()[0], then=then)
+        result = Stored(blocks.applyInArrow(finish, f"text_hash bigint, {column}"))
+        bags.release()
+        delivery.release()
+        return result.rows
+
+
+def word_keys(words: pa.Array) -> np.ndarray:
+    """The hash of each word. Its last byte has one bit for each kind of character in the word."""
+    data, bounds = from_strings(words)
+    return hashes_of(words) << 8 | np.bitwise_or.reduceat(_KIND_BITS[data], bounds[:-1])
 
-def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
-    """One row per text: the mean context vector and mean shape of its words, and what a mean hides.
 
-    That is how many words there are, how alike their vectors are, and how many of the words and word pairs differ.
-    """
-    words = Words(texts)
-    codes, distinct = words.coded()
-    slots = (hashes_of(distinct) % SLOTS).astype(np.int64)
-    table = np.hstack([vectors[slots], np.unpackbits(_shapes(distinct)[:, None], axis=1)])
-    pairs = codes[:-1].astype(np.int64) << 32 | codes[1:]
-    pooled = np.zeros((len(texts), POOLED_WIDTH), np.float32)
-    for row in np.flatnonzero(np.diff(words.bounds)):
-        start, end = words.bounds[row : row + 2]
-        count, own = end - start, codes[start:end]
-        mean = sum(table.take(own[at : at + SLOTS], axis=0).sum(axis=0) for at in range(0, count, SLOTS)) / count
-        pooled[row, :-4] = mean
-        alike = mean[:DIMENSIONS] @ mean[:DIMENSIONS]
-        pooled[row, -4:] = np.log1p(count), alike, _variety(own), _variety(pairs[start : end - 1])
-    return pooled
-
-
-def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((SLOTS, DIMENSIONS), np.int64)
-    for batch in batches:
-        for rows in text_slices(batch["text"]):
-            sums += _contexts(Words(batch["text"][rows]))
-    used = np.flatnonzero(sums.any(axis=1))
-    yield pa.record_batch([used, *np.ascontiguousarray(sums[used].T)], ["slot", *_SUMS])
+def index_vectors(keys: np.ndarray) -> np.ndarray:
+    """The index vector of each word, in one row per key."""
+    own = np.arange(len(keys))
+    return _added_up(keys, own, own)
 
 
-def _at_unit_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sums = np.column_stack([batch[name].to_numpy() for name in _SUMS]).astype(float)
-        scaled = (sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1)).astype(np.float32)
-        yield pa.record_batch([[batch["slot"].to_numpy().tobytes()], [scaled.tobytes()]], ["slots", "vectors"])
-
+def pool(vectors: np.ndarray, codes: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One row per bag of distinct words, pooled from their vectors alone; zeros for an empty bag.
 
-def _contexts(words: Words) -> np.ndarray:
+    The mean says what the words are like. The same with every word counted only once shrinks as the text repeats
+    itself. Three lengths follow: those of these two, which say how alike the words are, and that of the largest
+    magnitudes in each dimension, which grows with the breadth of the vocabulary.
+    """
+    pooled = np.zeros((len(bounds) - 1, 3, DIMENSIONS))
+    for row in np.flatnonzero(np.diff(bounds)):
+        bag = slice(*bounds[row : row + 2])
+        for start in range(bag.start, bag.stop, _WORDS_AT_ONCE):
+            part = slice(start, min(start + _WORDS_AT_ONCE, bag.stop))
+            own = vectors.take(codes[part], axis=0)
+            pooled[row, :2] += np.array([counts[part], np.ones(len(own))]) @ own.astype(float)
+            pooled[row, 2] = np.maximum(pooled[row, 2], np.abs(own).max(axis=0))
+        pooled[row, :2] /= counts[bag].sum()
+    return (np.hstack([pooled[:, 0], pooled[:, 1], np.linalg.norm(pooled, axis=2)]) / STEPS).astype(np.float32)
+
+
+def as_lists(pooled: np.ndarray) -> pa.Array:
+    """Pooled vectors as a column of type array<float>."""
+    return to_lists(pooled.ravel(), np.arange(len(pooled) + 1) * POOLED_WIDTH)
+
+
+def _blocks_of(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
+    """The rows of a task, regrouped to about `block_bytes` of text each. Empty texts take room too."""
+    held, size = [], 0
+    for batch in batches:
+        for rows in text_slices(batch["text"], block_bytes // 8):
+            held.append(batch[rows])
+            size += held[-1].nbytes + POOLED_WIDTH * len(held[-1])
+            if size >= block_bytes:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _added_up(keys: np.ndarray, word: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+    """For each key, the sum of the index vectors of its neighbours; `word` and `neighbour` point into `keys`."""
+    # An entry of an index vector is a dimension and a sign, in six bits: two from the spelling, three from the shape.
+    shapes = ((keys & 0xFF) + 1) * np.uint64(0x9E3779B97F4A7C15)
+    first_cell, sums = word.astype(np.int64) * DIMENSIONS, np.zeros(len(keys) * DIMENSIONS, np.int32)
+    for source in (keys >> 8, keys >> 14, shapes >> 58, shapes >> 52, shapes >> 46):
+        dimension, sign = (source % DIMENSIONS).astype(np.uint8), 1 - 2 * (source // DIMENSIONS % 2).astype(np.int32)
+        np.add.at(sums, first_cell + dimension[neighbour], sign[neighbour])
+    return sums.reshape(-1, DIMENSIONS)
+
+
+def _coded(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of the distinct words, and for every occurrence its place among them and its text."""
+    words = Words(whole(texts))
     codes, distinct = words.coded()
-    hashes, doc = hashes_of(distinct), rows_of(words.bounds)
-    together = doc[1:] == doc[:-1]
-    before, after = codes[:-1][together], codes[1:][together]
-    word, neighbour = np.concatenate([before, after]), np.concatenate([after, before])
-    # An entry of an index vector is a dimension and a sign, in seven bits: two from the spelling, two from the shape.
-    shape_hashes = (_shapes(distinct).astype(np.uint64) + 1) * np.uint64(0x9E3779B97F4A7C15)
-    first_cell = (hashes % SLOTS * 2 * DIMENSIONS).astype(np.int64)[word]
-    counts = np.zeros(SLOTS * 2 * DIMENSIONS, np.int64)
-    for source in (hashes >> 57, hashes >> 50, shape_hashes >> 57, shape_hashes >> 50):
-        entries = (source % (2 * DIMENSIONS)).astype(np.uint8)
-        counts += np.bincount(first_cell + entries[neighbour], minlength=len(counts))
-    return (counts[0::2] - counts[1::2]).reshape(SLOTS, DIMENSIONS)
-
-
-def _shapes(words: pa.Array) -> np.ndarray:
-    """One bit for each kind of character in each word."""
-    data, bounds = from_strings(words)
-    return np.bitwise_or.reduceat(_KIND_BITS[data], bounds[:-1])
+    keys, places = np.unique(word_keys(distinct), return_inverse=True)
+    return keys, places.astype(np.int32)[codes], rows_of(words.bounds)
+
+
+def _send_contexts(
+    batches: Iterator[pa.RecordBatch], *, routes: Routes, blocks: int, block_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    # Nothing comes back, so a sender's number only has to spread the parcels over the relays.
+    draw = np.random.default_rng(TaskContext.get().partitionId())
+    for block in _blocks_of(batches, block_bytes):
+        keys, codes, doc = _coded(block["text"])
+        together = doc[1:] == doc[:-1]
+        before, after = codes[:-1][together], codes[1:][together]
+        contexts = _added_up(keys, np.concatenate([before, after]), np.concatenate([after, before]))
+        yield from routes.parcels(draw.integers(blocks), keys, contexts.T).to_batches()
+
+
+def _finish_vectors(parcels: pa.Table) -> pa.Table:
+    inbox = Inbox(parcels)
+    contexts, vectors = inbox.sums().T, np.zeros((len(inbox.keys), DIMENSIONS), np.int8)
+    for start in range(0, len(vectors), _WORDS_AT_ONCE):
+        part = slice(start, start + _WORDS_AT_ONCE)
+        halves = np.array([index_vectors(inbox.keys[part]), contexts[part]], float)
+        vectors[part] = np.rint(STEPS * (halves / np.linalg.norm(halves, axis=2, keepdims=True).clip(1)).sum(axis=0))
+    packed = to_strings(vectors.view(np.uint8).ravel(), np.arange(len(vectors) + 1) * DIMENSIONS)
+    return pa.table({"word": inbox.keys.view(np.int64), "vector": packed.cast(pa.binary())})
+
+
+def _fill_bags(batches: Iterator[pa.RecordBatch], *, block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """One row per block: its words, and the matrix of texts by words as `gaps` between filled cells and `counts`."""
+    for place, block in enumerate(_blocks_of(batches, block_bytes)):
+        keys, codes, doc = _coded(block["text"])
+        cells, counts = np.unique(doc.astype(np.int64) * len(keys) + codes, return_counts=True)
+        yield pa.record_batch(
+            {
+                "task": np.int32([TaskContext.get().partitionId()]),
+                "place": np.int32([place]),
+                "vocabulary": np.int32([len(keys)]),
+                "text_hashes": to_lists(whole(block["text_hash"]), [0, len(block)]),
+                "words": [pack(keys.view(np.int64))],
+                "gaps": [pack(np.diff(cells, prepend=0))],
+                "counts": [pack(counts)],
+            }
+        )
+
+
+def _numbered(bags: DataFrame) -> DataFrame:
+    """Number the blocks from 0 without gaps. Only one count per task is put in order."""
+    tasks = summarize(bags, ["task"], blocks="count(*)")
+    firsts = project(tasks, "task", first="sum(blocks) OVER (ORDER BY task) - blocks")
+    return project(bags.join(firsts, "task"), "* EXCEPT (task, place, first)", block="first + place")
+
+
+def _ask(batches: Iterator[pa.RecordBatch], *, routes: Routes) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, words in zip(batch["block"].to_pylist(), batch["words"]):
+            yield from routes.parcels(block, unpack(words).astype(np.int64).view(np.uint64)).to_batches()
 
 
-def _variety(values: np.ndarray) -> float:
-    ordered = np.sort(values)
-    return (1 + np.count_nonzero(ordered[1:] != ordered[:-1])) / max(len(values), 1)
+def _offer(batches: Iterator[pa.RecordBatch], *, routes: Routes) -> Iterator[pa.RecordBatch]:
+    """The table goes straight to the buckets. It was written in order, so a batch makes few parcels."""
+    for batch in batches:
+        keys, order = np.unique(batch["word"].to_numpy().view(np.uint64), return_index=True)
+        vectors = from_strings(batch["vector"])[0].view(np.int8).reshape(-1, DIMENSIONS)
+        yield from routes.parcels(0, keys, vectors[order].T, routes.levels).to_batches()
+
+
+def _look_up(parcels: pa.Table, table: pa.Table) -> pa.Table:
+    asked, known = Inbox(parcels), Inbox(table)
+    vectors = np.zeros((len(asked.keys), DIMENSIONS), np.int8)
+    if len(asked.keys) and len(known.keys):
+        places = np.searchsorted(known.keys, asked.keys) % len(known.keys)
+        found = known.keys[places] == asked.keys
+        vectors[found] = known.sums().T.astype(np.int8)[places[found]]
+    return asked.answer(vectors.T)
+
+
+def _pool_block(bags: pa.Table, answers: pa.Table, *, name: str, then: Callable) -> pa.Table:
+    words, (hashes, _) = bags["vocabulary"][0].as_py(), from_lists(bags["text_hashes"])
+    vectors = np.ascontiguousarray(numbers_in(answers, words).T) if words else np.empty((0, DIMENSIONS), np.int8)
+    doc, codes = np.divmod(np.cumsum(unpack(bags["gaps"][0]), dtype=np.int64), max(words, 1))
+    pooled = pool(vectors, codes, unpack(bags["counts"][0]), bounds_of(np.bincount(doc, minlength=len(hashes))))
+    return pa.table({"text_hash": hashes, name: then(pooled)})
