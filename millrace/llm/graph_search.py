@@ -2,6 +2,7 @@
 
 Each query keeps a beam of the best nodes it has met. In one hop it follows the links of those that are new in its
 beam, and sends its vector to the blocks that hold the linked nodes. It rests when a hop improves nothing.
+`scan_blocks` is the exact counterpart, in which every query visits every block.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
 from millrace.frames import extend, project
 from millrace.llm.arrays import bounds_of, cuts, from_lists, rows_of, run_starts, to_lists, whole
@@ -23,6 +24,7 @@ _QUERIES_PER_BLOCK = 256
 # A block is read once per lane, so even one that every query visits gets a bounded number of visits in each task.
 _QUERIES_PER_LANE = 50_000
 _PAIRS_AT_ONCE = 1 << 13
+_SCANNING_AT_ONCE = 256
 
 
 def search_graph(queries: Stored, nodes: DataFrame, links: DataFrame, blocks: Blocks, beam: int) -> DataFrame:
@@ -32,14 +34,12 @@ def search_graph(queries: Stored, nodes: DataFrame, links: DataFrame, blocks: Bl
     the graph has that.
     """
     homes = Blocks(parts_for(nodes.sparkSession, queries.count, _QUERIES_PER_BLOCK))
-    lanes = queries.count // _QUERIES_PER_LANE + 1
-    hosts = project(nodes, "node", "vector", block=blocks.of("node"), lane=f"explode(sequence(0L, {lanes - 1}))")
     visits, beams = _first_visits(queries.rows, nodes, blocks), queries
     while True:
-        arriving = extend(visits, lane=f"pmod(node, {lanes})").groupBy("block", "lane")
-        offers = hosts.groupBy("block", "lane").cogroup(arriving).applyInArrow(partial(_score, keep=beam), OFFERS)
+        offers = _meetings(nodes, visits, blocks, queries.count).applyInArrow(partial(_score, keep=beam), OFFERS)
         earlier, beams = beams, take_offers(beams.rows, offers, homes, beam)
-        earlier.release()
+        if earlier is not queries:
+            earlier.release()
         if not beams.measured["fresh"]:
             return beams.rows
         moving = beams.rows.where("array_contains(fresh, true)")
@@ -49,6 +49,22 @@ def search_graph(queries: Stored, nodes: DataFrame, links: DataFrame, blocks: Bl
         visits = leaving.cogroup(exits).applyInArrow(partial(_plan_visits, block_width=blocks.width), _VISITS)
 
 
+def scan_blocks(queries: Stored, nodes: DataFrame, blocks: Blocks, keep: int) -> DataFrame:
+    """Each query's `node` with the best `keep` of all `nodes`, one row per node `found`."""
+    visits = project(queries.rows, "node", "vector", block=f"explode(sequence(0L, {blocks.count - 1}))")
+    meetings = _meetings(nodes, visits, blocks, queries.count)
+    scored = meetings.applyInArrow(partial(_score_all, keep=keep), "node bigint, found bigint, score double")
+    ranked = project(scored, "node", "found", place="row_number() OVER (PARTITION BY node ORDER BY score DESC, found)")
+    return ranked.where(f"place <= {keep}").drop("place")
+
+
+def _meetings(nodes: DataFrame, visits: DataFrame, blocks: Blocks, queries: int) -> PandasCogroupedOps:
+    """The nodes of each block beside the visits that they get in each lane."""
+    lanes = queries // _QUERIES_PER_LANE + 1
+    hosts = project(nodes, "node", "vector", block=blocks.of("node"), lane=f"explode(sequence(0L, {lanes - 1}))")
+    return hosts.groupBy("block", "lane").cogroup(extend(visits, lane=f"pmod(node, {lanes})").groupBy("block", "lane"))
+
+
 def _first_visits(queries: DataFrame, nodes: DataFrame, blocks: Blocks) -> DataFrame:
     """Visits without candidates, which ask for entry points. A query whose own block is empty tries the first one."""
     filled = project(nodes, home=blocks.of("node"), block=blocks.of("node")).distinct()
@@ -77,6 +93,19 @@ def _plan_visits(queries: pa.Table, exits: pa.Table, *, block_width: int) -> pa.
     return visits.append_column("candidates", to_lists(candidates, np.append(starts, len(candidates))))
 
 
+def _score_all(hosts: pa.Table, visits: pa.Table, *, keep: int) -> pa.Table:
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(hosts) and len(visits):
+        nodes, vectors, keep = hosts["node"].to_numpy(), vectors_of(hosts).astype(float), min(keep, len(hosts))
+        for start in range(0, len(visits), _SCANNING_AT_ONCE):
+            part = visits.slice(start, _SCANNING_AT_ONCE)
+            scores = vectors_of(part) @ vectors.T
+            best = np.argpartition(-scores, keep - 1)[:, :keep]
+            kept = np.take_along_axis(scores, best, axis=1)
+            found.append((part["node"].to_numpy().repeat(keep), nodes[best].ravel(), kept.ravel()))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["node", "found", "score"])
+
+
 def _score(hosts: pa.Table, visits: pa.Table, *, keep: int) -> pa.Table:
     if not len(visits) or not len(hosts):
         return no_offers()

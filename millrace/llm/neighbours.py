@@ -1,6 +1,7 @@
 """Approximate search for the largest inner products: a graph built by NN-descent, searched greedily.
 
 Equal vectors are one node of the graph, so a large group of copies neither fills a block nor crowds out other links.
+How much a beam finds depends on the data and their size, so every search measures its own recall.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.frames import project
 from millrace.llm.arrays import from_lists, to_strings
-from millrace.llm.graph_search import search_graph
+from millrace.llm.graph_search import scan_blocks, search_graph
 from millrace.llm.link_lists import Blocks
 from millrace.llm.nn_descent import build_graph
 from millrace.llm.storage import Stored, parts_for
@@ -21,6 +22,9 @@ _USABLE = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding,
 _LARGEST = "greatest(array_max(embedding), -array_min(embedding))"
 _INNER_PRODUCT = "aggregate(zip_with(asked, embedding, (a, b) -> coalesce(double(a) * b, 0)), 0D, (sum, x) -> sum + x)"
 
+# Beams grow by this factor. Beyond the widest, their lists would crowd a task, and all blocks are scanned instead.
+_WIDENING, _WIDEST_BEAM = 3, 2048
+
 
 class NeighbourIndex:
     """An index of all rows of `vectors` (vec_id, embedding), stored in the shared folder. Other columns are ignored.
@@ -37,18 +41,23 @@ class NeighbourIndex:
         nodes = _empty_lists(self._rows.rows, self._width, f"{self._rows.measured['largest'] or 1}D")
         self._nodes, self._blocks = nodes.rows, Blocks(parts_for(vectors.sparkSession, nodes.count, block_rows))
         self.links = build_graph(nodes, self._blocks, degree, tolerance)
+        self.attempts: list[tuple[int | None, float]] = []
 
-    def search(self, queries: DataFrame, count: int = 20, beam: int = 192) -> DataFrame:
+    def search(
+        self, queries: DataFrame, count: int = 20, beam: int = 192, recall: float = 0.93, probes: int = 256
+    ) -> DataFrame:
         """The `count` nearest rows found for each of `queries` (vec_id, embedding), leaving out its own id.
 
         Returns query_id, rank (from 1; ties go to the smaller id), vec_id and score, the inner product of the
-        original vectors in double precision. A wider `beam` finds more of the truly nearest, at a higher cost.
+        original vectors in double precision.
+
+        Up to `probes` queries, drawn by hash, are also compared with every row. While the graph gives them less than
+        the share `recall` of their nearest, all queries search again with a wider `beam`, and in the end by a scan of
+        all rows. A `recall` of 1 asks for that scan at once. Afterwards `attempts` lists each beam with the recall
+        it reached, and the scan as None.
         """
         asking = _usable(queries).rows
-        lists = _empty_lists(asking, self._width, _LARGEST)
-        beams = search_graph(lists, self._nodes, self.links, self._blocks, max(beam, 2 * count))
-        # Twice as many nodes as needed are scored again, because single precision may have swapped close ones.
-        finalists = project(beams, "node", found=f"explode(slice(links, 1, {2 * count}))")
+        finalists = self._finalists(_empty_lists(asking, self._width, _LARGEST), count, beam, recall, probes)
         copies = project(self._rows.rows, "*", copy="row_number() OVER (PARTITION BY node ORDER BY vec_id)")
         answers = Stored(project(copies.where(f"copy <= {count + 1}"), "vec_id", "embedding", found="node")).rows
         questions = project(asking, "node", query_id="vec_id", asked="embedding")
@@ -57,6 +66,25 @@ class NeighbourIndex:
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
         return project(scored, "query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {count}")
 
+    def _finalists(self, lists: Stored, count: int, beam: int, recall: float, probes: int) -> DataFrame:
+        """Twice as many nodes `found` as each query `node` needs, as single precision may have swapped close ones."""
+        self.attempts, beam = [], max(beam, 2 * count)
+        if recall < 1:
+            probing = Stored(lists.rows.orderBy("node").limit(probes))
+            # One more than asked for, because a query from the index finds itself for free.
+            nearest = Stored(scan_blocks(probing, self._nodes, self._blocks, count + 1))
+            while not self.attempts or beam <= _WIDEST_BEAM:
+                beams = search_graph(lists, self._nodes, self.links, self._blocks, beam)
+                finalists = project(beams, "node", found=f"explode(slice(links, 1, {2 * count}))")
+                missed = nearest.count - finalists.join(nearest.rows, ["node", "found"], "left_semi").count()
+                reached = 1 - missed / max(nearest.count - probing.count, missed, 1)
+                self.attempts.append((beam, reached))
+                if reached >= recall:
+                    return finalists
+                beam *= _WIDENING
+        self.attempts.append((None, 1.0))
+        return scan_blocks(lists, self._nodes, self._blocks, 2 * count)
+
 
 def _usable(vectors: DataFrame) -> Stored:
     rows = vectors.select("vec_id", "embedding").where(_USABLE).distinct()
