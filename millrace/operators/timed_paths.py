@@ -32,8 +32,17 @@ def node_versions(changes: DataFrame) -> DataFrame:
     return lasting.drop("seq", "change_time", "deleted")
 
 
-def resolve_over_time(versions: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each `ITEM` that `resolve_paths` gives at any time, once per unbroken period in which it does."""
+def starting_from(nodes: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `changes`, after a table of nodes as the state that comes before them all."""
+    return union_all([changes, extend(nodes, seq=f"{ALWAYS_US}L")])
+
+
+def resolve_over_time(versions: DataFrame, patterns: DataFrame, spelled: bool = False) -> DataFrame:
+    """Each `ITEM` that `resolve_paths` gives at any time, once per unbroken period in which it does.
+
+    If `spelled`, an item also has its `browse_path`, and its period ends when that changes. Names may hold slashes,
+    so several paths can spell one address; of those that hold at a time, the smallest counts.
+    """
     # The standard folders have no period, and limit none.
     space = AddressSpace(versions)
     walked = pattern_walks(
@@ -47,7 +56,12 @@ def resolve_over_time(versions: DataFrame, patterns: DataFrame) -> DataFrame:
     walk = ["topic_name", *NODE, "browse_path", "barred"]
     passed = project(walked.where("last_passed IS NOT NULL"), *walk[:2], "last_passed.*", "since", "until", veto="true")
     deepest = periods(union_all([project(walked, *walk, "since", "until", veto="false"), passed]), walk)
-    return periods(extend(deepest, address="array_join(browse_path, '/')", veto="false"), ITEM)
+    claims = extend(deepest, address="array_join(browse_path, '/')", veto="false")
+    if not spelled:
+        return periods(claims, ITEM)
+    rivals = extend(claims, paths=f"collect_set(browse_path) OVER (PARTITION BY {', '.join(ITEM)})")
+    paired = project(rivals, *ITEM, "since", "until", own="browse_path", browse_path="explode(paths)")
+    return periods(extend(paired.where("own <= browse_path"), veto="own < browse_path"), [*ITEM, "browse_path"])
 
 
 def periods(claims: DataFrame, keys: Sequence[str]) -> DataFrame:

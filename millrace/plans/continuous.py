@@ -15,7 +15,7 @@ from millrace.frames import extend, project, summarize, union_all
 from millrace.functions.literals import literal
 from millrace.operators.lookups import Lookup
 from millrace.operators.subscriptions import holdings
-from millrace.operators.timed_paths import ALWAYS_US, FOREVER_US, ITEM, NODE_CHANGES
+from millrace.operators.timed_paths import ALWAYS_US, FOREVER_US, ITEM
 from millrace.plans.job import Job
 from millrace.sinks import history
 from millrace.sinks.dispatch import written_table
@@ -102,8 +102,7 @@ def stream_address_space_changes(
     job = Job(spark, data_dir, output_dir, config)
     monitoring = monitored.Monitoring(job.output, rules_for(job.config.consumers, job.config.enabled_drivers("Opc")))
     if changes is None:
-        reader = spark.readStream if follow else spark.read
-        changes = reader.schema(NODE_CHANGES).parquet(f"{data_dir}/node_changes.parquet")
+        changes = job.node_changes(live=bool(follow))
     if follow:
         monitoring.start(monitored.feed(changes, job.stream("opc_readings")), processingTime=follow).awaitTermination()
     else:

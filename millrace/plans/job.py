@@ -14,6 +14,7 @@ from millrace.frames import project, union_all
 from millrace.functions.literals import literal, one_of
 from millrace.operators.address_space import AddressSpace, monitored_items
 from millrace.operators.routing import topic_table
+from millrace.operators.timed_paths import NODE_CHANGES
 from millrace.operators.traffic import account
 from millrace.sinks.dispatch import Sink, raise_failures, run_loggers, status_report
 from millrace.sinks.table import Table
@@ -49,6 +50,11 @@ class Job:
         """The files that are in an input table's folder, and all that arrive there."""
         return stream_table(self.spark, f"{self._data_dir}/{name}.parquet", name, maxBytesPerTrigger=str(batch_bytes))
 
+    def node_changes(self, live: bool = False) -> DataFrame:
+        """The optional input table `node_changes`, or if `live` the stream of its files."""
+        reader = self.spark.readStream if live else self.spark.read
+        return reader.schema(NODE_CHANGES).parquet(f"{self._data_dir}/node_changes.parquet")
+
     @cached_property
     def config(self) -> Configuration:
         """The drivers, loggers and rules."""

@@ -37,6 +37,9 @@ class DeviceStream(ContinuousJob):
     that of one run over all rows.
     """
 
+    # What tells the rows that need no thinning from their repeats.
+    identity = ("system_type", "seq")
+
     def __init__(self, folder: Folder, config: Configuration, patience_seconds: float | None = None):
         self._patience_ms = None if patience_seconds is None else round(1000 * patience_seconds)
         runs_when_idle = str(self._patience_ms is not None).lower()
@@ -86,7 +89,7 @@ class DeviceStream(ContinuousJob):
             recv_time="IF(record IS NULL, NULL, timestamp_micros(recv_us))",
             hold_us="IF(record IS NULL, recv_us, NULL)",
         )
-        others = stream.where(f"NOT ({has_state})").dropDuplicates(["system_type", "seq"])
+        others = stream.where(f"NOT ({has_state})").dropDuplicates(list(self.identity))
         others = extend(others, hold_us=f"IF({_IS_TICK}, horizon_us, NULL)").drop("horizon_us", "next_horizon")
         return union_all([others, thinned])
 
