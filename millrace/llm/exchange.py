@@ -82,18 +82,18 @@ class Inbox:
     """The parcels that one relay or bucket has received, with their sorted distinct `keys`."""
 
     def __init__(self, parcels: pa.Table):
-        named = [unpack(packed).astype(np.int64).view(np.uint64) for packed in parcels["keys"]]
+        named = [unpack_keys(packed) for packed in parcels["keys"]]
         self.keys, codes = np.unique(np.concatenate([np.empty(0, np.uint64), *named]), return_inverse=True)
         bounds = bounds_of([len(keys) for keys in named])
         self._parcels, self._places = parcels, [codes[start:end] for start, end in zip(bounds, bounds[1:])]
 
-    def sums(self) -> np.ndarray:
+    def sums(self, kind: type = np.int64) -> np.ndarray:
         """The numbers of all parcels, of which there must be one, added up in one column per key."""
         total = None
         for places, packed in zip(self._places, self._parcels["numbers"]):
             numbers = unpack(packed).reshape(-1, len(places)).T
             if total is None:
-                total = np.zeros((len(self.keys), numbers.shape[1]), np.int64)
+                total = np.zeros((len(self.keys), numbers.shape[1]), kind)
             total[places] += numbers
         return total.T
 
@@ -114,15 +114,24 @@ def pack(numbers: np.ndarray) -> bytes:
     """Compress integers in their narrowest type, byte plane by byte plane; most planes are nearly constant."""
     largest = max(int(numbers.max(initial=0)), ~int(numbers.min(initial=0)))
     size = next(size for size in (1, 2, 4, 8) if largest < 1 << 8 * size - 1)
-    planes = np.ascontiguousarray(numbers, f"i{size}").ravel().view(np.uint8).reshape(-1, size).T
-    return bytes([size]) + zstandard.compress(planes.tobytes(), 1)
+    narrow = np.ascontiguousarray(numbers, f"i{size}").ravel()
+    # The sign moves to the lowest bit, or every plane would repeat it. Short matches cost more than they save.
+    planes = (narrow << 1 ^ narrow >> 8 * size - 1).view(np.uint8).reshape(-1, size).T
+    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=6)
+    return bytes([size]) + zstandard.ZstdCompressor(compression_params=settings).compress(planes.tobytes())
 
 
 def unpack(packed: pa.BinaryScalar) -> np.ndarray:
     """The integers of `pack`, flat and still in their narrowest type."""
     data = packed.as_py()
     planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    return planes.T.ravel().view(f"i{data[0]}")
+    folded = planes.T.ravel().view(f"u{data[0]}")
+    return (folded >> 1 ^ -(folded & 1)).view(f"i{data[0]}")
+
+
+def unpack_keys(packed: pa.BinaryScalar) -> np.ndarray:
+    """Keys that were packed as signed integers."""
+    return unpack(packed).astype(np.int64).view(np.uint64)
 
 
 def _relay_to(level: int, routes: Routes) -> Callable[[pa.Table], pa.Table]:

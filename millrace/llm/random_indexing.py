@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import project, summarize
+from millrace.frames import project, summarize, union_all
 from millrace.llm.arrays import bounds_of, from_lists, from_strings, rows_of, to_lists, to_strings, whole
-from millrace.llm.exchange import ANSWERS, FAN, PARCELS, Delivery, Inbox, Routes, numbers_in, pack, unpack
+from millrace.llm.exchange import ANSWERS, FAN, PARCELS, Delivery, Inbox, Routes, numbers_in, pack, unpack, unpack_keys
 from millrace.llm.storage import Stored, parts_for
 from millrace.llm.texts import Words, byte_class, hashes_of, text_slices
 
@@ -37,24 +37,33 @@ _CHARACTER_KINDS = rb"[a-z] [A-Z] [0-9] [\x80-\xFF] [.] [,;:] [!?] [^\w.,;:!?\x8
 _KIND_BITS = sum(np.frombuffer(byte_class(kind), np.uint8) << bit for bit, kind in enumerate(_CHARACTER_KINDS))
 _BAGS = "task int, place int, vocabulary int, text_hashes array<bigint>, words binary, gaps binary, counts binary"
 _WORDS_AT_ONCE = 1 << 15
+# Blocks fetch their vectors in turns, so that the answers of only some lie on disk at a time.
+_TURNS, _LEAST_BLOCKS_PER_TURN = 3, 32
 
 
 class WordVectors:
-    """The vectors of all words in the texts of `docs`. `table` has the hash of each `word`, and its `vector`.
-
-    `block_bytes` and `fan` change the plan, never a vector.
-    """
+    """The vectors of all words in the texts of `docs`. `block_bytes` and `fan` change the plan, never a vector."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan: int = FAN):
         texts = project(docs, text="string(text)")
         self._block_bytes, self._fan = block_bytes, fan
         self._blocks = parts_for(docs.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
-        routes = Routes(self._blocks, fan)
+        self._routes = routes = Routes(self._blocks, fan)
+
+        def finish(parcels: pa.Table) -> pa.Table:
+            inbox = Inbox(parcels)
+            return routes.parcels(0, inbox.keys, _finished(inbox.keys, inbox.sums().T).T, routes.levels)
+
         send = partial(_send_contexts, routes=routes, blocks=self._blocks, block_bytes=block_bytes)
         delivery = Delivery(routes, texts.mapInArrow(send, PARCELS))
-        self.table = Stored(delivery.at_buckets.applyInArrow(_finish_vectors, "word bigint, vector binary")).rows
+        self._buckets = Stored(delivery.at_buckets.applyInArrow(finish, PARCELS)).rows
         delivery.release()
 
+    @property
+    def table(self) -> DataFrame:
+        """The key of each `word`, and its `vector` as bytes. It is stored packed, in one row per bucket."""
+        return self._buckets.mapInArrow(_word_rows, "word bigint, vector binary")
+
     def pooled(self, docs: DataFrame, column: str, then: Callable[[np.ndarray], pa.Array]) -> DataFrame:
         """Pool the vectors of each row's words, and store the `column` (name and type) that `then` makes of them.
 
@@ -62,17 +71,22 @@ class WordVectors:
         """
         texts = project(docs, text="string(text)", text_hash="xxhash64(text)")
         bags = Stored(texts.mapInArrow(partial(_fill_bags, block_bytes=self._block_bytes), _BAGS))
-        numbered, routes = _numbered(bags.rows), Routes(max(bags.count, self._blocks), self._fan)
-        asking = numbered.select("block", "words").mapInArrow(partial(_ask, routes=routes), PARCELS)
-        delivery = Delivery(routes, asking)
-        known = self.table.mapInArrow(partial(_offer, routes=routes), PARCELS).groupBy("bucket")
-        answers = delivery.returned(delivery.at_buckets.cogroup(known).applyInArrow(_look_up, ANSWERS))
-        blocks = numbered.drop("words").groupBy("block").cogroup(answers)
+        routes, known = self._routes, self._buckets
+        if bags.count > 2 * self._blocks:
+            routes = Routes(bags.count, self._fan)
+            known = known.mapInArrow(partial(_split_buckets, routes=routes), PARCELS)
         finish = partial(_pool_block, name=column.split()[0], then=then)
-        result = Stored(blocks.applyInArrow(finish, f"text_hash bigint, {column}"))
+        turns, results = min(bags.count // _LEAST_BLOCKS_PER_TURN, _TURNS) or 1, []
+        for turn in range(turns):
+            blocks = _numbered(bags.rows.where(f"task % {turns} = {turn}"))
+            asking = blocks.select("block", "words").mapInArrow(partial(_ask, routes=routes), PARCELS)
+            delivery = Delivery(routes, asking)
+            answers = delivery.at_buckets.cogroup(known.groupBy("bucket")).applyInArrow(_look_up, ANSWERS)
+            met = blocks.drop("words").groupBy("block").cogroup(delivery.returned(answers))
+            results.append(Stored(met.applyInArrow(finish, f"text_hash bigint, {column}")).rows)
+            delivery.release()
         bags.release()
-        delivery.release()
-        return result.rows
+        return union_all(results)
 
 
 def word_keys(words: pa.Array) -> np.ndarray:
@@ -157,15 +171,31 @@ def _send_contexts(
         yield from routes.parcels(draw.integers(blocks), keys, contexts.T).to_batches()
 
 
-def _finish_vectors(parcels: pa.Table) -> pa.Table:
-    inbox = Inbox(parcels)
-    contexts, vectors = inbox.sums().T, np.zeros((len(inbox.keys), DIMENSIONS), np.int8)
+def _finished(keys: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    vectors = np.zeros((len(keys), DIMENSIONS), np.int8)
     for start in range(0, len(vectors), _WORDS_AT_ONCE):
         part = slice(start, start + _WORDS_AT_ONCE)
-        halves = np.array([index_vectors(inbox.keys[part]), contexts[part]], float)
+        halves = np.array([index_vectors(keys[part]), contexts[part]], float)
         vectors[part] = np.rint(STEPS * (halves / np.linalg.norm(halves, axis=2, keepdims=True).clip(1)).sum(axis=0))
-    packed = to_strings(vectors.view(np.uint8).ravel(), np.arange(len(vectors) + 1) * DIMENSIONS)
-    return pa.table({"word": inbox.keys.view(np.int64), "vector": packed.cast(pa.binary())})
+    return vectors
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of each stored bucket, and their vectors as columns."""
+    for batch in batches:
+        for keys, vectors in zip(batch["keys"], batch["numbers"]):
+            yield unpack_keys(keys), unpack(vectors).reshape(DIMENSIONS, -1)
+
+
+def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, vectors in _unpacked(batches):
+        packed = to_strings(vectors.T.ravel().view(np.uint8), np.arange(len(keys) + 1) * DIMENSIONS)
+        yield pa.record_batch({"word": keys.view(np.int64), "vector": packed.cast(pa.binary())})
+
+
+def _split_buckets(batches: Iterator[pa.RecordBatch], *, routes: Routes) -> Iterator[pa.RecordBatch]:
+    for keys, vectors in _unpacked(batches):
+        yield from routes.parcels(0, keys, vectors, routes.levels).to_batches()
 
 
 def _fill_bags(batches: Iterator[pa.RecordBatch], *, block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -196,15 +226,7 @@ def _numbered(bags: DataFrame) -> DataFrame:
 def _ask(batches: Iterator[pa.RecordBatch], *, routes: Routes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, words in zip(batch["block"].to_pylist(), batch["words"]):
-            yield from routes.parcels(block, unpack(words).astype(np.int64).view(np.uint64)).to_batches()
-
-
-def _offer(batches: Iterator[pa.RecordBatch], *, routes: Routes) -> Iterator[pa.RecordBatch]:
-    """The table goes straight to the buckets. It was written in order, so a batch makes few parcels."""
-    for batch in batches:
-        keys, order = np.unique(batch["word"].to_numpy().view(np.uint64), return_index=True)
-        vectors = from_strings(batch["vector"])[0].view(np.int8).reshape(-1, DIMENSIONS)
-        yield from routes.parcels(0, keys, vectors[order].T, routes.levels).to_batches()
+            yield from routes.parcels(block, unpack_keys(words)).to_batches()
 
 
 def _look_up(parcels: pa.Table, table: pa.Table) -> pa.Table:
@@ -213,7 +235,7 @@ def _look_up(parcels: pa.Table, table: pa.Table) -> pa.Table:
     if len(asked.keys) and len(known.keys):
         places = np.searchsorted(known.keys, asked.keys) % len(known.keys)
         found = known.keys[places] == asked.keys
-        vectors[found] = known.sums().T.astype(np.int8)[places[found]]
+        vectors[found] = known.sums(np.int8).T[places[found]]
     return asked.answer(vectors.T)
 
 
