@@ -4,7 +4,8 @@ Months are divided into days, and a load replaces only the days that it changes,
 That is not atomic, so their new content is saved first and an interrupted overwrite is done again from there.
 
 Files are removed only from a folder that the same run has made. A later run therefore copies the table into a new
-folder before it first changes it, and leaves the former one for the operator to clear away.
+folder before it first changes it, and leaves the former one for the operator to clear away. A name in Spark's catalog
+follows the table through such moves, and gains and drops partitions with it.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from millrace.frames import extend, project, summarize, union_all
 from millrace.functions.literals import one_of, switch
 from millrace.functions.times import utc_day
+from millrace.sinks.catalog import Listing
 from millrace.sinks.history import COLUMNS, KEY, MONTH, with_month
 from millrace.sources.tables import SCHEMAS
 from millrace.workspace import Folder, OwnFolder, checkpoint
@@ -32,17 +34,22 @@ _PENDING_ROWS, _PENDING_DAYS = "_pending_rows", "_pending_days.json"
 class RollingHistory:
     """The table below `output`. It starts as a copy of `stored`, and each system in `keep_us` has that retention.
 
-    Beside the history's columns a row has the `seq` of its point, which is null for a row of `stored`.
+    Beside the history's columns a row has the `seq` of its point, which is null for a row of `stored`. With a
+    `name`, the table is also kept in the catalog; one that shows the history of another output is refused.
     """
 
-    def __init__(self, output: Folder, stored: DataFrame, keep_us: Mapping[str, int]):
+    def __init__(self, output: Folder, stored: DataFrame, keep_us: Mapping[str, int], name: str | None = None):
         self._output, self._keep_us = output, keep_us
+        self._listing = Listing(output.spark, name, _SCHEMA, [MONTH, DAY]) if name else None
+        if self._listing and self._listing.path and not self._listing.path.startswith((output / "history").path):
+            raise ValueError(f"The name {name!r} belongs to the history in {self._listing.path}.")
         self._copies = max((int(name.partition("-")[2] or 1) for name in output.names("history{,-[0-9]*}")), default=0)
         self.folder = output / _folder_name(self._copies)
         if not self._copies:
             self._copy(_in_days(extend(stored, seq="bigint(NULL)")))
         # The oldest and newest time per day and system with a retention, which spares each load a scan of the table.
         self._extents: dict[tuple[date, str], tuple[int, int]] | None = None
+        self._list()
         self._finish()
 
     def read(self) -> DataFrame:
@@ -91,15 +98,26 @@ class RollingHistory:
             return
         filled = self._extents_of(content)
         self._write(content, self.folder)
-        for day in days - {day for day, _ in filled}:
-            month = f"{MONTH}={day.replace(day=1)}"
-            self.folder.remove(f"{month}/{DAY}={day}")
-            if not self.folder.names(f"{month}/{DAY}=*"):
-                self.folder.remove(month)
+        self._drop([_partition(day) for day in days - {day for day, _ in filled}])
+        self._list()
         self._extents = {place: span for place, span in self._extents.items() if place[0] not in days} | filled
         self.folder.remove(_PENDING_DAYS)
         self.folder.remove(_PENDING_ROWS)
 
+    def _drop(self, partitions: Collection[str]) -> None:
+        if self._listing:
+            self._listing.drop(partitions)
+        for partition in partitions:
+            self.folder.remove(partition)
+            month = partition.partition("/")[0]
+            if not self.folder.names(f"{month}/{DAY}=*"):
+                self.folder.remove(month)
+
+    def _list(self) -> None:
+        if self._listing:
+            days = [date.fromisoformat(name.partition("=")[2]) for name in self.folder.names(f"{MONTH}=*/{DAY}=*")]
+            self._listing.show(self.folder, list(map(_partition, days)))
+
     def _own(self) -> None:
         if not isinstance(self.folder, OwnFolder):
             self._copy(self.read())
@@ -109,6 +127,7 @@ class RollingHistory:
         self._write(rows, self._output / draft)
         self.folder = OwnFolder.from_draft(self._output, draft, _folder_name(self._copies + 1))
         self._copies += 1
+        self._list()
 
     def _extents_of(self, rows: DataFrame) -> dict[tuple[date, str], tuple[int, int]]:
         """Systems without a retention count as one, whose name is None."""
@@ -130,6 +149,10 @@ def _folder_name(copy: int) -> str:
     return "history" if copy <= 1 else f"history-{copy}"
 
 
+def _partition(day: date) -> str:
+    return f"{MONTH}={day.replace(day=1)}/{DAY}={day}"
+
+
 def _in_days(rows: DataFrame) -> DataFrame:
     return extend(with_month(rows.select(*COLUMNS, "seq")), **{DAY: utc_day("sourcetime")})
 
