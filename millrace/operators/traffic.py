@@ -58,18 +58,23 @@ def throughput(points: DataFrame, loggers: Sequence[Logger]) -> DataFrame:
     tick = ["logger_id", "second"]
     busy = checkpoint(summarize(fan_out(distinct, loggers), tick, received="count(*)", taken="count_if(taken)"))
     spans = summarize(busy, ["logger_id"], first="min(second)", last="max(second)")
-    # Two steps, with a shuffle between them, so that no single row or task has to hold a logger's whole span.
-    chunks = extend(spans, chunk=f"explode(sequence(first, last, {_SECONDS_PER_CHUNK}))")
-    spread = chunks.repartition(points.sparkSession.sparkContext.defaultParallelism, "logger_id", "chunk")
-    seconds = f"explode(sequence(chunk, least(chunk + {_SECONDS_PER_CHUNK - 1}, last)))"
     return summarize(
-        union_all([project(spread, "logger_id", second=seconds, received="0L", taken="0L"), busy]),
+        union_all([extend(every_second(spans), received="0L", taken="0L"), busy]),
         ["logger_id", "timestamp_seconds(second) AS second_start"],
         input_values="sum(received)",
         output_values="sum(taken)",
     )
 
 
+def every_second(spans: DataFrame) -> DataFrame:
+    """A row per `logger_id` and epoch `second` from a span's `first` to its `last`."""
+    # Two steps, with a shuffle between them, so that no single row or task has to hold a logger's whole span.
+    chunks = extend(spans, chunk=f"explode(sequence(first, last, {_SECONDS_PER_CHUNK}))")
+    spread = chunks.repartition(spans.sparkSession.sparkContext.defaultParallelism, "logger_id", "chunk")
+    seconds = f"explode(sequence(chunk, least(chunk + {_SECONDS_PER_CHUNK - 1}, last)))"
+    return project(spread, "logger_id", second=seconds)
+
+
 def backlog(points: DataFrame, loggers: Sequence[Logger], blocks_per_second: int = 1) -> DataFrame:
     """Each logger's queue depth after every second with `arrivals`, if its sink drains whole blocks at a fixed rate.
 

@@ -7,7 +7,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +37,8 @@ class ContinuousJob(ABC):
     of memory, and lets a busy key be split over many tasks. `settings` are Spark settings for this job's query alone.
     """
 
+    output_mode = "append"
+
     def __init__(self, folder: Folder, settings: Mapping[str, str] | None = None):
         self.folder = folder
         self.settings = dict(settings or {})
@@ -68,7 +70,18 @@ class ContinuousJob(ABC):
 
         writer = self.prepare(stream).writeStream.foreachBatch(handle).trigger(**(trigger or {"availableNow": True}))
         with _set_meanwhile(stream.sparkSession, self.settings):
-            return writer.start(checkpointLocation=(self.folder / "progress").path)
+            return writer.start(outputMode=self.output_mode, checkpointLocation=(self.folder / "progress").path)
+
+
+def run_together(streams: Mapping[ContinuousJob, DataFrame], interval: str) -> None:
+    """Run each job over its stream until one of them stops or fails, and then stop the others."""
+    with ExitStack() as running:
+        queries = []
+        for job, stream in streams.items():
+            queries.append(job.start(stream, processingTime=interval))
+            running.callback(queries[-1].stop)
+        while not any(query.awaitTermination(1) for query in queries):
+            pass
 
 
 class Figures:
