@@ -21,9 +21,12 @@ from millrace.sinks import history
 from millrace.sinks.dispatch import written_table
 from millrace.sinks.rolling import RollingHistory
 from millrace.streaming import monitored
+from millrace.streaming.base import run_together
+from millrace.streaming.egress import Egress, Leasing
 from millrace.streaming.ingest import ExceptionReporting, Logging, MessageIngest, NodeDelivery, RollingLogging
 from millrace.streaming.queue_metrics import QueueMetrics
 from millrace.streaming.series import ActivitySessions, LatestValues, NewSeries, SilenceAlerts, SystemRates
+from millrace.streaming.throughput import LiveThroughput
 
 
 def logger_restart_recovery(
@@ -49,14 +52,16 @@ def stream_rolling_history(
     batches: int = 3,
     stop_after: int | None = None,
     follow: str | None = None,
+    table_name: str | None = None,
 ) -> DataFrame:
     """Keep a history that other tools read directly: points replace or add rows, and expired rows leave the disk.
 
     The table starts as a copy of the stored history, in the folder `history`. A row expires when its system has one
-    that is newer by more than the driver's `keep_seconds`. A later run goes on in `history-2`, and so on.
+    that is newer by more than the driver's `keep_seconds`. A later run goes on in `history-2`, and so on. SQL tools find
+    the current one under `table_name` in Spark's catalog, from which expired days are dropped as partitions.
     """
     job = Job(spark, data_dir, output_dir, config)
-    table = RollingHistory(job.output, job.read("stored_history"), history.retentions(job.config.drivers))
+    table = RollingHistory(job.output, job.read("stored_history"), history.retentions(job.config.drivers), table_name)
     job.feed(RollingLogging(job.output, job.config.enabled_loggers("Jdbc"), table), follow, batches, stop_after)
     shown = history.shown(table.read(), history.MONTH)
     return shown.selectExpr(*history.KEY, f"* EXCEPT ({', '.join(history.KEY)})")
@@ -83,6 +88,58 @@ def stream_logger_metrics(
     return metrics.read()
 
 
+def stream_logger_throughput(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: str | None = None,
+    batches: int = 3,
+    stop_after: int | None = None,
+    follow: str | None = None,
+    lateness_seconds: int = 60,
+) -> DataFrame:
+    """Count each logger's input and output values per second as points arrive, idle seconds included.
+
+    Seconds leave the stream's state after `lateness_seconds`. A point that comes later still counts, as a correction
+    in the table `rates`, so the result is that of `logger_throughput`.
+    """
+    job = Job(spark, data_dir, output_dir, config)
+    throughput = LiveThroughput(job.output, job.config.enabled_loggers(), lateness_seconds)
+    job.feed(throughput, follow, batches, stop_after)
+    return throughput.read()
+
+
+def stream_broker_egress(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    stop_after: int | None = None,
+    follow: str | None = None,
+    lateness_seconds: int = 60,
+    lease_seconds: int = 300,
+    lanes: int = 4,
+) -> DataFrame:
+    """Join the stream of points with that of subscription events, for the clients that held each name at the time.
+
+    The result is that of `broker_egress`, whichever stream runs ahead. A point goes out once the events have passed
+    its time, so a followed feed should carry keep-alives, which are rows of any other `event_kind`. `lease_seconds`
+    and `lanes`, the tasks that share a busy name, shape the saved state and must stay the same across restarts.
+    """
+    job = Job(spark, data_dir, output_dir)
+    leasing = Leasing(job.output / "subscriptions", lease_seconds)
+    egress = Egress(job.output, leasing, lateness_seconds, lanes)
+    if follow:
+        run_together({leasing: job.stream("subscription_events"), egress: job.stream("data_points")}, follow)
+    else:
+        points = job.read("data_points")
+        # A capture is complete, so its holdings are certain up to its last point.
+        end = summarize(points, [], event_time="max(recv_time) + INTERVAL 1 MICROSECOND").dropna()
+        job.replay(leasing, union_all([job.read("subscription_events"), end]), "event_time", batches, stop_after)
+        job.replay(egress, points, "seq", batches, stop_after)
+    return egress.outbox.read()
+
+
 def stream_address_space_changes(
     spark: SparkSession,
     data_dir: str,
