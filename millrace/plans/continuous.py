@@ -128,11 +128,11 @@ def stream_broker_egress(
     """
     job = Job(spark, data_dir, output_dir)
     leasing = Leasing(job.output / "subscriptions", lease_seconds)
-    egress = Egress(job.output, leasing, lateness_seconds, lanes)
+    points = None if follow else job.read("data_points")
+    egress = Egress(job.output, leasing, lateness_seconds, lanes, capture=points)
     if follow:
         run_together({leasing: job.stream("subscription_events"), egress: job.stream("data_points")}, follow)
     else:
-        points = job.read("data_points")
         # A capture is complete, so its holdings are certain up to its last point.
         end = summarize(points, [], event_time="max(recv_time) + INTERVAL 1 MICROSECOND").dropna()
         job.replay(leasing, union_all([job.read("subscription_events"), end]), "event_time", batches, stop_after)

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.frames import extend, project, union_all
+from millrace.frames import extend, project, summarize, union_all
 from millrace.functions.times import SECOND_US
+from millrace.operators.key_filters import KeyFilter
 from millrace.operators.keyed import once
+from millrace.operators.lookups import Lookup
 from millrace.operators.subscriptions import OUTGOING, holdings
 from millrace.operators.temporal_joins import join_within
 from millrace.sinks.journal import Journal
@@ -42,6 +44,11 @@ class Leasing(ContinuousJob):
         self._ledger = Table(folder / "ledger", ["seq"])
         self._clock = Figures(folder / "clock")
 
+    @property
+    def reached_us(self) -> int | None:
+        """The clock. All leases before it are written, and no more will come for that time."""
+        return self._clock.latest.get("reached")
+
     def slot(self, micros: str) -> str:
         """The start of the stretch of `lease_seconds` that a time lies in. No lease leaves its slot."""
         return f"({micros} - pmod({micros}, {self.lease_seconds * SECOND_US}L))"
@@ -88,12 +95,26 @@ class Egress(WatermarkedJob):
 
     The join forgets points and leases once both streams have passed them. A point that comes later still is matched
     with the leases on disk. A busy name's points are dealt over `lanes` tasks, each with a copy of its leases.
+
+    Each row that enters the join is written to its state, so rows that are certain to find no partner stay out: points
+    behind the clock whose name nobody ever held and, if the points are a known `capture`, leases that none falls into.
     """
 
-    def __init__(self, folder: Folder, leasing: Leasing, lateness_seconds: int = 60, lanes: int = 4):
+    def __init__(
+        self,
+        folder: Folder,
+        leasing: Leasing,
+        lateness_seconds: int = 60,
+        lanes: int = 4,
+        capture: DataFrame | None = None,
+    ):
         super().__init__(folder, lateness_seconds, earliest_us=leasing.lease_seconds * SECOND_US)
         self._leasing, self._lanes = leasing, lanes
         self.outbox = Table(folder / "outbox", _DELIVERY)
+        self._occupied = None
+        if capture is not None:
+            cell = "xxhash64(topic_name, slot, lane) AS cell"
+            self._occupied = Lookup(summarize(self._placed(capture), [cell], newest="max(at)"))
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -108,11 +129,9 @@ class Egress(WatermarkedJob):
             held_slot=self._leasing.slot("window_start"),
             held_lane=f"explode(sequence(0, {self._lanes - 1}))",
         ).withWatermark("since", "1 second")
-        at = "unix_micros(recv_time)"
-        points = extend(rows, at=at, slot=self._leasing.slot(at), lane=f"pmod(hash(seq), {self._lanes})")
         covers = f"""topic_name = held_name AND slot = held_slot AND lane = held_lane AND at <= window_end
             AND recv_time >= since AND recv_time < since + INTERVAL {self._leasing.lease_seconds} SECONDS"""
-        return _records(points.join(leases, F.expr(covers)))
+        return _records(self._wanted(self._placed(rows)).join(self._usable(leases), F.expr(covers)))
 
     def settle(self, results: DataFrame, rows: DataFrame, late: DataFrame | None, batch: int) -> None:
         if late is not None:
@@ -121,6 +140,26 @@ class Egress(WatermarkedJob):
             results = results.union(_records(join_within(late, leases, ["topic_name"], "unix_micros(recv_time)")))
         self.outbox.insert_missing(results.dropDuplicates(_DELIVERY))
 
+    def _placed(self, points: DataFrame) -> DataFrame:
+        at = "unix_micros(recv_time)"
+        return extend(points, at=at, slot=self._leasing.slot(at), lane=f"pmod(hash(seq), {self._lanes})")
+
+    def _wanted(self, points: DataFrame) -> DataFrame:
+        # The clock is read first, so the leases read after it are complete up to there.
+        if (clock := self._leasing.reached_us) is None:
+            return points
+        name = "xxhash64(topic_name)"
+        return KeyFilter(self._leasing.leases.read(), name).where(points, name, f"_listed OR at >= {clock}")
+
+    def _usable(self, leases: DataFrame) -> DataFrame:
+        """Leases at the end of a capture stay too, for points that may follow it and would not count as late."""
+        if self._occupied is None:
+            return leases
+        (newest,) = self._occupied.table.selectExpr("coalesce(max(newest), 0)").first()
+        placed = extend(leases, cell="xxhash64(held_name, held_slot, held_lane)")
+        usable = f"newest IS NOT NULL OR window_end >= {newest - self._lateness_seconds * SECOND_US}"
+        return self._occupied.join_to(placed, ["cell"], None, "left").where(usable).select(leases.columns)
+
 
 def _records(delivered: DataFrame) -> DataFrame:
     return project(delivered, "client_id", "seq", **OUTGOING)
