@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.config import PUBLISHER_KINDS, Logger
 from millrace.frames import local_table, project
+from millrace.operators.keyed import marked_stored
 from millrace.operators.routing import taken_by
 from millrace.plans.job import Job, columns
 from millrace.sinks import graph, opensearch, publishers
@@ -47,7 +48,7 @@ def run_configured_loggers(
     """
     job = Job(spark, data_dir, output_dir, config)
     loggers = job.config.enabled_loggers()
-    return job.log_everywhere(stage(job.read("data_points"), loggers), loggers, fail_on_error)
+    return job.log_everywhere(stage(marked_stored(job.read("data_points")), loggers), loggers, fail_on_error)
 
 
 def influx_logger(
