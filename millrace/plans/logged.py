@@ -17,6 +17,7 @@ from millrace.frames import extend, local_table, union_all
 from millrace.functions.literals import literal, one_of
 from millrace.functions.times import from_iso
 from millrace.operators import requests
+from millrace.operators.keyed import marked_stored
 from millrace.operators.routing import taken_by
 from millrace.operators.user_sql import SqlConsole
 from millrace.plans.job import Job
@@ -214,7 +215,7 @@ def _with_databases(loggers: Sequence[Logger], databases: Mapping[str, tuple[str
 
 
 def _log(job: Job, loggers: Sequence[Logger], sink: Sink | None = None) -> None:
-    outcomes = run_loggers(job.read("data_points"), loggers, job.output, sink)
+    outcomes = run_loggers(marked_stored(job.read("data_points")), loggers, job.output, sink)
     job.report("logger_status", status_report(job.spark, outcomes))
     raise_failures([outcome for outcome in outcomes if not isinstance(outcome.error, history.RefusedLoad)])
 
