@@ -1,7 +1,7 @@
 """A history in plain partitioned Parquet, where later points replace rows and expired rows leave the disk.
 
-Months are divided into days, and a load replaces only the days that it changes, by Spark's dynamic partition overwrite.
-That is not atomic, so their new content is saved first and an interrupted overwrite is done again from there.
+Months are divided into days, and a load replaces only the days that it changes. Their new files are written beside the
+table first and then moved in day by day, so an interrupted load goes on with the days that are still waiting there.
 
 Files are removed only from a folder that the same run has made. A later run therefore copies the table into a new
 folder before it first changes it, and leaves the former one for the operator to clear away. A name in Spark's catalog
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from millrace.frames import extend, project, summarize, union_all
 from millrace.functions.literals import one_of, switch
 from millrace.functions.times import utc_day
+from millrace.operators.key_filters import Contest
 from millrace.sinks.catalog import Listing
 from millrace.sinks.history import COLUMNS, KEY, MONTH, with_month
 from millrace.sources.tables import SCHEMAS
@@ -28,7 +29,9 @@ from millrace.workspace import Folder, OwnFolder, checkpoint
 DAY = "source_day"
 
 _SCHEMA = f"{SCHEMAS['stored_history']}, seq bigint, {MONTH} date, {DAY} date"
+# A load counts once its list of the days to clear exists. A day with files waiting is replaced by them.
 _PENDING_ROWS, _PENDING_DAYS = "_pending_rows", "_pending_days.json"
+_WAITING = f"{_PENDING_ROWS}/rows"
 
 
 class RollingHistory:
@@ -73,17 +76,23 @@ class RollingHistory:
                 cutoffs[system] = max(cutoffs.get(system, cutoff), cutoff)
         stays = f"(unix_micros(sourcetime) >= {switch('sys', cutoffs)}) IS NOT FALSE"
 
-        rivals = project(self.read().where(_on({day for day, _ in arrived})), *KEY, stored_seq="seq")
-        newer = rows.where(stays).join(rivals, KEY, "left").where("(seq > stored_seq) IS NOT FALSE")
-        changes = checkpoint(newer.drop("stored_seq"))
+        stored, rows = self.read().where(_on({day for day, _ in arrived})), rows.where(stays)
+        contest = Contest(KEY, stored, rows)
+        rivals = project(contest.contested(stored), *KEY, stored_seq="seq")
+        newer = contest.contested(rows).join(rivals, KEY, "left").where("(seq > stored_seq) IS NOT FALSE")
+        winners = checkpoint(newer.drop("stored_seq"))
+        changes = union_all([winners, contest.unopposed(rows)])
         days = {day for (day, system), (oldest, _) in self._extents.items() if oldest < cutoffs.get(system, oldest)}
         days |= {day for (day,) in changes.select(DAY).distinct().collect()}
         if days:
             self._own()
-            kept = self.read().where(f"{_on(days)} AND {stays}").join(changes, KEY, "left_anti")
+            unexpired = self.read().where(f"{_on(days)} AND {stays}")
+            kept = contest.decide(unexpired, lambda contested: contested.join(winners, KEY, "left_anti"))
             self.folder.remove(_PENDING_ROWS)
-            union_all([kept, changes]).write.parquet((self.folder / _PENDING_ROWS / "rows").path)
-            self.folder.publish_text(_PENDING_DAYS, json.dumps(sorted(map(str, days))))
+            self._save(union_all([kept, changes]), self.folder / _WAITING)
+            filled = self._extents_of(self._read(self.folder / _WAITING))
+            self.folder.publish_text(_PENDING_DAYS, json.dumps(sorted(map(str, days - {day for day, _ in filled}))))
+            self._extents = {place: span for place, span in self._extents.items() if place[0] not in days} | filled
             self._finish()
         return cutoffs
 
@@ -91,19 +100,23 @@ class RollingHistory:
         """Put the saved content of the changed days in their place, if there is any."""
         if not self.folder.has(_PENDING_DAYS):
             return
-        days = set(map(date.fromisoformat, json.loads(self.folder.read_text(_PENDING_DAYS))))
-        content = self._read(self.folder / _PENDING_ROWS / "rows")
+        cleared = set(map(date.fromisoformat, json.loads(self.folder.read_text(_PENDING_DAYS))))
+        waiting = _days_in(self.folder / _WAITING)
         if not isinstance(self.folder, OwnFolder):
-            self._copy(union_all([self.read().where(f"NOT {_on(days)}"), content]))
+            current = self.read().where(f"NOT {_on(cleared | waiting)}")
+            self._copy(union_all([current, self._read(self.folder / _WAITING)]))
             return
-        filled = self._extents_of(content)
-        self._write(content, self.folder)
-        self._drop([_partition(day) for day in days - {day for day, _ in filled}])
+        for day in sorted(waiting):
+            self._write(_partition(day))
+        self._drop(list(map(_partition, cleared)))
         self._list()
-        self._extents = {place: span for place, span in self._extents.items() if place[0] not in days} | filled
         self.folder.remove(_PENDING_DAYS)
         self.folder.remove(_PENDING_ROWS)
 
+    def _write(self, partition: str) -> None:
+        self.folder.remove(partition)
+        self.folder.move(f"{_WAITING}/{partition}", partition)
+
     def _drop(self, partitions: Collection[str]) -> None:
         if self._listing:
             self._listing.drop(partitions)
@@ -115,8 +128,7 @@ class RollingHistory:
 
     def _list(self) -> None:
         if self._listing:
-            days = [date.fromisoformat(name.partition("=")[2]) for name in self.folder.names(f"{MONTH}=*/{DAY}=*")]
-            self._listing.show(self.folder, list(map(_partition, days)))
+            self._listing.show(self.folder, list(map(_partition, sorted(_days_in(self.folder)))))
 
     def _own(self) -> None:
         if not isinstance(self.folder, OwnFolder):
@@ -124,7 +136,7 @@ class RollingHistory:
 
     def _copy(self, rows: DataFrame) -> None:
         draft = f"_draft-{uuid.uuid4().hex}"
-        self._write(rows, self._output / draft)
+        self._save(rows, self._output / draft)
         self.folder = OwnFolder.from_draft(self._output, draft, _folder_name(self._copies + 1))
         self._copies += 1
         self._list()
@@ -140,9 +152,9 @@ class RollingHistory:
         return folder.spark.read.schema(_SCHEMA).parquet(folder.path)
 
     @staticmethod
-    def _write(rows: DataFrame, folder: Folder) -> None:
+    def _save(rows: DataFrame, folder: Folder) -> None:
         ordered = rows.hint("rebalance", DAY).sortWithinPartitions(MONTH, DAY, *KEY)
-        ordered.write.option("partitionOverwriteMode", "dynamic").parquet(folder.path, "overwrite", [MONTH, DAY])
+        ordered.write.parquet(folder.path, partitionBy=[MONTH, DAY])
 
 
 def _folder_name(copy: int) -> str:
@@ -153,6 +165,10 @@ def _partition(day: date) -> str:
     return f"{MONTH}={day.replace(day=1)}/{DAY}={day}"
 
 
+def _days_in(folder: Folder) -> set[date]:
+    return {date.fromisoformat(name.partition("=")[2]) for name in folder.names(f"{MONTH}=*/{DAY}=*")}
+
+
 def _in_days(rows: DataFrame) -> DataFrame:
     return extend(with_month(rows.select(*COLUMNS, "seq")), **{DAY: utc_day("sourcetime")})
 
